@@ -1,0 +1,95 @@
+"""Chosen entries of the inverse of a large sparse matrix, held as rows ``i, j, value``.
+
+Channel ids come from free-text tags, so a chain over them has a few busy states and any number of
+rare ones. Rare states are eliminated exactly, by joins, until a core of bounded size is left.
+Only that core is inverted as a dense matrix.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from dealtrail.functions.frames import literal_rows, stack
+from dealtrail.functions.joins import skew_join
+from dealtrail.sources.scratch import materialize
+
+# A dense matrix of this many states takes 32 MB and well under a second to invert.
+DENSE_LIMIT = 2000
+
+
+def _summed(entries: DataFrame) -> DataFrame:
+    return entries.groupBy("i", "j").agg(F.sum("value").alias("value"))
+
+
+def inverse_entries(
+    matrix: DataFrame, wanted: DataFrame, dense_limit: int = DENSE_LIMIT
+) -> DataFrame:
+    """The inverse's ``value`` at the ``wanted`` positions; a position left out holds 0.
+
+    Entries at the same position add up. The matrix must be safe to eliminate without pivoting,
+    as I - T of an absorbing Markov chain is.
+    """
+    matrix = materialize(_summed(matrix), "matrix")
+    if matrix.where("i = j").count() <= dense_limit:
+        return _dense_inverse_entries(matrix, wanted.distinct())
+
+    wanted = materialize(wanted.distinct(), "wanted")
+    pivots = materialize(_pivots(matrix), "pivots")
+    marked = skew_join(matrix, pivots.toDF("i", "row_pivot"), "i")
+    marked = materialize(skew_join(marked, pivots.toDF("j", "column_pivot"), "j"), "marked")
+    core = marked.where("row_pivot IS NULL AND column_pivot IS NULL").select("i", "j", "value")
+    stays = core.where("i = j")
+    # How each state leads into the core, and how the core leads to each state.
+    exits = marked.where("i <> j AND row_pivot IS NOT NULL").selectExpr(
+        "i", "j AS core_i", "-value / row_pivot AS leaving"
+    )
+    entries = marked.where("i <> j AND column_pivot IS NOT NULL").selectExpr(
+        "j", "i AS core_j", "-value / column_pivot AS entering", "value"
+    )
+    detours = skew_join(entries, exits.withColumnRenamed("i", "j"), "j", "inner").selectExpr(
+        "core_j AS i", "core_i AS j", "value * leaving AS value"
+    )
+    all_exits = stack([exits, stays.selectExpr("i", "i AS core_i", "1D AS leaving")])
+    all_entries = stack([entries, stays.selectExpr("j", "j AS core_j", "1D AS entering")])
+    routes = skew_join(wanted, all_exits, "i", "inner")
+    routes = materialize(skew_join(routes, all_entries.drop("value"), "j", "inner"), "routes")
+
+    inside = inverse_entries(
+        stack([core, detours]), routes.select("core_i", "core_j").toDF("i", "j"), dense_limit
+    )
+    via_core = skew_join(
+        routes, inside.toDF("core_i", "core_j", "value"), ["core_i", "core_j"], "inner"
+    ).selectExpr("i", "j", "leaving * value * entering AS value")
+    in_place = pivots.selectExpr("i", "i AS j", "1 / value AS value").join(
+        wanted, ["i", "j"], "left_semi"
+    )
+    return materialize(_summed(stack([via_core, in_place])), "inverse")
+
+
+def _pivots(matrix: DataFrame) -> DataFrame:
+    """The diagonal of the states that have fewer neighbours than any of their neighbours.
+
+    No two of them are neighbours, so they can be eliminated together, and taking the least
+    connected states first keeps the matrix sparse.
+    """
+    links = matrix.where("i <> j").selectExpr("stack(2, i, j, j, i) AS (i, j)").distinct()
+    ranks = links.groupBy("i").agg(F.expr("struct(count(*) AS degree, xxhash64(i) AS lot, i) AS rank"))
+    rivals = skew_join(links, ranks.toDF("j", "rank"), "j").groupBy("i").agg(F.min("rank").alias("rival"))
+    outranked = ranks.join(rivals, "i").where("rival < rank")
+    return matrix.where("i = j").join(outranked, "i", "left_anti").select("i", "value")
+
+
+def _dense_inverse_entries(matrix: DataFrame, wanted: DataFrame) -> DataFrame:
+    entries, positions = matrix.toArrow().to_pydict(), wanted.toArrow().to_pydict()
+    number = {state: n for n, state in enumerate(sorted(set(entries["i"])))}
+
+    def cells(table: dict[str, list]) -> tuple[list[int], ...]:
+        return tuple([number[state] for state in table[axis]] for axis in ("i", "j"))
+
+    dense = np.zeros((len(number), len(number)))
+    dense[cells(entries)] = entries["value"]
+    values = np.linalg.inv(dense)[cells(positions)].tolist()
+    found = zip(positions["i"], positions["j"], values)
+    return literal_rows(matrix.sparkSession, found, "i string, j string, value double")

@@ -1,0 +1,38 @@
+"""What the queries return, stated in plain DuckDB SQL over the raw tables.
+
+The statements use the most direct windows and joins and give no thought to scale, which makes
+them an independent test of the Spark code. A file may select from another file by its name. With
+``{{name}}`` it pastes that file's statement instead, which then reads the pasting file's CTEs in
+place of any tables or files of the same names.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Mapping
+from pathlib import Path
+
+FOLDER = Path(__file__).parent
+
+
+def statement(name: str, *more_folders: Path) -> str:
+    """The self-contained SQL of ``name``, with all the files it builds on as CTEs."""
+    files = (file for folder in (FOLDER, *more_folders) for file in folder.glob("*.sql"))
+    return _assemble(name, {file.stem: file for file in files})
+
+
+def _assemble(name: str, files: Mapping[str, Path]) -> str:
+    parts: dict[str, str] = {}
+
+    def add(part: str) -> None:
+        text = files[part].read_text()
+        for source in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", text):
+            if source in files and source not in parts:
+                add(source)
+        own_tables = re.findall(r"(\w+) AS \(", text)
+        others = {other: file for other, file in files.items() if other not in own_tables}
+        parts[part] = re.sub(r"\{\{(\w+)}}", lambda found: _assemble(found[1], others), text)
+
+    add(name)
+    tables = ",\n".join(f"{part} AS MATERIALIZED (\n{text})" for part, text in parts.items())
+    return f"WITH {tables}\nSELECT * FROM {name}"
