@@ -3,3 +3,46 @@
 Those that store a table also take a ``target`` folder, and use scratch space without one. Where
 plain SQL can state a query's result, ``sql/`` holds that statement and the tests compare the two.
 """
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from importlib import import_module
+from inspect import getmembers, isfunction
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+TOPICS = (
+    "staging",
+    "entities",
+    "identity",
+    "ads",
+    "attribution",
+    "marts",
+    "features",
+    "history",
+    "quality",
+    "learning",
+    "builds",
+)
+
+
+def all_queries() -> dict[str, Query]:
+    """Every ready-made query by name."""
+    modules = (import_module(f"{__name__}.{topic}") for topic in TOPICS)
+    return {
+        name: function
+        for module in modules
+        for name, function in getmembers(module, isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def find(name: str) -> Query:
+    """The ready-made query of that name."""
+    known = all_queries()
+    if name not in known:
+        raise LookupError(f"there is no query named {name}; choose from {', '.join(sorted(known))}")
+    return known[name]

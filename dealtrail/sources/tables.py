@@ -8,7 +8,7 @@ file that lists the folders which now make up the table::
     NAME/commits/0000000007.json
 
 Until that file exists, readers see the previous state. Nothing is ever deleted here:
-``StoredTable.unused_folders`` tells a retention job what it may clear.
+``Warehouse.unused_folders`` tells a retention job what it may clear.
 """
 
 from __future__ import annotations
@@ -43,6 +43,11 @@ class _Commit:
     progress: dict[str, str | int] = field(default_factory=dict)
 
 
+def _latest_commit(commits: Folder) -> _Commit:
+    name = commits.last_matching("*.json")
+    return _Commit(**json.loads(commits.read_text(name))) if name else _Commit()
+
+
 def _partition_of(folder: str) -> str:
     """The partition value in a folder's name; an unpartitioned table has just the empty one."""
     return folder.partition("/")[2].partition("=")[2]
@@ -70,12 +75,6 @@ class StoredTable:
         """The partition values that hold rows, as sorted text. No data is read."""
         return sorted({_partition_of(folder) for folder in self._head().folders})
 
-    def unused_folders(self) -> list[str]:
-        """Folders of replaced or unfinished writes, which new readers no longer open."""
-        pattern = "write=*/*=*" if self.spec.partitioning else "write=*"
-        unused = set(self._data.matching(pattern)) - set(self._head().folders)
-        return [f"{self._data.path}/{folder}" for folder in sorted(unused)]
-
     def require_declared_schema(self) -> None:
         """Raise ``SchemaMismatch`` if the table was stored under another schema than declared."""
         stored = self._head().schema
@@ -155,8 +154,7 @@ class StoredTable:
         self._commit(head, sorted(set(head.folders) - set(affected)) + written, progress)
 
     def _head(self) -> _Commit:
-        name = self._commits.last_matching("*.json")
-        return _Commit(**json.loads(self._commits.read_text(name))) if name else _Commit()
+        return _latest_commit(self._commits)
 
     def _head_accepting(self, rows: DataFrame) -> _Commit:
         require_schema(self.spec.name, self.spec.schema, rows.schema)
@@ -211,3 +209,17 @@ class Warehouse:
     def table(self, spec: TableSpec) -> StoredTable:
         """The table that ``spec`` declares, whether or not it was written yet."""
         return StoredTable(self.spark, self.root, spec)
+
+    def unused_folders(self) -> list[str]:
+        """The data folders that new readers no longer open: replaced or unfinished writes.
+
+        A write in progress looks unfinished too, so clear only folders older than any running job.
+        """
+        root, unused = Folder(self.spark, self.root), []
+        for data in root.matching("*/data"):
+            commits = Folder(self.spark, f"{root.path}/{data.removesuffix('/data')}/commits")
+            live = {f"{data}/{folder}" for folder in _latest_commit(commits).folders}
+            for write in set(root.matching(f"{data}/write=*")) - live:
+                partitions = set(root.matching(f"{write}/*=*"))
+                unused += partitions - live if partitions & live else [write]
+        return sorted(f"{root.path}/{folder}" for folder in unused)
