@@ -46,10 +46,10 @@ def _credit(pairs: DataFrame, model: str, weight: Column) -> DataFrame:
     return with_credit(pairs.withColumn("attribution_model", F.lit(model)), weight)
 
 
-def attribute_linear(touches: DataFrame, windows: DataFrame, channels: DataFrame) -> DataFrame:
+def attribute_linear(touches: DataFrame, windows: DataFrame, channel_labels: DataFrame) -> DataFrame:
     """The credit mart: an equal share for every touch, with details of the touch and the deal."""
     totals = _with_totals(touches, windows, *bundle_totals())
-    pairs = pair_touches(with_channel_labels(touches, channels), totals)
+    pairs = pair_touches(with_channel_labels(touches, channel_labels), totals)
     return _credit(pairs, "linear", 1 / F.col("touch_count")).select(
         "touchpoint_key",
         "opportunity_id",

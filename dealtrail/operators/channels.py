@@ -44,7 +44,8 @@ def with_channel(rows: DataFrame) -> DataFrame:
 def build_channels(events: DataFrame) -> DataFrame:
     """One row per source and medium ever seen. Direct is always there, as CRM touches use it."""
     direct = literal_rows(events.sparkSession, [(None, None)], "utm_source string, utm_medium string")
-    return with_channel(events.select(*_TAGS).unionByName(direct).distinct()).select(
+    tagged = events.select(*_TAGS).dropna("all").distinct()
+    return with_channel(tagged.unionByName(direct)).select(
         surrogate_key(*_TAGS).alias("channel_key"),
         channel_id().alias("channel_id"),
         "channel_name",
@@ -59,9 +60,9 @@ def channel_labels(channels: DataFrame) -> DataFrame:
     return chosen.select("channel_id", "channel_name", "channel_group")
 
 
-def with_channel_labels(rows: DataFrame, channels: DataFrame) -> DataFrame:
-    """Add the name and group of each row's ``channel_id``, never adding rows."""
-    return skew_join(rows, channel_labels(channels), "channel_id")
+def with_channel_labels(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add the name and group that ``channel_labels`` gives each row's ``channel_id``."""
+    return skew_join(rows, labels, "channel_id")
 
 
 def normalize_tags(events: DataFrame) -> DataFrame:

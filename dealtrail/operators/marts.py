@@ -30,7 +30,7 @@ def campaign_roi(
     ad_spend: DataFrame,
     touches: DataFrame,
     windows: DataFrame,
-    channels: DataFrame,
+    channel_labels: DataFrame,
 ) -> DataFrame:
     """Each campaign's spend, traffic, linear credit for won deals, open deal value and return.
 
@@ -42,7 +42,7 @@ def campaign_roi(
         F.sum("clicks_count").alias("clicks"),
     )
     traffic = (
-        with_channel_labels(touches.groupBy("campaign_key", "channel_id").count(), channels)
+        with_channel_labels(touches.groupBy("campaign_key", "channel_id").count(), channel_labels)
         .groupBy("campaign_key", "channel_name")
         .agg(F.sum("count").alias("count"))
         .groupBy("campaign_key")
@@ -124,7 +124,7 @@ def channel_conversion(
     windows: DataFrame,
     persons: DataFrame,
     transitions: DataFrame,
-    channels: DataFrame,
+    channel_labels: DataFrame,
 ) -> DataFrame:
     """The funnel from lead to won deal, per channel and month of each person's first touch.
 
@@ -139,7 +139,7 @@ def channel_conversion(
     month = F.trunc(day_of("arrived_at"), "month").alias("period_start_date")
     cohort = F.struct("channel_name", "channel_group", month).alias("cohort")
     members = materialize(
-        with_channel_labels(arrivals, channels).select("person_id", "arrived_at", cohort), "cohorts"
+        with_channel_labels(arrivals, channel_labels).select("person_id", "arrived_at", cohort), "cohorts"
     )
 
     # A person's earliest credited deal is the one that follows their earliest credited touch.
@@ -195,7 +195,7 @@ def person_journey(
     deals: DataFrame,
     accounts: DataFrame,
     campaigns: DataFrame,
-    channels: DataFrame,
+    channel_labels: DataFrame,
 ) -> DataFrame:
     """Every touch with its person, account, campaign and channel, and the account's next deal."""
     has_name = F.coalesce("first_name", "last_name").isNotNull()
@@ -210,7 +210,7 @@ def person_journey(
     journey = skew_join(journey, accounts.select("account_id", "account_name"), "account_id")
     journey = skew_join(journey, campaigns.select("campaign_key", "campaign_name"), "campaign_key")
     journey = skew_join(journey, people, "person_id")
-    return with_channel_labels(journey, channels).selectExpr(
+    return with_channel_labels(journey, channel_labels).selectExpr(
         "person_id",
         "person_name",
         "email",

@@ -48,44 +48,47 @@ def _words(text: str) -> Column:
 def _firm_keys(firms: DataFrame) -> DataFrame:
     """Key each firm name by its rarest word, so "Northwind" meets "Northwind Freight, Ltd."."""
     telling = F.array_except(_words("firm"), F.lit(FIRM_FILLERS))
-    words = firms.distinct().select("firm", F.posexplode(telling).alias("position", "firm_key"))
-    # A word is common if it follows many different words; a firm's own spellings don't add up.
-    followers = (
-        firms.select(F.get(telling, 0).alias("opening"), F.explode(telling).alias("firm_key"))
-        .groupBy("firm_key")
-        .agg(F.count_distinct("opening").alias("firm_count"))
+    words = firms.distinct().select(
+        "firm", F.get(telling, 0).alias("opening"), F.posexplode(telling).alias("place", "firm_key")
     )
-    ranked = skew_join(words, followers, "firm_key")
-    return keep_first(ranked, ["firm"], ["firm_count", "position"]).select("firm", "firm_key")
+    # Firms are counted by their first word, so the spellings of one firm don't make its name common.
+    spread = words.groupBy("firm_key").agg(F.count_distinct("opening").alias("firm_count"))
+    ranked = skew_join(words, spread, "firm_key")
+    return keep_first(ranked, ["firm"], ["firm_count", "place"]).select("firm", "firm_key")
 
 
-def _slip_signatures(name: Column) -> Column:
-    """The name itself, with a wildcard over or between any letters, and with any two unordered."""
+def _slip_forms(named: DataFrame) -> DataFrame:
+    """One half of a name as it is, and the other with a wildcard or two letters unordered.
 
-    def around(position: Column) -> Column:
-        before, rest = name.substr(F.lit(1), position - 1), F.substr(name, position)
-        one, two = rest.substr(1, 1), rest.substr(2, 1)
-        unordered = F.concat(F.lit("~"), F.least(one, two), F.greatest(one, two))
-        return F.array(
-            F.concat(before, F.lit("?"), F.substr(rest, F.lit(2))),
-            F.concat(before, F.lit("?"), rest),
-            F.concat(before, unordered, F.substr(rest, F.lit(3))),
-        )
-
-    slips = F.flatten(F.transform(F.sequence(F.lit(1), F.length(name) + 1), around))
-    exact = F.array(name)
-    return F.when(F.length(name) > MIN_LETTERS_FOR_SLIP, F.concat(exact, slips)).otherwise(exact)
+    A single slip leaves one half intact. So only names whose intact half a colleague shares, with
+    a different other half, are expanded at all.
+    """
+    halves = (
+        named.where(f"length(given) + length(family) >= {MIN_LETTERS_FOR_SLIP}")
+        .selectExpr("*", "stack(2, given, family, family, given) AS (intact, half)")
+        .groupBy("firm_key", "intact", "half")
+        .agg(F.min("person_id").alias("person_id"))
+    )
+    shared = halves.groupBy("firm_key", "intact").agg(F.count("person_id").alias("names"))
+    contenders = skew_join(halves, shared.where("names > 1"), ["firm_key", "intact"], "left_semi")
+    one, two = "substr(half, at, 1)", "substr(half, at + 1, 1)"
+    endings = (
+        "concat('?', substr(half, at + 1))",
+        "concat('?', substr(half, at))",
+        f"concat('~', least({one}, {two}), greatest({one}, {two}), substr(half, at + 2))",
+    )
+    return (
+        contenders.selectExpr("*", "explode(sequence(1, length(half) + 1)) AS at")
+        .selectExpr("*", f"explode(array({', '.join(endings)})) AS ending")
+        .selectExpr("person_id", "firm_key", "concat(intact, ' ', left(half, at - 1), ending) AS form")
+    )
 
 
 def _signatures(records: DataFrame) -> DataFrame:
     """Rows of ``person_id`` and ``signature``; records that share a signature match."""
     named = records.where("given <> ''")
-    name = F.concat_ws(" ", "given", "family")
-    either_order = F.concat_ws("&", F.least("given", "family"), F.greatest("given", "family"))
-    by_name = named.select(
-        "person_id",
-        "firm_key",
-        F.explode(F.array_append(_slip_signatures(name), either_order)).alias("form"),
+    in_either_order = named.selectExpr(
+        "person_id", "firm_key", "concat(least(given, family), '&', greatest(given, family)) AS form"
     )
     # A record without a first name can only mean a colleague who alone bears its last name.
     unambiguous = (
@@ -96,7 +99,7 @@ def _signatures(records: DataFrame) -> DataFrame:
     by_family = stack([unambiguous, records.where("given = ''")]).selectExpr(
         "person_id", "firm_key", "concat('*', family) AS form"
     )
-    return stack([by_name, by_family]).selectExpr(
+    return stack([in_either_order, _slip_forms(named), by_family]).selectExpr(
         "person_id", "concat(firm_key, '|', form) AS signature"
     )
 
@@ -123,7 +126,7 @@ def match_similar_persons(merged: DataFrame, leads: DataFrame, accounts: DataFra
     records = materialize(
         skew_join(people, _firm_keys(people.select("firm")), "firm", "inner"), "records"
     )
-    groups = linked_groups(_signatures(records), "person_id", "signature")
+    groups = linked_groups(materialize(_signatures(records), "signatures"), "person_id", "signature")
     grouped = records.join(groups, "person_id", "left").selectExpr(
         "*", "coalesce(group_id, person_id) AS match_id", "concat(given, ' ', family) AS name"
     )

@@ -142,7 +142,7 @@ def distinct_touches(web: DataFrame, crm: DataFrame, persons: DataFrame) -> Data
 def sequence_touches(touches: DataFrame) -> DataFrame:
     """The timeline: each touch's number for its person, and the days since the one before."""
     folds = {"earlier": total(F.lit(1)), "previous_at": greatest("touchpoint_at")}
-    ordered = with_running(touches.drop("known_at"), ["person_id"], TOUCH_ORDER, folds)
+    ordered = with_running(touches, ["person_id"], TOUCH_ORDER, folds)
     return ordered.withColumns(
         {
             "touchpoint_sequence": F.col("earlier") + 1,

@@ -16,7 +16,7 @@ from dealtrail.operators.identity import COOKIE
 SKETCH_BITS = 14
 
 
-def channel_traffic(sessions: DataFrame, identity: DataFrame, channels: DataFrame) -> DataFrame:
+def channel_traffic(sessions: DataFrame, identity: DataFrame, channel_labels: DataFrame) -> DataFrame:
     """Sessions, visitors and conversions per channel and campaign tag of a session's start."""
     visitors = (
         sessions.where(F.isnotnull(COOKIE))
@@ -43,7 +43,7 @@ def channel_traffic(sessions: DataFrame, identity: DataFrame, channels: DataFram
             F.sum("page_views").alias("page_view_count"),
         )
     )
-    return with_channel_labels(totals, channels).selectExpr(
+    return with_channel_labels(totals, channel_labels).selectExpr(
         "channel_id",
         "campaign_tag",
         "channel_name",

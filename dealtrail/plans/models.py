@@ -175,6 +175,11 @@ class Models:
         """Sources and mediums."""
         return channels.build_channels(self.events)
 
+    @cached_property
+    def channel_labels(self) -> DataFrame:
+        """The name and group of each channel id, written out so that joins know how small it is."""
+        return materialize(channels.channel_labels(self.channels), "channel-labels")
+
     @_published_as(catalog.DAILY_AD_SPEND.name)
     def ad_spend(self) -> DataFrame:
         """Spend per campaign and day."""
@@ -190,21 +195,28 @@ class Models:
         """Campaign memberships as touches."""
         return touches.crm_touches(self.staged("crm_campaign_member"), self.leads, self.campaigns)
 
+    @cached_property
+    def _distinct_touches(self) -> DataFrame:
+        # Spark can't estimate the size of a join's result, and would broadcast the events instead.
+        cookies = materialize(
+            identity.resolve_identity(self.events, self.merged_persons, "account_id"), "cookies"
+        )
+        carried = ("account_id", "first_identified_at")
+        web = touches.web_touches(self.events, cookies, self.campaigns, *carried)
+        return touches.distinct_touches(web, self.crm_touches, self.merged_persons)
+
     @cached_property
     def touches(self) -> DataFrame:
-        """The touches of known persons, computed once because nearly every use reads them twice."""
+        """The touches of known persons, for every use but the timeline: unnumbered, without URLs."""
         if catalog.TOUCHPOINTS.name in self.stored:
             return self.timeline
-        carried = ("account_id", "first_identified_at")
-        cookies = identity.resolve_identity(self.events, self.merged_persons, "account_id")
-        web = touches.web_touches(self.events, cookies, self.campaigns, *carried)
-        known = touches.distinct_touches(web, self.crm_touches, self.merged_persons)
-        return materialize(known, "touches")
+        unused = ("page_url", "touchpoint_source", "is_conversion")
+        return materialize(self._distinct_touches.drop(*unused), "touches")
 
     @_published_as(catalog.TOUCHPOINTS.name)
     def timeline(self) -> DataFrame:
         """The touches, numbered per person."""
-        return touches.sequence_touches(self.touches)
+        return touches.sequence_touches(materialize(self._distinct_touches.drop("known_at"), "touches"))
 
     @cached_property
     def account_touches(self) -> DataFrame:
@@ -216,7 +228,7 @@ class Models:
     @cached_property
     def named_touches(self) -> DataFrame:
         """``account_touches`` with the name and group of their channel."""
-        return channels.with_channel_labels(self.account_touches, self.channels)
+        return channels.with_channel_labels(self.account_touches, self.channel_labels)
 
     @cached_property
     def windows(self) -> DataFrame:
@@ -226,13 +238,13 @@ class Models:
     @_published_as(catalog.ATTRIBUTION.name)
     def credit(self) -> DataFrame:
         """Linear credit per touch and deal."""
-        return attribution.attribute_linear(self.account_touches, self.windows, self.channels)
+        return attribution.attribute_linear(self.account_touches, self.windows, self.channel_labels)
 
     @_published_as(catalog.CAMPAIGN_ROI.name)
     def campaign_roi(self) -> DataFrame:
         """Return per campaign."""
         return marts.campaign_roi(
-            self.campaigns, self.ad_spend, self.account_touches, self.windows, self.channels
+            self.campaigns, self.ad_spend, self.account_touches, self.windows, self.channel_labels
         )
 
     @_published_as(catalog.DEAL_INFLUENCE.name)
@@ -246,7 +258,7 @@ class Models:
     def channel_conversion(self) -> DataFrame:
         """The funnel per acquisition channel and month."""
         return marts.channel_conversion(
-            self.account_touches, self.windows, self.persons, self.transitions, self.channels
+            self.account_touches, self.windows, self.persons, self.transitions, self.channel_labels
         )
 
     @_published_as(catalog.PERSON_JOURNEY.name)
@@ -259,7 +271,7 @@ class Models:
             self.deals,
             self.accounts,
             self.campaigns,
-            self.channels,
+            self.channel_labels,
         )
 
     @cached_property

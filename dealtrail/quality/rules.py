@@ -83,20 +83,20 @@ def broken_versions(history: DataFrame, key: str = "person_id") -> DataFrame:
     ``invalid_date_range`` counts versions that end before they start. ``wrong_current_count`` is 1
     unless exactly one version is current.
     """
-    versions = history.select(
+    ranges = history.groupBy(
         key,
-        "is_current",
         F.col("valid_from").alias("start"),
         F.coalesce("valid_to", instant(OPEN_END)).alias("stop"),
+    ).agg(F.count("*").alias("copies"), F.count_if("is_current").alias("current"))
+    ranges = materialize(ranges, "ranges")
+    summary = ranges.groupBy(key).agg(
+        F.count("*").alias("ranges"),
+        F.expr("sum(if(start < stop, copies, 0)) AS lasting"),
+        F.expr("sum(if(stop < start, copies, 0)) AS invalid_date_range"),
+        F.expr("if(sum(current) = 1, 0L, 1L) AS wrong_current_count"),
     )
-    summary = versions.groupBy(key).agg(
-        F.count("*").alias("versions"),
-        F.expr("count_if(start < stop) AS lasting"),
-        F.expr("count_if(stop < start) AS invalid_date_range"),
-        F.expr("if(count_if(is_current) = 1, 0L, 1L) AS wrong_current_count"),
-    )
-    sizes = summary.where("versions > 1").select(key, "versions")
-    meetings = _count_meetings(skew_join(versions, sizes, key, "inner"), key)
+    sizes = summary.where("ranges > 1 OR lasting > 1").select(key, "ranges")
+    meetings = _count_meetings(skew_join(ranges.dropna(subset="start"), sizes, key, "inner"), key)
     kinds = ["overlapping_ranges", "invalid_date_range", "wrong_current_count"]
     return (
         summary.join(meetings, key, "left")
@@ -106,7 +106,7 @@ def broken_versions(history: DataFrame, key: str = "person_id") -> DataFrame:
     )
 
 
-def _count_meetings(versions: DataFrame, key: str) -> DataFrame:
+def _count_meetings(ranges: DataFrame, key: str) -> DataFrame:
     """Count pairs (a, b) with ``a.start < b.stop`` and ``b.start < a.stop`` without listing them.
 
     Every lasting version meets itself. All starts and stops of a key are ranked in time, and the
@@ -114,25 +114,29 @@ def _count_meetings(versions: DataFrame, key: str) -> DataFrame:
     the lower half, with the stop in the upper half, of exactly one block. Within a block the first
     condition therefore holds, and a running count settles the second: n log n rows in all.
     """
-    ends = versions.selectExpr(
-        key, "versions", "stack(2, 1, start, stop, 0, stop, start) AS (is_start, time, other_end)"
-    )
-    ranked = with_running(
-        materialize(ends, "range-ends"), [key], ["time", "is_start"], {"rank": total(F.lit(1))}
+    ends = ranges.selectExpr(
+        "*", "stack(2, 1, start, stop, 0, stop, start) AS (is_start, time, other_end)"
     )
+    ranked = with_running(ends, [key], ["time", "is_start"], {"rank": total(F.lit(1))})
     blocks = (
-        ranked.selectExpr("*", "explode(sequence(0, CAST(log2(versions) AS int) + 1)) AS level")
+        ranked.selectExpr("*", "explode(sequence(0, length(bin(ranges)))) AS level")
         .where("getbit(rank, level) <> is_start")
-        .selectExpr(key, "level", "shiftright(rank, level + 1) AS block", "is_start", "other_end")
-        .withColumn("is_stop", 1 - F.col("is_start"))
+        .selectExpr(
+            key,
+            "level",
+            "shiftright(rank, level + 1) AS block",
+            "is_start = 0 AS is_stop",
+            "other_end",
+            "copies",
+        )
     )
     counted = with_running(
         materialize(blocks, "range-blocks"),
         [key, "level", "block"],
         ["other_end", "is_stop"],
-        {"begun": total("is_stop")},
+        {"begun": total(F.expr("if(is_stop, copies, 0)"))},
     )
-    return counted.groupBy(key).agg(F.expr("sum(is_start * begun) AS meetings"))
+    return counted.groupBy(key).agg(F.expr("sum(if(is_stop, 0, copies * begun)) AS meetings"))
 
 
 class MetricRule(NamedTuple):

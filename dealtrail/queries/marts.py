@@ -43,7 +43,7 @@ def person_journey(
 def channel_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions, visitors and conversions per channel and campaign tag, anonymous ones included."""
     models = Models.from_parquet(spark, data_dir)
-    return traffic.channel_traffic(models.sessions, models.identity, models.channels)
+    return traffic.channel_traffic(models.sessions, models.identity, models.channel_labels)
 
 
 def approx_channel_reach(spark: SparkSession, data_dir: str) -> DataFrame:
