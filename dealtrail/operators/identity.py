@@ -17,7 +17,7 @@ CLAIM_ORDER = ("first_identified_at", "email")
 
 
 def _identifications(events: DataFrame) -> DataFrame:
-    typed = events.where("trim(user_id) <> ''")
+    typed = events.where("user_id IS NOT NULL AND trim(user_id) <> ''")
     return typed.selectExpr(COOKIE, "user_id AS email", "event_at AS first_identified_at")
 
 
