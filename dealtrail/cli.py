@@ -41,7 +41,11 @@ _OPTIONS = {
     "files": {"help": "folder in which the delivered files lie"},
     "run-time": {"type": _utc_time, "default": "now", "help": "ISO time of the run; default: now"},
     "run-id": {"help": "name of the validation run, such as a pull request's number"},
-    "select": {"nargs": "+", "default": CORE_LAYERS, "help": "layers or models; NAME+ adds dependents"},
+    "select": {
+        "nargs": "+",
+        "default": CORE_LAYERS,
+        "help": "layers or models; NAME+ adds its dependents, and NAME++ the reports among them",
+    },
     "full-refresh": {"action": "store_true", "help": "rebuild feature tables instead of extending"},
     "strict": {"action": "store_true", "help": "hold back whatever depends on a failed check"},
     "lookback-days": {"type": int, "default": LOOKBACK_DAYS, "help": "days in which touches count"},
@@ -50,7 +54,7 @@ _OPTIONS = {
     "statement": {"help": "a Spark SQL query"},
     "table": {"choices": WEEKLY_MODELS, "default": catalog.PERSON_FEATURES.name},
     "since": {"type": date.fromisoformat, "help": "first date to recompute"},
-    "from-edits": {"action": "store_true", "help": "take states from the edit log, not the records"},
+    "from-edits": {"action": "store_true", "help": "take the states from the edit log"},
     "job": {"choices": STREAM_JOBS},
     "every": {"help": "keep running at this interval, such as '5 minutes'; default: until drained"},
     "rows": {"type": int, "default": PREVIEW_ROWS, "help": "rows to show"},

@@ -34,9 +34,10 @@ def learn_channel_weights(journeys: DataFrame, penalty: float = PENALTY) -> Data
     coefficients = [None] * inputs.shape[1]
     if 0 < won.sum() < deals.sum():
         coefficients = _fit(inputs, deals, won, penalty).tolist()
+    counts = (deals @ inputs).tolist(), (won @ inputs).tolist()
     return literal_rows(
         journeys.sparkSession,
-        zip([INTERCEPT, *channels], (deals @ inputs).tolist(), (won @ inputs).tolist(), coefficients),
+        zip([INTERCEPT, *channels], *counts, coefficients),
         "term string, deal_count bigint, won_count bigint, coefficient double",
     )
 

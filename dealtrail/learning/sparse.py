@@ -75,8 +75,9 @@ def _pivots(matrix: DataFrame) -> DataFrame:
     connected states first keeps the matrix sparse.
     """
     links = matrix.where("i <> j").selectExpr("stack(2, i, j, j, i) AS (i, j)").distinct()
-    ranks = links.groupBy("i").agg(F.expr("struct(count(*) AS degree, xxhash64(i) AS lot, i) AS rank"))
-    rivals = skew_join(links, ranks.toDF("j", "rank"), "j").groupBy("i").agg(F.min("rank").alias("rival"))
+    ranks = links.groupBy("i").agg(F.expr("struct(count(*), xxhash64(i), i) AS rank"))
+    neighbours = skew_join(links, ranks.toDF("j", "rank"), "j")
+    rivals = neighbours.groupBy("i").agg(F.min("rank").alias("rival"))
     outranked = ranks.join(rivals, "i").where("rival < rank")
     return matrix.where("i = j").join(outranked, "i", "left_anti").select("i", "value")
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dealtrail.functions.frames import stack
 from dealtrail.functions.joins import skew_join
 from dealtrail.operators.channels import with_channel_labels
 from dealtrail.operators.lookback import bundle_totals, bundle_touches, pair_touches, with_credit
@@ -34,7 +35,7 @@ def u_shaped_share(
     touches: Column, ends: Column, deal_touches: Column, end_share: float = END_SHARE
 ) -> Column:
     """The position-based weight of some of a deal's touches, ``ends`` of them first or last."""
-    between = (1 - 2 * end_share) * (touches - ends) / (deal_touches - 2)
+    between = round(1 - 2 * end_share, 12) * (touches - ends) / (deal_touches - 2)
     return F.when(deal_touches <= 2, touches / deal_touches).otherwise(end_share * ends + between)
 
 
@@ -46,11 +47,21 @@ def _credit(pairs: DataFrame, model: str, weight: Column) -> DataFrame:
     return with_credit(pairs.withColumn("attribution_model", F.lit(model)), weight)
 
 
-def attribute_linear(touches: DataFrame, windows: DataFrame, channel_labels: DataFrame) -> DataFrame:
+def _split_equally(touches: DataFrame, counted_windows: DataFrame) -> DataFrame:
+    return pair_touches(touches, counted_windows).selectExpr(
+        "*",
+        "'linear' AS attribution_model",
+        "1 / touch_count AS attribution_weight",
+        "CAST(deal_amount AS double) / touch_count AS attributed_revenue_amount",
+    )
+
+
+def attribute_linear(
+    touches: DataFrame, windows: DataFrame, channel_labels: DataFrame
+) -> DataFrame:
     """The credit mart: an equal share for every touch, with details of the touch and the deal."""
     totals = _with_totals(touches, windows, *bundle_totals())
-    pairs = pair_touches(with_channel_labels(touches, channel_labels), totals)
-    return _credit(pairs, "linear", 1 / F.col("touch_count")).select(
+    return _split_equally(with_channel_labels(touches, channel_labels), totals).select(
         "touchpoint_key",
         "opportunity_id",
         *_TOUCH_DETAILS,
@@ -125,9 +136,9 @@ def attribute_shapley(touches: DataFrame, windows: DataFrame) -> DataFrame:
 
 def attribute_to_past_accounts(touches: DataFrame, windows: DataFrame) -> DataFrame:
     """Linear credit for touches that ``history.with_account_at_the_time`` has placed."""
-    placed = materialize(touches.select("account_id", "person_id", *TOUCH_ORDER, "has_moved"), "placed")
-    pairs = pair_touches(placed, _with_totals(placed, windows, *bundle_totals()))
-    return with_credit(pairs, 1 / F.col("touch_count")).select(
+    needed = touches.select("account_id", "person_id", *TOUCH_ORDER, "has_moved")
+    placed = materialize(needed.where("account_id IS NOT NULL"), "placed")
+    return _split_equally(placed, _with_totals(placed, windows, *bundle_totals())).select(
         "touchpoint_key",
         "opportunity_id",
         "person_id",
@@ -137,3 +148,16 @@ def attribute_to_past_accounts(touches: DataFrame, windows: DataFrame) -> DataFr
         "attribution_weight",
         "attributed_revenue_amount",
     )
+
+
+def attribute_by_every_model(touches: DataFrame, windows: DataFrame) -> DataFrame:
+    """The credit of all six models in one table, told apart by ``attribution_model``."""
+    linear = _split_equally(touches, _with_totals(touches, windows, *bundle_totals()))
+    others = (
+        attribute_first_touch,
+        attribute_last_touch,
+        attribute_u_shaped,
+        attribute_time_decay,
+        attribute_shapley,
+    )
+    return stack([linear.select(*CREDIT_COLUMNS), *(model(touches, windows) for model in others)])

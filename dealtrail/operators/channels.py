@@ -43,8 +43,9 @@ def with_channel(rows: DataFrame) -> DataFrame:
 
 def build_channels(events: DataFrame) -> DataFrame:
     """One row per source and medium ever seen. Direct is always there, as CRM touches use it."""
-    direct = literal_rows(events.sparkSession, [(None, None)], "utm_source string, utm_medium string")
     tagged = events.select(*_TAGS).dropna("all").distinct()
+    columns = "utm_source string, utm_medium string"
+    direct = literal_rows(events.sparkSession, [(None, None)], columns)
     return with_channel(tagged.unionByName(direct)).select(
         surrogate_key(*_TAGS).alias("channel_key"),
         channel_id().alias("channel_id"),

@@ -1,7 +1,8 @@
 """Totals of deal credit per channel and per deal.
 
 They work on daily bundles and never list touch-deal pairs. Where a window function runs per deal
-or model, it sees one row per channel. ``touches`` must carry ``channel_name``.
+or model, it sees one row for each of the eight channel names. Reports per channel need touches
+that carry ``channel_name``.
 """
 
 from __future__ import annotations
@@ -98,8 +99,12 @@ def compare_models(touches: DataFrame, windows: DataFrame) -> DataFrame:
     count, deal = F.col("touch_count"), Window.partitionBy("opportunity_id")
     per_channel = (
         bundle_touches(touches, windows, ["channel_id", "channel_name"])
-        .groupBy("opportunity_id", "deal_amount", "is_won", "channel_id", "channel_name")
-        .agg(*bundle_totals(), F.sum(decay() * count).alias("decay"))
+        .groupBy("opportunity_id", "deal_amount", "is_won", "channel_name")
+        .agg(
+            *bundle_totals(),
+            F.sum(decay() * count).alias("decay"),
+            F.count_distinct("channel_id").alias("players"),
+        )
     )
     has_first = (F.col("first_touch") == F.min("first_touch").over(deal)).cast("double")
     has_last = (F.col("last_touch") == F.max("last_touch").over(deal)).cast("double")
@@ -109,7 +114,7 @@ def compare_models(touches: DataFrame, windows: DataFrame) -> DataFrame:
         "last_touch": has_last,
         "u_shaped": u_shaped_share(count, has_first + has_last, F.sum(count).over(deal)),
         "time_decay": F.col("decay") / F.sum("decay").over(deal),
-        "shapley": 1 / F.count("*").over(deal),
+        "shapley": F.col("players") / F.sum("players").over(deal),
     }
     kept = ["channel_name", "deal_amount", "is_won"]
     by_model = per_channel.select(

@@ -171,7 +171,7 @@ def with_conversion_labels(rows: DataFrame, transitions: DataFrame, run_date: da
 
 
 def _recency_spans(placed: DataFrame) -> DataFrame:
-    """Spans that keep, per account, the number of touched persons and the sum of their last days."""
+    """Spans for each account's number of touched persons and the sum of their last days."""
     latest = placed.groupBy("account_id", "person_id", "week").agg(
         F.unix_date(F.max("day")).cast("bigint").alias("last_day")
     )
@@ -200,7 +200,9 @@ def account_signals(
         F.count("*").alias("touches_30d"), F.count("*").alias("touches_60d")
     )
     staff = persons.where("is_current").select(
-        "account_id", calendar.week_after("valid_from").alias("week"), F.lit(1).alias("person_count")
+        "account_id",
+        calendar.week_after("valid_from").alias("week"),
+        F.lit(1).alias("person_count"),
     )
     has_closed = F.expr("is_closed AND close_date IS NOT NULL")
     open_deals = deals.select(

@@ -132,16 +132,16 @@ def with_account_at_the_time(
     A touch older than every version takes the first version's account, and a person without
     versions keeps the current one. ``has_moved`` tells that the current account is another.
     """
-    current = persons.where("is_current").selectExpr("person_id", "account_id AS current_account_id")
+    current = persons.where("is_current").selectExpr("person_id", "account_id AS account_today")
     versions = history.select("person_id", "valid_from", "account_id")
     dated = with_latest(touches, versions, "person_id", "touchpoint_at", "valid_from", "version")
     account = F.expr(
         """CASE WHEN version IS NOT NULL THEN version.account_id
                 WHEN recorded_since IS NOT NULL THEN first_account_id
-                ELSE current_account_id END"""
+                ELSE account_today END"""
     )
     return (
         skew_join(dated, _with_first_version(current, history), "person_id", "inner")
         .withColumn("account_id", account)
-        .select(*touches.columns, F.expr("NOT account_id <=> current_account_id AS has_moved"))
+        .select(*touches.columns, F.expr("NOT account_id <=> account_today AS has_moved"))
     )

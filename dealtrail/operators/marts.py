@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dealtrail.functions.aggregates import ratio
 from dealtrail.functions.joins import skew_join
 from dealtrail.functions.running import with_next
+from dealtrail.functions.text import campaign_slug
 from dealtrail.functions.times import day_of, days_between
 from dealtrail.operators.channels import with_channel_labels
 from dealtrail.operators.credit_reports import credit_where
@@ -86,6 +87,31 @@ def campaign_roi(
     )
 
 
+def roi_per_link_tag(campaign_returns: DataFrame) -> DataFrame:
+    """``campaign_roi`` added up over the campaigns, of any platforms, that share a link tag.
+
+    A touch tells only its tag, so which of those campaigns it credits is arbitrary, and only
+    their joint return means anything. A campaign without a name stays on its own.
+    """
+    tag = campaign_slug(F.nullif("campaign_name", F.lit("")))
+    spend, revenue = F.sum("total_spend_amount"), F.sum("total_attributed_revenue_amount")
+    unit = F.coalesce(tag, "campaign_key")
+    return (
+        campaign_returns.groupBy(tag.alias("link_tag"), unit.alias("unit"))
+        .agg(
+            F.min("campaign_key").alias("campaign_key"),
+            F.array_join(F.sort_array(F.collect_set("platform")), ", ").alias("platforms"),
+            F.count("*").alias("campaign_count"),
+            spend.cast("decimal(28,2)").alias("spend_amount"),
+            F.sum("total_clicks_count").alias("clicks_count"),
+            F.sum("total_touchpoint_count").alias("touchpoint_count"),
+            revenue.alias("attributed_revenue_amount"),
+            ratio(revenue - spend, spend).alias("roi"),
+        )
+        .drop("unit")
+    )
+
+
 def deal_influence(
     touches: DataFrame,
     windows: DataFrame,
@@ -138,9 +164,8 @@ def channel_conversion(
     )
     month = F.trunc(day_of("arrived_at"), "month").alias("period_start_date")
     cohort = F.struct("channel_name", "channel_group", month).alias("cohort")
-    members = materialize(
-        with_channel_labels(arrivals, channel_labels).select("person_id", "arrived_at", cohort), "cohorts"
-    )
+    labelled = with_channel_labels(arrivals, channel_labels)
+    members = materialize(labelled.select("person_id", "arrived_at", cohort), "cohorts")
 
     # A person's earliest credited deal is the one that follows their earliest credited touch.
     first_credited = (

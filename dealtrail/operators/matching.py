@@ -51,7 +51,7 @@ def _firm_keys(firms: DataFrame) -> DataFrame:
     words = firms.distinct().select(
         "firm", F.get(telling, 0).alias("opening"), F.posexplode(telling).alias("place", "firm_key")
     )
-    # Firms are counted by their first word, so the spellings of one firm don't make its name common.
+    # Firms are counted by their first word, so that one firm's spellings count once.
     spread = words.groupBy("firm_key").agg(F.count_distinct("opening").alias("firm_count"))
     ranked = skew_join(words, spread, "firm_key")
     return keep_first(ranked, ["firm"], ["firm_count", "place"]).select("firm", "firm_key")
@@ -80,7 +80,7 @@ def _slip_forms(named: DataFrame) -> DataFrame:
     return (
         contenders.selectExpr("*", "explode(sequence(1, length(half) + 1)) AS at")
         .selectExpr("*", f"explode(array({', '.join(endings)})) AS ending")
-        .selectExpr("person_id", "firm_key", "concat(intact, ' ', left(half, at - 1), ending) AS form")
+        .selectExpr("*", "concat(intact, ' ', left(half, at - 1), ending) AS form")
     )
 
 
@@ -88,7 +88,7 @@ def _signatures(records: DataFrame) -> DataFrame:
     """Rows of ``person_id`` and ``signature``; records that share a signature match."""
     named = records.where("given <> ''")
     in_either_order = named.selectExpr(
-        "person_id", "firm_key", "concat(least(given, family), '&', greatest(given, family)) AS form"
+        "*", "concat(least(given, family), '&', greatest(given, family)) AS form"
     )
     # A record without a first name can only mean a colleague who alone bears its last name.
     unambiguous = (
@@ -126,7 +126,8 @@ def match_similar_persons(merged: DataFrame, leads: DataFrame, accounts: DataFra
     records = materialize(
         skew_join(people, _firm_keys(people.select("firm")), "firm", "inner"), "records"
     )
-    groups = linked_groups(materialize(_signatures(records), "signatures"), "person_id", "signature")
+    signatures = materialize(_signatures(records), "signatures")
+    groups = linked_groups(signatures, "person_id", "signature")
     grouped = records.join(groups, "person_id", "left").selectExpr(
         "*", "coalesce(group_id, person_id) AS match_id", "concat(given, ' ', family) AS name"
     )

@@ -13,7 +13,7 @@ from dealtrail.functions.text import campaign_slug, channel_id, surrogate_key
 from dealtrail.functions.times import days_between, time_text
 from dealtrail.operators.identity import COOKIE
 from dealtrail.operators.sessions import CONVERSIONS, PAGE_VIEW
-from dealtrail.sources.raw import CRM, SEARCH_ADS, WEB
+from dealtrail.sources.raw import CRM, WEB
 
 # The touch type that a membership gives, by the lower-cased type of its campaign.
 RESPONSE_BY_CAMPAIGN_TYPE = {"webinar": "event_attended", "email": "email_responded"}
@@ -58,7 +58,7 @@ def web_touches(
         }
     )
     campaign_by_slug = (
-        campaigns.where(F.col("platform") == SEARCH_ADS)
+        campaigns.where(F.col("platform") != CRM)
         .groupBy(campaign_slug("campaign_name").alias("slug"))
         .agg(F.min("campaign_key").alias("campaign_key"))
     )

@@ -16,7 +16,9 @@ from dealtrail.operators.identity import COOKIE
 SKETCH_BITS = 14
 
 
-def channel_traffic(sessions: DataFrame, identity: DataFrame, channel_labels: DataFrame) -> DataFrame:
+def channel_traffic(
+    sessions: DataFrame, identity: DataFrame, channel_labels: DataFrame
+) -> DataFrame:
     """Sessions, visitors and conversions per channel and campaign tag of a session's start."""
     visitors = (
         sessions.where(F.isnotnull(COOKIE))

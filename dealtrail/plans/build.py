@@ -45,7 +45,7 @@ class CheckResult(NamedTuple):
 
 @dataclass
 class BuildResult:
-    """The tables that a build wrote, those that failed checks held back, and every check's outcome."""
+    """The tables that a build wrote or held back, and the outcome of every check."""
 
     written: list[str] = field(default_factory=list)
     blocked: list[str] = field(default_factory=list)
@@ -76,7 +76,7 @@ class Build:
     ``full_refresh`` also rebuilds the feature tables instead of extending them. With ``strict``, a
     check in error holds back every table that depends on the one it failed on; otherwise failures
     are only recorded. With ``resume``, tables that this run time has already written are kept, so
-    a stopped run carries on where it was.
+    a stopped run carries on where it was. Views are published under ``view_prefix`` and their name.
     """
 
     raw: RawSource
@@ -86,6 +86,7 @@ class Build:
     strict: bool = False
     resume: bool = False
     lookback_days: int = LOOKBACK_DAYS
+    view_prefix: str = ""
 
     def run(self, *selectors: str, check: bool = True) -> BuildResult:
         """Build the layers or tables selected as in ``select_steps``, by default the core layers.
@@ -95,7 +96,7 @@ class Build:
         selected = select_steps(selectors or CORE_LAYERS)
         self._require_inputs(selected)
         views = [step.name for step in selected if step.layer == "intermediate"]
-        self.models().publish_views([*STAGING_VIEWS, *views])
+        self.models().publish_views([*STAGING_VIEWS, *views], self.view_prefix)
         result, unchecked = BuildResult(), []
         for stage in STAGES:
             held_back = {*result.blocked, *result.failed_tables}
@@ -141,8 +142,7 @@ class Build:
             self._stored(name)
 
     def _is_done(self, step: Step) -> bool:
-        done = self.resume and self.warehouse.table(step.spec).progress()
-        return bool(done) and self._progress.items() <= done.items()
+        return self.resume and self.warehouse.table(step.spec).progress() == self._progress
 
     def _write(self, step: Step) -> None:
         table, models = self.warehouse.table(step.spec), self.models(step.needs)
@@ -153,7 +153,9 @@ class Build:
                 store_rebuilt(table, models.table(step.name), self.run_time, self._progress)
         logger.info("wrote %s", step.name)
 
-    def _run_checks(self, names: Collection[str], blocked: Collection[str] = ()) -> list[CheckResult]:
+    def _run_checks(
+        self, names: Collection[str], blocked: Collection[str] = ()
+    ) -> list[CheckResult]:
         def applies(check: Check) -> bool:
             return check.table in names and all(table not in blocked for table in check.tables)
 
@@ -171,7 +173,8 @@ class Build:
 
     def _record(self, outcomes: Sequence[CheckResult]) -> None:
         if outcomes:
-            rows = literal_rows(self.warehouse.spark, outcomes, f"check_group string, {REPORT_COLUMNS}")
+            columns = f"check_group string, {REPORT_COLUMNS}"
+            rows = literal_rows(self.warehouse.spark, outcomes, columns)
             stamped = rows.withColumn("run_at", instant(self.run_time))
             self.warehouse.table(catalog.CHECK_RESULTS).upsert(stamped)
 
@@ -205,7 +208,9 @@ def validation_build(
 ) -> BuildResult:
     """Try a change end to end: load CSV extracts, build everything and run every check.
 
-    All tables go to the run's ``validation_namespace``, so production is never touched.
+    All tables go to the run's ``validation_namespace`` and its views bear its id, so production
+    is never touched.
     """
     namespace = validation_namespace(warehouse, run_id)
-    return Build(load_extracts(extracts, namespace), namespace, run_time, full_refresh=True).run()
+    raw, prefix = load_extracts(extracts, namespace), f"validation_{run_id}_"
+    return Build(raw, namespace, run_time, full_refresh=True, view_prefix=prefix).run()

@@ -97,6 +97,14 @@ ATTRIBUTION = TableSpec(
     cluster_by=("opportunity_id", "campaign_key"),
 )
 
+ATTRIBUTION_BY_MODEL = TableSpec(
+    "mrt_attribution_by_model",
+    f"""touchpoint_key string, opportunity_id string, person_id string, campaign_key string,
+    channel_id string, touchpoint_at timestamp_ntz, attribution_model string,
+    attribution_weight double, attributed_revenue_amount double, {_LOADED}""",
+    key=("attribution_model", "touchpoint_key", "opportunity_id"),
+)
+
 CAMPAIGN_ROI = TableSpec(
     "mrt_campaign_roi",
     f"""campaign_key string, campaign_id string, campaign_name string, campaign_type string,

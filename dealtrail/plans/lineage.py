@@ -65,6 +65,7 @@ STAGES = (
     (
         _table(catalog.ATTRIBUTION, "marts", *_CREDIT, "unf_channel"),
         _table(catalog.PERSON_FEATURES, "features", "unf_touchpoint", "unf_person"),
+        _table(catalog.ATTRIBUTION_BY_MODEL, "reports", *_CREDIT),
         _table(catalog.ACCOUNT_SIGNALS, "reports", *_CREDIT, "unf_account"),
         _table(catalog.DEAL_INFLUENCE, "reports", *_CREDIT, "unf_campaign", "unf_account"),
         _table(

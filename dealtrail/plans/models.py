@@ -57,6 +57,7 @@ class Models:
 
     ``run_date`` ends the weekly feature calendar and defaults to today. Tables given in ``stored``
     are read instead of derived. ``clean_tags`` normalises the source and medium of all events.
+    ``social_ads`` adds the two social platforms to campaigns, spend and the matching of link tags.
     """
 
     def __init__(
@@ -66,12 +67,14 @@ class Models:
         stored: Mapping[str, DataFrame] | None = None,
         lookback_days: int = LOOKBACK_DAYS,
         clean_tags: bool = False,
+        social_ads: bool = False,
     ):
         self.raw = raw
         self.run_date = run_date or datetime.now(UTC).date()
         self.stored = stored or {}
         self.lookback_days = lookback_days
         self.clean_tags = clean_tags
+        self.social_ads = social_ads
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, folder: str, **options) -> Models:
@@ -92,10 +95,10 @@ class Models:
         """The first rows of a model, without storing it."""
         return self.table(name).limit(rows)
 
-    def publish_views(self, names: Iterable[str] = tuple(STAGING_VIEWS)) -> None:
+    def publish_views(self, names: Iterable[str] = tuple(STAGING_VIEWS), prefix: str = "") -> None:
         """Make models queryable in this session's SQL under their names, without a stored copy."""
         for name in names:
-            self.table(name).createOrReplaceTempView(name)
+            self.table(name).createOrReplaceTempView(f"`{prefix}{name}`")
 
     def staged(self, table: str) -> DataFrame:
         """The staging view of a raw table."""
@@ -137,8 +140,13 @@ class Models:
 
     @_published_as("int_ad_platforms_unioned")
     def ad_metrics(self) -> DataFrame:
-        """Search-ad metrics per campaign and day."""
-        return ads.search_ad_metrics(self.staged("search_campaign_stats"))
+        """Ad metrics per platform, campaign and day."""
+        search = self.staged("search_campaign_stats")
+        if not self.social_ads:
+            return ads.search_ad_metrics(search)
+        linkedin = ads.linkedin_campaign_days(self.social_feed("linkedin_daily"))
+        meta = ads.meta_ad_days(self.social_feed("meta_ad_daily"))
+        return ads.union_ad_platforms(search, linkedin, meta)
 
     @_published_as(catalog.ACCOUNTS.name)
     def accounts(self) -> DataFrame:
@@ -157,18 +165,14 @@ class Models:
 
     @_published_as(catalog.CAMPAIGNS.name)
     def campaigns(self) -> DataFrame:
-        """CRM and search-ad campaigns."""
-        return campaigns.build_campaigns(
+        """CRM and ad campaigns."""
+        core = campaigns.build_campaigns(
             self.staged("crm_campaign"), self.staged("search_campaign_history")
         )
-
-    @cached_property
-    def all_campaigns(self) -> DataFrame:
-        """The campaigns of the CRM and of all three ad platforms."""
-        social = campaigns.social_campaigns(
-            self.social_feed("linkedin_history"), self.social_feed("meta_history")
-        )
-        return stack([self.campaigns, social])
+        if not self.social_ads:
+            return core
+        linkedin, meta = self.social_feed("linkedin_history"), self.social_feed("meta_history")
+        return stack([core, campaigns.social_campaigns(linkedin, meta)])
 
     @_published_as(catalog.CHANNELS.name)
     def channels(self) -> DataFrame:
@@ -207,7 +211,7 @@ class Models:
 
     @cached_property
     def touches(self) -> DataFrame:
-        """The touches of known persons, for every use but the timeline: unnumbered, without URLs."""
+        """The touches of known persons as credit and features need them, computed once."""
         if catalog.TOUCHPOINTS.name in self.stored:
             return self.timeline
         unused = ("page_url", "touchpoint_source", "is_conversion")
@@ -216,7 +220,8 @@ class Models:
     @_published_as(catalog.TOUCHPOINTS.name)
     def timeline(self) -> DataFrame:
         """The touches, numbered per person."""
-        return touches.sequence_touches(materialize(self._distinct_touches.drop("known_at"), "touches"))
+        whole = materialize(self._distinct_touches.drop("known_at"), "touches")
+        return touches.sequence_touches(whole)
 
     @cached_property
     def account_touches(self) -> DataFrame:
@@ -240,6 +245,11 @@ class Models:
         """Linear credit per touch and deal."""
         return attribution.attribute_linear(self.account_touches, self.windows, self.channel_labels)
 
+    @_published_as(catalog.ATTRIBUTION_BY_MODEL.name)
+    def credit_by_model(self) -> DataFrame:
+        """Credit per touch and deal under each of the six rule-based models."""
+        return attribution.attribute_by_every_model(self.account_touches, self.windows)
+
     @_published_as(catalog.CAMPAIGN_ROI.name)
     def campaign_roi(self) -> DataFrame:
         """Return per campaign."""

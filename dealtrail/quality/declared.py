@@ -76,7 +76,9 @@ UNIFIED_CHECKS = (
     NotNull("unf_stage_transition", "person_id"),
     UniqueCombination("unf_stage_transition", "person_id+from_stage+to_stage+transitioned_at"),
     *_grain("unf_daily_ad_spend", "campaign_key", "spend_date"),
-    Relationship("unf_daily_ad_spend", "campaign_key", "unf_campaign", "campaign_key", severity=WARN),
+    Relationship(
+        "unf_daily_ad_spend", "campaign_key", "unf_campaign", "campaign_key", severity=WARN
+    ),
 )
 
 DERIVED_CHECKS = (

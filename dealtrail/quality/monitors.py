@@ -16,6 +16,8 @@ from dealtrail.functions.aggregates import ratio, sum_or_zero
 from dealtrail.functions.frames import literal_rows, stack
 from dealtrail.functions.joins import skew_join
 from dealtrail.functions.times import day_of, instant
+from dealtrail.quality.checks import Tables
+from dealtrail.sources.raw import SOURCE_SYSTEMS, RawSource
 
 TRAILING_DAYS = 7
 VOLUME_TOLERANCE = Fraction(30, 100)
@@ -121,6 +123,38 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def reconcile_staging(raw: RawSource, table_by_view: Mapping[str, str], views: Tables) -> DataFrame:
+    """Each staging view's rows beside its raw table's, with its distinct emails or its spend."""
+    facts, declared = [], []
+    for view, table in table_by_view.items():
+        staged, name = views(view), f"'{view}' AS view_name"
+        measured = [column for column in ("email", "spend_amount") if column in staged.columns]
+        facts.append(raw(table).selectExpr(name, "false AS is_staged"))
+        facts.append(staged.selectExpr(name, "true AS is_staged", *measured))
+        declared.append((view, SOURCE_SYSTEMS[table], "email" in measured))
+    totals = (
+        stack(facts)
+        .groupBy("view_name")
+        .agg(
+            F.expr("count_if(NOT is_staged) AS raw_rows"),
+            F.expr("count_if(is_staged) AS staged_rows"),
+            F.count_distinct("email").alias("emails"),
+            F.sum("spend_amount").cast("decimal(28,6)").alias("spend_amount"),
+        )
+    )
+    every_view = literal_rows(
+        totals.sparkSession, declared, "view_name string, source_system string, has_emails boolean"
+    )
+    return every_view.join(totals, "view_name", "left").selectExpr(
+        "view_name",
+        "source_system",
+        "zeroifnull(raw_rows) AS raw_rows",
+        "zeroifnull(staged_rows) AS staged_rows",
+        "if(has_emails, zeroifnull(emails), NULL) AS email_count",
+        "spend_amount",
+    )
+
+
 def period_counts(rows: DataFrame, time: str, current_from: datetime, *columns: str) -> DataFrame:
     """Per value of ``columns``, the rows before ``current_from`` and the rows since."""
     is_baseline = F.col(time) < instant(current_from)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealtrail.functions.times import instant
-from dealtrail.operators import ads, campaigns
+from dealtrail.operators import campaigns, marts
 from dealtrail.plans.models import Models
 from dealtrail.plans.social_ads import merge_daily_feed
 from dealtrail.queries.common import CURRENT_PERIOD_START
@@ -54,19 +54,20 @@ def upsert_meta_ad_daily(
 
 def union_ad_platforms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics of all three ad platforms per campaign and day, in dollars."""
-    models = Models.from_parquet(spark, data_dir)
-    return ads.union_ad_platforms(
-        models.staged("search_campaign_stats"),
-        ads.linkedin_campaign_days(models.social_feed("linkedin_daily")),
-        ads.meta_ad_days(models.social_feed("meta_ad_daily")),
-    )
+    return Models.from_parquet(spark, data_dir, social_ads=True).ad_metrics
 
 
 def union_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The campaigns of the CRM and of all three ad platforms, each in its latest version."""
-    return Models.from_parquet(spark, data_dir).all_campaigns
+    return Models.from_parquet(spark, data_dir, social_ads=True).campaigns
 
 
 def link_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every campaign, with the CRM campaign that shares its link tag if there is one."""
-    return campaigns.link_campaigns(Models.from_parquet(spark, data_dir).all_campaigns)
+    return campaigns.link_campaigns(union_campaigns(spark, data_dir))
+
+
+def cross_platform_roi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend on all three ad platforms against credited revenue, per campaign link tag."""
+    models = Models.from_parquet(spark, data_dir, social_ads=True)
+    return marts.roi_per_link_tag(models.campaign_roi)

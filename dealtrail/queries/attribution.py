@@ -62,6 +62,13 @@ def attribute_shapley(spark: SparkSession, data_dir: str) -> DataFrame:
     return attribution.attribute_shapley(models.touches, models.windows)
 
 
+def attribute_by_every_model(
+    spark: SparkSession, data_dir: str, target: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Store and return the credit of all six models, so that dashboards can switch between them."""
+    return build_table(spark, data_dir, catalog.ATTRIBUTION_BY_MODEL, target, run_time)
+
+
 def attribute_historical_account(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linear credit for the deals of the account where each person worked at the time."""
     models = Models.from_parquet(spark, data_dir)

@@ -21,6 +21,6 @@ def full_refresh_build(
     strict: bool = False,
 ) -> DataFrame:
     """Build and check the unified tables, the credit mart and the features; measure each."""
-    warehouse = Warehouse(spark, target)
-    Build(parquet_source(spark, data_dir), warehouse, run_time, full_refresh=True, strict=strict).run()
+    raw, warehouse = parquet_source(spark, data_dir), Warehouse(spark, target)
+    Build(raw, warehouse, run_time, full_refresh=True, strict=strict).run()
     return table_summary(warehouse)

@@ -66,7 +66,7 @@ def restate_person_features(
     past_runs: Sequence[datetime] = (PREVIOUS_RUN,),
     since: date = SETTLED_DATE,
 ) -> DataFrame:
-    """Replay ``past_runs``, then correct the weeks from ``since`` for late data; return the table."""
+    """Replay ``past_runs``, then correct the weeks from ``since`` on; return the table."""
     table = _replayed_features(spark, data_dir, target, past_runs)
     restate_features(table, Models.from_parquet(spark, data_dir), run_time, since)
     return table.read()
@@ -96,7 +96,9 @@ def person_features_as_known(
     )
 
 
-def conversion_labels(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def conversion_labels(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
+) -> DataFrame:
     """For each person and feature date, whether they become an MQL within 30 days."""
     models = Models.from_parquet(spark, data_dir, run_date=run_time.date())
     dates = features.feature_dates(models.touches, models.persons, models.calendar)

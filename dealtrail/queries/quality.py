@@ -18,7 +18,9 @@ from dealtrail.queries.common import CURRENT_PERIOD_START, RUN_TIME
 from dealtrail.sources.raw import CORE_TABLES, parquet_source
 
 
-def source_freshness(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def source_freshness(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
+) -> DataFrame:
     """The age of each source's newest record, graded against its warning and error limits."""
     return grade_freshness(parquet_source(spark, data_dir), run_time)
 
@@ -86,13 +88,14 @@ def null_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_drift(
     spark: SparkSession, data_dir: str, current_from: datetime = CURRENT_PERIOD_START
 ) -> DataFrame:
-    """The shares of lead statuses, mediums and channels now and before, with new and gone values."""
+    """The shares of lead statuses, mediums and channels now and before; new and gone values."""
     models = Models.from_parquet(spark, data_dir)
     statuses = monitors.period_counts(models.leads, "created_at", current_from, "lead_status")
     tags = with_channel(
         monitors.period_counts(models.events, "event_at", current_from, "utm_source", "utm_medium")
     )
-    return monitors.category_drift({"lead_status": statuses, "utm_medium": tags, "channel_name": tags})
+    watched = {"lead_status": statuses, "utm_medium": tags, "channel_name": tags}
+    return monitors.category_drift(watched)
 
 
 def usage_spikes(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:

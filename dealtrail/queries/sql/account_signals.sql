@@ -5,7 +5,8 @@ WITH seen AS (
     FROM visible_touches JOIN build_persons USING (person_id) JOIN build_accounts USING (account_id)
 ), engagement AS (
     SELECT account_id, as_of_date, count(DISTINCT person_id) FILTER (age <= 30) AS active,
-           count(*) FILTER (age <= 30) AS recent, count(*) FILTER (age BETWEEN 31 AND 60) AS earlier,
+           count(*) FILTER (age <= 30) AS recent,
+           count(*) FILTER (age BETWEEN 31 AND 60) AS earlier,
            count(DISTINCT channel_id) FILTER (age <= 30) AS channels,
            avg(age) FILTER (is_latest) AS idle_days
     FROM seen GROUP BY ALL

@@ -1,6 +1,7 @@
 -- The checks on the intermediate models, the credit mart and the features.
 WITH outcomes(table_name, check_type, column_name, severity, failures) AS (
-    SELECT 'int_ad_platforms_unioned', 'unique_combination', 'campaign_id+platform+report_date', 'error',
+    SELECT 'int_ad_platforms_unioned', 'unique_combination',
+           'campaign_id+platform+report_date', 'error',
            count(*) FROM (SELECT campaign_id, platform, report_date FROM search_ad_metrics GROUP BY
            ALL HAVING count(*) > 1)
     UNION ALL

@@ -5,11 +5,13 @@ WITH dated(table_name, check_date) AS (
     UNION ALL SELECT 'unf_touchpoint', touchpoint_at::DATE FROM build_touchpoints
 ), calendar AS (
     SELECT table_name,
-           unnest(generate_series(min(check_date), max(check_date), INTERVAL 1 DAY))::DATE AS check_date
+           unnest(generate_series(min(check_date), max(check_date), INTERVAL 1 DAY))::DATE
+               AS check_date
     FROM dated GROUP BY table_name
 ), counted AS (
     SELECT table_name, check_date, count(dated.table_name) AS row_count,
-           sum(row_count) OVER week_before AS earlier_rows, count(*) OVER week_before AS earlier_days
+           sum(row_count) OVER week_before AS earlier_rows,
+           count(*) OVER week_before AS earlier_days
     FROM calendar LEFT JOIN dated USING (table_name, check_date)
     GROUP BY table_name, check_date
     WINDOW week_before AS (

@@ -104,7 +104,8 @@ WITH outcomes(table_name, check_type, column_name, severity, failures) AS (
            count(*) FROM (SELECT person_id, valid_from FROM build_persons GROUP BY ALL HAVING
            count(*) > 1)
     UNION ALL
-    SELECT 'unf_stage_transition', 'unique_combination', 'person_id+from_stage+to_stage+transitioned_at', 'error',
+    SELECT 'unf_stage_transition', 'unique_combination',
+           'person_id+from_stage+to_stage+transitioned_at', 'error',
            count(*) FROM (SELECT person_id, from_stage, to_stage, transitioned_at FROM
            build_stage_transitions GROUP BY ALL HAVING count(*) > 1)
     UNION ALL

@@ -16,4 +16,5 @@ SELECT md5(id || '-' || platform), id, name, 'Paid Social', platform, objective,
        round(budget::DECIMAL(24,6), 2)::DECIMAL(18,2)
 FROM versions
 QUALIFY 1 = row_number() OVER (
-    PARTITION BY platform, id ORDER BY edited DESC, synced_at DESC, file_name DESC, line_number DESC)
+    PARTITION BY platform, id
+    ORDER BY edited DESC, synced_at DESC, file_name DESC, line_number DESC)

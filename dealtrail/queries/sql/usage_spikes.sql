@@ -5,8 +5,8 @@ WITH daily AS (
     FROM compute_usage GROUP BY ALL
 )
 SELECT today.*, avg(earlier.credits_used) AS avg_7d,
-       ifnull(today.credits_used * count(earlier.credits_used) > 2 * sum(earlier.credits_used), false)
-           AS is_spike
+       ifnull(today.credits_used * count(earlier.credits_used) > 2 * sum(earlier.credits_used),
+              false) AS is_spike
 FROM daily AS today
 LEFT JOIN daily AS earlier ON earlier.warehouse_name = today.warehouse_name
                           AND today.usage_date - earlier.usage_date BETWEEN 1 AND 7

@@ -25,12 +25,15 @@ WITH layouts(feed, fields) AS (
                CASE rtrim(split_part(field, ':', 2), '*')
                WHEN 'int' THEN regexp_full_match(value, '-?[0-9]{1,18}')
                WHEN 'dec' THEN regexp_full_match(value, '-?[0-9]{1,12}([.][0-9]{1,6})?')
-               WHEN 'date' THEN length(value) = 10 AND value >= '0001' AND value IS NOT DISTINCT FROM
-                   strftime(try_strptime(value, '%Y-%m-%d'), '%Y-%m-%d')
-               WHEN 'time' THEN length(value) = 19 AND value >= '0001' AND value IS NOT DISTINCT FROM
-                   strftime(try_strptime(value, '%Y-%m-%dT%H:%M:%S'), '%Y-%m-%dT%H:%M:%S')
+               WHEN 'date' THEN length(value) = 10 AND value >= '0001'
+                   AND value IS NOT DISTINCT FROM
+                       strftime(try_strptime(value, '%Y-%m-%d'), '%Y-%m-%d')
+               WHEN 'time' THEN length(value) = 19 AND value >= '0001'
+                   AND value IS NOT DISTINCT FROM
+                       strftime(try_strptime(value, '%Y-%m-%dT%H:%M:%S'), '%Y-%m-%dT%H:%M:%S')
                ELSE true END) AS malformed,
-           arg_min(split_part(field, ':', 1), place) FILTER (value = '' AND field LIKE '%*') AS missing
+           arg_min(split_part(field, ':', 1), place)
+               FILTER (value = '' AND field LIKE '%*') AS missing
     FROM cells GROUP BY ALL
 )
 SELECT file_name, line_number, feed,

@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from dealtrail.functions.frames import literal_rows, stack
 from dealtrail.plans.models import STAGING_VIEWS, Models
-from dealtrail.sources.raw import SOURCE_SYSTEMS, parquet_source
+from dealtrail.quality.monitors import reconcile_staging
+from dealtrail.sources.raw import parquet_source
 from dealtrail.sources.social_feeds import stage_feeds
 from dealtrail.sources.tables import Warehouse
 
@@ -61,35 +60,12 @@ def publish_staging_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make the nine staging views queryable in SQL, and reconcile each with its raw table."""
     models = Models.from_parquet(spark, data_dir)
     models.publish_views()
-    facts = []
-    for view, table in STAGING_VIEWS.items():
-        staged, name = spark.table(view), F.lit(view).alias("view_name")
-        measured = [column for column in ("email", "spend_amount") if column in staged.columns]
-        facts.append(models.raw(table).select(name, F.lit(False).alias("is_staged")))
-        facts.append(staged.select(name, F.lit(True).alias("is_staged"), *measured))
-    totals = stack(facts).groupBy("view_name").agg(
-        F.expr("count_if(NOT is_staged) AS raw_rows"),
-        F.expr("count_if(is_staged) AS staged_rows"),
-        F.count_distinct("email").alias("emails"),
-        F.sum("spend_amount").cast("decimal(28,6)").alias("spend_amount"),
-    )
-    views = literal_rows(
-        spark,
-        ((v, SOURCE_SYSTEMS[t], "email" in spark.table(v).columns) for v, t in STAGING_VIEWS.items()),
-        "view_name string, source_system string, has_emails boolean",
-    )
-    counted = views.join(totals, "view_name", "left").fillna(0, ["raw_rows", "staged_rows", "emails"])
-    return counted.selectExpr(
-        "view_name",
-        "source_system",
-        "raw_rows",
-        "staged_rows",
-        "if(has_emails, emails, NULL) AS email_count",
-        "spend_amount",
-    )
-
-
-def validate_social_feeds(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    return reconcile_staging(models.raw, STAGING_VIEWS, spark.table)
+
+
+def validate_social_feeds(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Stage the good lines of the social-ad feeds, quarantine the bad, and give each verdict."""
     lines = parquet_source(spark, data_dir)("social_ad_feed")
     verdicts = stage_feeds(lines, Warehouse(spark, target))

@@ -51,11 +51,6 @@ def by_value(column: str) -> Partitioning:
     return Partitioning(column, column, column)
 
 
-def by_day(column: str) -> Partitioning:
-    """One folder per calendar day of a time column."""
-    return Partitioning(column, "day", f"CAST({column} AS date)")
-
-
 def by_week(column: str) -> Partitioning:
     """One folder per week of a date or time column, named for its Monday."""
     return Partitioning(column, "week", f"trunc(CAST({column} AS date), 'week')")
@@ -89,3 +84,8 @@ class TableSpec:
     def schema(self) -> StructType:
         """The declared columns."""
         return StructType.fromDDL(self.columns)
+
+    @property
+    def key_tells_partition(self) -> bool:
+        """Whether a row's partition follows from its key, so that no search is needed."""
+        return self.partitioning is not None and self.partitioning.column in self.key

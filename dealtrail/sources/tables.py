@@ -14,7 +14,7 @@ Until that file exists, readers see the previous state. Nothing is ever deleted
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
@@ -86,10 +86,13 @@ class StoredTable:
         head = self._head()
         return self._read(head, head.folders)
 
-    def read_beside(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of just those partitions into which ``rows`` fall."""
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The stored rows whose key occurs in ``rows``.
+
+        The table is only filtered, never shuffled, if Spark knows ``rows`` to be small.
+        """
         head = self._head()
-        return self._read(head, self._folders_of(head, rows))
+        return self._filter(head, self._candidate_folders(head, rows), rows, "left_semi")
 
     def replace(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Make ``rows`` the whole table. This alone may change the stored schema."""
@@ -138,20 +141,21 @@ class StoredTable:
         if not head.folders:
             self._commit(head, self._write(resolve(rows.limit(0), rows)), progress)
             return
-        key, partitioning = self.spec.key, self.spec.partitioning
         batch = materialize(rows, f"{self.spec.name}-batch")
-        keys = (batch if replacing is None else replacing).select(*key)
+        keys = batch if replacing is None else replacing
+        affected = self._candidate_folders(head, keys)
+        if not self.spec.key_tells_partition:
+            affected = self._folders_of(head, self._filter(head, affected, keys, "left_semi"))
+        fresh = resolve(self._filter(head, affected, keys, "left_semi"), batch)
+        written = self._write(self._filter(head, affected, keys, "left_anti").unionByName(fresh))
+        self._commit(head, sorted(set(head.folders) - set(affected)) + written, progress)
 
-        def stored(folders: Collection[str], how: str) -> DataFrame:
-            return skew_join(self._read(head, folders), keys, key, how, nulls_match=True)
+    def _filter(self, head: _Commit, folders: list[str], keys: DataFrame, how: str) -> DataFrame:
+        stored, key = self._read(head, folders), self.spec.key
+        return skew_join(stored, keys.select(*key), key, how, nulls_match=True)
 
-        key_tells_partition = partitioning is not None and partitioning.column in key
-        affected = self._folders_of(
-            head, keys if key_tells_partition else stored(head.folders, "left_semi")
-        )
-        fresh = resolve(stored(affected, "left_semi"), batch)
-        written = self._write(stored(affected, "left_anti").unionByName(fresh))
-        self._commit(head, sorted(set(head.folders) - set(affected)) + written, progress)
+    def _candidate_folders(self, head: _Commit, keys: DataFrame) -> list[str]:
+        return self._folders_of(head, keys) if self.spec.key_tells_partition else head.folders
 
     def _head(self) -> _Commit:
         return _latest_commit(self._commits)
@@ -168,14 +172,13 @@ class StoredTable:
         wanted = {value or _NULL_PARTITION for (value,) in values.collect()}
         return [folder for folder in head.folders if _partition_of(folder) in wanted]
 
-    def _read(self, head: _Commit, folders: Collection[str]) -> DataFrame:
+    def _read(self, head: _Commit, folders: list[str]) -> DataFrame:
         schema = StructType.fromJson(head.schema) if head.schema else self.spec.schema
         if not folders:
             return literal_rows(self.spark, [], schema.toDDL())
         reader = self.spark.read.schema(schema).option("basePath", self._data.path)
-        return reader.parquet(*(f"{self._data.path}/{name}" for name in folders)).selectExpr(
-            *schema.names
-        )
+        paths = (f"{self._data.path}/{folder}" for folder in folders)
+        return reader.parquet(*paths).selectExpr(*schema.names)
 
     def _write(self, rows: DataFrame) -> list[str]:
         spec, folder = self.spec, f"write=w{uuid4().hex}"

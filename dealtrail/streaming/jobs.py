@@ -44,7 +44,7 @@ STREAM_JOBS = {
 def start_job(
     name: str, folder: str, models: Models, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Start a job on the files arriving in ``folder``. Its lookup is fixed until it is restarted."""
+    """Start a job on the files arriving in ``folder``. Its lookup is fixed until a restart."""
     job = STREAM_JOBS[name]
     lookups = [materialize(job.lookup(models), "lookup")] if job.lookup else []
     stream = read_deliveries(warehouse.spark, folder, job.source)

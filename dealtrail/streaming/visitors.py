@@ -99,8 +99,8 @@ def maintain_identity_map(
     table = warehouse.table(IDENTITY_MAP)
 
     def update(events: DataFrame, progress: Progress) -> None:
-        claims = identity.first_emails(events.where(F.isnotnull(COOKIE)))
-        held = table.read().select(COOKIE, F.struct(*CLAIM_ORDER).alias("held"))
+        claims = materialize(identity.first_emails(events.where(F.isnotnull(COOKIE))), "claims")
+        held = table.matching(claims).select(COOKIE, F.struct(*CLAIM_ORDER).alias("held"))
         beaten = f"held <= struct({', '.join(CLAIM_ORDER)})"
         winning = skew_join(claims, held, COOKIE, "left_anti", beaten)
         table.upsert(identity.match_persons(winning, persons), progress)

@@ -12,6 +12,7 @@ from dealtrail.functions.frames import stack
 from dealtrail.functions.times import day_of, from_epoch_micros
 from dealtrail.operators.staging import stage_web_events
 from dealtrail.sources.raw import RAW_SCHEMAS
+from dealtrail.sources.scratch import materialize
 from dealtrail.sources.specs import TableSpec, by_month, by_week
 from dealtrail.sources.tables import Progress, StoredTable, Warehouse
 from dealtrail.streaming.runner import Update, delivery_reader, feed_tables
@@ -28,7 +29,7 @@ EXPORTED_EVENTS = TableSpec("exported_web_event", _EVENT_COLUMNS, partitioning=b
 LIVE_EVENTS = TableSpec(
     "live_web_event",
     f"{_EVENT_COLUMNS}, fingerprint binary",
-    key=("fingerprint",),
+    key=("event_at", "fingerprint"),
     partitioning=by_week("event_at"),
 )
 QUARANTINED_EVENTS = replace(
@@ -50,9 +51,8 @@ def _fingerprinted(raw_events: DataFrame) -> DataFrame:
 
 def _add_unseen(table: StoredTable, condition: str) -> Update:
     def update(batch: DataFrame, progress: Progress) -> None:
-        events = _fingerprinted(batch.where(condition))
-        times = batch.where(condition).selectExpr("event_timestamp AS event_at")
-        table.append(events.join(table.read_beside(times), "fingerprint", "left_anti"), progress)
+        events = materialize(_fingerprinted(batch.where(condition)), "events")
+        table.append(events.join(table.matching(events), "fingerprint", "left_anti"), progress)
 
     return update
 

@@ -5,7 +5,7 @@ All names, emails and feed lines in here are made up for the tests, the broken o
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, time, timedelta
 from decimal import Decimal
 from pathlib import Path
 from random import Random
@@ -35,26 +35,38 @@ ROWS = {
 
 # Few distinct times, spaced so that they meet the edges of 7-, 30-, 60- and 180-day windows, of
 # days and hours, of the session gap and of the quarterly runs.
-DAYS = [date(2024, 10, 1) + timedelta(days) for days in (-270, -181, -180, -179, -90, -61, -60, -31,
-        -30, -29, -8, -7, -4, -1, 0, 1, 3, 29, 30, 31, 33, 62, 63, 85, 90, 91, 92)]
+_DAYS_BEFORE = (270, 181, 180, 179, 90, 61, 60, 31, 30, 29, 8, 7, 4, 1)
+_DAYS_AFTER = (0, 1, 3, 29, 30, 31, 33, 62, 63, 85, 90, 91, 92)
+DAYS = [date(2024, 10, 1) + timedelta(n) for n in (*(-n for n in _DAYS_BEFORE), *_DAYS_AFTER)]
 TIMES_OF_DAY = [timedelta(seconds=s) for s in (0, 0, 1e-6, 1800, 3600.000002, 21600, 86399.999999)]
 
-EMAILS = [f"user{n}@firm.example" for n in range(30)] + [
-    " USER1@firm.example ", "user2@firm.example\t", "ÉLO@firm.example", "élo@firm.example", "", "  ",
+EMAILS = [
+    *(f"user{n}@firm.example" for n in range(30)),
+    " USER1@firm.example ",
+    "user2@firm.example\t",
+    "ÉLO@firm.example",
+    "élo@firm.example",
+    "",
+    "  ",
 ]
-TAGS = ["cpc", "CPC", "cpc ", "email", "Email", "organic", "social", "none", "(not set)", "", "Émis"]
+ODD_TAGS = ["social", "none", "(not set)", "", "Émis"]
 NAMES = ["Spring Sale", "spring sale", "Spring  Sale", "Été Promo", "", " Launch"]
 STATUSES = ["New", "MQL", "mql", "Qualified", " MQL", "Converted", ""]
 ODD_TEXT = ["a", "A", "", " b ", 'say "hi", \\ ok', "two\nlines", "tab\t", "NA", "#1", "😀", "ｚ"]
 
+ALTERED_WHEN_RESENT = ["utm_campaign", "page_location", "user_pseudo_id", "utm_medium"]
+
 # Per field type, values that are valid and values that only look it.
 FEED_VALUES = {
-    INTEGER: (["1", "2", "002", "-0", "123456789012345678"], ["+1", " 1", "1.0", "١", "1\n", "9" * 19]),
+    INTEGER: (
+        ["1", "2", "002", "-0", "123456789012345678"],
+        ["+1", " 1", "1.0", "١", "1\n", "9" * 19],
+    ),
     DECIMAL: (["1", "-2.005", "0.000001", "999999999999.994999"], [".5", "5.", "1e3", "0.1234567"]),
     DATE: (["2024-02-29", "2024-09-30"], ["2023-02-29", "2024-9-30", "0000-01-01", "2024-09-30 "]),
     TIME: (
         ["2024-02-29T23:59:59", "2024-09-30T00:00:00"],
-        ["2024-02-29T24:00:00", "2024-02-29 10:00:00", "2024-02-30T10:00:00", "2024-02-29T10:00:60"],
+        [f"2024-02-{end}" for end in ("29T24:00:00", "29 10:00:00", "30T10:00:00", "29T10:00:60")],
     ),
     TEXT: ([*NAMES, '15" wide'], ["one,too many"]),
 }
@@ -80,8 +92,8 @@ VALUES_BY_COLUMN = {
     "title": ["CEO", "ceo"],
     "campaign_name": NAMES,
     "campaign_type": ["Webinar", "EMAIL", "email ", "Content"],
-    "utm_source": TAGS[6:] + ["Search", "search"] + [None] * 4,
-    "utm_medium": TAGS + [None] * 4,
+    "utm_source": [*ODD_TAGS, "Search", "search"] + [None] * 4,
+    "utm_medium": ["cpc", "CPC", "cpc ", "email", "Email", "organic", *ODD_TAGS] + [None] * 4,
     "utm_campaign": ["spring-sale", "SPRING-SALE", "ÉTÉ-promo", "-launch", "", "", None, None],
     "page_location": ["/", "", "😀", "ｚ", None],
     "event_name": ["page_view"] * 5
@@ -96,11 +108,12 @@ def _value(random: Random, column: str, kind: str):
     if column in VALUES_BY_COLUMN:
         return random.choice(VALUES_BY_COLUMN[column])
     if kind == "timestamp_ntz":
-        return datetime.combine(random.choice(DAYS), datetime.min.time()) + random.choice(TIMES_OF_DAY)
+        return datetime.combine(random.choice(DAYS), time()) + random.choice(TIMES_OF_DAY)
     if kind.startswith("decimal"):
         return Decimal(random.choice(["0", "-7.50", "0.01", "1", "2", "100", "999.99"]))
     texts = _ids("crm_campaign") if column == "campaign_id" else ODD_TEXT
-    return random.choice({"date": DAYS, "bigint": range(4), "boolean": [True, False]}.get(kind, texts))
+    by_type = {"date": DAYS, "bigint": range(4), "boolean": [True, False], "string": texts}
+    return random.choice(by_type[kind])
 
 
 def _feed_line(random: Random, number: int) -> dict:
@@ -138,7 +151,7 @@ def _rows(random: Random, table: str, schema: StructType) -> list[dict]:
         elif table == "search_campaign_history":
             row |= {"id": number % 9 + 1, "updated_at": datetime(2024, 12, 1 + number, 6)}
         elif table == "web_event" and rows and number % 3 == 0:
-            resent = random.sample(["utm_campaign", "page_location", "user_pseudo_id", "utm_medium"], 1)
+            resent = random.sample(ALTERED_WHEN_RESENT, 1)
             row = random.choice(rows) | {name: row[name] for name in [*resent, "synced_at"]}
         if "is_deleted" in row:
             rows.append(row | {"id": _ids(table)[number]})
@@ -148,10 +161,11 @@ def _rows(random: Random, table: str, schema: StructType) -> list[dict]:
 
 
 def write_tables(folder: Path, seed: int | None) -> str:
-    """Write all raw tables into ``folder``; without a seed they are empty. Needs a Spark session."""
+    """Write all raw tables into ``folder``, empty without a seed. Needs a Spark session."""
     random = Random(seed)
     for table, columns in RAW_SCHEMAS.items():
         schema = StructType.fromDDL(columns)
         rows = [] if seed is None else _rows(random, table, schema)
-        pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(schema)), folder / f"{table}.parquet")
+        typed = pa.Table.from_pylist(rows, to_arrow_schema(schema))
+        pq.write_table(typed, folder / f"{table}.parquet")
     return str(folder)

@@ -105,7 +105,8 @@ def test_sliced_folds_equal_a_plain_window(spark, backwards):
 
 def test_as_of_joins_at_equal_times_and_without_a_key(spark):
     noon, later = at("2024-01-01 12:00"), at("2024-06-01")
-    rows = literal_rows(spark, [("a", noon), ("b", noon), (None, noon)], "key string, t timestamp_ntz")
+    probes = [("a", noon), ("b", noon), (None, noon)]
+    rows = literal_rows(spark, probes, "key string, t timestamp_ntz")
     events = literal_rows(
         spark,
         [("a", noon, "same"), ("a", later, "second"), ("a", later, "first"), (None, noon, "stray")],
