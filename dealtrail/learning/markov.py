@@ -10,7 +10,7 @@ from dealtrail.functions.frames import stack
 from dealtrail.functions.joins import skew_join
 from dealtrail.functions.running import greatest, with_running
 from dealtrail.learning.sparse import DENSE_LIMIT, inverse_entries
-from dealtrail.operators.lookback import bundle_totals, bundle_touches
+from dealtrail.operators.lookback import bundle_touches
 from dealtrail.operators.touches import TOUCH_ORDER
 from dealtrail.sources.scratch import materialize
 
@@ -33,8 +33,7 @@ def _journey_steps(touches: DataFrame, windows: DataFrame) -> DataFrame:
         *timeline.columns, f"coalesce(previous.channel_id, '{START}') AS came_from"
     )
     step = ["came_from", "channel_id"]
-    bundles = bundle_touches(materialize(linked, "linked"), windows.where("is_closed"), step)
-    steps = bundles.groupBy("opportunity_id", "deal_amount", "is_won", *step).agg(*bundle_totals())
+    steps = bundle_touches(materialize(linked, "linked"), windows.where("is_closed"), step)
     return materialize(steps, "journey-steps")
 
 

@@ -1,8 +1,8 @@
 """Rule-based credit models, which split each deal's amount over the touches in its window.
 
-A touch's weight depends on totals of its deal. Those are computed first, from daily bundles, and
-put on the deal's row. The far larger set of touch-deal pairs is then produced once, already
-weighted, and is never shuffled or gathered per deal.
+A touch's weight depends on totals of its deal. Those are computed first and put on the deal's row.
+The far larger set of touch-deal pairs then comes out of its join already weighted, and is never
+gathered per deal.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from dealtrail.functions.frames import stack
 from dealtrail.functions.joins import skew_join
 from dealtrail.operators.channels import with_channel_labels
-from dealtrail.operators.lookback import bundle_totals, bundle_touches, pair_touches, with_credit
+from dealtrail.operators.lookback import bundle_touches, daily_bundles, pair_touches, with_credit
 from dealtrail.operators.touches import TOUCH_ORDER
 from dealtrail.sources.scratch import materialize
 
@@ -39,10 +39,6 @@ def u_shaped_share(
     return F.when(deal_touches <= 2, touches / deal_touches).otherwise(end_share * ends + between)
 
 
-def _with_totals(touches: DataFrame, windows: DataFrame, *totals: Column) -> DataFrame:
-    return bundle_touches(touches, windows).groupBy(*windows.columns).agg(*totals)
-
-
 def _credit(pairs: DataFrame, model: str, weight: Column) -> DataFrame:
     return with_credit(pairs.withColumn("attribution_model", F.lit(model)), weight)
 
@@ -60,7 +56,7 @@ def attribute_linear(
     touches: DataFrame, windows: DataFrame, channel_labels: DataFrame
 ) -> DataFrame:
     """The credit mart: an equal share for every touch, with details of the touch and the deal."""
-    totals = _with_totals(touches, windows, *bundle_totals())
+    totals = bundle_touches(touches, windows)
     return _split_equally(with_channel_labels(touches, channel_labels), totals).select(
         "touchpoint_key",
         "opportunity_id",
@@ -79,8 +75,7 @@ def attribute_linear(
 
 def _attribute_one_touch(touches: DataFrame, windows: DataFrame, end: str) -> DataFrame:
     bundles = bundle_touches(touches, windows, details=_TOUCH_DETAILS)
-    deals = bundles.groupBy("opportunity_id", "deal_amount").agg(*bundle_totals())
-    winners = deals.select("opportunity_id", "deal_amount", f"{end}.*")
+    winners = bundles.select("opportunity_id", "deal_amount", f"{end}.*")
     return _credit(winners, end, F.lit(1.0)).select(*CREDIT_COLUMNS)
 
 
@@ -98,7 +93,7 @@ def attribute_u_shaped(
     touches: DataFrame, windows: DataFrame, end_share: float = END_SHARE
 ) -> DataFrame:
     """``end_share`` each for the first and last touch, and the rest evenly for those between."""
-    pairs = pair_touches(touches, _with_totals(touches, windows, *bundle_totals()))
+    pairs = pair_touches(touches, bundle_touches(touches, windows))
     is_end = F.expr("touchpoint_key IN (first_touch.touchpoint_key, last_touch.touchpoint_key)")
     weight = u_shaped_share(F.lit(1), is_end.cast("int"), F.col("touch_count"), end_share)
     return _credit(pairs, "u_shaped", weight).select(*CREDIT_COLUMNS)
@@ -110,7 +105,8 @@ def attribute_time_decay(
     """Shares that halve for every ``half_life_days`` between the touch and the deal."""
     raw = decay(half_life_days)
     deal_decay = F.sum(raw * F.col("touch_count")).alias("deal_decay")
-    pairs = pair_touches(touches, _with_totals(touches, windows, deal_decay))
+    totals = daily_bundles(touches, windows).groupBy(*windows.columns).agg(deal_decay)
+    pairs = pair_touches(touches, totals)
     return _credit(pairs, "time_decay", raw / F.col("deal_decay")).select(*CREDIT_COLUMNS)
 
 
@@ -120,17 +116,11 @@ def attribute_shapley(touches: DataFrame, windows: DataFrame) -> DataFrame:
     In that game the Shapley value has a closed form: each deal is split equally over its distinct
     channels. A channel's share is then split equally over its touches.
     """
-    per_channel = (
-        bundle_touches(touches, windows, ["channel_id"])
-        .groupBy(*windows.columns, "channel_id")
-        .agg(F.sum("touch_count").alias("channel_touches"))
-    )
-    per_deal = per_channel.groupBy("opportunity_id").agg(
-        F.count("channel_touches").alias("deal_channels")
-    )
+    per_channel = bundle_touches(touches, windows, ["channel_id"])
+    per_deal = per_channel.groupBy("opportunity_id").agg(F.count("*").alias("deal_channels"))
     totals = skew_join(per_channel, per_deal, "opportunity_id", "inner")
     pairs = pair_touches(touches, totals, also_on=["channel_id"])
-    weight = F.expr("1 / (deal_channels * channel_touches)")
+    weight = F.expr("1 / (deal_channels * touch_count)")
     return _credit(pairs, "shapley", weight).select(*CREDIT_COLUMNS)
 
 
@@ -138,7 +128,7 @@ def attribute_to_past_accounts(touches: DataFrame, windows: DataFrame) -> DataFr
     """Linear credit for touches that ``history.with_account_at_the_time`` has placed."""
     needed = touches.select("account_id", "person_id", *TOUCH_ORDER, "has_moved")
     placed = materialize(needed.where("account_id IS NOT NULL"), "placed")
-    return _split_equally(placed, _with_totals(placed, windows, *bundle_totals())).select(
+    return _split_equally(placed, bundle_touches(placed, windows)).select(
         "touchpoint_key",
         "opportunity_id",
         "person_id",
@@ -152,7 +142,7 @@ def attribute_to_past_accounts(touches: DataFrame, windows: DataFrame) -> DataFr
 
 def attribute_by_every_model(touches: DataFrame, windows: DataFrame) -> DataFrame:
     """The credit of all six models in one table, told apart by ``attribution_model``."""
-    linear = _split_equally(touches, _with_totals(touches, windows, *bundle_totals()))
+    linear = _split_equally(touches, bundle_touches(touches, windows))
     others = (
         attribute_first_touch,
         attribute_last_touch,

@@ -1,6 +1,6 @@
 """Totals of deal credit per channel and per deal.
 
-They work on daily bundles and never list touch-deal pairs. Where a window function runs per deal
+They are made from bundles of touches, not from single pairs. Where a window function runs per deal
 or model, it sees one row for each of the eight channel names. Reports per channel need touches
 that carry ``channel_name``.
 """
@@ -21,6 +21,7 @@ from dealtrail.operators.lookback import (
     bundle_totals,
     bundle_touches,
     credited_touches,
+    daily_bundles,
     deal_windows,
     linear_shares,
     with_credit,
@@ -97,14 +98,14 @@ def lookback_sensitivity(
 def compare_models(touches: DataFrame, windows: DataFrame) -> DataFrame:
     """What each channel earns under each of the six rule-based models, in one pass."""
     count, deal = F.col("touch_count"), Window.partitionBy("opportunity_id")
+    players = bundle_touches(touches, windows, ["channel_id", "channel_name"])
+    decays = daily_bundles(touches, windows, ["channel_name"]).select(
+        *windows.columns, "channel_name", (decay() * count).alias("decay")
+    )
     per_channel = (
-        bundle_touches(touches, windows, ["channel_id", "channel_name"])
+        stack([players, decays])
         .groupBy("opportunity_id", "deal_amount", "is_won", "channel_name")
-        .agg(
-            *bundle_totals(),
-            F.sum(decay() * count).alias("decay"),
-            F.count_distinct("channel_id").alias("players"),
-        )
+        .agg(*bundle_totals(), F.sum("decay").alias("decay"), F.count("channel_id").alias("ids"))
     )
     has_first = (F.col("first_touch") == F.min("first_touch").over(deal)).cast("double")
     has_last = (F.col("last_touch") == F.max("last_touch").over(deal)).cast("double")
@@ -114,7 +115,7 @@ def compare_models(touches: DataFrame, windows: DataFrame) -> DataFrame:
         "last_touch": has_last,
         "u_shaped": u_shaped_share(count, has_first + has_last, F.sum(count).over(deal)),
         "time_decay": F.col("decay") / F.sum("decay").over(deal),
-        "shapley": F.col("players") / F.sum("players").over(deal),
+        "shapley": F.col("ids") / F.sum("ids").over(deal),
     }
     kept = ["channel_name", "deal_amount", "is_won"]
     by_model = per_channel.select(
@@ -140,10 +141,9 @@ def deal_journeys(touches: DataFrame, windows: DataFrame) -> DataFrame:
     The list holds channel names, of which there are eight.
     """
     deal = ("opportunity_id", "deal_amount", "is_closed", "is_won")
-    per_channel = bundle_touches(touches, windows, ["channel_name"]).groupBy(*deal, "channel_name")
     appearances = F.sort_array(F.collect_list(F.struct("first_touch", "channel_name")))
     return (
-        per_channel.agg(*bundle_totals())
+        bundle_touches(touches, windows, ["channel_name"])
         .groupBy(*deal)
         .agg(
             appearances["channel_name"].alias("channels"),
@@ -177,7 +177,7 @@ def days_to_deal_percentiles(
     quantile sketch would be, and exact.
     """
     histogram = (
-        bundle_touches(touches, windows, ["channel_name"])
+        daily_bundles(touches, windows, ["channel_name"])
         .withColumn("channel_name", F.explode(F.array("channel_name", F.lit("all"))))
         .groupBy("channel_name", F.col("days_to_opportunity").alias("days"))
         .agg(F.sum("touch_count").alias("pairs"))

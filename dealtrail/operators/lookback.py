@@ -2,7 +2,7 @@
 
 A *window* is a deal's row plus ``opens_at``; it covers ``[opens_at, created_at)``. There are two
 ways to fill windows. ``pair_touches`` gives every eligible touch a row, for results that have
-that grain. ``bundle_touches`` gives counts per day instead, for results that only total them.
+that grain. ``bundle_touches`` gives only totals, at a cost that stays linear for any account.
 """
 
 from __future__ import annotations
@@ -12,9 +12,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dealtrail.functions.frames import stack
 from dealtrail.functions.joins import skew_join
+from dealtrail.functions.running import Fold, greatest, least, total, with_running
 from dealtrail.functions.times import day_of, days_between, plus_days
 from dealtrail.operators.touches import TOUCH_ORDER
+from dealtrail.sources.scratch import materialize
 
 LOOKBACK_DAYS = 180
 
@@ -31,6 +34,8 @@ DEAL_COLUMNS = (
 # Touches meet deals on account and period. That spreads a large account over many tasks, and a
 # touch is compared only with the deals whose window reaches into its period.
 _PERIOD_DAYS = 30
+# Up to this many deals on an account, totalling its pairs is cheaper than sorting its touches.
+FEW_DEALS = 100
 _IN_WINDOW = "touchpoint_at >= opens_at AND touchpoint_at < created_at"
 
 
@@ -60,8 +65,16 @@ def pair_touches(touches: DataFrame, windows: DataFrame, also_on: Sequence[str]
 
 
 def credited_touches(touches: DataFrame, windows: DataFrame) -> DataFrame:
-    """The touches inside at least one window, each once."""
-    return _join_by_period(touches, "touchpoint_at", windows, "left_semi", _IN_WINDOW)
+    """The touches inside at least one window, each once.
+
+    Windows that close on the same day overlap, so they are first merged into one.
+    """
+    covered = (
+        windows.where("opens_at < created_at")
+        .groupBy("account_id", day_of("created_at").alias("closing_day"))
+        .agg(F.min("opens_at").alias("opens_at"), F.max("created_at").alias("created_at"))
+    )
+    return _join_by_period(touches, "touchpoint_at", covered, "left_semi", _IN_WINDOW)
 
 
 def bundle_totals() -> list[Column]:
@@ -76,44 +89,94 @@ def bundle_totals() -> list[Column]:
 def bundle_touches(
     touches: DataFrame, windows: DataFrame, by: Sequence[str] = (), details: Sequence[str] = ()
 ) -> DataFrame:
-    """Every window's touches, in bundles that share a day and the values of ``by``.
+    """One row per window and value of ``by`` that has touches inside it.
 
-    A bundle has ``touch_count``, ``days_to_opportunity``, and structs ``first_touch`` and
-    ``last_touch`` with the time, key and ``details``. Touches are totalled per account and day
-    before they meet any deal. Only on the two days that a window cuts through are they taken one
-    by one, so a busy account with many deals costs its days, not its touches, per deal.
+    Besides the window's columns, such a bundle has ``touch_count``, and structs ``first_touch``
+    and ``last_touch`` with the time, key and ``details``. Accounts with few deals get there by
+    totalling their pairs. The others get the same result from running totals, without any pair.
     """
     touch = F.struct(*TOUCH_ORDER, *details)
     singles = touches.select(
         "account_id",
         *by,
         "touchpoint_at",
-        day_of("touchpoint_at").alias("day"),
         F.lit(1).cast("bigint").alias("touch_count"),
         touch.alias("first_touch"),
         touch.alias("last_touch"),
     )
-    days = singles.groupBy("account_id", "day", *by).agg(*bundle_totals())
-    inside = "day > CAST(opens_at AS date) AND day < CAST(created_at AS date)"
-    whole_days = _join_by_period(days, "day", windows, "inner", inside)
-
-    ends = F.explode(F.array_distinct(F.array(day_of("opens_at"), day_of("created_at"))))
-    cut_days = skew_join(
-        singles, windows.withColumn("day", ends), ["account_id", "day"], "inner", _IN_WINDOW
+    shards = F.ceil(F.count("*") / FEW_DEALS).alias("shards")
+    busy = windows.groupBy("account_id").agg(shards).where("shards > 1")
+    if busy.isEmpty():
+        parts = pair_touches(singles, windows)
+    else:
+        busy = materialize(busy, "busy-accounts")
+        quiet = pair_touches(singles, skew_join(windows, busy, "account_id", "left_anti"))
+        parts = stack([quiet, *_running_parts(singles, windows, busy, by)])
+    return parts.groupBy(*windows.columns, *by).agg(*bundle_totals()).where("touch_count > 0")
+
+
+def _running_parts(
+    singles: DataFrame, windows: DataFrame, busy: DataFrame, by: Sequence[str]
+) -> list[DataFrame]:
+    """Rows that add up to the bundles of the ``busy`` accounts.
+
+    A *series* is all touches of one account and value of ``by``. One that lies wholly inside a
+    window is its own bundle. Of any other, the window holds the touches before its end plus those
+    since its start, less the whole series.
+    """
+    series = ["account_id", *by]
+    singles = skew_join(singles, busy, "account_id", "left_semi")
+    totals = singles.groupBy(*series).agg(
+        *bundle_totals(),
+        F.min("touchpoint_at").alias("begins"),
+        F.max("touchpoint_at").alias("ends"),
+    )
+    # An account's deals are salted into shards, each of which meets a copy of its series.
+    sharded_windows = skew_join(windows, busy, "account_id", "inner").selectExpr(
+        *windows.columns, "pmod(xxhash64(opportunity_id), shards) AS shard"
+    )
+    copied_totals = skew_join(totals, busy, "account_id", "inner").selectExpr(
+        *totals.columns, "explode(sequence(0L, shards - 1)) AS shard"
+    )
+    # The join's input is small and its output large, so Spark mustn't size its tasks by the input.
+    tasks = int(windows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    met = (
+        sharded_windows.repartition(tasks, "account_id", "shard")
+        .hint("merge")
+        .join(copied_totals, ["account_id", "shard"])
+        .where("begins < created_at AND ends >= opens_at")
     )
-    bundles = whole_days.unionByName(cut_days.drop("touchpoint_at"))
+    is_inside = F.expr("begins >= opens_at AND ends < created_at")
+    cut = materialize(met.where(~is_inside).select(*windows.columns, *by, "touch_count"), "cut")
+
+    def seen_from(edge: str, nearest: str, fold: Fold, backwards: bool) -> DataFrame:
+        probes = cut.withColumns({"touchpoint_at": F.col(edge), "touch_count": F.lit(0)})
+        timeline = stack([singles, probes]).withColumn("series", F.struct(*series))
+        folds = {"passed": total("touch_count"), "nearest": fold}
+        run = with_running(timeline, ["series"], ["touchpoint_at", "touch_count"], folds, backwards)
+        return run.where("touch_count = 0").selectExpr(
+            *windows.columns, *by, "passed AS touch_count", f"nearest AS {nearest}"
+        )
+
+    return [
+        met.where(is_inside),
+        seen_from("created_at", "last_touch", greatest("last_touch"), backwards=False),
+        seen_from("opens_at", "first_touch", least("first_touch"), backwards=True),
+        cut.withColumn("touch_count", -F.col("touch_count")),
+    ]
+
+
+def daily_bundles(touches: DataFrame, windows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Bundles that also share a calendar day, with its ``days_to_opportunity``."""
+    dated = touches.withColumn("day", day_of("touchpoint_at"))
+    bundles = bundle_touches(dated, windows, [*by, "day"])
     return bundles.withColumn("days_to_opportunity", days_between("day", "created_at"))
 
 
 def linear_shares(touches: DataFrame, windows: DataFrame, by: str) -> DataFrame:
-    """Linear credit totalled per window and value of ``by``, a channel or campaign column.
-
-    Besides the bundle columns, rows have ``attribution_weight`` and
-    ``attributed_revenue_amount``.
-    """
-    shares = bundle_touches(touches, windows, [by]).groupBy(*windows.columns, by)
+    """Bundles per value of ``by``, a channel or campaign column, with their linear credit."""
     deal_touches = F.sum("touch_count").over(Window.partitionBy("opportunity_id", "opens_at"))
-    return with_credit(shares.agg(*bundle_totals()), F.col("touch_count") / deal_touches)
+    return with_credit(bundle_touches(touches, windows, [by]), F.col("touch_count") / deal_touches)
 
 
 def with_credit(rows: DataFrame, weight: Column) -> DataFrame:

@@ -194,8 +194,6 @@ def channel_conversion(
     cohort_touches = skew_join(touches, members.select("person_id", "cohort"), "person_id", "inner")
     deals = (
         bundle_touches(cohort_touches, windows, ["cohort"])
-        .select("cohort", "opportunity_id", "is_won")
-        .distinct()
         .groupBy("cohort")
         .agg(
             F.count("*").alias("opportunity_count"), F.count_if("is_won").alias("closed_won_count")

@@ -55,6 +55,9 @@ def as_partial_sessions(events: DataFrame) -> DataFrame:
 def merge_sessions(parts: DataFrame) -> DataFrame:
     """Combine partial sessions that share cookie, session id and session number."""
     merged = parts.groupBy(*SESSION_KEY).agg(
+        # The times have aggregates of their own, so that readers who need no pages skip the sort.
+        F.min("session_start_at").alias("session_start_at"),
+        F.max("session_end_at").alias("session_end_at"),
         F.min(ordered_by(["session_start_at", "landing_page", *_ENTRY_FIELDS])).alias("entry"),
         F.max(ordered_by(["session_end_at", "exit_page"])).alias("exit"),
         F.sum("page_view_count").alias("page_view_count"),
@@ -63,11 +66,11 @@ def merge_sessions(parts: DataFrame) -> DataFrame:
         F.max("user_id").alias("user_id"),
         F.max("has_conversion").alias("has_conversion"),
     )
-    duration = epoch_seconds("exit.session_end_at") - epoch_seconds("entry.session_start_at")
+    duration = epoch_seconds("session_end_at") - epoch_seconds("session_start_at")
     return merged.select(
         *SESSION_KEY,
-        "entry.session_start_at",
-        "exit.session_end_at",
+        "session_start_at",
+        "session_end_at",
         duration.alias("session_duration_sec"),
         "page_view_count",
         "event_count",

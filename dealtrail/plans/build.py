@@ -104,7 +104,7 @@ class Build:
             ready = [step for step in steps if held_back.isdisjoint(step.needs)]
             result.blocked += [step.name for step in steps if step not in ready]
             pending = [step for step in ready if step.spec and not self._is_done(step)]
-            run_together(self.warehouse.spark, self._write, pending)
+            run_together(self.warehouse.spark, lambda step: self._write(step, selected), pending)
             result.written += [step.name for step in pending]
             unchecked += [step.name for step in ready]
             if check and (self.strict or stage is STAGES[-1]):
@@ -120,11 +120,17 @@ class Build:
         self._record(result.checks)
         return result
 
-    def models(self, reading: Iterable[str] = ()) -> Models:
-        """The models, with those of the named ones that are tables read from the warehouse."""
-        stored = {name: self._stored(name).read() for name in STORED.keys() & set(reading)}
-        without_stamp = {name: rows.drop(LOADED_AT) for name, rows in stored.items()}
-        return Models(self.raw, self.run_time.date(), without_stamp, self.lookback_days)
+    def models(self, reading: Iterable[str] = (), rebuilt: Collection[Step] = ()) -> Models:
+        """The models, with the tables among ``reading`` taken from the warehouse."""
+        tables = STORED.keys() & set(reading)
+        in_step = (STORED[spec.name] for spec in (catalog.PERSONS, catalog.TOUCHPOINTS))
+        return Models(
+            self.raw,
+            self.run_time.date(),
+            stored={name: self._stored(name).read().drop(LOADED_AT) for name in tables},
+            touches_are_current=all(step in rebuilt for step in in_step),
+            lookback_days=self.lookback_days,
+        )
 
     @property
     def _progress(self) -> Progress:
@@ -144,8 +150,8 @@ class Build:
     def _is_done(self, step: Step) -> bool:
         return self.resume and self.warehouse.table(step.spec).progress() == self._progress
 
-    def _write(self, step: Step) -> None:
-        table, models = self.warehouse.table(step.spec), self.models(step.needs)
+    def _write(self, step: Step, selected: Collection[Step]) -> None:
+        table, models = self.warehouse.table(step.spec), self.models(step.needs, selected)
         with scratch_scope(self.warehouse.spark):
             if step.name in WEEKLY_MODELS:
                 extend_features(table, models, self.run_time, self.full_refresh, self._progress)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
+from dataclasses import dataclass, field
 from datetime import UTC, date, datetime
 from functools import cached_property, wraps
 
@@ -34,6 +35,13 @@ from dealtrail.sources.scratch import materialize
 STAGING_VIEWS = {f"stg_{table}": table for table in CORE_TABLES}
 PREVIEW_ROWS = 10
 
+_TIMELINE_ONLY = (
+    "page_url",
+    "touchpoint_source",
+    "is_conversion",
+    "touchpoint_sequence",
+    "days_since_previous_touchpoint",
+)
 _ATTRIBUTE_BY_NAME: dict[str, str] = {}
 
 
@@ -52,29 +60,28 @@ def _published_as(name: str) -> Callable[[Callable[[Models], DataFrame]], cached
     return decorate
 
 
+@dataclass(frozen=True)
 class Models:
     """The models of one set of raw tables, each derived when it is first used.
 
-    ``run_date`` ends the weekly feature calendar and defaults to today. Tables given in ``stored``
-    are read instead of derived. ``clean_tags`` normalises the source and medium of all events.
-    ``social_ads`` adds the two social platforms to campaigns, spend and the matching of link tags.
+    Attributes:
+        raw: Gives the raw tables.
+        run_date: The end of the weekly feature calendar; today by default.
+        stored: Tables, by name, to read instead of deriving them.
+        touches_are_current: Stored touches were built together with the persons, so their
+            accounts need not be looked up again.
+        lookback_days: How long before a deal a touch still earns credit.
+        clean_tags: Normalise the source and medium of all events first.
+        social_ads: Include the two social platforms in campaigns, spend and link-tag matching.
     """
 
-    def __init__(
-        self,
-        raw: RawSource,
-        run_date: date | None = None,
-        stored: Mapping[str, DataFrame] | None = None,
-        lookback_days: int = LOOKBACK_DAYS,
-        clean_tags: bool = False,
-        social_ads: bool = False,
-    ):
-        self.raw = raw
-        self.run_date = run_date or datetime.now(UTC).date()
-        self.stored = stored or {}
-        self.lookback_days = lookback_days
-        self.clean_tags = clean_tags
-        self.social_ads = social_ads
+    raw: RawSource
+    run_date: date = field(default_factory=lambda: datetime.now(UTC).date())
+    stored: Mapping[str, DataFrame] = field(default_factory=dict)
+    touches_are_current: bool = False
+    lookback_days: int = LOOKBACK_DAYS
+    clean_tags: bool = False
+    social_ads: bool = False
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, folder: str, **options) -> Models:
@@ -213,9 +220,8 @@ class Models:
     def touches(self) -> DataFrame:
         """The touches of known persons as credit and features need them, computed once."""
         if catalog.TOUCHPOINTS.name in self.stored:
-            return self.timeline
-        unused = ("page_url", "touchpoint_source", "is_conversion")
-        return materialize(self._distinct_touches.drop(*unused), "touches")
+            return self.timeline.drop(*_TIMELINE_ONLY)
+        return materialize(self._distinct_touches.drop(*_TIMELINE_ONLY), "touches")
 
     @_published_as(catalog.TOUCHPOINTS.name)
     def timeline(self) -> DataFrame:
@@ -225,10 +231,10 @@ class Models:
 
     @cached_property
     def account_touches(self) -> DataFrame:
-        """The touches under current accounts. Stored touches may be older than stored persons."""
-        if catalog.TOUCHPOINTS.name in self.stored:
-            return touches.with_current_account(self.touches, self.persons)
-        return self.touches
+        """The touches under their persons' current accounts."""
+        if self.touches_are_current or catalog.TOUCHPOINTS.name not in self.stored:
+            return self.touches
+        return materialize(touches.with_current_account(self.touches, self.persons), "touches")
 
     @cached_property
     def named_touches(self) -> DataFrame:

@@ -1,5 +1,6 @@
 """The rule-based credit models on worked examples, and the laws that they share."""
 
+from collections import Counter
 from datetime import timedelta
 from itertools import permutations
 from math import factorial
@@ -8,10 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from dealtrail.functions.frames import stack
-from dealtrail.operators import attribution, credit_reports
-from dealtrail.operators.lookback import deal_windows, pair_touches
+from dealtrail.operators import attribution, credit_reports, lookback
 from dealtrail.plans.models import Models
-from tests.compare import assert_same_rows
+from dealtrail.queries import find, sql
+from tests.compare import assert_same_rows, run_sql
 from tests.rows import at, contact, deal, source, values, visit
 
 MODELS = (
@@ -92,12 +93,26 @@ def test_every_model_hands_out_each_deal_exactly_once(awkward):
         assert money == (None if amounts[name] is None else pytest.approx(float(amounts[name])))
 
 
-@pytest.mark.parametrize("lookback", [0, 1, 31, 400])
-def test_daily_bundles_count_the_same_touches_as_pairs(awkward, lookback):
-    windows, by = deal_windows(awkward.deals, lookback), ["opportunity_id", "channel_name"]
-    bundled = credit_reports.deal_channel_credit(awkward.named_touches, windows)
-    paired = pair_touches(awkward.named_touches, windows).groupBy(*by).count()
-    assert_same_rows(bundled.selectExpr(*by, "touch_count AS count"), paired)
+@pytest.mark.parametrize(
+    "days, by", [(0, []), (1, ["channel_id"]), (180, []), (31, ["campaign_key", "person_id"])]
+)
+def test_running_totals_give_busy_accounts_the_bundles_that_pairs_give(
+    awkward, monkeypatch, days, by
+):
+    windows = lookback.deal_windows(awkward.deals, days)
+    paired = lookback.bundle_touches(awkward.touches, windows, by)
+    deals_per_account = values(windows.groupBy("account_id").count(), "count")
+    assert deals_per_account[0] < deals_per_account[-1]
+    monkeypatch.setattr(lookback, "FEW_DEALS", deals_per_account[0])
+    running = lookback.bundle_touches(awkward.touches, windows, by)
+    assert Counter(running.collect()) == Counter(paired.collect())
+
+
+@pytest.mark.parametrize("name", ["compare_attribution_models", "channel_conversion"])
+def test_reports_match_their_sql_when_accounts_are_busy(spark, awkward_tables, monkeypatch, name):
+    monkeypatch.setattr(lookback, "FEW_DEALS", 3)
+    expected = run_sql(sql.statement(name), awkward_tables)
+    assert_same_rows(find(name)(spark, awkward_tables), expected)
 
 
 def test_the_closed_form_is_the_shapley_value(spark):

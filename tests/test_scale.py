@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dealtrail.functions.joins import skew_join
 from dealtrail.operators import features
-from dealtrail.operators.lookback import bundle_touches, deal_windows, pair_touches
+from dealtrail.operators.lookback import bundle_touches, deal_windows
 from dealtrail.operators.touches import sequence_touches, web_touches
 from dealtrail.plans.models import Models
 from tests.rows import configured
@@ -64,17 +64,16 @@ def test_a_hot_person_is_numbered_by_many_tasks(hot_touches):
     assert numbers.distinct().count() == numbers.count() == numbers.groupBy().max().first()[0]
 
 
-def test_bundles_of_a_busy_account_are_far_fewer_than_its_pairs(spark, hot_touches):
-    deals = spark.range(20).selectExpr(
+def test_five_billion_pairs_of_a_busy_account_are_counted_without_making_them(spark, hot_touches):
+    deals = spark.range(100_000).selectExpr(
         "id AS opportunity_id",
-        "CAST(id DIV 20 AS string) AS account_id",
-        "TIMESTAMP_NTZ '2024-07-01 09:30:00' + make_dt_interval(CAST(id AS int)) AS created_at",
+        "CAST(id DIV 100000 AS string) AS account_id",
+        "TIMESTAMP_NTZ '2024-07-01' + make_dt_interval(0, 0, 0, id * 97) AS created_at",
         *(f"1 AS {name}" for name in ("deal_amount", "opportunity_stage", "is_won", "is_closed")),
     )
     bundles = bundle_touches(hot_touches, deal_windows(deals))
-    rows, bundled = bundles.agg(F.count("*"), F.sum("touch_count")).first()
-    assert bundled == pair_touches(hot_touches, deal_windows(deals)).count()
-    assert rows < bundled / 50
+    one_every_five_minutes = 180 * 24 * 12
+    assert bundles.groupBy("touch_count").count().collect() == [(one_every_five_minutes, 100_000)]
 
 
 def test_main_plans_have_no_nested_loops_python_or_single_task_windows(spark, small_tables):
