@@ -1,7 +1,8 @@
-"""The command line. A command exits with 1 if a check, or a source's freshness, is in error."""
+"""The command line. It exits with 1 if a check is in error, and with 2 if a job is refused."""
 
 from __future__ import annotations
 
+import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
@@ -9,6 +10,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from dealtrail import queries
+from dealtrail.errors import BadArgument, Refusal
 from dealtrail.operators.lookback import LOOKBACK_DAYS
 from dealtrail.plans import catalog
 from dealtrail.plans.build import Build, BuildResult, daily_run, validation_build
@@ -79,7 +81,7 @@ def _raw(spark: SparkSession, options: Namespace) -> RawSource:
     if options.source:
         return parquet_source(spark, options.source)
     if not options.target:
-        raise SystemExit("give --source, or a --target into which extracts were loaded")
+        raise BadArgument("give --source, or a --target into which extracts were loaded")
     return loaded_source(Warehouse(spark, options.target))
 
 
@@ -261,4 +263,8 @@ def _parser() -> ArgumentParser:
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit code."""
     options = _parser().parse_args(arguments)
-    return 1 if options.run(spark or start_session(), options) is False else 0
+    try:
+        return 1 if options.run(spark or start_session(), options) is False else 0
+    except Refusal as refusal:
+        print(f"dealtrail: {refusal}", file=sys.stderr)
+        return 2

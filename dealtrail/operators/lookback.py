@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dealtrail.errors import BadArgument
 from dealtrail.functions.frames import stack
 from dealtrail.functions.joins import skew_join
 from dealtrail.functions.running import Fold, greatest, least, total, with_running
@@ -42,7 +43,7 @@ _IN_WINDOW = "touchpoint_at >= opens_at AND touchpoint_at < created_at"
 def deal_windows(deals: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
     """The lookback window of every deal that has an account, whether won, lost or open."""
     if lookback_days < 0:
-        raise ValueError(f"the lookback must not be negative, but is {lookback_days} days")
+        raise BadArgument(f"the lookback must not be negative, but is {lookback_days} days")
     opens_at = plus_days("created_at", -lookback_days).alias("opens_at")
     return deals.where("account_id IS NOT NULL").select(*DEAL_COLUMNS, opens_at)
 

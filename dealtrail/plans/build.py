@@ -11,6 +11,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from dealtrail.errors import BadArgument, NotFound
 from dealtrail.functions.concurrency import run_together
 from dealtrail.functions.frames import literal_rows
 from dealtrail.functions.times import instant
@@ -139,7 +140,7 @@ class Build:
     def _stored(self, name: str) -> StoredTable:
         table = self.warehouse.table(STORED[name].spec)
         if not table.exists():
-            raise LookupError(f"{name} is needed but was never built in {self.warehouse.root}")
+            raise NotFound(f"{name} is needed but was never built in {self.warehouse.root}")
         return table
 
     def _require_inputs(self, selected: Sequence[Step]) -> None:
@@ -205,7 +206,7 @@ def daily_run(
 def validation_namespace(warehouse: Warehouse, run_id: str) -> Warehouse:
     """The warehouse of one validation run, in a folder of its own under ``warehouse``."""
     if not re.fullmatch(r"[A-Za-z0-9_-]+", run_id):
-        raise ValueError(f"a run id may hold only letters, digits, '_' and '-', not {run_id!r}")
+        raise BadArgument(f"a run id may hold only letters, digits, '_' and '-', not {run_id!r}")
     return Warehouse(warehouse.spark, f"{warehouse.root}/validation_{run_id}")
 
 

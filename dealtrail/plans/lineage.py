@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from typing import NamedTuple
 
+from dealtrail.errors import NotFound
 from dealtrail.plans import catalog
 from dealtrail.sources.raw import CORE_TABLES
 from dealtrail.sources.specs import TableSpec
@@ -105,7 +106,7 @@ def select_steps(selectors: Iterable[str]) -> list[Step]:
         target = selector.rstrip("+")
         names = {step.name for step in STEPS if target in (step.name, step.layer)}
         if not names:
-            raise LookupError(f"there is no layer or model named {target}")
+            raise NotFound(f"there is no layer or model named {target}")
         for step in STEPS:
             follows = selector.endswith("+" if step.layer in CORE_LAYERS else "++")
             if follows and names.intersection(step.needs):

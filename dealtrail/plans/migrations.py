@@ -6,6 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import functions as F
 
+from dealtrail.errors import NotFound
 from dealtrail.sources.tables import StoredTable
 
 
@@ -16,7 +17,7 @@ def evolve_table(old: StoredTable, new: StoredTable, renamed: Mapping[str, str])
     column that only ``new`` declares starts as null. Dropping or retyping a column is refused.
     """
     if not old.exists():
-        raise LookupError(f"{old.spec.name} must be stored before it can be evolved")
+        raise NotFound(f"{old.spec.name} must be stored before it can be evolved")
     rows = old.read().withColumns({after: F.col(before) for before, after in renamed.items()})
     added = {
         column.name: F.lit(None).cast(column.dataType)

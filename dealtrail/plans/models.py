@@ -9,6 +9,7 @@ from functools import cached_property, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dealtrail.errors import NotFound
 from dealtrail.functions.frames import stack
 from dealtrail.operators import (
     ads,
@@ -95,7 +96,7 @@ class Models:
         if name in STAGING_VIEWS:
             return self.staged(STAGING_VIEWS[name])
         if name not in RAW_SCHEMAS:
-            raise LookupError(f"there is no model named {name}")
+            raise NotFound(f"there is no model named {name}")
         return staging.live(self.raw(name)) if name in CRM_TABLES else self.raw(name)
 
     def preview(self, name: str, rows: int = PREVIEW_ROWS) -> DataFrame:

@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dealtrail.errors import BadArgument
 from dealtrail.functions.times import instant
 from dealtrail.operators.history import latest_edits, snapshot_changes
 from dealtrail.plans import catalog
@@ -29,7 +30,7 @@ def merge_snapshot(warehouse: Warehouse, snapshot: DataFrame, run_time: datetime
     table = warehouse.table(catalog.PERSON_HISTORY)
     latest = table.progress().get("snapshot")
     if latest and run_time < datetime.fromisoformat(latest):
-        raise ValueError(f"the history already holds a snapshot from {latest}, after {run_time}")
+        raise BadArgument(f"the history already holds a snapshot from {latest}, after {run_time}")
     with scratch_scope(warehouse.spark):
         changes = snapshot_changes(table.read(), snapshot, run_time)
         table.upsert(changes, {"snapshot": run_time.isoformat()})

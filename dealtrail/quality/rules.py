@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dealtrail.errors import RuleBroken
 from dealtrail.functions.frames import stack
 from dealtrail.functions.joins import skew_join
 from dealtrail.functions.running import total, with_running
@@ -20,10 +21,6 @@ WEIGHT_TOLERANCE = 0.01
 OPEN_END = datetime(9999, 12, 31)
 
 
-class RuleBroken(RuntimeError):
-    """A job's own output breaks a business rule."""
-
-
 def require_none(violations: DataFrame, rule: str) -> None:
     """Raise ``RuleBroken``, quoting one example, if there is any violation."""
     example = violations.first()

@@ -12,6 +12,8 @@ from inspect import getmembers, isfunction
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dealtrail.errors import NotFound
+
 Query = Callable[[SparkSession, str], DataFrame]
 
 TOPICS = (
@@ -44,5 +46,5 @@ def find(name: str) -> Query:
     """The ready-made query of that name."""
     known = all_queries()
     if name not in known:
-        raise LookupError(f"there is no query named {name}; choose from {', '.join(sorted(known))}")
+        raise NotFound(f"there is no query named {name}; choose from {', '.join(sorted(known))}")
     return known[name]

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dealtrail.errors import NotFound
 from dealtrail.functions.concurrency import run_together
 from dealtrail.sources.raw import CORE_TABLES, RAW_SCHEMAS, RawSource
 from dealtrail.sources.specs import TableSpec
@@ -63,7 +64,7 @@ def loaded_source(warehouse: Warehouse) -> RawSource:
     def read(name: str) -> DataFrame:
         table = warehouse.table(raw_table(name))
         if not table.exists():
-            raise LookupError(f"no extract of {name} was loaded into {warehouse.root}")
+            raise NotFound(f"no extract of {name} was loaded into {warehouse.root}")
         return table.read()
 
     return read

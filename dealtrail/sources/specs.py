@@ -8,14 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql.types import StructType
 
-
-class SchemaMismatch(ValueError):
-    """A write was refused because columns are missing, extra or of another type."""
-
-    def __init__(self, table: str, problems: dict[str, str]):
-        listed = "; ".join(f"{column} {problem}" for column, problem in problems.items())
-        super().__init__(f"refusing to write {table}: {listed}")
-        self.columns = list(problems)
+from dealtrail.errors import SchemaMismatch
 
 
 def require_schema(table: str, expected: StructType, offered: StructType) -> None:

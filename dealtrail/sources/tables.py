@@ -14,6 +14,7 @@ Until that file exists, readers see the previous state. Nothing is ever deleted
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
@@ -129,6 +130,16 @@ class StoredTable:
         """Upsert what ``combine`` makes of ``rows`` and the stored rows with the same keys."""
         self._rewrite(rows, lambda matched, batch: combine(matched.unionByName(batch)), progress)
 
+    def compact(self) -> None:
+        """Rewrite the partitions that several writes have added to, keeping their rows."""
+        self.require_declared_schema()
+        head = self._head()
+        writes = Counter(map(_partition_of, head.folders))
+        scattered = [folder for folder in head.folders if writes[_partition_of(folder)] > 1]
+        if scattered:
+            written = self._write(self._read(head, scattered))
+            self._commit(head, sorted(set(head.folders) - set(scattered)) + written, None)
+
     def _rewrite(
         self,
         rows: DataFrame,

@@ -15,7 +15,7 @@ def run(spark, capsys, small_tables, warehouse, tmp_path):
 
     def run_command(line):
         code = main(shlex.split(line.format(**places, folder=tmp_path / "folder")), spark)
-        return code, capsys.readouterr().out
+        return code, "".join(capsys.readouterr())
 
     return run_command
 
@@ -46,8 +46,19 @@ def test_preview_and_ready_made_queries(spark, run, tmp_path):
     assert run("preview {source} --name stg_crm_lead --rows 3")[1].count("salesforce") == 3
     run("query {source} --name source_freshness --output {folder}")
     assert spark.read.parquet(str(tmp_path / "folder")).count() == 9
-    with pytest.raises(LookupError, match="choose from"):
-        run("query {source} --name nothing")
+
+
+@pytest.mark.parametrize(
+    "line, reason",
+    [
+        ("query {source} --name nothing", "choose from"),
+        ("build {source} {target} --select marts", "never built"),
+        ("freshness", "give --source"),
+    ],
+)
+def test_a_refused_job_says_why(run, line, reason):
+    code, output = run(line)
+    assert code == 2 and reason in output
 
 
 def test_jobs_that_keep_their_own_tables(spark, run, warehouse, small_tables, tmp_path):

@@ -6,13 +6,13 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from dealtrail.errors import SchemaMismatch
 from dealtrail.operators.features import person_features
 from dealtrail.operators.weekly import MAX_WEEKS, Calendar
 from dealtrail.plans.catalog import ACCOUNT_SIGNALS, PERSON_FEATURES
 from dealtrail.plans.feature_tables import STAMPS, extend_features, restate_features
 from dealtrail.plans.models import Models
 from dealtrail.quality.rules import leaked_features
-from dealtrail.sources.specs import SchemaMismatch
 from tests.compare import assert_same_rows
 from tests.rows import at, contact, source, values, visit
 

@@ -7,12 +7,13 @@ from random import Random
 
 import pytest
 
+from dealtrail.errors import RuleBroken
 from dealtrail.functions.frames import literal_rows
 from dealtrail.operators.history import transitions_from_history
 from dealtrail.plans.catalog import PERSON_HISTORY
 from dealtrail.plans.models import Models
 from dealtrail.plans.snapshots import checked_history, merge_snapshot
-from dealtrail.quality.rules import OPEN_END, RuleBroken, broken_versions
+from dealtrail.quality.rules import OPEN_END, broken_versions
 from tests.rows import at, source, values
 
 SPRING, SUMMER = at("2024-04-01"), at("2024-07-01")

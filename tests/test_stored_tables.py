@@ -9,10 +9,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from dealtrail.errors import SchemaMismatch
 from dealtrail.functions.frames import literal_rows
 from dealtrail.plans.migrations import evolve_table
 from dealtrail.sources.scratch import materialize, scratch_scope, shared_folder
-from dealtrail.sources.specs import SchemaMismatch, TableSpec, by_bucket, by_month, by_value
+from dealtrail.sources.specs import TableSpec, by_bucket, by_month, by_value
 from dealtrail.sources.tables import Warehouse
 from tests.rows import values
 
@@ -129,6 +130,17 @@ def test_replacing_partitions_keeps_the_others(warehouse, ledger):
     assert table.partitions() == ["2024-01-01", "2024-02-01", "2024-03-01"]
 
 
+def test_compaction_joins_scattered_partitions_and_keeps_rows_and_progress(warehouse, ledger):
+    table = warehouse.table(MONTHLY)
+    table.append(ledger(("a", JANUARY, 1), ("b", FEBRUARY, 2)))
+    table.append(ledger(("b", FEBRUARY, 2)), {"batch": 1})
+    before = set(table.read().inputFiles())
+    table.compact()
+    after = set(table.read().inputFiles())
+    assert (len(before), len(after), len(before & after)) == (3, 2, 1)
+    assert values(table.read(), "name") == ["a", "b", "b"] and table.progress() == {"batch": 1}
+
+
 def test_the_slower_of_two_writers_fails_rather_than_losing_rows(warehouse, ledger):
     table = warehouse.table(PLAIN)
 
