@@ -22,6 +22,7 @@ END_SHARE = 0.4
 HALF_LIFE_DAYS = 7
 
 _TOUCH_DETAILS = ("person_id", "campaign_key", "channel_id")
+_ENDS = ("first_touch", "last_touch")
 _CREDIT = ("attribution_model", "attribution_weight", "attributed_revenue_amount")
 CREDIT_COLUMNS = ("touchpoint_key", "opportunity_id", *_TOUCH_DETAILS, "touchpoint_at", *_CREDIT)
 
@@ -43,8 +44,8 @@ def _credit(pairs: DataFrame, model: str, weight: Column) -> DataFrame:
     return with_credit(pairs.withColumn("attribution_model", F.lit(model)), weight)
 
 
-def _split_equally(touches: DataFrame, counted_windows: DataFrame) -> DataFrame:
-    return pair_touches(touches, counted_windows).selectExpr(
+def _split_equally(touches: DataFrame, bundles: DataFrame) -> DataFrame:
+    return pair_touches(touches, bundles.drop(*_ENDS)).selectExpr(
         "*",
         "'linear' AS attribution_model",
         "1 / touch_count AS attribution_weight",
@@ -118,7 +119,7 @@ def attribute_shapley(touches: DataFrame, windows: DataFrame) -> DataFrame:
     """
     per_channel = bundle_touches(touches, windows, ["channel_id"])
     per_deal = per_channel.groupBy("opportunity_id").agg(F.count("*").alias("deal_channels"))
-    totals = skew_join(per_channel, per_deal, "opportunity_id", "inner")
+    totals = skew_join(per_channel.drop(*_ENDS), per_deal, "opportunity_id", "inner")
     pairs = pair_touches(touches, totals, also_on=["channel_id"])
     weight = F.expr("1 / (deal_channels * touch_count)")
     return _credit(pairs, "shapley", weight).select(*CREDIT_COLUMNS)

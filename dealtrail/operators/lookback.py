@@ -33,11 +33,11 @@ DEAL_COLUMNS = (
 )
 
 # Touches meet deals on account and period. That spreads a large account over many tasks, and a
-# touch is compared only with the deals whose window reaches into its period.
-_PERIOD_DAYS = 30
+# touch is compared only with the deals whose window reaches into its period. Each window is copied
+# per period, which Spark's size estimate doesn't see, so periods shouldn't be much shorter.
+_PERIOD_DAYS = 90
 # Up to this many deals on an account, totalling its pairs is cheaper than sorting its touches.
 FEW_DEALS = 100
-_IN_WINDOW = "touchpoint_at >= opens_at AND touchpoint_at < created_at"
 
 
 def deal_windows(deals: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
@@ -49,19 +49,50 @@ def deal_windows(deals: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFr
 
 
 def _join_by_period(
-    rows: DataFrame, time: str, windows: DataFrame, how: str, where: str, on: Sequence[str] = ()
+    touches: DataFrame, windows: DataFrame, how: str, also_on: Sequence[str] = ()
 ) -> DataFrame:
     def period(column: str) -> Column:
         return F.floor(F.unix_date(day_of(column)) / _PERIOD_DAYS)
 
     reach = F.explode(F.sequence(period("opens_at"), period("created_at")))
-    sides = rows.withColumn("period", period(time)), windows.withColumn("period", reach)
-    return skew_join(*sides, ["account_id", "period", *on], how, where).drop("period")
+    return skew_join(
+        touches.withColumn("period", period("touchpoint_at")),
+        windows.withColumn("period", reach),
+        ["account_id", "period", *also_on],
+        how,
+        where="touchpoint_at >= opens_at AND touchpoint_at < created_at",
+    ).drop("period")
+
+
+def _busy_accounts(windows: DataFrame) -> DataFrame | None:
+    """The accounts with more than a few deals, and into how many ``shards`` those are to be cut."""
+    shards = F.ceil(F.count_distinct("opportunity_id") / FEW_DEALS).alias("shards")
+    busy = windows.groupBy("account_id").agg(shards).where("shards > 1")
+    return None if busy.isEmpty() else materialize(busy, "busy-accounts")
+
+
+def _salted(rows: DataFrame, windows: DataFrame, busy: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Give each window one ``shard`` of its account, and each row a copy for every shard.
+
+    A row then meets only a few deals per copy, so a join's output is in proportion to its input.
+    """
+    every = F.expr("explode(sequence(0L, coalesce(shards, 1) - 1))")
+    one = F.expr("pmod(xxhash64(opportunity_id), coalesce(shards, 1))")
+    copied, assigned = (
+        skew_join(side, busy, "account_id").withColumn("shard", shard).drop("shards")
+        for side, shard in ((rows, every), (windows, one))
+    )
+    return copied, assigned
 
 
 def pair_touches(touches: DataFrame, windows: DataFrame, also_on: Sequence[str] = ()) -> DataFrame:
     """One row per window and touch inside it, with the calendar ``days_to_opportunity``."""
-    pairs = _join_by_period(touches, "touchpoint_at", windows, "inner", _IN_WINDOW, also_on)
+    windows = materialize(windows, "windows")
+    busy = _busy_accounts(windows)
+    if busy is not None:
+        touches, windows = _salted(touches, windows, busy)
+        also_on = [*also_on, "shard"]
+    pairs = _join_by_period(touches, windows, "inner", also_on)
     return pairs.withColumn("days_to_opportunity", days_between("touchpoint_at", "created_at"))
 
 
@@ -75,7 +106,7 @@ def credited_touches(touches: DataFrame, windows: DataFrame) -> DataFrame:
         .groupBy("account_id", day_of("created_at").alias("closing_day"))
         .agg(F.min("opens_at").alias("opens_at"), F.max("created_at").alias("created_at"))
     )
-    return _join_by_period(touches, "touchpoint_at", covered, "left_semi", _IN_WINDOW)
+    return _join_by_period(touches, covered, "left_semi")
 
 
 def bundle_totals() -> list[Column]:
@@ -105,14 +136,13 @@ def bundle_touches(
         touch.alias("first_touch"),
         touch.alias("last_touch"),
     )
-    shards = F.ceil(F.count("*") / FEW_DEALS).alias("shards")
-    busy = windows.groupBy("account_id").agg(shards).where("shards > 1")
-    if busy.isEmpty():
-        parts = pair_touches(singles, windows)
+    busy = _busy_accounts(windows)
+    if busy is None:
+        parts = _join_by_period(singles, windows, "inner")
     else:
-        busy = materialize(busy, "busy-accounts")
-        quiet = pair_touches(singles, skew_join(windows, busy, "account_id", "left_anti"))
-        parts = stack([quiet, *_running_parts(singles, windows, busy, by)])
+        quiet = skew_join(windows, busy, "account_id", "left_anti")
+        pairs = _join_by_period(singles, quiet, "inner")
+        parts = stack([pairs, *_running_parts(singles, windows, busy, by)])
     return parts.groupBy(*windows.columns, *by).agg(*bundle_totals()).where("touch_count > 0")
 
 
@@ -126,19 +156,13 @@ def _running_parts(
     since its start, less the whole series.
     """
     series = ["account_id", *by]
-    singles = skew_join(singles, busy, "account_id", "left_semi")
+    singles, windows = (skew_join(side, busy, "account_id", "semi") for side in (singles, windows))
     totals = singles.groupBy(*series).agg(
         *bundle_totals(),
         F.min("touchpoint_at").alias("begins"),
         F.max("touchpoint_at").alias("ends"),
     )
-    # An account's deals are salted into shards, each of which meets a copy of its series.
-    sharded_windows = skew_join(windows, busy, "account_id", "inner").selectExpr(
-        *windows.columns, "pmod(xxhash64(opportunity_id), shards) AS shard"
-    )
-    copied_totals = skew_join(totals, busy, "account_id", "inner").selectExpr(
-        *totals.columns, "explode(sequence(0L, shards - 1)) AS shard"
-    )
+    copied_totals, sharded_windows = _salted(totals, windows, busy)
     # The join's input is small and its output large, so Spark mustn't size its tasks by the input.
     tasks = int(windows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     met = (

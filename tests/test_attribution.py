@@ -108,7 +108,9 @@ def test_running_totals_give_busy_accounts_the_bundles_that_pairs_give(
     assert Counter(running.collect()) == Counter(paired.collect())
 
 
-@pytest.mark.parametrize("name", ["compare_attribution_models", "channel_conversion"])
+@pytest.mark.parametrize(
+    "name", ["attribute_shapley", "compare_attribution_models", "channel_conversion"]
+)
 def test_reports_match_their_sql_when_accounts_are_busy(spark, awkward_tables, monkeypatch, name):
     monkeypatch.setattr(lookback, "FEW_DEALS", 3)
     expected = run_sql(sql.statement(name), awkward_tables)
