@@ -1,0 +1,117 @@
+"""Chosen entries of the inverse of a matrix that is too densely linked to be thinned out."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
+
+from dealtrail.functions.frames import literal_rows
+from dealtrail.functions.joins import skew_join
+from dealtrail.sources.files import OwnFolder
+from dealtrail.sources.scratch import materialize, shared_folder
+
+# The most values that are ever collected or broadcast at once: 128 MB.
+PANEL_CELLS = 16_000_000
+
+_SINGLE_THREADED_ROWS = 32
+_COLUMNS = "column int, cells array<double>"
+
+
+def _invert(square: np.ndarray) -> np.ndarray:
+    """The inverse by halves, so that all large steps are matrix products.
+
+    ``np.linalg.inv`` on a thousand rows can hang for good: the threaded factorisation of some
+    OpenBLAS builds deadlocks in a process that has forked, as PySpark does to start the JVM.
+    """
+    if len(square) <= _SINGLE_THREADED_ROWS:
+        return np.linalg.inv(square)
+    half = len(square) // 2
+    first = _invert(square[:half, :half])
+    right, below = first @ square[:half, half:], square[half:, :half] @ first
+    second = _invert(square[half:, half:] - square[half:, :half] @ right)
+    return np.block([[first + right @ second @ below, -right @ second], [-second @ below, second]])
+
+
+def invert_in_memory(matrix: DataFrame, wanted: DataFrame) -> DataFrame:
+    """For a matrix that the caller has checked to be small."""
+    entries, positions = matrix.toArrow().to_pydict(), wanted.toArrow().to_pydict()
+    number = {state: n for n, state in enumerate(sorted(set(entries["i"])))}
+
+    def cells(table: dict[str, list]) -> tuple[list[int], ...]:
+        return tuple([number[state] for state in table[axis]] for axis in ("i", "j"))
+
+    dense = np.zeros((len(number), len(number)))
+    dense[cells(entries)] = entries["value"]
+    values = _invert(dense)[cells(positions)].tolist()
+    found = zip(positions["i"], positions["j"], values)
+    return literal_rows(matrix.sparkSession, found, "i string, j string, value double")
+
+
+def invert_by_panels(matrix: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Block Gauss-Jordan elimination, with the matrix spread over the cluster by columns.
+
+    Each pass pivots on one panel of columns, which is broadcast, and updates all the others where
+    they lie. Only the latest pass is kept.
+    """
+    spark = matrix.sparkSession
+    states = sorted(state for (state,) in matrix.where("i = j").select("i").collect())
+    size, numbers = len(states), literal_rows(spark, enumerate(states), "number int, state string")
+
+    def numbered(positions: DataFrame) -> DataFrame:
+        with_rows = skew_join(positions, numbers.toDF("row", "i"), "i")
+        return skew_join(with_rows, numbers.toDF("column", "j"), "j")
+
+    def densify(entries: pd.DataFrame) -> pd.DataFrame:
+        cells = np.bincount(entries["row"], entries["value"], minlength=size)
+        return pd.DataFrame({"column": [entries["column"].iloc[0]], "cells": [cells]})
+
+    dense = numbered(matrix).groupBy("column").applyInPandas(densify, _COLUMNS)
+    columns, folder = _write_pass(dense)
+    width = max(1, PANEL_CELLS // size)
+    for start in range(0, size, width):
+        pivots = slice(start, min(start + width, size))
+        factors = spark.sparkContext.broadcast(_pivot_factors(columns, pivots))
+        previous = folder
+        columns, folder = _write_pass(_sweep(columns, pivots, factors))
+        previous.remove()
+        factors.destroy()
+
+    found = numbered(wanted).join(columns, "column").selectExpr("i", "j", "cells[row] AS value")
+    inverse = materialize(found, "inverse")
+    folder.remove()
+    return inverse
+
+
+def _write_pass(columns: DataFrame) -> tuple[DataFrame, OwnFolder]:
+    spark = columns.sparkSession
+    folder = OwnFolder(spark, shared_folder(spark))
+    columns.write.parquet(f"{folder.path}/columns")
+    return spark.read.schema(_COLUMNS).parquet(f"{folder.path}/columns"), folder
+
+
+def _pivot_factors(columns: DataFrame, pivots: slice) -> np.ndarray:
+    """What the pivot columns turn into, one per row; the other columns gain multiples of them."""
+    chosen = columns.where(columns["column"].between(pivots.start, pivots.stop - 1))
+    panel = np.stack(chosen.toArrow().sort_by("column")["cells"].to_numpy())
+    inverse = _invert(panel[:, pivots])
+    factors = -inverse @ panel
+    factors[:, pivots] = inverse
+    return factors
+
+
+def _sweep(columns: DataFrame, pivots: slice, factors: Broadcast) -> DataFrame:
+    def update(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            numbers, cells = batch["column"].to_numpy(), np.stack(batch["cells"])
+            gain = cells[:, pivots] @ factors.value
+            cells[:, pivots] = 0
+            cells += gain
+            is_pivot = (numbers >= pivots.start) & (numbers < pivots.stop)
+            cells[is_pivot] = factors.value[numbers[is_pivot] - pivots.start]
+            yield batch.assign(cells=list(cells))
+
+    return columns.mapInPandas(update, _COLUMNS)

@@ -1,22 +1,26 @@
 """Chosen entries of the inverse of a large sparse matrix, held as rows ``i, j, value``.
 
 Channel ids come from free-text tags, so a chain over them has a few busy states and any number of
-rare ones. Rare states are eliminated exactly, by joins, until a core of bounded size is left.
-Only that core is inverted as a dense matrix.
+rare ones. Rare states are eliminated exactly, by joins, for as long as that shrinks the matrix
+noticeably. Only the core that remains is inverted as a dense matrix.
 """
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealtrail.functions.frames import literal_rows, stack
+from dealtrail.functions.frames import stack
 from dealtrail.functions.joins import skew_join
+from dealtrail.learning.dense import invert_by_panels, invert_in_memory
 from dealtrail.sources.scratch import materialize
 
 # A dense matrix of this many states takes 32 MB and well under a second to invert.
 DENSE_LIMIT = 2000
+# Eliminating a state links all its neighbours, so one with more than this many stays in the core.
+FEW_NEIGHBOURS = 32
+# A pass of elimination has to remove this share of the states to be made.
+WORTHWHILE_SHARE = 0.1
 
 
 def _summed(entries: DataFrame) -> DataFrame:
@@ -32,11 +36,14 @@ def inverse_entries(
     as I - T of an absorbing Markov chain is.
     """
     matrix = materialize(_summed(matrix), "matrix")
-    if matrix.where("i = j").count() <= dense_limit:
-        return _dense_inverse_entries(matrix, wanted.distinct())
-
+    states = matrix.where("i = j").count()
+    if states <= dense_limit:
+        return invert_in_memory(matrix, wanted.distinct())
     wanted = materialize(wanted.distinct(), "wanted")
     pivots = materialize(_pivots(matrix), "pivots")
+    if pivots.count() < WORTHWHILE_SHARE * states:
+        return invert_by_panels(matrix, wanted)
+
     marked = skew_join(matrix, pivots.toDF("i", "row_pivot"), "i")
     marked = materialize(skew_join(marked, pivots.toDF("j", "column_pivot"), "j"), "marked")
     core = marked.where("row_pivot IS NULL AND column_pivot IS NULL").select("i", "j", "value")
@@ -75,22 +82,8 @@ def _pivots(matrix: DataFrame) -> DataFrame:
     connected states first keeps the matrix sparse.
     """
     links = matrix.where("i <> j").selectExpr("stack(2, i, j, j, i) AS (i, j)").distinct()
-    ranks = links.groupBy("i").agg(F.expr("struct(count(*), xxhash64(i), i) AS rank"))
+    ranks = links.groupBy("i").agg(F.expr("struct(count(*) AS degree, xxhash64(i), i) AS rank"))
     neighbours = skew_join(links, ranks.toDF("j", "rank"), "j")
     rivals = neighbours.groupBy("i").agg(F.min("rank").alias("rival"))
-    outranked = ranks.join(rivals, "i").where("rival < rank")
+    outranked = ranks.join(rivals, "i").where(f"rival < rank OR rank.degree > {FEW_NEIGHBOURS}")
     return matrix.where("i = j").join(outranked, "i", "left_anti").select("i", "value")
-
-
-def _dense_inverse_entries(matrix: DataFrame, wanted: DataFrame) -> DataFrame:
-    entries, positions = matrix.toArrow().to_pydict(), wanted.toArrow().to_pydict()
-    number = {state: n for n, state in enumerate(sorted(set(entries["i"])))}
-
-    def cells(table: dict[str, list]) -> tuple[list[int], ...]:
-        return tuple([number[state] for state in table[axis]] for axis in ("i", "j"))
-
-    dense = np.zeros((len(number), len(number)))
-    dense[cells(entries)] = entries["value"]
-    values = np.linalg.inv(dense)[cells(positions)].tolist()
-    found = zip(positions["i"], positions["j"], values)
-    return literal_rows(matrix.sparkSession, found, "i string, j string, value double")

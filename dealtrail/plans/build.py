@@ -192,6 +192,7 @@ def daily_run(
     run_time: datetime,
     full_refresh: bool = False,
     strict: bool = False,
+    lookback_days: int = LOOKBACK_DAYS,
     selectors: Sequence[str] = CORE_LAYERS,
 ) -> BuildResult:
     """The scheduled job: record source freshness, then build and check.
@@ -200,7 +201,10 @@ def daily_run(
     """
     freshness = grade_freshness(raw, run_time).withColumn("run_at", instant(run_time))
     warehouse.table(catalog.FRESHNESS_RESULTS).upsert(freshness)
-    return Build(raw, warehouse, run_time, full_refresh, strict, resume=True).run(*selectors)
+    build = Build(
+        raw, warehouse, run_time, full_refresh, strict, resume=True, lookback_days=lookback_days
+    )
+    return build.run(*selectors)
 
 
 def validation_namespace(warehouse: Warehouse, run_id: str) -> Warehouse:

@@ -105,9 +105,11 @@ def test_markov_credit_is_zero_when_nothing_was_won(spark):
     assert found == [("none__none", 1, 0.0, 0.0, 0.0)]
 
 
-def test_elimination_down_to_nothing_gives_the_dense_inverse(spark):
-    random, size = np.random.default_rng(2), 6
-    dense = np.eye(size) - random.random((size, size)) * (random.random((size, size)) < 0.3) / size
+@pytest.mark.parametrize("size, density", [(6, 0.3), (13, 0.9)], ids=["by joins", "by panels"])
+def test_distributed_inversion_equals_the_plain_inverse(spark, monkeypatch, size, density):
+    monkeypatch.setattr("dealtrail.learning.dense.PANEL_CELLS", 5 * size)
+    chances, lots = np.random.default_rng(2).random((2, size, size))
+    dense = np.eye(size) - chances * (lots < density) / size
     cells = list(product(range(size), repeat=2))
     entries = [(str(i), str(j), float(dense[i, j])) for i, j in cells if dense[i, j]]
     found = inverse_entries(
@@ -121,6 +123,17 @@ def test_elimination_down_to_nothing_gives_the_dense_inverse(spark):
     assert inverse == pytest.approx(np.linalg.inv(dense))
 
 
+def test_a_chain_of_a_thousand_states_is_inverted_in_memory(spark):
+    size, onward = 1000, 0.99
+    ring = spark.range(size).selectExpr(
+        "CAST(id AS string) AS i",
+        f"stack(2, string(id), 1D, string((id + 1) % {size}), -{onward}D) AS (j, value)",
+    )
+    found = inverse_entries(ring, ring.selectExpr("'0' AS i", "j")).collect()
+    visits = {str(steps): onward**steps / (1 - onward**size) for steps in range(size)}
+    assert {row.j: row.value for row in found} == pytest.approx(visits)
+
+
 def test_lead_scores_beat_recency_on_later_weeks(spark, medium_tables, warehouse):
     scored = learning.lead_scoring_model(spark, medium_tables, warehouse.root).toPandas()
     labels = stated("conversion_labels", medium_tables)
