@@ -23,10 +23,10 @@ def linked_groups(links: DataFrame, member: str, through: str) -> DataFrame:
     hubs = links.groupBy(through).agg(F.min(member).alias("low"), F.count("*").alias("sharers"))
     spokes = skew_join(links, hubs.where("sharers > 1"), through, "inner", f"{member} <> low")
     edges = spokes.select(F.col(member).alias("high"), "low")
-    return _contract(edges).select(F.col("high").alias(member), F.col("low").alias("group_id"))
+    return connected_components(edges).toDF(member, "group_id")
 
 
-def _contract(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Rewire edges ``high > low`` until every node points at the least node of its component."""
     edges = materialize(edges.distinct(), "edges")
     while not _only_stars(edges):

@@ -38,12 +38,12 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
+    def publish(self, name: str, content: bytes) -> None:
         """Create a file that appears whole or not at all, and never replaces another."""
         draft, final = self._child(f"_draft-{uuid4().hex}"), self._child(name)
         stream = self._system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._system.exists(final) or not self._system.rename(draft, final):

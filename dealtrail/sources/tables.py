@@ -210,7 +210,7 @@ class StoredTable:
     def _commit(self, head: _Commit, folders: list[str], progress: Progress | None) -> None:
         facts = {**head.progress, **(progress or {})}
         commit = _Commit(head.version + 1, self.spec.schema.jsonValue(), folders, facts)
-        self._commits.publish_text(f"{commit.version:010d}.json", json.dumps(asdict(commit)))
+        self._commits.publish(f"{commit.version:010d}.json", json.dumps(asdict(commit)).encode())
 
 
 class Warehouse:
