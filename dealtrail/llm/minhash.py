@@ -58,7 +58,7 @@ class MinHash:
     def shingle_sets(self, texts: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
         """Every text's distinct shingles as sorted hashes; too few words make one shingle."""
         words = split_words(texts, NOT_SPACE)
-        *_, (_, grams) = ngrams(words.hashes, words.bounds, self.shingle_words)
+        *_, grams = ngrams(words.hashes, words.bounds, self.shingle_words)
         sets = []
         for start, end in zip(words.bounds[:-1].tolist(), words.bounds[1:].tolist()):
             ordered = np.sort(grams[start:end][min(self.shingle_words, end - start) - 1 :])

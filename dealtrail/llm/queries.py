@@ -9,17 +9,30 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealtrail.errors import BadArgument
 from dealtrail.llm import bpe
 from dealtrail.llm.decontamination import build_index, contamination, find_matches
+from dealtrail.llm.licenses import scan_licenses
 from dealtrail.llm.line_dedup import dedupe_lines
+from dealtrail.llm.lm_scoring import cross_entropy_difference
 from dealtrail.llm.near_dedup import near_duplicate_groups
+from dealtrail.llm.support.training import Classifier
 from dealtrail.llm.token_counts import WordPieces, count_tokens
+from dealtrail.llm.toxicity import score_toxicity, train_toxicity
+from dealtrail.llm.url_filter import ALLOW, BLOCK, filter_urls
 
 BYTE_PAIR_FILE, WORD_PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
+# The crawl policy: hosts, with their subdomains, and the starts of paths.
+URL_RULES = {
+    "org/": ALLOW,
+    "example.org/es/": BLOCK,
+    "example.org/en/1": BLOCK,
+    "com/fr/": ALLOW,
+    "com/de/": BLOCK,
+}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -35,6 +48,12 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> Path:
     return Path(folder, name)
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely every document resembles those labelled as good; lower scores are closer."""
+    good = read_table(spark, data_dir, "labels").where("quality = 1")
+    return cross_entropy_difference(_texts(spark, data_dir), good)
+
+
 def word_piece_counts(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -43,12 +62,31 @@ def word_piece_counts(
     return count_tokens(_texts(spark, data_dir), vocabulary).drop("text")
 
 
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's best licence match with its place, and all licences that it names."""
+    return scan_licenses(_texts(spark, data_dir)).selectExpr(
+        "doc_id",
+        "license",
+        "similarity",
+        "get(matches, 0).start AS match_start",
+        "get(matches, 0).end AS match_end",
+        "bigint(size(matches)) AS n_matches",
+        "array_join(sort_array(array_distinct(matches.license)), ',') AS licenses",
+    )
+
+
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines every document has and loses as boilerplate, and a digest of the rest."""
     kept = F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256")
     return dedupe_lines(_texts(spark, data_dir)).select("doc_id", "n_lines", "n_dropped", kept)
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to allow or block every page, by ``URL_RULES`` or else by their example."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    return filter_urls(pages, URL_RULES).drop("url")
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of every document's words quote the benchmark, and from which items."""
     index = build_index(_texts(spark, data_dir))
@@ -82,5 +120,22 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(_texts(spark, data_dir)).drop("text_hash")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chance of being toxic, and whether its label was held out of training."""
+    texts = _texts(spark, data_dir)
+    scored = score_toxicity(texts, toxicity_model(texts, data_dir))
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", "predicted", "log_ratio")
+
+
+def toxicity_model(documents: DataFrame, data_dir: str) -> Classifier:
+    """A model from the folder's labels, of which a quarter is held out to measure it."""
+    labels = read_table(documents.sparkSession, data_dir, "labels")
+    return train_toxicity(documents, labels.where(~_held_out()))
+
+
+def _held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")

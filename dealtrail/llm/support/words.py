@@ -81,17 +81,15 @@ def with_ends(tokens: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     return ended, bounds + np.arange(len(bounds))
 
 
-def ngrams(
-    tokens: np.ndarray, bounds: np.ndarray, order: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For n from 1 to ``order``: per token, the n - 1 tokens before it, and those with the token.
+def ngrams(tokens: np.ndarray, bounds: np.ndarray, order: int) -> Iterator[np.ndarray]:
+    """For n from 1 to ``order``, the hash of the n tokens that end at each token of a text.
 
-    Both are hashes. Neither reaches back beyond the start of its text.
+    The first tokens of a text have fewer before them, and get the hash of those.
     """
     firsts = bounds[:-1][np.diff(bounds) > 0]
     history = np.full(len(tokens), NO_HISTORY)
     for _ in range(order):
         gram = mix((history + 1) * GOLDEN + tokens)
-        yield history, gram
+        yield gram
         history = np.roll(gram, 1)
         history[firsts] = TEXT_START
