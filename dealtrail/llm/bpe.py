@@ -11,7 +11,8 @@ from __future__ import annotations
 import json
 from array import array
 from collections.abc import Mapping, Sequence
-from functools import cached_property
+from functools import cache, cached_property
+from itertools import chain
 from pathlib import Path
 
 import ahocorasick
@@ -19,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
+from tokenizers import Regex, normalizers, pre_tokenizers
 
 from dealtrail.errors import BadArgument
 from dealtrail.llm.support.batches import add_columns
@@ -113,7 +115,8 @@ class BytePairs:
         as_bytes = dict(enumerate(others, 0x100))
         ids, merges = definition["model"]["vocab"], definition["model"]["merges"]
         special = {token["content"]: token["id"] for token in definition["added_tokens"]}
-        tokens = {ids[name]: name.translate(as_bytes).encode("latin-1") for name in ids - special.keys()}
+        ordinary = ids.keys() - special.keys()
+        tokens = {ids[name]: name.translate(as_bytes).encode("latin-1") for name in ordinary}
         tokens |= {number: text.encode() for text, number in special.items()}
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in merges)
         return cls(
@@ -129,7 +132,7 @@ class BytePairs:
             if number % 2:
                 encoded.append(array("I", [self._special[part]]).tobytes())
             else:
-                encoded += map(self._piece_ids.__getitem__, PIECES.findall(part))
+                encoded += map(self._piece_ids.__getitem__, _pieces(part))
         return b"".join(encoded)
 
     def _encode_piece(self, piece: str) -> bytes:
@@ -189,6 +192,23 @@ class BytePairs:
         return Memo(self._compatible)
 
 
+def _pieces(text: str) -> list[str]:
+    """Cut a text as the tokenizers library does; its slower splitter is rarely needed for that."""
+    if _disputed_characters().isdisjoint(text):
+        return PIECES.findall(text)
+    splitter = pre_tokenizers.Split(Regex(PIECES.pattern), "isolated")
+    return [piece for piece, _ in splitter.pre_tokenize_str(text)]
+
+
+@cache
+def _disputed_characters() -> frozenset[str]:
+    """Letters and digits so recent that only one of the two regex engines knows them."""
+    characters = "".join(map(chr, chain(range(0xD800), range(0xE000, 0x40000))))
+    others = r"[^\p{L}\p{N}]+"
+    theirs = normalizers.Replace(Regex(others), "").normalize_str(characters)
+    return frozenset(regex.sub(others, "", characters)).symmetric_difference(theirs)
+
+
 def _require_plain_byte_level(definition: dict) -> None:
     model, splitter = definition["model"], definition["pre_tokenizer"] or {}
     options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
