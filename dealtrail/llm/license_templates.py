@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from importlib.resources import files
 from importlib.resources.abc import Traversable
 from itertools import product
@@ -42,6 +43,8 @@ OPENINGS = (
     "This work is licensed under",
     "This project is licensed under",
 )
+# The words of a name that a notice may leave out.
+OPTIONAL_WORDS = re.compile(r"\b(a|the|gnu|license|version|international|unported)\b", re.I)
 # Statements of rights that name no licence.
 STATEMENTS = {
     "All-Rights-Reserved": "All rights reserved.",
@@ -50,14 +53,15 @@ STATEMENTS = {
 
 
 class Template(NamedTuple):
-    """One wording of a licence."""
+    """One wording of a licence. A passage that lacks any of the ``key_words`` never matches it."""
 
     license: str
     text: str
+    key_words: str = ""
 
 
 def read_templates(folder: Traversable) -> list[Template]:
-    """One template for each ``LICENSE.txt`` in a folder, such as a copy of the SPDX licence list."""
+    """One template for each ``LICENSE.txt`` in a folder, such as the SPDX licence list."""
     texts = (file for file in folder.iterdir() if file.name.endswith(".txt"))
     return sorted(Template(file.name[:-4], file.read_text(encoding="utf-8")) for file in texts)
 
@@ -67,10 +71,14 @@ def standard_templates() -> list[Template]:
     names = list(NAMES.items())
     for kind, (version, scope) in product(COMMONS, COMMONS_VERSIONS.items()):
         in_full = "-".join(COMMONS_ELEMENTS[element] for element in kind.split("-"))
-        for name in (f"CC {kind} {version}", f"a Creative Commons {in_full} {version} {scope} License"):
-            names.append((f"CC-{kind}-{version}", name))
+        forms = (f"CC {kind} {version}", f"a Creative Commons {in_full} {version} {scope} License")
+        names += [(f"CC-{kind}-{version}", name) for name in forms]
+    notices = (
+        Template(identifier, f"{opening} {name}.", OPTIONAL_WORDS.sub("", name))
+        for (identifier, name), opening in product(names, OPENINGS)
+    )
     return [
         *read_templates(files(__package__) / "license_texts"),
-        *(Template(key, f"{opening} {name}.") for (key, name), opening in product(names, OPENINGS)),
+        *notices,
         *map(Template._make, STATEMENTS.items()),
     ]

@@ -52,9 +52,10 @@ def scan_licenses(
 
     Texts are reduced to lower-case ASCII letters and digits in one spelling. Passages are the
     whole text, its paragraphs, lines and sentences, and the stretches of a template's wording.
-    One matches its most similar template from ``threshold`` upwards, the first name on a tie. The
-    best match shares the most bigrams, then is the most similar, then comes first; it also wins
-    where matches overlap. ``start`` and ``end`` count characters from 0.
+    Of the templates whose key words it has, a passage matches the most similar from ``threshold``
+    upwards, the first name on a tie. The best match shares the most bigrams, then is the most
+    similar, then comes first; it also wins where matches overlap. ``start`` and ``end`` count
+    characters from 0.
 
     Rows are scanned on their own, whatever their id. A text without a match, such as a null or
     empty one, has an empty list and a null licence and similarity.
@@ -80,6 +81,8 @@ class Scanner:
         self._lists = ragged.run_bounds(pairs["gram"].to_numpy())
         self._sizes = np.bincount(self._holders, minlength=len(templates))
         self._least_ratio = threshold / (2 - threshold) - 1e-9
+        keys, _, _ = _bigrams(pa.array([one.key_words for one in templates], pa.string()))
+        self._key_words = [set(keys.hashes[slice(*span)].tolist()) for span in pairwise(keys.bounds)]
 
     def scan(self, texts: pa.Array) -> list:
         """The ``RESULT`` columns for a batch."""
@@ -88,8 +91,8 @@ class Scanner:
         found = [[] for _ in range(len(texts))]
         for row, templates in self._candidates(known, bounds):
             own, pairs = slice(*words.bounds[row : row + 2]), slice(*bounds[row : row + 2])
-            content = texts[row].as_py().encode()
-            text = _Text(content, words.starts[own], words.ends[own], grams[pairs], known[pairs])
+            own_words = (column[own] for column in (words.hashes, words.starts, words.ends))
+            text = _Text(texts[row].as_py().encode(), *own_words, grams[pairs], known[pairs])
             found[row] = self._matches(text, templates)
         best = [matches[0] if matches else (None, None) for matches in found]
         return [[one[0] for one in best], [one[1] for one in best], found]
@@ -131,9 +134,11 @@ class Scanner:
         self, text: _Text, start: int, end: int, hits: dict[int, np.ndarray]
     ) -> tuple[float, int, int]:
         size, best = len(set(text.grams[start:end].tolist())), (0.0, 0, -1)
+        words = set(text.words[start : end + 1].tolist())
         for template, places in hits.items():
             other = int(self._sizes[template])
-            if min(size, other) >= self._least_ratio * max(size, other):
+            fits = min(size, other) >= self._least_ratio * max(size, other)
+            if fits and self._key_words[template] <= words:
                 inside = places[slice(*np.searchsorted(places, (start, end)))]
                 shared = len(set(text.grams[inside].tolist()))
                 if 2 * shared / (size + other) > best[0]:
@@ -146,6 +151,7 @@ class _Text:
     """One text. Its bigram ``i`` joins words ``i`` and ``i + 1``, and is ``known`` unless -1."""
 
     content: bytes
+    words: np.ndarray
     word_starts: np.ndarray
     word_ends: np.ndarray
     grams: np.ndarray
