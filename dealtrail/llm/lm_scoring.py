@@ -27,6 +27,7 @@ from dealtrail.llm.support.shared_counts import REQUEST, Tally, answer
 from dealtrail.llm.support.words import (
     ALPHANUMERIC,
     NO_HISTORY,
+    PUNCTUATION,
     TEXT_START,
     mix,
     ngrams,
@@ -49,16 +50,16 @@ def cross_entropy_difference(
     target: DataFrame,
     order: int = 2,
     min_target_count: int = 2,
-    smoothing: float = 200.0,
+    smoothing: float = 2000.0,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Score every row against the documents whose ``doc_id`` is in ``target``; lower is closer.
 
     ``target_bits`` and ``background_bits`` are the mean loss per token, and ``score`` is the first
-    less the second. Tokens are alphanumeric words with A-Z lower-cased, and the end of the text,
-    so a null or empty text has one. Words that the target has fewer than ``min_target_count``
-    times all become one unknown word. A history's counts are joined by ``smoothing`` imagined
-    ones that follow the next shorter history.
+    less the second. Tokens are words with A-Z lower-cased, runs of punctuation, and the end of the
+    text, so a null or empty text has one. Those that the target has fewer than
+    ``min_target_count`` times all become one unknown word. A history's counts are joined by
+    ``smoothing`` imagined ones that follow the next shorter history.
 
     A row's own counts are left out while it is scored, so being in the target is no advantage.
     Repeated rows each count, repeats in ``target`` don't, and a row without an id is background
@@ -89,7 +90,7 @@ class _Block:
         self.number, self.ids = rows["block"][0].as_py(), texts["doc_id"].combine_chunks()
         self.in_target = pc.is_in(self.ids, marked.combine_chunks())
         self.weights = np.stack((np.asarray(self.in_target), np.ones(len(texts))))
-        words = split_words(texts["text"], ALPHANUMERIC)
+        words = split_words(texts["text"], ALPHANUMERIC, PUNCTUATION)
         self.hashes, self.bounds = words.hashes, words.bounds
         self.words = Tally.of(words.hashes, blocks)
 

@@ -17,6 +17,7 @@ from dealtrail.llm.support.ragged import bounds_of, flat_bytes, ranges, totals
 NOT_SPACE = rb"[^\x20\x09-\x0D]"
 ALPHANUMERIC = rb"[0-9a-z\x80-\xFF]"
 ASCII_ALPHANUMERIC = rb"[0-9a-z]"
+PUNCTUATION = rb"[!-/:-@\[-`{-~\n]"
 
 # The history of a single token, the history at the start of a text, and the token that ends one.
 NO_HISTORY, TEXT_START, TEXT_END = np.uint64(0), np.uint64(1 << 62), np.uint64(1 << 63)
@@ -44,13 +45,13 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
-def split_words(texts: pa.Array | pa.ChunkedArray, word_bytes: bytes) -> Words:
-    """The longest runs of ``word_bytes`` in every text, with A-Z lower-cased."""
+def split_words(texts: pa.Array | pa.ChunkedArray, *byte_classes: bytes) -> Words:
+    """The longest runs of bytes of any one class in every text, with A-Z lower-cased."""
     data, offsets = flat_bytes(pc.ascii_lower(texts))
     content = data.tobytes()
-    inside = np.frombuffer(content.translate(_membership(word_bytes)), bool)
-    edges = np.zeros(len(content) + 1, bool)
-    edges[1:-1] = inside[1:] != inside[:-1]
+    kinds = np.frombuffer(content.translate(_class_numbers(byte_classes)), np.uint8)
+    inside, edges = kinds > 0, np.zeros(len(content) + 1, bool)
+    edges[1:-1] = kinds[1:] != kinds[:-1]
     edges[offsets] = True
     starts, ends = np.flatnonzero(edges[:-1] & inside), np.flatnonzero(edges[1:] & inside) + 1
     bounds = np.searchsorted(starts, offsets)
@@ -59,8 +60,10 @@ def split_words(texts: pa.Array | pa.ChunkedArray, word_bytes: bytes) -> Words:
 
 
 @cache
-def _membership(byte_class: bytes) -> bytes:
-    return bytes(bool(re.fullmatch(byte_class, bytes([byte]))) for byte in range(256))
+def _class_numbers(byte_classes: tuple[bytes, ...]) -> bytes:
+    """For every byte the number of its class, from 1, or 0 if it is in none."""
+    pattern = b"|".join(b"(%b)" % one for one in byte_classes) + b"|"
+    return bytes(re.match(pattern, bytes([byte])).lastindex or 0 for byte in range(256))
 
 
 def _hash_spans(content: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
