@@ -80,5 +80,5 @@ def standard_templates() -> list[Template]:
     return [
         *read_templates(files(__package__) / "license_texts"),
         *notices,
-        *map(Template._make, STATEMENTS.items()),
+        *(Template(*statement) for statement in STATEMENTS.items()),
     ]
