@@ -37,7 +37,7 @@ class KneserNey:
     come from the toxic model.
     """
 
-    order: int = 7
+    order: int = 8
     shared_order: int = 2
     discount: float = 2.0
     toxic_share: float = 0.01
