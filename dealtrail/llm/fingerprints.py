@@ -75,7 +75,7 @@ def locate_edits(before: DataFrame, after: DataFrame) -> DataFrame:
     """
     levels = (
         ("doc_id", "tree.*"),
-        ("doc_id", "inline(transform(sections, (s, section) -> struct(section, s.hash, s.paragraphs)))"),
+        ("doc_id", "inline(transform(sections, (s, n) -> (n AS section, s.hash, s.paragraphs)))"),
         ("doc_id", "section", "inline(paragraphs)"),
     )
     key = ["doc_id", "hash"]

@@ -82,7 +82,7 @@ class Scanner:
         self._sizes = np.bincount(self._holders, minlength=len(templates))
         self._least_ratio = threshold / (2 - threshold) - 1e-9
         keys, _, _ = _bigrams(pa.array([one.key_words for one in templates], pa.string()))
-        self._key_words = [set(keys.hashes[slice(*span)].tolist()) for span in pairwise(keys.bounds)]
+        self._key_words = [set(one.tolist()) for one in np.split(keys.hashes, keys.bounds[1:-1])]
 
     def scan(self, texts: pa.Array) -> list:
         """The ``RESULT`` columns for a batch."""
@@ -103,7 +103,9 @@ class Scanner:
         holders = self._holders[ragged.ranges(self._lists[grams], counts)]
         return np.repeat(np.arange(len(grams)), counts), holders
 
-    def _candidates(self, known: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    def _candidates(
+        self, known: np.ndarray, bounds: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray]]:
         """The texts that hold enough of some templates for a passage to match, with those."""
         hits = np.unique((ragged.owners(bounds) << 32 | known)[known >= 0])
         hit, templates = self._templates_of(hits & 0xFFFFFFFF)

@@ -52,7 +52,8 @@ def keep_bitmaps(documents: DataFrame, min_chars: int = 20, min_documents: int =
         texts = identified(documents, "text").where("doc_id IS NOT NULL")
         hashed = map_batches(texts, partial(_hash_lines, min_chars), OCCURRENCE)
         order = ("line_hash", F.desc("doc_id"), "position")
-        ordered = materialize(hashed, "lines").repartitionByRange(*order).sortWithinPartitions(*order)
+        ranged = materialize(hashed, "lines").repartitionByRange(*order)
+        ordered = ranged.sortWithinPartitions(*order)
         columns = f"{OCCURRENCE}, holders long, certain boolean"
         suspects = map_batches(ordered, partial(_later_occurrences, min_documents), columns)
         return _as_bitmaps(_dropped(materialize(suspects, "repeats"), min_documents))

@@ -82,7 +82,7 @@ def cross_entropy_difference(
 
 
 class _Block:
-    """A block's documents; ``weights`` has a row for the target model and one for the background."""
+    """A block's documents; ``weights`` has a row for the target and one for the background."""
 
     def __init__(self, rows: pa.Table, blocks: int):
         is_text = pc.is_null(rows["mark"])

@@ -45,8 +45,10 @@ def near_duplicate_groups(
         texts = identified(documents, "text")
         columns = "n_shingles long, digest binary, signature binary"
         sketched = add_columns(texts, method.sketch, columns, "text").drop("text")
-        sketches = materialize(sketched.withColumn("node", F.monotonically_increasing_id()), "sketches")
-        links = _links(sketches.where("n_shingles > 0 AND doc_id IS NOT NULL"), texts, method, stripe_shingles)
+        numbered = sketched.withColumn("node", F.monotonically_increasing_id())
+        sketches = materialize(numbered, "sketches")
+        linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
+        links = _links(linkable, texts, method, stripe_shingles)
         edges = links.where("doc_id <> label").selectExpr(
             "greatest(doc_id, label) AS high", "least(doc_id, label) AS low"
         )
@@ -67,7 +69,8 @@ def drop_near_duplicates(documents: DataFrame, method: MinHash = MinHash()) -> D
     rows = identified(documents, F.struct("*").alias("row"))
     repeats = Window.partitionBy(*IDENTITY).orderBy(F.col("row").dropFields("text").cast("string"))
     once = rows.withColumn("turn", F.row_number().over(repeats)).where("turn = 1")
-    return once.join(copies.select(*IDENTITY).distinct(), list(IDENTITY), "left_anti").select("row.*")
+    kept = once.join(copies.select(*IDENTITY).distinct(), list(IDENTITY), "left_anti")
+    return kept.select("row.*")
 
 
 def _links(
@@ -106,7 +109,7 @@ def _leaders(members: DataFrame) -> DataFrame:
 
 
 def _follow_leaders(candidates: DataFrame, method: MinHash) -> DataFrame:
-    """Name each candidate's leader if it is a near copy, or else itself: ``anchor`` and ``label``."""
+    """Give each candidate as ``anchor`` and ``label`` its leader if they match, or else itself."""
     leaders = candidates.selectExpr(
         "node AS anchor", "doc_id AS label", "signature AS their_signature", "text AS their_text"
     )
@@ -124,7 +127,7 @@ def _follow_leaders(candidates: DataFrame, method: MinHash) -> DataFrame:
 
 
 def _open_pools(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """The members of buckets with several labels, once per pool, and whether they follow its head."""
+    """The members of buckets with several labels, once per pool, and if they follow its head."""
     labelled = members.select("bucket", "node").join(labels, "node")
     buckets = labelled.groupBy("bucket").agg(
         F.max("leader")["node"].alias("pool"), (F.min("label") < F.max("label")).alias("open")
@@ -136,7 +139,8 @@ def _open_pools(members: DataFrame, labels: DataFrame) -> DataFrame:
 def _pool_sizes(pools: DataFrame, stripe_shingles: int) -> DataFrame:
     """Per pool, the stripes of those who don't follow its head, and of those who do."""
     weight = F.col("n_shingles") + TEXT_WEIGHT
-    outside, inside = (F.sum(weight * side.cast("long")) for side in (~pools.follows, pools.follows))
+    inside = F.sum(F.when(F.col("follows"), weight).otherwise(0))
+    outside = F.sum(weight) - inside
     return pools.groupBy("pool").agg(
         F.ceil(outside / stripe_shingles).alias("outer"),
         F.when(F.sum(weight) > stripe_shingles, F.ceil(inside / stripe_shingles))
@@ -179,7 +183,12 @@ def _tiles(pools: DataFrame, stripe_shingles: int) -> DataFrame:
     stripe = F.when(apart, outer + F.pmod(dealt, inner)).otherwise(F.pmod(dealt, outer))
     partners = F.sequence(F.lit(0), F.when(apart, outer).otherwise(outer + inner) - 1)
     sent = skew_join(pools, sizes, "pool", "inner").select(
-        "pool", "label", "signature", "text", stripe.alias("stripe"), F.explode(partners).alias("partner")
+        "pool",
+        "label",
+        "signature",
+        "text",
+        stripe.alias("stripe"),
+        F.explode(partners).alias("partner"),
     )
     tile = {"low": F.least("stripe", "partner"), "high": F.greatest("stripe", "partner")}
     return sent.withColumns(tile).drop("partner")

@@ -49,7 +49,7 @@ class Tally:
         ]
 
     def totals(self, answers: pa.Table, kinds: int) -> np.ndarray:
-        """From the block's answers, ``kinds`` rows with the corpus-wide count of each occurrence."""
+        """From the block's answers, ``kinds`` rows of each occurrence's corpus-wide count."""
         counts, _ = ragged.unpack(answers.sort_by("shard")["counts"])
         return counts.reshape(len(self.keys), kinds).T.astype(float).take(self.slots, axis=1)
 

@@ -1,4 +1,4 @@
-"""Fitting a likelihood-ratio classifier on a bounded sample, and calibrating it on held-out folds."""
+"""Fitting a likelihood-ratio classifier on a bounded sample, calibrated on held-out folds."""
 
 from __future__ import annotations
 

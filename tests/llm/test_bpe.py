@@ -15,7 +15,7 @@ from dealtrail.llm.bpe import BytePairs, decode, encode
 from dealtrail.llm.queries import BYTE_PAIR_FILE, read_table, tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, by_id, numbered
 
-FRAGMENTS = (" ", "  ", "\n", "\x1c", "\x85", "'s", "'LL", "the", "aaa", "==", "00", "<|endoftext|>")
+FRAGMENTS = (" ", "  ", "\n", "\x1c", "\x85", "'s", "'LL", "the", "aa", "==", "00", "<|endoftext|>")
 
 
 @pytest.fixture(scope="module")
@@ -44,7 +44,9 @@ def test_any_merges_give_what_merging_by_rank_gives(seed):
     for _ in range(200):
         text = "".join(random.choices("aab", k=random.randint(1, 24)))
         ids = list(text.encode())
-        while ranked := [(merges.index(two), at) for at, two in enumerate(pairwise(ids)) if two in merges]:
+        while ranked := [
+            (merges.index(pair), at) for at, pair in enumerate(pairwise(ids)) if pair in merges
+        ]:
             rank, at = min(ranked)
             ids[at : at + 2] = [256 + rank]
         assert ids_of(tokenizer, text) == ids
@@ -65,7 +67,8 @@ def test_every_character_is_cut_as_the_library_cuts_it(tokenizer, library):
 
 @pytest.mark.parametrize("packed", [False, True])
 def test_documents_make_the_round_trip(spark, small_tables, tokenizer, library, packed):
-    texts = [*ODD_TEXTS, "ab" * 50_000, *by_id(read_table(spark, small_tables, "documents"), "text")]
+    realistic = by_id(read_table(spark, small_tables, "documents"), "text")
+    texts = [*ODD_TEXTS, "ab" * 50_000, *realistic]
     rows = decode(encode(numbered(spark, texts), tokenizer, packed), tokenizer)
     expected = [library.encode(text or "", add_special_tokens=False).ids for text in texts]
     assert by_id(rows, "n_tokens", "token_ids", "decoded") == [
@@ -76,7 +79,8 @@ def test_documents_make_the_round_trip(spark, small_tables, tokenizer, library,
 
 def test_broken_characters_and_unknown_ids_decode_as_in_the_library(spark, tokenizer, library):
     lists = [ids_of(tokenizer, "a👩")[:-1], [50256, 99_999, 64], [], None]
-    decoded = decode(literal_rows(spark, enumerate(lists), "doc_id long, token_ids array<int>"), tokenizer)
+    rows = literal_rows(spark, enumerate(lists), "doc_id long, token_ids array<int>")
+    decoded = decode(rows, tokenizer)
     expected = [library.decode(ids or [], skip_special_tokens=False) for ids in lists]
     assert by_id(decoded, "decoded") == expected
 

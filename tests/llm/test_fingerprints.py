@@ -28,7 +28,8 @@ def root(text):
 
 
 def test_roots_equal_those_hashed_by_hand_and_differ_for_different_texts(spark):
-    texts = [*ODD_TEXTS, "a. b", "a.\nb", "a. ", "a.", "a.\n", "b\na", "a\nb", "\n".join(PARAGRAPHS)]
+    similar = ("a. b", "a.\nb", "a. ", "a.", "a.\n", "b\na", "a\nb")
+    texts = [*ODD_TEXTS, *similar, "\n".join(PARAGRAPHS)]
     roots = by_id(fingerprint(numbered(spark, texts)), "fingerprint")
     assert roots == [root(text) for text in texts]
     assert len(set(roots)) == len({text or "" for text in texts})
@@ -48,7 +49,7 @@ def test_likeness_and_the_first_edit(spark):
     ]
     pairs = ((number, *case[:2]) for number, case in enumerate(cases))
     rows = literal_rows(spark, pairs, "doc_id long, one string, other string")
-    trees = rows.select("doc_id", *(merkle_tree(F.col(side)).alias(side) for side in ("one", "other")))
+    trees = rows.withColumns({side: merkle_tree(F.col(side)) for side in ("one", "other")})
     measured = trees.withColumns(
         {"near": likeness(trees.one, trees.other), "first": first_edit(trees.one, trees.other)}
     )

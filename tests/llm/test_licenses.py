@@ -30,7 +30,7 @@ def test_every_template_is_recognised_in_the_middle_of_a_text():
 def test_pruning_loses_no_text_that_is_similar_as_a_whole():
     random = Random(4)
     words = [f"w{number}" for number in range(400)]
-    templates = [Template(f"L{size}", " ".join(random.sample(words, size))) for size in range(4, 60)]
+    templates = [Template(f"L{n}", " ".join(random.sample(words, n))) for n in range(4, 60)]
     scanner, texts, found = Scanner(templates, 0.7), {one.license: one.text for one in templates}, 0
     for template in templates * 6:
         edited = template.text.split()[random.randint(0, 3) :]

@@ -51,8 +51,9 @@ def test_groups_equal_those_from_all_pairs(spark, stripe_shingles):
 
 
 def test_exactly_three_quarters_is_enough(spark):
-    texts = ["a b c d e f g", "A\tb c  d e f g h", "p q r s t u", "p q r s t u v", "x y", "X Y", "x y z"]
-    assert by_id(near_duplicate_groups(numbered(spark, texts)), "component_id") == [0, 0, 2, 3, 4, 4, 6]
+    texts = ["a b c d e f g", "A\tb c  d e f g h", "p q r s t u", "p q r s t u v"]
+    groups = near_duplicate_groups(numbered(spark, [*texts, "x y", "X Y", "x y z"]))
+    assert by_id(groups, "component_id") == [0, 0, 2, 3, 4, 4, 6]
 
 
 def test_large_groups_and_a_common_passage_are_not_compared_in_pairs(spark, monkeypatch):
@@ -80,7 +81,7 @@ def test_signatures_agree_as_often_as_the_sets_overlap():
 
 
 def test_repeated_and_missing_ids(spark):
-    rows = [(None, "same"), (1, "same"), (1, "same"), (2, "same"), (2, "other"), (3, "other"), (4, "")]
+    rows = [(None, "a"), (1, "a"), (1, "a"), (2, "a"), (2, "b"), (3, "b"), (4, "")]
     documents = with_ids(spark, [*rows, (5, "")])
     assert by_id(near_duplicate_groups(documents), "component_id") == [None, 1, 1, 1, 1, 1, 4, 5]
     assert by_id(drop_near_duplicates(documents), "doc_id") == [None, 1, 4, 5]

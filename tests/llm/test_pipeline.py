@@ -25,7 +25,8 @@ def test_reports_match_their_sql(spark, medium_tables, name):
 
 def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     random = Random(8)
-    texts, banner, question = [prose(random, 120) for _ in range(100)], prose(random, 60), prose(random, 30)
+    texts = [prose(random, 120) for _ in range(100)]
+    banner, question = prose(random, 60), prose(random, 30)
     kept = dict(enumerate(texts))
     for number in range(20):
         # The insult is made up for the test.
@@ -33,7 +34,8 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     for number in (30, 31, 32):
         texts[number] += f"\n{banner}"
     kept[32] = texts[32]
-    texts[41], texts[42], texts[50] = texts[40], f"{texts[40]} again", f"{texts[50]} {question.title()}"
+    texts[41], texts[42] = texts[40], f"{texts[40]} again"
+    texts[50] += f" {question.title()}"
     del kept[41], kept[42], kept[50]
     tables = {
         "documents": (

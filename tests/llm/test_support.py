@@ -26,7 +26,8 @@ def test_packed_lists_come_back_whole(lists):
 @given(st.lists(st.none() | st.text("aAé0 ,\n\x00", max_size=60), min_size=1))
 def test_words_have_equal_hashes_exactly_if_they_are_equal(texts):
     words = split_words(pa.array(texts, pa.string())[1:], ALPHANUMERIC)
-    expected = [re.findall(ALPHANUMERIC + b"+", (text or "").encode().lower()) for text in texts[1:]]
+    lowered = ((text or "").encode().lower() for text in texts[1:])
+    expected = [re.findall(ALPHANUMERIC + b"+", text) for text in lowered]
     flat = [word for text in expected for word in text]
     assert np.diff(words.bounds).tolist() == [len(text) for text in expected]
     assert len(set(flat)) == len(set(words.hashes)) == len(set(zip(flat, words.hashes)))

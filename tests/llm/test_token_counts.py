@@ -42,7 +42,8 @@ def test_counts_equal_those_of_the_tokenizers_library(spark, tmp_path):
     path.write_text("\n".join(dict.fromkeys(pieces)), encoding="utf-8")
     library = Tokenizer(WordPiece.from_file(str(path), max_input_chars_per_word=10_000))
     library.pre_tokenizer = BertPreTokenizer()
-    texts = [None, "", " \n", "de.fi,«go»\xa0hu$", "de" * 300, *(prose(random, 90) for _ in range(30))]
+    odd = (None, "", " \n", "de.fi,«go»\xa0hu$", "de" * 300)
+    texts = [*odd, *(prose(random, 90) for _ in range(30))]
     encoded = library.encode_batch([text or "" for text in texts])
     counted = count_tokens(numbered(spark, texts), WordPieces.from_list(path))
     assert by_id(counted, "n_words", "n_tokens", "n_unknown") == [
@@ -52,4 +53,5 @@ def test_counts_equal_those_of_the_tokenizers_library(spark, tmp_path):
 
 def test_a_sentencepiece_model_serves_as_the_vocabulary():
     vocabulary = WordPieces.from_sentencepiece(tokenizer_file(WORD_PIECE_FILE))
-    assert [vocabulary.pieces_in(word) for word in ("token", "tokenization", "\U000e0000")] == [1, 2, 0]
+    words = ("token", "tokenization", "\U000e0000")
+    assert [vocabulary.pieces_in(word) for word in words] == [1, 2, 0]

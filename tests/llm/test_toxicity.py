@@ -33,16 +33,21 @@ def test_the_ratio_equals_that_of_models_counted_by_hand(spark):
         result = 1 / 256
         for length, counts in enumerate((shared, Counter(seen[1:] for seen in top), top), 1):
             if after := [n for seen, n in counts.items() if seen[:-1] == gram[-length:-1]]:
-                result = (max(counts[gram[-length:]] - 0.75, 0) + 0.75 * len(after) * result) / sum(after)
+                kept = max(counts[gram[-length:]] - 0.75, 0)
+                result = (kept + 0.75 * len(after) * result) / sum(after)
         return result
 
     def evidence(words):
-        ratios = (prod(chance(g, tops[1]) / chance(g, tops[0]) for g in grams(word)) for word in words)
+        ratios = (
+            prod(chance(gram, tops[1]) / chance(gram, tops[0]) for gram in grams(word))
+            for word in words
+        )
         return sum(log(0.9 + 0.1 * ratio) for ratio in ratios) / (len(words) + NEUTRAL_WORDS)
 
     documents = numbered(spark, texts)
     method = KneserNey(order=3, shared_order=1, discount=0.75, toxic_share=0.1)
-    scored = score_toxicity(documents, train_toxicity(documents, labels(spark, [(0, 0), (1, 1)]), method))
+    model = train_toxicity(documents, labels(spark, [(0, 0), (1, 1)]), method)
+    scored = score_toxicity(documents, model)
     expected = [evidence(text.split()) for text in texts]
     assert by_id(scored, "log_ratio") == pytest.approx(expected, abs=1e-6)
 

@@ -44,7 +44,8 @@ def test_hosts_paths_and_the_longest_rule(spark):
 def test_the_ratio_equals_that_of_witten_bell_models_counted_by_hand(spark):
     def steps(url):
         padded = f"^^{url}$"
-        return [[(padded[at - n : at], padded[at]) for n in range(3)] for at in range(2, len(padded))]
+        places = range(2, len(padded))
+        return [[(padded[at - n : at], padded[at]) for n in range(3)] for at in places]
 
     def log_likelihood(url, examples):
         after = defaultdict(Counter)
@@ -55,12 +56,14 @@ def test_the_ratio_equals_that_of_witten_bell_models_counted_by_hand(spark):
             chance = 1 / 256
             for history, letter in step:
                 if counts := after[history]:
-                    chance = (counts[letter] + len(counts) * chance) / (counts.total() + len(counts))
+                    kinds = len(counts)
+                    chance = (counts[letter] + kinds * chance) / (counts.total() + kinds)
             chances.append(log(chance))
         return mean(chances)
 
     good, bad, other = ["abab.org/a", "ba.org/"], ["abc.biz/cab"], ["abba.net/c", "zz"]
-    rows, rules = pages(spark, [f"x://{url}" for url in good + bad + other]), {"org/": "allow", "biz/": "block"}
+    rows = pages(spark, [f"x://{url}" for url in good + bad + other])
+    rules = {"org/": "allow", "biz/": "block"}
     model = train_url_model(match_rules(rows, rules), WittenBell(order=3))
     expected = [log_likelihood(url, bad) - log_likelihood(url, good) for url in good + bad + other]
     assert by_id(filter_urls(rows, rules, model), "log_ratio") == pytest.approx(expected, abs=1e-5)
@@ -74,13 +77,15 @@ def test_urls_without_a_rule_are_judged_like_those_they_resemble(spark):
         names = (f"{random.choice(themes[verdict])}-{prose(random, 1)}" for _ in range(150))
         return [f"http://{name}.{domain}/{prose(random, 1)}" for name in names]
 
-    everything = urls("allow", "org") + urls("block", "biz") + urls("allow", "net") + urls("block", "net")
-    verdicts = by_id(filter_urls(pages(spark, everything), {"org/": "allow", "biz/": "block"}), "verdict")
+    ruled = urls("allow", "org") + urls("block", "biz")
+    rows = pages(spark, ruled + urls("allow", "net") + urls("block", "net"))
+    verdicts = by_id(filter_urls(rows, {"org/": "allow", "biz/": "block"}), "verdict")
     assert verdicts[300:450].count("allow") > 140 and verdicts[450:].count("block") > 140
 
 
 def test_odd_rows_get_a_verdict_and_one_class_alone_allows_the_rest(spark):
     urls = [None, "", "http://a.com/de/", "http://a.com/de/", "http://a.net/" + "x" * 1_000_000]
     rows = cluttered(pages(spark, urls), "host", "path", "rule", "verdict", "text", "label")
-    assert by_id(filter_urls(rows, URL_RULES), "verdict") == ["allow"] * 2 + ["block"] * 2 + ["allow"]
+    verdicts = by_id(filter_urls(rows, URL_RULES), "verdict")
+    assert verdicts == ["allow", "allow", "block", "block", "allow"]
     assert filter_urls(rows.limit(0), {}).count() == 0
