@@ -29,7 +29,8 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Every row stays, even if it is left empty. A row without an id keeps all its lines.
     """
-    cleaned = dedupe_lines(docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("row")))
+    others = F.struct("*").dropFields("text").alias("row")
+    cleaned = dedupe_lines(docs.select("doc_id", "text", others))
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         length = F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
