@@ -25,10 +25,15 @@ class Folder:
         found = self._system.globStatus(self._child(pattern)) or []
         return [status.getPath().toString().removeprefix(f"{self.path}/") for status in found]
 
-    def last_matching(self, pattern: str) -> str | None:
-        """The greatest name that matches a glob pattern, without fetching the others."""
-        found = self._system.globStatus(self._child(pattern))
-        return found[len(found) - 1].getPath().getName() if found else None
+    def holds(self, name: str) -> bool:
+        """Whether there is a file or folder of that name."""
+        return self._system.exists(self._child(name))
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Move a file or folder to a name that is still free."""
+        old, new = self._child(name), self._child(new_name)
+        if self._system.exists(new) or not self._system.rename(old, new):
+            raise FileExistsError(f"{self.path}/{new_name} was published by another writer")
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
@@ -40,14 +45,13 @@ class Folder:
 
     def publish(self, name: str, content: bytes) -> None:
         """Create a file that appears whole or not at all, and never replaces another."""
-        draft, final = self._child(f"_draft-{uuid4().hex}"), self._child(name)
-        stream = self._system.create(draft, False)
+        draft = f"_draft-{uuid4().hex}"
+        stream = self._system.create(self._child(draft), False)
         try:
             stream.write(content)
         finally:
             stream.close()
-        if self._system.exists(final) or not self._system.rename(draft, final):
-            raise FileExistsError(f"{self.path}/{name} was published by another writer")
+        self.rename(draft, name)
 
 
 class OwnFolder(Folder):

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
 
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from dealtrail.errors import SchemaMismatch
@@ -63,8 +65,11 @@ def by_bucket(column: str, buckets: int) -> Partitioning:
 class TableSpec:
     """A table's name, its columns as DDL, and how its rows are identified and laid out.
 
-    ``key`` is what upserts match on. Files are cut and sorted by ``cluster_by`` and then by the
-    key, so filters on those columns skip files and a hot cluster value still spans many files.
+    ``key`` is what upserts match on. Rows are dealt to files by the first ``cluster_by`` column,
+    of which a hot value still spans many, and sorted there by all of them and then by the key.
+
+    With ``combine``, appended rows are partial results. Readers get what it makes of all of them,
+    so a writer never has to look at stored rows. It must accept its own output.
     """
 
     name: str
@@ -72,6 +77,7 @@ class TableSpec:
     key: tuple[str, ...] = ()
     cluster_by: tuple[str, ...] = ()
     partitioning: Partitioning | None = None
+    combine: Callable[[DataFrame], DataFrame] | None = None
 
     @cached_property
     def schema(self) -> StructType:

@@ -17,12 +17,14 @@ import json
 from collections import Counter
 from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass, field
+from datetime import date
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from dealtrail.errors import NotFound
 from dealtrail.functions.frames import literal_rows
 from dealtrail.functions.joins import skew_join
 from dealtrail.sources.files import Folder
@@ -44,9 +46,25 @@ class _Commit:
     progress: dict[str, str | int] = field(default_factory=dict)
 
 
-def _latest_commit(commits: Folder) -> _Commit:
-    name = commits.last_matching("*.json")
-    return _Commit(**json.loads(commits.read_text(name))) if name else _Commit()
+def _commit_name(version: int) -> str:
+    return f"{version:010d}.json"
+
+
+def _latest_commit(commits: Folder, known: _Commit = _Commit()) -> _Commit:
+    """Commits are numbered without gaps, so a few probes beyond a ``known`` one find the last."""
+    version, stride = known.version, 1
+    while commits.holds(_commit_name(version + stride)):
+        version, stride = version + stride, 2 * stride
+    while stride := stride // 2:
+        if commits.holds(_commit_name(version + stride)):
+            version += stride
+    if version == known.version:
+        return known
+    return _Commit(**json.loads(commits.read_text(_commit_name(version))))
+
+
+def _write_of(folder: str) -> str:
+    return folder.partition("/")[0]
 
 
 def _partition_of(folder: str) -> str:
@@ -63,6 +81,7 @@ class StoredTable:
         self.path = f"{root}/{spec.name}"
         self._data = Folder(spark, f"{self.path}/data")
         self._commits = Folder(spark, f"{self.path}/commits")
+        self._last_seen = _Commit()
 
     def exists(self) -> bool:
         """Whether anything was ever committed, even no rows."""
@@ -82,10 +101,17 @@ class StoredTable:
         if stored:
             require_schema(self.spec.name, StructType.fromJson(stored), self.spec.schema)
 
-    def read(self) -> DataFrame:
-        """The rows as committed now; later changes don't affect the returned DataFrame."""
-        head = self._head()
-        return self._read(head, head.folders)
+    def writes(self) -> list[str]:
+        """The names of the writes that make up the table, oldest first; they fix its rows."""
+        return list(dict.fromkeys(map(_write_of, self._head().folders)))
+
+    def read(self, since: date | None = None) -> DataFrame:
+        """The rows as committed now; later changes don't affect the returned DataFrame.
+
+        With ``since``, partitions named for an earlier date are not opened.
+        """
+        head, first = self._head(), since.isoformat() if since else ""
+        return self._read(head, [one for one in head.folders if _partition_of(one) >= first])
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The stored rows whose key occurs in ``rows``.
@@ -95,9 +121,26 @@ class StoredTable:
         head = self._head()
         return self._filter(head, self._candidate_folders(head, rows), rows, "left_semi")
 
-    def replace(self, rows: DataFrame, progress: Progress | None = None) -> None:
-        """Make ``rows`` the whole table. This alone may change the stored schema."""
-        self._commit(self._head(), self._write(rows), progress)
+    def replace(
+        self,
+        rows: DataFrame,
+        progress: Progress | None = None,
+        check: Callable[[DataFrame], None] | None = None,
+    ) -> None:
+        """Make ``rows`` the whole table. This alone may change the stored schema.
+
+        ``check`` sees the written rows before any reader does, and can refuse them by raising.
+        """
+        head, written = self._head(), self._write(rows)
+        if check:
+            check(self._read(_Commit(), written))
+        self._commit(head, written, progress)
+
+    def record(self, progress: Progress | None) -> None:
+        """Commit a run that has no rows to add."""
+        self.require_declared_schema()
+        head = self._head()
+        self._commit(head, head.folders, progress)
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Add ``rows`` without reading or rewriting the stored ones."""
@@ -130,15 +173,18 @@ class StoredTable:
         """Upsert what ``combine`` makes of ``rows`` and the stored rows with the same keys."""
         self._rewrite(rows, lambda matched, batch: combine(matched.unionByName(batch)), progress)
 
-    def compact(self) -> None:
-        """Rewrite the partitions that several writes have added to, keeping their rows."""
+    def compact(self, last_writes: int = 0) -> None:
+        """Rewrite the partitions that several writes have added to; readers see no difference.
+
+        With ``last_writes``, all earlier writes are left alone.
+        """
         self.require_declared_schema()
-        head = self._head()
-        writes = Counter(map(_partition_of, head.folders))
-        scattered = [folder for folder in head.folders if writes[_partition_of(folder)] > 1]
+        head, chosen = self._head(), set(self.writes()[-last_writes:])
+        recent = [folder for folder in head.folders if _write_of(folder) in chosen]
+        pieces = Counter(map(_partition_of, recent))
+        scattered = [folder for folder in recent if pieces[_partition_of(folder)] > 1]
         if scattered:
-            written = self._write(self._read(head, scattered))
-            self._commit(head, sorted(set(head.folders) - set(scattered)) + written, None)
+            self._exchange(head, scattered, self._read(head, scattered), None)
 
     def _rewrite(
         self,
@@ -147,49 +193,72 @@ class StoredTable:
         progress: Progress | None,
         replacing: DataFrame | None = None,
     ) -> None:
-        """Write anew only the partitions in which stored rows are replaced."""
+        """Write anew only the folders in which stored rows are replaced; new keys are appended."""
         head = self._head_accepting(rows)
         if not head.folders:
             self._commit(head, self._write(resolve(rows.limit(0), rows)), progress)
             return
         batch = materialize(rows, f"{self.spec.name}-batch")
         keys = batch if replacing is None else replacing
-        affected = self._candidate_folders(head, keys)
-        if not self.spec.key_tells_partition:
-            affected = self._folders_of(head, self._filter(head, affected, keys, "left_semi"))
+        affected = self._folders_holding(head, keys)
         fresh = resolve(self._filter(head, affected, keys, "left_semi"), batch)
-        written = self._write(self._filter(head, affected, keys, "left_anti").unionByName(fresh))
-        self._commit(head, sorted(set(head.folders) - set(affected)) + written, progress)
+        untouched = self._filter(head, affected, keys, "left_anti")
+        self._exchange(head, affected, untouched.unionByName(fresh), progress)
+
+    def _exchange(
+        self, head: _Commit, folders: list[str], rows: DataFrame, progress: Progress | None
+    ) -> None:
+        gone = set(folders)
+        kept = [folder for folder in head.folders if folder not in gone]
+        self._commit(head, kept + self._write(rows), progress)
 
     def _filter(self, head: _Commit, folders: list[str], keys: DataFrame, how: str) -> DataFrame:
         stored, key = self._read(head, folders), self.spec.key
         return skew_join(stored, keys.select(*key), key, how, nulls_match=True)
 
     def _candidate_folders(self, head: _Commit, keys: DataFrame) -> list[str]:
-        return self._folders_of(head, keys) if self.spec.key_tells_partition else head.folders
+        """The folders in which the keys could lie. No stored row is read."""
+        if not (self.spec.key_tells_partition and head.folders):
+            return head.folders
+        wanted = {value for (value,) in keys.selectExpr(self._partition_name).distinct().collect()}
+        return [folder for folder in head.folders if _partition_of(folder) in wanted]
+
+    def _folders_holding(self, head: _Commit, keys: DataFrame) -> list[str]:
+        candidates, key = self._candidate_folders(head, keys), self.spec.key
+        if not candidates:
+            return []
+        stored = self._scan(self.spec.schema, candidates)
+        found = skew_join(stored, keys.select(*key), key, "left_semi", nulls_match=True)
+        places = found.selectExpr("'write=' || write", self._partition_name).distinct().collect()
+        wanted = set(map(tuple, places))
+        return [one for one in candidates if (_write_of(one), _partition_of(one)) in wanted]
+
+    @property
+    def _partition_name(self) -> str:
+        """SQL for the value in the name of a row's folder."""
+        if self.spec.partitioning is None:
+            return "''"
+        return f"coalesce(string({self.spec.partitioning.expression}), '{_NULL_PARTITION}')"
 
     def _head(self) -> _Commit:
-        return _latest_commit(self._commits)
+        self._last_seen = _latest_commit(self._commits, self._last_seen)
+        return self._last_seen
 
     def _head_accepting(self, rows: DataFrame) -> _Commit:
         require_schema(self.spec.name, self.spec.schema, rows.schema)
         self.require_declared_schema()
         return self._head()
 
-    def _folders_of(self, head: _Commit, rows: DataFrame) -> list[str]:
-        if self.spec.partitioning is None or not head.folders:
-            return head.folders
-        values = rows.selectExpr(f"CAST({self.spec.partitioning.expression} AS string)").distinct()
-        wanted = {value or _NULL_PARTITION for (value,) in values.collect()}
-        return [folder for folder in head.folders if _partition_of(folder) in wanted]
-
     def _read(self, head: _Commit, folders: list[str]) -> DataFrame:
         schema = StructType.fromJson(head.schema) if head.schema else self.spec.schema
         if not folders:
             return literal_rows(self.spark, [], schema.toDDL())
+        rows = self._scan(schema, folders).selectExpr(*schema.names)
+        return self.spec.combine(rows).selectExpr(*schema.names) if self.spec.combine else rows
+
+    def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
         reader = self.spark.read.schema(schema).option("basePath", self._data.path)
-        paths = (f"{self._data.path}/{folder}" for folder in folders)
-        return reader.parquet(*paths).selectExpr(*schema.names)
+        return reader.parquet(*(f"{self._data.path}/{folder}" for folder in folders))
 
     def _write(self, rows: DataFrame) -> list[str]:
         spec, folder = self.spec, f"write=w{uuid4().hex}"
@@ -199,18 +268,19 @@ class StoredTable:
         if spec.partitioning:
             partition = [spec.partitioning.name]
             rows = rows.withColumn(spec.partitioning.name, F.expr(spec.partitioning.expression))
+        # Ranges would have to be sampled first, which computes the rows' last stage twice.
+        if dealt_by := partition or spec.cluster_by[:1]:
+            rows = rows.hint("rebalance", *dealt_by)
         if spec.cluster_by:
-            order = list(dict.fromkeys([*partition, *spec.cluster_by, *spec.key]))
-            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        elif partition:
-            rows = rows.hint("rebalance", *partition)
+            order = dict.fromkeys([*partition, *spec.cluster_by, *spec.key])
+            rows = rows.sortWithinPartitions(*order)
         rows.write.partitionBy(*partition).parquet(f"{self._data.path}/{folder}")
         return self._data.matching(f"{folder}/*=*") if partition else [folder]
 
     def _commit(self, head: _Commit, folders: list[str], progress: Progress | None) -> None:
         facts = {**head.progress, **(progress or {})}
         commit = _Commit(head.version + 1, self.spec.schema.jsonValue(), folders, facts)
-        self._commits.publish(f"{commit.version:010d}.json", json.dumps(asdict(commit)).encode())
+        self._commits.publish(_commit_name(commit.version), json.dumps(asdict(commit)).encode())
 
 
 class Warehouse:
@@ -224,6 +294,13 @@ class Warehouse:
         """The table that ``spec`` declares, whether or not it was written yet."""
         return StoredTable(self.spark, self.root, spec)
 
+    def built(self, spec: TableSpec) -> StoredTable:
+        """Like ``table``, for a job that can't do without its rows."""
+        table = self.table(spec)
+        if not table.exists():
+            raise NotFound(f"{spec.name} is needed but was never built in {self.root}")
+        return table
+
     def unused_folders(self) -> list[str]:
         """The data folders that new readers no longer open: replaced or unfinished writes.
 

@@ -9,9 +9,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from dealtrail.errors import SchemaMismatch
+from dealtrail.errors import RuleBroken, SchemaMismatch
 from dealtrail.functions.frames import literal_rows
 from dealtrail.plans.migrations import evolve_table
+from dealtrail.quality.rules import require_none
+from dealtrail.sources.files import Folder
 from dealtrail.sources.scratch import materialize, scratch_scope, shared_folder
 from dealtrail.sources.specs import TableSpec, by_bucket, by_month, by_value
 from dealtrail.sources.tables import Warehouse
@@ -141,6 +143,34 @@ def test_compaction_joins_scattered_partitions_and_keeps_rows_and_progress(wareh
     assert values(table.read(), "name") == ["a", "b", "b"] and table.progress() == {"batch": 1}
 
 
+def test_a_clustered_write_computes_each_row_once(spark, warehouse):
+    computed = spark.sparkContext.accumulator(0)
+    counting = F.udf(lambda number: computed.add(1) or str(number))
+    rows = spark.range(500).select(counting("id"), F.lit(JANUARY), "id")
+    table = warehouse.table(replace(PLAIN, cluster_by=("name",)))
+    table.replace(rows.toDF("name", "day", "amount"))
+    assert computed.value == table.read().count() == 500
+
+
+def test_rows_that_fail_their_check_are_never_visible(warehouse, ledger):
+    def check(rows):
+        require_none(rows.where("amount < 0"), "amounts must not be negative")
+
+    table = warehouse.table(PLAIN)
+    table.replace(ledger(("a", JANUARY, 1)), check=check)
+    with pytest.raises(RuleBroken):
+        table.replace(ledger(("b", JANUARY, -1)), check=check)
+    assert values(table.read(), "name") == ["a"]
+
+
+def test_the_latest_commit_is_found_without_listing_them(warehouse, monkeypatch):
+    monkeypatch.delattr(Folder, "matching")
+    writer = warehouse.table(PLAIN)
+    for batch in range(40):
+        writer.record({"batch": batch})
+        assert warehouse.table(PLAIN).progress() == {"batch": batch}
+
+
 def test_the_slower_of_two_writers_fails_rather_than_losing_rows(warehouse, ledger):
     table = warehouse.table(PLAIN)
 
