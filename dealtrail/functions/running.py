@@ -1,8 +1,9 @@
 """Ordered work per key that never sorts one key's rows in a single task.
 
-A window partitioned by person or account gives the busiest one to one task. Here each key's rows
-are cut into slices, by default hours. A window runs inside every slice, a second window runs over
-one summary row per slice, and the two results are combined.
+A window partitioned by person or account gives the busiest one to one task. Here the rows of such
+hot keys are cut into slices of about equal size, at points drawn from their full ordering. A window
+runs inside every slice, and one summary row per slice carries over what came before it. Every other
+key is a single slice.
 """
 
 from __future__ import annotations
@@ -14,7 +15,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealtrail.functions.frames import stack
-from dealtrail.functions.times import epoch_hours
+from dealtrail.sources.scratch import materialize
+
+# A key with no more rows than this is never sliced.
+FEW_ROWS = 25_000
+SLICES_PER_PARTITION = 8
 
 
 class Fold(NamedTuple):
@@ -46,32 +51,72 @@ def with_running(
     order: Sequence[str],
     folds: Mapping[str, Fold],
     backwards: bool = False,
-    slice_by: Column | None = None,
+    is_stored: bool = False,
 ) -> DataFrame:
     """Add one column per fold, computed over the key's rows strictly before each row.
 
-    With ``backwards`` the folds cover the rows strictly after it. ``slice_by`` must never fall as
-    ``order`` rises; it defaults to the hour of the first order column. Keys must not be null on
-    rows that contribute a value.
+    With ``backwards`` the folds cover the rows strictly after it. Null is a key like any other.
+    Slicing reads the rows several times, so it first writes them out unless ``is_stored``.
     """
     direction = F.desc if backwards else F.asc
     passed = (Window.unboundedPreceding, -1)
-    piece = [*key, "_slice"]
-    inside = Window.partitionBy(*piece).orderBy(*map(direction, order)).rowsBetween(*passed)
-    across = Window.partitionBy(*key).orderBy(direction("_slice")).rowsBetween(*passed)
-
-    sliced = rows.withColumn("_slice", epoch_hours(order[0]) if slice_by is None else slice_by)
+    in_order = Window.orderBy(*map(direction, order)).rowsBetween(*passed)
+
+    def inside(fold: Fold, *piece: str) -> Column:
+        return fold.aggregate(fold.value).over(in_order.partitionBy(*key, *piece))
+
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot, hot_rows = _hot_keys(rows, key, partitions)
+    if not hot_rows:
+        whole = {name: fold.combine(F.lit(None), inside(fold)) for name, fold in folds.items()}
+        return rows.withColumns(whole)
+
+    keyed = (rows if is_stored else materialize(rows, "ordered")).withColumn("_key", F.struct(*key))
+    share = min(1.0, SLICES_PER_PARTITION * partitions / hot_rows)
+    cuts = keyed.join(hot, "_key", "left_semi").sample(share, seed=0)
+    sliced = _with_slice(keyed, cuts, F.struct("_key", *order))
+    across = Window.partitionBy("_key").orderBy(direction("_slice")).rowsBetween(*passed)
     carries = {f"_carry_{name}": fold for name, fold in folds.items()}
     carried = (
-        sliced.groupBy(*piece)
+        sliced.join(hot, "_key", "left_semi")
+        .groupBy("_key", "_slice")
         .agg(*(fold.aggregate(fold.value).alias(name) for name, fold in carries.items()))
         .withColumns({name: fold.aggregate(name).over(across) for name, fold in carries.items()})
     )
     results = {
-        name: fold.combine(F.col(f"_carry_{name}"), fold.aggregate(fold.value).over(inside))
+        name: fold.combine(F.col(f"_carry_{name}"), inside(fold, "_slice"))
         for name, fold in folds.items()
     }
-    return sliced.join(carried, piece, "left").withColumns(results).drop("_slice", *carries)
+    # There is one summary per cut and hot key, so their number follows that of the partitions.
+    joined = sliced.join(F.broadcast(carried), ["_key", "_slice"], "left")
+    return joined.withColumns(results).drop("_key", "_slice", *carries)
+
+
+def _hot_keys(rows: DataFrame, key: Sequence[str], partitions: int) -> tuple[DataFrame | None, int]:
+    """The keys worth slicing, as struct ``_key``, and their rows in all.
+
+    A key that isn't among the ``partitions`` largest has fewer rows than an average partition.
+    """
+    sizes = rows.groupBy(*key).count().where(F.col("count") > FEW_ROWS)
+    largest = sizes.select(F.struct(*key).alias("_key"), "count").orderBy(F.desc("count"))
+    found = largest.limit(partitions).toArrow()
+    if not found.num_rows:
+        return None, 0
+    hot = rows.sparkSession.createDataFrame(found, largest.schema)
+    return F.broadcast(hot), sum(found["count"].to_pylist())
+
+
+def _with_slice(rows: DataFrame, cuts: DataFrame, place: Column) -> DataFrame:
+    """Add as ``_slice`` how many ``cuts`` have their place at or before a row's, by bisection."""
+    # Written out, so that every reader and every retried task sees the same draw.
+    listed = materialize(cuts.agg(F.sort_array(F.collect_list(place)).alias("places")), "cuts")
+    (count,) = listed.select(F.size("places")).first()
+    rows = rows.withColumn("_slice", F.lit(0))
+    for bit in reversed(range(count.bit_length())):
+        further = F.col("_slice") + (1 << bit)
+        reached = F.get(listed.scalar(), further - 1) <= place
+        rows = rows.withColumn("_slice", F.when(reached, further).otherwise(F.col("_slice")))
+    return rows
 
 
 def with_latest(
@@ -110,6 +155,16 @@ def _against_events(
         F.lit(False).alias("_is_row"),
         F.struct(event_time, *details).alias("_event"),
     )
-    timeline = stack([rows.withColumns({"_time": F.col(row_time), "_is_row": F.lit(True)}), marks])
-    found = with_running(timeline, [key], ["_time", "_is_row"], {name: fold}, backwards)
+    # Simultaneous rows may come in any order, and those without a key match nothing anywhere.
+    scatter = F.xxhash64(*rows.columns)
+    probes = rows.withColumns(
+        {
+            "_time": F.col(row_time),
+            "_is_row": F.lit(True),
+            "_tie": scatter,
+            "_apart": F.when(F.isnull(key), scatter),
+        }
+    )
+    timeline, order = stack([probes, marks]), ["_time", "_is_row", "_tie"]
+    found = with_running(timeline, [key, "_apart"], order, {name: fold}, backwards)
     return found.where("_is_row").select(*rows.columns, name)

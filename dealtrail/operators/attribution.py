@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 from dealtrail.functions.frames import stack
 from dealtrail.functions.joins import skew_join
 from dealtrail.operators.channels import with_channel_labels
-from dealtrail.operators.lookback import bundle_touches, daily_bundles, pair_touches, with_credit
+from dealtrail.operators.lookback import (
+    bundle_touches,
+    daily_bundles,
+    pair_touches,
+    pair_with_bundles,
+    with_credit,
+)
 from dealtrail.operators.touches import TOUCH_ORDER
 from dealtrail.sources.scratch import materialize
 
@@ -44,8 +50,8 @@ def _credit(pairs: DataFrame, model: str, weight: Column) -> DataFrame:
     return with_credit(pairs.withColumn("attribution_model", F.lit(model)), weight)
 
 
-def _split_equally(touches: DataFrame, bundles: DataFrame) -> DataFrame:
-    return pair_touches(touches, bundles.drop(*_ENDS)).selectExpr(
+def _split_equally(touches: DataFrame, windows: DataFrame) -> DataFrame:
+    return pair_with_bundles(touches, windows).selectExpr(
         "*",
         "'linear' AS attribution_model",
         "1 / touch_count AS attribution_weight",
@@ -57,8 +63,7 @@ def attribute_linear(
     touches: DataFrame, windows: DataFrame, channel_labels: DataFrame
 ) -> DataFrame:
     """The credit mart: an equal share for every touch, with details of the touch and the deal."""
-    totals = bundle_touches(touches, windows)
-    return _split_equally(with_channel_labels(touches, channel_labels), totals).select(
+    return _split_equally(with_channel_labels(touches, channel_labels), windows).select(
         "touchpoint_key",
         "opportunity_id",
         *_TOUCH_DETAILS,
@@ -94,7 +99,7 @@ def attribute_u_shaped(
     touches: DataFrame, windows: DataFrame, end_share: float = END_SHARE
 ) -> DataFrame:
     """``end_share`` each for the first and last touch, and the rest evenly for those between."""
-    pairs = pair_touches(touches, bundle_touches(touches, windows))
+    pairs = pair_with_bundles(touches, windows)
     is_end = F.expr("touchpoint_key IN (first_touch.touchpoint_key, last_touch.touchpoint_key)")
     weight = u_shaped_share(F.lit(1), is_end.cast("int"), F.col("touch_count"), end_share)
     return _credit(pairs, "u_shaped", weight).select(*CREDIT_COLUMNS)
@@ -129,7 +134,7 @@ def attribute_to_past_accounts(touches: DataFrame, windows: DataFrame) -> DataFr
     """Linear credit for touches that ``history.with_account_at_the_time`` has placed."""
     needed = touches.select("account_id", "person_id", *TOUCH_ORDER, "has_moved")
     placed = materialize(needed.where("account_id IS NOT NULL"), "placed")
-    return _split_equally(placed, bundle_touches(placed, windows)).select(
+    return _split_equally(placed, windows).select(
         "touchpoint_key",
         "opportunity_id",
         "person_id",
@@ -143,7 +148,7 @@ def attribute_to_past_accounts(touches: DataFrame, windows: DataFrame) -> DataFr
 
 def attribute_by_every_model(touches: DataFrame, windows: DataFrame) -> DataFrame:
     """The credit of all six models in one table, told apart by ``attribution_model``."""
-    linear = _split_equally(touches, bundle_touches(touches, windows))
+    linear = _split_equally(touches, windows)
     others = (
         attribute_first_touch,
         attribute_last_touch,

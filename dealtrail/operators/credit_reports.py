@@ -209,7 +209,7 @@ def attribution_coverage(
     how many touches lie before them.
     """
     marks = touches.where("account_id IS NOT NULL").selectExpr(
-        "account_id", "touchpoint_at AS time", "1 AS touches"
+        "account_id", "touchpoint_at AS time", "1 AS touches", "touchpoint_key"
     )
     ends = windows.selectExpr(
         "account_id",
@@ -217,9 +217,8 @@ def attribution_coverage(
         "0 AS touches",
         "explode(array(opens_at, created_at)) AS time",
     )
-    counted = with_running(
-        stack([marks, ends]), ["account_id"], ["time", "touches"], {"before": total("touches")}
-    )
+    order, passed = ["time", "touches", "touchpoint_key"], {"before": total("touches")}
+    counted = with_running(stack([marks, ends]), ["account_id"], order, passed)
     around = (
         counted.where("touches = 0")
         .groupBy("opportunity_id")

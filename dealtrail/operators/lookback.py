@@ -88,7 +88,18 @@ def _salted(rows: DataFrame, windows: DataFrame, busy: DataFrame) -> tuple[DataF
 def pair_touches(touches: DataFrame, windows: DataFrame, also_on: Sequence[str] = ()) -> DataFrame:
     """One row per window and touch inside it, with the calendar ``days_to_opportunity``."""
     windows = materialize(windows, "windows")
+    return _pair(touches, windows, _busy_accounts(windows), also_on)
+
+
+def pair_with_bundles(touches: DataFrame, windows: DataFrame) -> DataFrame:
+    """Like ``pair_touches``, with the columns of its window's whole bundle on every pair."""
     busy = _busy_accounts(windows)
+    return _pair(touches, _bundle(touches, windows, busy), busy)
+
+
+def _pair(
+    touches: DataFrame, windows: DataFrame, busy: DataFrame | None, also_on: Sequence[str] = ()
+) -> DataFrame:
     if busy is not None:
         touches, windows = _salted(touches, windows, busy)
         also_on = [*also_on, "shard"]
@@ -127,6 +138,16 @@ def bundle_touches(
     and ``last_touch`` with the time, key and ``details``. Accounts with few deals get there by
     totalling their pairs. The others get the same result from running totals, without any pair.
     """
+    return _bundle(touches, windows, _busy_accounts(windows), by, details)
+
+
+def _bundle(
+    touches: DataFrame,
+    windows: DataFrame,
+    busy: DataFrame | None,
+    by: Sequence[str] = (),
+    details: Sequence[str] = (),
+) -> DataFrame:
     touch = F.struct(*TOUCH_ORDER, *details)
     singles = touches.select(
         "account_id",
@@ -136,7 +157,6 @@ def bundle_touches(
         touch.alias("first_touch"),
         touch.alias("last_touch"),
     )
-    busy = _busy_accounts(windows)
     if busy is None:
         parts = _join_by_period(singles, windows, "inner")
     else:
@@ -176,9 +196,9 @@ def _running_parts(
 
     def seen_from(edge: str, nearest: str, fold: Fold, backwards: bool) -> DataFrame:
         probes = cut.withColumns({"touchpoint_at": F.col(edge), "touch_count": F.lit(0)})
-        timeline = stack([singles, probes]).withColumn("series", F.struct(*series))
+        order = ["touchpoint_at", "touch_count", "first_touch", "opportunity_id"]
         folds = {"passed": total("touch_count"), "nearest": fold}
-        run = with_running(timeline, ["series"], ["touchpoint_at", "touch_count"], folds, backwards)
+        run = with_running(stack([singles, probes]), series, order, folds, backwards)
         return run.where("touch_count = 0").selectExpr(
             *windows.columns, *by, "passed AS touch_count", f"nearest AS {nearest}"
         )

@@ -14,6 +14,7 @@ from dealtrail.functions.times import days_between, time_text
 from dealtrail.operators.identity import COOKIE
 from dealtrail.operators.sessions import CONVERSIONS, PAGE_VIEW
 from dealtrail.sources.raw import CRM, WEB
+from dealtrail.sources.scratch import materialize
 
 # The touch type that a membership gives, by the lower-cased type of its campaign.
 RESPONSE_BY_CAMPAIGN_TYPE = {"webinar": "event_attended", "email": "email_responded"}
@@ -142,7 +143,8 @@ def distinct_touches(web: DataFrame, crm: DataFrame, persons: DataFrame) -> Data
 def sequence_touches(touches: DataFrame) -> DataFrame:
     """The timeline: each touch's number for its person, and the days since the one before."""
     folds = {"earlier": total(F.lit(1)), "previous_at": greatest("touchpoint_at")}
-    ordered = with_running(touches, ["person_id"], TOUCH_ORDER, folds)
+    stored = materialize(touches, "touches")
+    ordered = with_running(stored, ["person_id"], TOUCH_ORDER, folds, is_stored=True)
     return ordered.withColumns(
         {
             "touchpoint_sequence": F.col("earlier") + 1,

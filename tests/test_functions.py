@@ -85,11 +85,14 @@ def test_skew_join_matches_null_keys_only_on_request(spark):
     assert values(skew_join(rows, notes, "key", nulls_match=True), "note") == ["none", "one"]
 
 
+@pytest.mark.parametrize("few_rows", [0, 100, 1000], ids=["all hot", "one hot", "none hot"])
 @pytest.mark.parametrize("backwards", [False, True])
-def test_sliced_folds_equal_a_plain_window(spark, backwards):
+def test_sliced_folds_equal_a_plain_window(spark, monkeypatch, backwards, few_rows):
+    monkeypatch.setattr("dealtrail.functions.running.FEW_ROWS", few_rows)
     pick, amounts = Random(7).choice, [None, None, *range(-3, 9)]
     moments = [at("2024-01-01") + timedelta(minutes=20 * step) for step in range(40)]
-    made = [(pick("aab"), pick(moments), number, pick(amounts)) for number in range(300)]
+    keys = ["a", "a", "b", None]
+    made = [(pick(keys), pick(moments), number, pick(amounts)) for number in range(300)]
     rows = literal_rows(spark, made, "key string, time timestamp_ntz, number int, amount int")
     folds = {"sum": total("amount"), "max": greatest("amount"), "min": least("amount")}
     order = map(F.desc if backwards else F.asc, ["time", "number"])

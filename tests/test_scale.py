@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dealtrail.functions.joins import skew_join
+from dealtrail.functions.running import with_next
 from dealtrail.operators import features
 from dealtrail.operators.lookback import bundle_touches, deal_windows
 from dealtrail.operators.touches import sequence_touches, web_touches
@@ -64,6 +65,27 @@ def test_a_hot_person_is_numbered_by_many_tasks(hot_touches):
     assert numbers.distinct().count() == numbers.count() == numbers.groupBy().max().first()[0]
 
 
+@pytest.mark.parametrize("hot_key", ["'0'", "NULL"])
+def test_a_bulk_mailing_at_one_instant_is_spread_too(spark, hot_touches, hot_key):
+    mailing = hot_touches.selectExpr(
+        f"if(person_id = '0', {hot_key}, person_id) AS person_id",
+        "touchpoint_key",
+        "if(person_id = '0', TIMESTAMP_NTZ '2024-03-01', touchpoint_at) AS touchpoint_at",
+    )
+    timeline = sequence_touches(mailing)
+    plain = "row_number() OVER (PARTITION BY person_id ORDER BY touchpoint_at, touchpoint_key)"
+    assert busiest_share(timeline) < 0.1
+    assert timeline.selectExpr(f"touchpoint_sequence = {plain}").distinct().collect() == [(True,)]
+
+    calls = spark.range(1, 13).selectExpr(
+        f"string({hot_key}) AS person_id", "make_timestamp_ntz(2024, id, 1, 0, 0, 0) AS at", "id"
+    )
+    followed = with_next(mailing, calls, "person_id", "touchpoint_at", "at", "call")
+    assert busiest_share(followed) < 0.1
+    april = [(4, mailing.where("person_id = '0'").count())] if hot_key != "NULL" else []
+    assert followed.dropna(subset="call").groupBy("call.id").count().collect() == april
+
+
 def test_five_billion_pairs_of_a_busy_account_are_counted_without_making_them(spark, hot_touches):
     deals = spark.range(100_000).selectExpr(
         "id AS opportunity_id",
