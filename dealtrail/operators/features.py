@@ -86,23 +86,30 @@ def _person_spans(placed: DataFrame) -> DataFrame:
     )
 
 
-def _touch_features(spans: DataFrame, calendar: Calendar, *latest: str) -> DataFrame:
+def _touch_features(
+    spans: DataFrame, persons: DataFrame, calendar: Calendar, status: str, *latest: str
+) -> DataFrame:
+    """The feature rows; ``status`` is SQL over the persons' columns and the ``latest`` ones."""
     sums = {name: until for name, (_, until) in _TOUCH_COUNTS.items()}
     sums |= dict.fromkeys(_PERSON_DISTINCT_COUNTS, "until_30d")
-    weeks = weekly_values(spans, "person_id", calendar, sums, ["first_day"], ["last_day", *latest])
-    return weeks.where("touchpoint_count_all > 0").fillna(0, list(sums)).selectExpr(
-        "*",
-        "CAST(datediff(as_of_date, first_day) AS bigint) AS days_since_first_touch",
-        "CAST(datediff(as_of_date, last_day) AS bigint) AS days_since_last_touch",
-        "demo_request_count_all > 0 AS has_demo_request",
-        """try_divide(datediff(last_day, first_day), touchpoint_count_all - 1)
-           AS avg_days_between_touchpoints""",
+    attributes = persons.select("person_id", "person_status", "lead_source")
+    weeks = weekly_values(
+        spans, attributes, "person_id", calendar, sums, ["first_day"], ["last_day", *latest]
     )
-
-
-def _feature_rows(weeks: DataFrame, attributes: DataFrame) -> DataFrame:
-    return weeks.join(attributes, "person_id").select(
-        "person_id", "as_of_date", "person_status", "lead_source", *TOUCH_FEATURES
+    formulas = {name: f"coalesce({name}, 0)" for name in sums} | {
+        "days_since_first_touch": "bigint(datediff(as_of_date, first_day))",
+        "days_since_last_touch": "bigint(datediff(as_of_date, last_day))",
+        "has_demo_request": "demo_request_count_all > 0",
+        "avg_days_between_touchpoints": (
+            "try_divide(datediff(last_day, first_day), touchpoint_count_all - 1)"
+        ),
+    }
+    return weeks.where("touchpoint_count_all > 0").selectExpr(
+        "person_id",
+        "as_of_date",
+        f"{status} AS person_status",
+        "lead_source",
+        *(f"{formulas[name]} AS {name}" for name in TOUCH_FEATURES),
     )
 
 
@@ -113,19 +120,21 @@ def person_features(touches: DataFrame, persons: DataFrame, calendar: Calendar)
     ``person_features_as_known`` does without that hindsight.
     """
     spans = _person_spans(_on_calendar(touches, calendar, "touchpoint_at"))
-    attributes = persons.where("is_current").select("person_id", "person_status", "lead_source")
-    return _feature_rows(_touch_features(spans, calendar), attributes)
+    return _touch_features(spans, persons.where("is_current"), calendar, "person_status")
 
 
-def person_features_as_known(
-    touches: DataFrame, merged: DataFrame, states: DataFrame, calendar: Calendar
+def person_features_with_past_status(
+    touches: DataFrame,
+    merged: DataFrame,
+    states: DataFrame,
+    calendar: Calendar,
+    seen_at: Column | str = "touchpoint_at",
 ) -> DataFrame:
-    """The same features from only the identities and statuses known on each date.
+    """The same features with the status of each date; touches count from ``seen_at``.
 
-    A web touch counts once its cookie has been identified. The status is the one then recorded in
-    ``states`` for the person or, before there is any, for the lead they were converted from.
+    That status is the one then recorded in ``states`` for the person or, before there is any, for
+    the lead they were converted from.
     """
-    seen = _on_calendar(touches, calendar, F.greatest("touchpoint_at", "known_at"))
     statuses = states.select(
         "person_id",
         calendar.week_after("valid_from").alias("week"),
@@ -137,11 +146,17 @@ def person_features_as_known(
         "original_lead_id",
         "inner",
     )
-    spans = stack([_person_spans(seen), statuses, inherited])
-    weeks = _touch_features(spans, calendar, "own", "as_lead").withColumn(
-        "person_status", F.coalesce("own", "as_lead")["person_status"]
-    )
-    return _feature_rows(weeks, merged.select("person_id", "lead_source"))
+    spans = stack([_person_spans(_on_calendar(touches, calendar, seen_at)), statuses, inherited])
+    status = "coalesce(own, as_lead).person_status"
+    return _touch_features(spans, merged, calendar, status, "own", "as_lead")
+
+
+def person_features_as_known(
+    touches: DataFrame, merged: DataFrame, states: DataFrame, calendar: Calendar
+) -> DataFrame:
+    """Features with each date's status, in which a touch counts once its cookie is identified."""
+    seen_at = F.greatest("touchpoint_at", "known_at")
+    return person_features_with_past_status(touches, merged, states, calendar, seen_at)
 
 
 def feature_dates(touches: DataFrame, persons: DataFrame, calendar: Calendar) -> DataFrame:
@@ -152,16 +167,18 @@ def feature_dates(touches: DataFrame, persons: DataFrame, calendar: Calendar) ->
     return calendar.repeat_weekly(first_weeks.join(persons, "person_id", "left_semi"))
 
 
-def with_conversion_labels(rows: DataFrame, transitions: DataFrame, run_date: date) -> DataFrame:
-    """Tell for each person and date whether they already are an MQL, or become one in 30 days.
+def is_mature(run_date: date) -> Column:
+    """Whether a row's whole horizon has passed, so that its label can no longer change."""
+    return F.col("as_of_date") <= run_date - timedelta(days=HORIZON_DAYS)
 
-    A row ``is_mature`` once its whole horizon has passed, so that a false label can be trusted.
-    """
+
+def with_conversion_labels(rows: DataFrame, transitions: DataFrame, run_date: date) -> DataFrame:
+    """Tell for each person and date whether they already are an MQL, or become one in 30 days."""
     start, became = midnight("as_of_date"), F.col("mql_at")
     labels = {
         "will_convert_to_mql_30d": (became > start) & (became <= plus_days(start, HORIZON_DAYS)),
         "already_mql": became <= start,
-        "is_mature": F.col("as_of_date") <= run_date - timedelta(days=HORIZON_DAYS),
+        "is_mature": is_mature(run_date),
     }
     return (
         rows.join(stage_entries(transitions, MQL, "mql_at"), "person_id", "left")
@@ -221,9 +238,8 @@ def account_signals(
     }
     spans = stack([volume, variety, _recency_spans(placed), staff, open_deals])
     return (
-        weekly_values(spans, "account_id", calendar, sums)
+        weekly_values(spans, accounts.select("account_id"), "account_id", calendar, sums)
         .where("touched_persons > 0")
-        .join(accounts, "account_id", "left_semi")
         .withColumns({name: F.zeroifnull(name) for name in sums})
         .selectExpr(
             "account_id",

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from dealtrail.functions.times import day_of
 
 STEP_DAYS = 7
-MAX_WEEKS = 1000
 
 
 @dataclass(frozen=True)
@@ -34,7 +33,7 @@ class Calendar:
     def through(cls, anchor: date, run_date: date, since: date | None = None) -> Calendar:
         """The weekly dates from ``anchor`` up to ``run_date``, leaving out any before ``since``."""
         first = ceil(((since or anchor) - anchor).days / STEP_DAYS)
-        return cls(anchor, max(first, 0), min((run_date - anchor).days // STEP_DAYS, MAX_WEEKS - 1))
+        return cls(anchor, max(first, 0), (run_date - anchor).days // STEP_DAYS)
 
     @classmethod
     def from_first_touch(cls, touches: DataFrame, run_date: date) -> Calendar:
@@ -91,6 +90,7 @@ def distinct_spans(
 
 def weekly_values(
     spans: DataFrame,
+    subjects: DataFrame,
     key: str,
     calendar: Calendar,
     sums: Mapping[str, str | None],
@@ -99,6 +99,8 @@ def weekly_values(
 ) -> DataFrame:
     """One row per key and ``as_of_date``, from the key's first span to the end of the calendar.
 
+    Only the keys in ``subjects`` get rows, and those carry its other columns.
+
     ``sums`` maps each added-up measure to the column that holds the week in which a span stops
     counting, or to ``None`` if it never does. ``earliest`` and ``latest`` name columns whose least
     and greatest value so far is wanted.
@@ -123,4 +125,5 @@ def weekly_values(
         F.lead("week", default=calendar.last_week + 1).over(in_order).alias("next_change"),
         *(fold(name).over(so_far).alias(name) for name, fold in folds.items()),
     )
-    return calendar.repeat_weekly(levels, F.col("next_change") - 1).drop("next_change")
+    described = levels.join(subjects, key)
+    return calendar.repeat_weekly(described, F.col("next_change") - 1).drop("next_change")

@@ -47,7 +47,8 @@ def extend_features(
     """Add the weeks that a feature table lacks, all in one commit.
 
     Written weeks stay as they are even when late data would change them, because models were
-    trained on them. ``full_refresh`` ignores the stored table and replaces it.
+    trained on them, so a run without a new week reads nothing. ``full_refresh`` ignores the stored
+    table and replaces it.
     """
     derive = WEEKLY_MODELS[table.spec.name]
     if full_refresh:
@@ -55,8 +56,10 @@ def extend_features(
         table.replace(_stamped(derive(models, calendar), run_time), progress)
         return
     calendar = _calendar(table, models, run_time.date())
-    rows = _stamped(derive(models, calendar), run_time)
-    table.replace_partitions(rows.limit(0) if calendar.is_empty else rows, progress)
+    if calendar.is_empty:
+        table.record(progress)
+    else:
+        table.replace_partitions(_stamped(derive(models, calendar), run_time), progress)
 
 
 def restate_features(table: StoredTable, models: Models, run_time: datetime, since: date) -> None:

@@ -1,6 +1,7 @@
 -- Today's features on the dates of the earlier table.
 WITH stored_calendar AS (
-    SELECT first_day + 7 * unnest(range(1000))::INTEGER AS as_of_date
+    SELECT first_day + 7 * unnest(range((DATE '2025-01-01' - first_day) // 7 + 1))::INTEGER
+               AS as_of_date
     FROM (SELECT ifnull(min(as_of_date), (SELECT min(as_of_date) FROM feature_calendar))
                      AS first_day
           FROM earlier_person_features)

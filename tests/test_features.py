@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from dealtrail.errors import SchemaMismatch
 from dealtrail.operators.features import person_features
-from dealtrail.operators.weekly import MAX_WEEKS, Calendar
+from dealtrail.operators.weekly import Calendar
 from dealtrail.plans.catalog import ACCOUNT_SIGNALS, PERSON_FEATURES
 from dealtrail.plans.feature_tables import STAMPS, extend_features, restate_features
 from dealtrail.plans.models import Models
@@ -49,7 +49,24 @@ def test_the_calendar_steps_from_its_anchor():
     assert Calendar.through(anchor, date(2024, 1, 15)) == Calendar(anchor, 0, 2)
     assert Calendar.through(anchor, date(2024, 1, 14), since=next_day) == Calendar(anchor, 1, 1)
     assert Calendar.through(anchor, date(2023, 12, 31)).is_empty
-    assert Calendar.through(anchor, date(2100, 1, 1)).last_week == MAX_WEEKS - 1
+    assert Calendar.through(anchor, date(2100, 1, 1)).last_week == 3965
+
+
+@pytest.mark.parametrize("full_refresh", [False, True])
+def test_one_ancient_touch_leaves_everyone_in_the_latest_week(spark, warehouse, full_refresh):
+    events = [visit("1970-01-05"), visit("2024-01-02", "bo")]
+    models = Models(source(spark, web_event=events, crm_contact=[contact(), contact("bo")]))
+    table = warehouse.table(PERSON_FEATURES)
+    extend_features(table, models, at("1970-02-01"))
+    extend_features(table, models, SECOND_RUN, full_refresh)
+    assert values(table.read(since=SECOND_RUN.date()), "person_id") == ["ann", "bo"]
+
+
+def test_a_run_without_a_new_week_reads_no_source(on_time, warehouse):
+    table = warehouse.table(PERSON_FEATURES)
+    extend_features(table, on_time, FIRST_RUN)
+    extend_features(table, Models(raw=pytest.fail), at("2024-01-28"), progress={"run": "later"})
+    assert table.read().count() == 3 and table.progress() == {"run": "later"}
 
 
 def test_a_window_includes_its_first_midnight_and_not_its_last(spark):
