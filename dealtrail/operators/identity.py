@@ -41,6 +41,13 @@ def resolve_identity(events: DataFrame, persons: DataFrame, *carry: str) -> Data
     return match_persons(first_emails(events), persons, *carry)
 
 
+def earliest_claims(maps: DataFrame) -> DataFrame:
+    """One map from the rows of several, each of which saw only a part of the events."""
+    claim = [COOKIE, *CLAIM_ORDER]
+    winners = keep_first(maps.select(*claim), [COOKIE], CLAIM_ORDER)
+    return skew_join(maps, winners, claim, "left_semi").distinct()
+
+
 def identity_conflicts(events: DataFrame) -> DataFrame:
     """The later emails on each cookie, which lost to its first; case and padding don't count."""
     claims = (

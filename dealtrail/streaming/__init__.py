@@ -1,8 +1,9 @@
 """Structured Streaming jobs that keep stored tables current between daily builds.
 
 Sources deliver rows weeks late and none may be dropped, so no watermark could ever expire
-streaming state. The stored table is the state instead: each micro-batch is reduced on its own,
-merged with the stored rows it concerns, and committed together with its batch number.
+streaming state. The stored table is the state instead: each micro-batch is reduced on its own and
+committed together with its batch number. It is either merged into the few partitions that its keys
+point to, or appended for readers to combine, so its cost follows the batch and not the history.
 
 A job's fixed lookups are read again for every batch, so they should be stored tables.
 """

@@ -6,30 +6,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from dealtrail.functions.aggregates import keep_last
-from dealtrail.functions.joins import skew_join
 from dealtrail.operators.credit_reports import deal_channel_credit
 from dealtrail.operators.history import latest_edits
 from dealtrail.operators.lookback import LOOKBACK_DAYS, deal_windows
 from dealtrail.operators.staging import stage_opportunities
+from dealtrail.operators.touches import TOUCH_ORDER
 from dealtrail.sources.scratch import materialize
-from dealtrail.sources.specs import TableSpec, by_bucket, by_month
-from dealtrail.sources.tables import Progress, Warehouse
+from dealtrail.sources.specs import TableSpec, by_bucket, by_week
+from dealtrail.sources.tables import Progress, StoredTable, Warehouse
 from dealtrail.streaming.runner import feed_tables
 
-# Persons who are no longer edited settle in old partitions, which no batch rewrites.
+TOUCHES_PER_BUCKET = 2_000_000
+
 PERSON_STATES = TableSpec(
     "live_person_state",
     """person_id string, change_id bigint, person_status string, title string, account_id string,
     system_modstamp timestamp_ntz""",
     key=("person_id",),
-    partitioning=by_month("system_modstamp"),
+    cluster_by=("person_id",),
+    combine=latest_edits,
 )
+# A deal's creation date never changes, so it tells the one week in which to look for older credit.
 DEAL_CREDIT = TableSpec(
     "live_deal_credit",
     """opportunity_id string, channel_name string, touch_count bigint, attribution_weight double,
-    attributed_revenue_amount double""",
-    key=("opportunity_id",),
-    partitioning=by_bucket("opportunity_id", 16),
+    attributed_revenue_amount double, created_on date""",
+    key=("opportunity_id", "created_on"),
+    partitioning=by_week("created_on"),
 )
 
 
@@ -40,7 +43,7 @@ def maintain_person_states(
     table = warehouse.table(PERSON_STATES)
 
     def update(batch: DataFrame, progress: Progress) -> None:
-        table.merge(latest_edits(batch), latest_edits, progress)
+        table.append(latest_edits(batch), progress)
 
     return feed_tables(edits, {table: update}, every)
 
@@ -56,14 +59,25 @@ def credit_arriving_deals(
 
     A deal that is delivered again replaces its earlier credit, or removes it if it was deleted.
     """
-    table = warehouse.table(DEAL_CREDIT)
+    table, touches = warehouse.table(DEAL_CREDIT), _by_account(named_touches)
 
     def update(batch: DataFrame, progress: Progress) -> None:
         arrived = materialize(keep_last(batch, ["id"], ["system_modstamp"]), "deals")
         windows = deal_windows(stage_opportunities(arrived), lookback_days)
-        accounts = windows.select("account_id").distinct()
-        relevant = skew_join(named_touches, accounts, "account_id", "left_semi")
-        credit = deal_channel_credit(relevant, windows)
-        table.upsert(credit, progress, replacing=arrived.selectExpr("id AS opportunity_id"))
+        credit = deal_channel_credit(touches.matching(windows), windows)
+        keys = arrived.selectExpr("id AS opportunity_id", "date(created_date) AS created_on")
+        table.upsert(credit.join(keys, "opportunity_id"), progress, replacing=keys)
 
     return feed_tables(raw_deals, {table: update}, every)
+
+
+def _by_account(named_touches: DataFrame) -> StoredTable:
+    """A scratch copy of the touches, of which a batch opens only the buckets of its accounts."""
+    needed = named_touches.select("account_id", *TOUCH_ORDER, "channel_name")
+    needed = needed.where("account_id IS NOT NULL")
+    account = ("account_id",)
+    buckets = by_bucket(*account, needed.count() // TOUCHES_PER_BUCKET + 1)
+    spec = TableSpec("account_touches", needed.schema.toDDL(), account, account, buckets)
+    table = Warehouse(needed.sparkSession).table(spec)
+    table.replace(needed)
+    return table

@@ -12,7 +12,7 @@ from dealtrail.plans.models import Models
 from dealtrail.sources.scratch import materialize
 from dealtrail.sources.tables import Warehouse
 from dealtrail.streaming import ads, crm, visitors, web_events
-from dealtrail.streaming.runner import read_deliveries
+from dealtrail.streaming.runner import FILES_PER_BATCH, read_deliveries
 
 
 class StreamJob(NamedTuple):
@@ -39,13 +39,29 @@ STREAM_JOBS = {
         "crm_opportunity", crm.credit_arriving_deals, lambda models: models.named_touches
     ),
 }
+LIVE_TABLES = (
+    web_events.EXPORTED_EVENTS,
+    web_events.LIVE_EVENTS,
+    visitors.SESSIONS,
+    visitors.GAP_SESSIONS,
+    visitors.IDENTITY_MAP,
+    visitors.TOUCH_WINDOWS,
+    ads.AD_TOTALS,
+    crm.PERSON_STATES,
+    crm.DEAL_CREDIT,
+)
 
 
 def start_job(
-    name: str, folder: str, models: Models, warehouse: Warehouse, every: str | None = None
+    name: str,
+    folder: str,
+    models: Models,
+    warehouse: Warehouse,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Start a job on the files arriving in ``folder``. Its lookup is fixed until a restart."""
     job = STREAM_JOBS[name]
     lookups = [materialize(job.lookup(models), "lookup")] if job.lookup else []
-    stream = read_deliveries(warehouse.spark, folder, job.source)
+    stream = read_deliveries(warehouse.spark, folder, job.source, files_per_batch)
     return job.start(stream, *lookups, warehouse, every)

@@ -11,20 +11,25 @@ from dealtrail.sources.raw import RAW_SCHEMAS
 from dealtrail.sources.scratch import scratch_scope
 from dealtrail.sources.tables import Progress, StoredTable
 
+FILES_PER_BATCH = 1000
+# After this many batches their writes are joined into one, after this many such joins those, and so
+# on. A row is thus rewritten only a few times in a stream's life, and readers open few folders.
+COMPACTION_WIDTH = 16
+
 Update = Callable[[DataFrame, Progress], None]
 """Applies a micro-batch to one table, in one commit that carries the given progress."""
 
 
 def delivery_reader(
-    spark: SparkSession, schema: str, files_per_batch: int | None = None
+    spark: SparkSession, schema: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataStreamReader:
     """A reader that takes every file under a folder once, however old the file is."""
     reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    return reader.option("maxFilesPerTrigger", files_per_batch)
 
 
 def read_deliveries(
-    spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The stream of a raw table's Parquet files as they arrive in a folder."""
     return delivery_reader(spark, RAW_SCHEMAS[table], files_per_batch).parquet(folder)
@@ -45,8 +50,16 @@ def feed_tables(
             if table.progress().get("batch", -1) < number:
                 with scratch_scope(table.spark):
                     update(batch, {"batch": number})
+                table.compact(last_writes=_writes_due(number + 1))
 
     checkpoint = f"{next(iter(updates)).path}/stream"
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     return writer.trigger(**trigger).start()
+
+
+def _writes_due(batches: int) -> int:
+    """How many of the latest writes become one after so many batches."""
+    if batches % COMPACTION_WIDTH:
+        return 1
+    return COMPACTION_WIDTH - 1 + _writes_due(batches // COMPACTION_WIDTH)

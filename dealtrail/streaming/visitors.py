@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,14 +10,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dealtrail.functions.joins import skew_join
 from dealtrail.operators import activity, identity, sessions
-from dealtrail.operators.identity import CLAIM_ORDER, COOKIE
+from dealtrail.operators.identity import COOKIE
 from dealtrail.operators.staging import stage_web_events
 from dealtrail.sources.scratch import materialize
-from dealtrail.sources.specs import TableSpec, by_month, by_value, by_week
+from dealtrail.sources.specs import TableSpec, by_value, by_week
 from dealtrail.sources.tables import Progress, Warehouse
 from dealtrail.streaming.runner import feed_tables
 
-# All four are partitioned by time, so a batch of recent events leaves the older rows untouched.
+# Where the key holds a time, a batch revises the few partitions that it reaches. Sessions and
+# cookies could lie anywhere in history, so their batches are appended and combined on reading.
 SESSIONS = TableSpec(
     "live_session",
     """user_pseudo_id string, ga_session_id string, ga_session_number bigint,
@@ -28,20 +29,22 @@ SESSIONS = TableSpec(
     device_category string, device_browser string, user_id string, has_conversion boolean,
     source_system string""",
     key=sessions.SESSION_KEY,
-    partitioning=by_week("session_end_at"),
+    cluster_by=(COOKIE,),
+    combine=sessions.merge_sessions,
 )
 GAP_SESSIONS = TableSpec(
     "live_gap_session",
     """user_pseudo_id string, session_start_at timestamp_ntz, session_end_at timestamp_ntz,
     event_count bigint, page_view_count bigint, has_conversion boolean""",
-    key=(COOKIE, "session_start_at"),
-    partitioning=by_week("session_start_at"),
+    key=(COOKIE, "session_end_at"),
+    partitioning=by_week("session_end_at"),
 )
 IDENTITY_MAP = TableSpec(
     "live_identity_map",
     "user_pseudo_id string, email string, first_identified_at timestamp_ntz, person_id string",
     key=(COOKIE,),
-    partitioning=by_month("first_identified_at"),
+    cluster_by=(COOKIE,),
+    combine=identity.earliest_claims,
 )
 TOUCH_WINDOWS = TableSpec(
     "live_touch_window",
@@ -59,7 +62,7 @@ def maintain_sessions(
     table = warehouse.table(SESSIONS)
 
     def update(events: DataFrame, progress: Progress) -> None:
-        table.merge(sessions.stitch_sessions(events), sessions.merge_sessions, progress)
+        table.append(sessions.stitch_sessions(events), progress)
 
     return feed_tables(stage_web_events(raw_events), {table: update}, every)
 
@@ -80,9 +83,9 @@ def maintain_gap_sessions(
             (F.max("session_end_at") + F.lit(gap)).alias("reach_to"),
         )
         within_reach = "session_end_at >= reach_from AND session_start_at <= reach_to"
-        nearby = materialize(
-            skew_join(table.read(), reach, COOKIE, "left_semi", within_reach), "nearby"
-        )
+        (first_week,) = reach.agg(F.trunc(F.min("reach_from").cast("date"), "week")).first()
+        recent = table.read(since=first_week or date.max)
+        nearby = materialize(skew_join(recent, reach, COOKIE, "left_semi", within_reach), "nearby")
         merged = sessions.merge_gap_sessions(nearby.unionByName(arrived), gap)
         table.upsert(merged, progress, replacing=nearby)
 
@@ -94,16 +97,12 @@ def maintain_identity_map(
 ) -> StreamingQuery:
     """Keep the cookie-to-person map current. Event time decides which email is first, not arrival.
 
-    Only a cookie whose first email changes is written, and then all its person rows are replaced.
+    An earlier identification that arrives late replaces all of the cookie's person rows.
     """
     table = warehouse.table(IDENTITY_MAP)
 
     def update(events: DataFrame, progress: Progress) -> None:
-        claims = materialize(identity.first_emails(events.where(F.isnotnull(COOKIE))), "claims")
-        held = table.matching(claims).select(COOKIE, F.struct(*CLAIM_ORDER).alias("held"))
-        beaten = f"held <= struct({', '.join(CLAIM_ORDER)})"
-        winning = skew_join(claims, held, COOKIE, "left_anti", beaten)
-        table.upsert(identity.match_persons(winning, persons), progress)
+        table.append(identity.resolve_identity(events.dropna(subset=COOKIE), persons), progress)
 
     return feed_tables(stage_web_events(raw_events), {table: update}, every)
 

@@ -67,7 +67,43 @@ def test_shuffled_deliveries_and_a_stop_right_after_a_commit(
     deliver(job, third, models)
     spec, batch_result = EXPECTED[job]
     assert warehouse.table(spec).progress() == {"batch": 2}
-    assert_same_rows(warehouse.table(spec).read().drop("fingerprint"), batch_result(models))
+    stored = warehouse.table(spec).read().drop("fingerprint", "created_on")
+    assert_same_rows(stored, batch_result(models))
+
+
+@pytest.mark.parametrize(
+    "job", ["sessions", "gap-sessions", "identity-map", "person-states", "deal-credit"]
+)
+def test_a_batch_neither_opens_nor_rewrites_history(spark, warehouse, deliver, monkeypatch, job):
+    def rows_on(day):
+        edit = {"change_id": 1, "person_id": "ann", "system_modstamp": at(day)}
+        return [{"person-states": edit, "deal-credit": deal(day, day)}.get(job, visit(day))]
+
+    def watched(table, schema, folders):
+        opened.append(table.spec.name)
+        return scan(table, schema, folders)
+
+    models = Models(source(spark, web_event=[visit("2024-01-01")], crm_contact=[contact()]))
+    table, scan, opened = warehouse.table(EXPECTED[job][0]), StoredTable._scan, []
+    deliver(job, rows_on("2024-02-01"), models)
+    history = set(table.read().inputFiles())
+    monkeypatch.setattr(StoredTable, "_scan", watched)
+    deliver(job, rows_on("2024-05-01"), models)
+    assert table.spec.name not in opened
+    assert history and history < set(table.read().inputFiles())
+
+
+def test_a_backlog_is_taken_in_batches_whose_writes_are_joined(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("dealtrail.streaming.runner.COMPACTION_WIDTH", 2)
+    edits = raw_rows(spark, "crm_person_change", [{"change_id": n} for n in range(5)])
+    edits.write.option("maxRecordsPerFile", 1).parquet(str(tmp_path / "in"))
+    job = start_job("person-states", str(tmp_path / "in"), None, warehouse, files_per_batch=1)
+    job.awaitTermination()
+    table = warehouse.table(crm.PERSON_STATES)
+    assert (table.progress(), len(table.writes())) == ({"batch": 4}, 2)
+    assert values(table.read(), "change_id") == [4]
 
 
 def test_an_event_is_stored_once_but_near_copies_all_are(warehouse, deliver):
