@@ -7,15 +7,12 @@ from pyspark.sql import functions as F
 
 from dealtrail.functions.aggregates import ratio, sum_or_zero
 from dealtrail.functions.frames import stack
-from dealtrail.functions.joins import skew_join
 from dealtrail.functions.running import greatest, with_running
-from dealtrail.learning.sparse import DENSE_LIMIT, inverse_entries
+from dealtrail.learning.passage import BROADCAST_STEPS, LOST, START, WON, wins_through
 from dealtrail.operators.lookback import bundle_touches
 from dealtrail.operators.touches import TOUCH_ORDER
 from dealtrail.sources.scratch import materialize
 
-# The states around a journey. Channel ids always contain "__", so none can be mistaken for these.
-START, WON, LOST = "start", "won", "lost"
 NEGLIGIBLE_EFFECT = 1e-9
 
 
@@ -37,32 +34,24 @@ def _journey_steps(touches: DataFrame, windows: DataFrame) -> DataFrame:
     return materialize(steps, "journey-steps")
 
 
-def _chain_matrix(steps: DataFrame, journeys: DataFrame) -> DataFrame:
-    """The entries of I - T, where T holds the chance of each step from one state to another."""
+def _step_counts(steps: DataFrame, journeys: DataFrame) -> DataFrame:
+    """How often the step from each channel ``i`` to a channel or outcome ``j`` was ``taken``."""
     inner = steps.selectExpr("came_from AS i", "channel_id AS j", "touch_count AS taken")
     ends = journeys.selectExpr(
-        f"""stack(3,
+        f"""stack(2,
               opening.came_from, opening.channel_id, -1L,
-              '{START}', opening.channel_id, 1L,
               closing, if(is_won, '{WON}', '{LOST}'), 1L) AS (i, j, taken)"""
     )
     counts = stack([inner, ends]).groupBy("i", "j").agg(F.sum("taken").alias("taken"))
-    leaving = counts.groupBy("i").agg(F.sum("taken").alias("leaving"))
-    chances = skew_join(counts.where("taken > 0"), leaving, "i").selectExpr(
-        "i", "j", "-taken / leaving AS value"
-    )
-    states = counts.selectExpr(f"explode(array(j, '{START}', '{WON}')) AS i").distinct()
-    return stack([chances, states.selectExpr("i", "i AS j", "1D AS value")])
+    return materialize(counts.where("taken > 0"), "step-counts")
 
 
 def attribute_markov(
-    touches: DataFrame, windows: DataFrame, dense_limit: int = DENSE_LIMIT
+    touches: DataFrame, windows: DataFrame, broadcast_steps: int = BROADCAST_STEPS
 ) -> DataFrame:
     """Share won revenue among channels by their removal effect in a first-order chain.
 
-    Removing a channel loses exactly the wins that pass through it. With N the inverse of I - T,
-    their chance is ``N[start, c] * N[c, won] / N[c, c]``, so one matrix serves every channel and
-    no chain is solved again per removal.
+    Removing a channel loses exactly the wins that pass through it, which ``wins_through`` counts.
     """
     steps = _journey_steps(touches, windows)
     journeys = steps.groupBy("opportunity_id", "deal_amount", "is_won").agg(
@@ -72,23 +61,12 @@ def attribute_markov(
     channels = steps.groupBy("channel_id").agg(
         F.count_distinct("opportunity_id").alias("deal_count")
     )
-    wanted = channels.selectExpr(
-        f"""stack(4, '{START}', channel_id, channel_id, channel_id, channel_id, '{WON}',
-                  '{START}', '{WON}') AS (i, j)"""
-    )
-    visits = inverse_entries(_chain_matrix(steps, journeys), wanted, dense_limit)
-    (win_chance,) = visits.where(f"i = '{START}' AND j = '{WON}'").agg(sum_or_zero("value")).first()
     won_deals, won_amount = journeys.where("is_won").agg(
         F.count("*"), sum_or_zero("deal_amount")
     ).first()
 
-    through = visits.groupBy(F.expr(f"if(i = '{START}', j, i) AS channel_id")).agg(
-        F.expr(
-            f"""sum(if(i = '{START}', value, 0)) * sum(if(j = '{WON}', value, 0))
-                / sum(if(i = j, value, NULL)) AS through"""
-        )
-    )
-    effect = ratio("through", F.lit(win_chance if won_deals else 0))
+    through = wins_through(_step_counts(steps, journeys), broadcast_steps)
+    effect = ratio("wins", F.lit(won_deals))
     effects = materialize(
         channels.join(through, "channel_id", "left").select(
             *channels.columns,
