@@ -1,8 +1,10 @@
 """Finding CRM records that are probably one human although their emails differ.
 
-Two records match when they work at the same firm and their names are at most one typing slip
-apart: a wrong, missing or extra letter, or two neighbouring letters swapped. Case, accents,
-punctuation and the order of first and last name don't count.
+Two records match when their names and their whole firm names are equal but for one typing slip: a
+wrong, missing or extra letter, or two neighbouring letters swapped. The slip must leave a given
+similarity, which is 1 less 1 over the longer spelling's letters. Case, accents, punctuation, legal
+forms and the order of first and last name don't count, and a firm may go by its first words where
+those can mean no other. Accounts with different names are always different firms.
 
 No two records are ever compared. Each name is expanded into signatures such that names share one
 exactly if they are that close, and records are grouped through shared signatures. The work is
@@ -16,7 +18,6 @@ import unicodedata
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealtrail.functions.aggregates import keep_first
 from dealtrail.functions.frames import stack
 from dealtrail.functions.joins import skew_join
 from dealtrail.operators.graph import linked_groups
@@ -28,8 +29,7 @@ FIRM_FILLERS = (
     "sa the"
 ).split()
 
-# One slip turns too many short names into someone else's, so those must match exactly.
-MIN_LETTERS_FOR_SLIP = 8
+MIN_SIMILARITY = 0.85
 
 # Latin letters with accents, each mapped to its base letter.
 _BASE_LETTERS = {"ø": "o", "đ": "d", "ł": "l"} | {
@@ -45,70 +45,93 @@ def _words(text: str) -> Column:
     return F.regexp_extract_all(F.coalesce(folded, F.lit("")), F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
-def _firm_keys(firms: DataFrame) -> DataFrame:
-    """Key each firm name by its rarest word, so "Northwind" meets "Northwind Freight, Ltd."."""
-    telling = F.array_except(_words("firm"), F.lit(FIRM_FILLERS))
-    words = firms.distinct().select(
-        "firm", F.get(telling, 0).alias("opening"), F.posexplode(telling).alias("place", "firm_key")
-    )
-    # Firms are counted by their first word, so that one firm's spellings count once.
-    spread = words.groupBy("firm_key").agg(F.count_distinct("opening").alias("firm_count"))
-    ranked = skew_join(words, spread, "firm_key")
-    return keep_first(ranked, ["firm"], ["firm_count", "place"]).select("firm", "firm_key")
+def _names_one_account() -> Column:
+    """Whether a group's firms include at most one name that comes from an account."""
+    return F.min("official").eqNullSafe(F.max("official"))
+
+
+def _full_names(records: DataFrame, scope: list[str]) -> DataFrame:
+    """The ``full_name`` of each scope whose firm names are all its first words, or all of it."""
+    firms = records.select(*scope, "firm_name", "official").distinct()
+    longest = firms.groupBy(*scope).agg(F.max("firm_name").alias("full_name"))
+    nested = F.expr("every(startswith(full_name || ' ', firm_name || ' '))") & _names_one_account()
+    verdicts = skew_join(firms, longest, scope, "inner").groupBy(*scope, "full_name")
+    return verdicts.agg(nested.alias("nested")).where("nested").drop("nested")
 
 
-def _slip_forms(named: DataFrame) -> DataFrame:
-    """One half of a name as it is, and the other with a wildcard or two letters unordered.
+def _slip_forms(spellings: DataFrame, min_similarity: float) -> DataFrame:
+    """Each ``spelling`` with a wildcard or two letters unordered, after its ``intact`` context.
 
-    A single slip leaves one half intact. So only names whose intact half a colleague shares, with
-    a different other half, are expanded at all.
+    Only spellings that have a rival in the same context are expanded at all. Digits never slip.
     """
-    halves = (
-        named.where(f"length(given) + length(family) >= {MIN_LETTERS_FOR_SLIP}")
-        .selectExpr("*", "stack(2, given, family, family, given) AS (intact, half)")
-        .groupBy("firm_key", "intact", "half")
-        .agg(F.min("person_id").alias("person_id"))
+    distinct = spellings.groupBy("intact", "intact_letters", "spelling").agg(
+        F.min("person_id").alias("person_id"), F.max("official").alias("official")
     )
-    shared = halves.groupBy("firm_key", "intact").agg(F.count("person_id").alias("names"))
-    contenders = skew_join(halves, shared.where("names > 1"), ["firm_key", "intact"], "left_semi")
-    one, two = "substr(half, at, 1)", "substr(half, at + 1, 1)"
-    endings = (
-        "concat('?', substr(half, at + 1))",
-        "concat('?', substr(half, at))",
-        f"concat('~', least({one}, {two}), greatest({one}, {two}), substr(half, at + 2))",
+    contested = distinct.groupBy("intact").count().where("count > 1")
+    one, two = "substr(spelling, at, 1)", "substr(spelling, at + 1, 1)"
+    slips = (
+        f"'?' || substr(spelling, at + 1), {one}, 0",
+        "'?' || substr(spelling, at), '?', 1",
+        f"concat('~', least({one}, {two}), greatest({one}, {two}), substr(spelling, at + 2)), "
+        f"{two}, 0",
     )
     return (
-        contenders.selectExpr("*", "explode(sequence(1, length(half) + 1)) AS at")
-        .selectExpr("*", f"explode(array({', '.join(endings)})) AS ending")
-        .selectExpr("*", "concat(intact, ' ', left(half, at - 1), ending) AS form")
+        skew_join(distinct, contested, "intact", "left_semi")
+        .selectExpr("*", "explode(sequence(1, length(spelling) + 1)) AS at")
+        .selectExpr("*", f"stack(3, {', '.join(slips)}) AS (ending, slipped, added)")
+        .where("slipped RLIKE '[^0-9]'")
+        .where(F.expr("1 - 1 / (intact_letters + length(spelling) + added)") >= min_similarity)
+        .selectExpr("*", "concat(intact, '|', left(spelling, at - 1), ending) AS signature")
     )
 
 
-def _signatures(records: DataFrame) -> DataFrame:
-    """Rows of ``person_id`` and ``signature``; records that share a signature match."""
+def _within_firms(records: DataFrame, min_similarity: float) -> list[DataFrame]:
+    """Signatures that records share if they have the same firm and a similar name."""
     named = records.where("given <> ''")
-    in_either_order = named.selectExpr(
-        "*", "concat(least(given, family), '&', greatest(given, family)) AS form"
-    )
+    halves = named.selectExpr(
+        "*", "stack(2, given, family, family, given) AS (other, spelling)"
+    ).selectExpr("*", "firm_key || '|' || other AS intact", "length(other) AS intact_letters")
     # A record without a first name can only mean a colleague who alone bears its last name.
     unambiguous = (
         named.groupBy("firm_key", "family")
         .agg(F.min("person_id").alias("person_id"), F.expr("min(given) = max(given) AS is_alone"))
         .where("is_alone")
     )
-    by_family = stack([unambiguous, records.where("given = ''")]).selectExpr(
-        "person_id", "firm_key", "concat('*', family) AS form"
-    )
-    return stack([in_either_order, _slip_forms(named), by_family]).selectExpr(
-        "person_id", "concat(firm_key, '|', form) AS signature"
+    by_family = stack([unambiguous, records.where("given = ''")])
+    return [
+        named.selectExpr("person_id", "firm_key || '|' || either_order AS signature"),
+        by_family.selectExpr("person_id", "firm_key || '|*' || family AS signature"),
+        _slip_forms(halves, min_similarity),
+    ]
+
+
+def _across_firms(records: DataFrame, min_similarity: float) -> list[DataFrame]:
+    """Signatures that records share if they have the same name and a similar firm."""
+    named, scope = records.where("given <> '' AND opening IS NOT NULL"), ["either_order", "opening"]
+    shortened = skew_join(named, _full_names(named, scope), scope, "left_semi")
+    spellings = named.selectExpr(
+        "*", "either_order AS intact", "0 AS intact_letters", "replace(firm_name, ' ') AS spelling"
     )
+    slipped = _slip_forms(spellings, min_similarity)
+    sound = slipped.groupBy("signature").agg(_names_one_account().alias("sound")).where("sound")
+    return [
+        shortened.selectExpr("person_id", "either_order || '@' || opening AS signature"),
+        skew_join(slipped, sound, "signature", "left_semi"),
+    ]
 
 
-def match_similar_persons(merged: DataFrame, leads: DataFrame, accounts: DataFrame) -> DataFrame:
+def _similarity(one: str, other: str) -> Column:
+    return 1 - F.levenshtein(one, other) / F.greatest(F.length(one), F.length(other))
+
+
+def match_similar_persons(
+    merged: DataFrame, leads: DataFrame, accounts: DataFrame, min_similarity: float = MIN_SIMILARITY
+) -> DataFrame:
     """One row per person in a group of matching records that don't all share one email.
 
     A contact's firm is its account, or failing that what its lead typed. ``match_id`` is the least
-    person id of the group, and ``name_similarity`` runs from 0 to 1 against that person's name.
+    person id of the group. ``name_similarity`` and ``firm_similarity`` run from 0 to 1 against that
+    person's, and the latter is 1 for the same account or a short form of the same name.
     """
     typed_firms = leads.selectExpr("lead_id AS original_lead_id", "company_name")
     people = skew_join(merged, accounts.select("account_id", "account_name"), "account_id")
@@ -118,26 +141,41 @@ def match_similar_persons(merged: DataFrame, leads: DataFrame, accounts: DataFra
         "first_name",
         "last_name",
         "email",
+        "account_id",
+        "account_name",
         F.coalesce("account_name", "company_name").alias("firm"),
         F.array_join(_words("first_name"), "").alias("given"),
         F.array_join(_words("last_name"), "").alias("family"),
     )
-    people = materialize(people, "people").where("family <> ''")
-    records = materialize(
-        skew_join(people, _firm_keys(people.select("firm")), "firm", "inner"), "records"
+    telling = F.array_join(F.array_except(_words("firm"), F.lit(FIRM_FILLERS)), " ")
+    people = materialize(people.withColumn("firm_name", telling), "people").selectExpr(
+        "*",
+        "nullif(substring_index(firm_name, ' ', 1), '') AS opening",
+        "if(account_name IS NULL, NULL, firm_name) AS official",
+        "least(given, family) || '&' || greatest(given, family) AS either_order",
     )
-    signatures = materialize(_signatures(records), "signatures")
+    firm_key = F.expr("coalesce(full_name, nullif(firm_name, ''), '#' || account_id)")
+    keyed = skew_join(people, _full_names(people, ["opening"]), "opening").withColumn(
+        "firm_key", F.replace(firm_key, F.lit(" "))
+    )
+    records = materialize(keyed.where("family <> '' AND firm_key IS NOT NULL"), "records")
+    parts = _within_firms(records, min_similarity) + _across_firms(records, min_similarity)
+    signatures = materialize(stack(one.select("person_id", "signature") for one in parts), "forms")
     groups = linked_groups(signatures, "person_id", "signature")
     grouped = records.join(groups, "person_id", "left").selectExpr(
         "*", "coalesce(group_id, person_id) AS match_id", "concat(given, ' ', family) AS name"
     )
     summaries = grouped.groupBy("match_id").agg(
         F.count("*").alias("record_count"),
-        F.min_by("name", "person_id").alias("first_record_name"),
+        F.min_by(F.struct("name", "firm_name", "firm_key"), "person_id").alias("first"),
         F.expr("every(coalesce(email, '') <> '') AND min(email) = max(email) AS share_email"),
     )
     suspects = summaries.where("record_count > 1 AND NOT share_email")
-    longest = F.greatest(F.length("name"), F.length("first_record_name"))
+    same_firm = F.expr(
+        """firm_key = first.firm_key OR startswith(
+               greatest(firm_name, first.firm_name), least(firm_name, first.firm_name) || ' ')"""
+    )
+    firm_similarity = F.when(same_firm, 1.0).otherwise(_similarity("firm_name", "first.firm_name"))
     return skew_join(grouped, suspects, "match_id", "inner").select(
         "match_id",
         "person_id",
@@ -147,5 +185,6 @@ def match_similar_persons(merged: DataFrame, leads: DataFrame, accounts: DataFra
         "firm",
         "email",
         "record_count",
-        (1 - F.levenshtein("name", "first_record_name") / longest).alias("name_similarity"),
+        _similarity("name", "first.name").alias("name_similarity"),
+        firm_similarity.alias("firm_similarity"),
     )

@@ -3,16 +3,17 @@
 from collections import defaultdict
 from itertools import combinations
 from random import Random
+from statistics import mean
 
 from pyspark.sql import functions as F
 
 from dealtrail.functions.frames import literal_rows
 from dealtrail.operators.graph import linked_groups
-from dealtrail.operators.matching import MIN_LETTERS_FOR_SLIP, match_similar_persons
+from dealtrail.operators.matching import MIN_SIMILARITY, match_similar_persons
 from dealtrail.plans.models import Models
 from dealtrail.queries.identity import fuzzy_person_match
 from dealtrail.sources.raw import parquet_source
-from tests.rows import source
+from tests.rows import source, values
 
 
 def components(pairs) -> set[frozenset]:
@@ -75,6 +76,35 @@ def test_what_counts_as_the_same_human(spark):
     }
 
 
+def test_whole_firm_names_and_accounts_decide(spark):
+    leads = [
+        lead("electric", "Maria", "Gonzalez", "General Electric"),
+        lead("motors", "Mario", "Gonzalez", "General Motors"),
+        lead("america", "Sean", "Murphy", "Bank of America"),
+        lead("ireland", "Sean", "Murphy", "Bank of Ireland"),
+        lead("either_bank", "Sean", "Murphy", "Bank"),
+        lead("spelt", "Al", "Wu", "Northwind"),
+        lead("misspelt", "Al", "Wu", "Nortwhind"),
+        lead("depot_1", "Eva", "Lang", "Freight Depot 1"),
+        lead("depot_2", "Eva", "Lang", "Freight Depot 2"),
+        lead("in_full", "Omar", "Haddad", "General Motors"),
+        lead("in_short", "Omar", "Haddad", "General"),
+    ]
+    accounts = [{"id": "a", "account_name": "Eastgate"}, {"id": "b", "account_name": "Eastgato"}]
+    contacts = [
+        {"id": f"contact_{number}", "account_id": account, "first_name": "Li", "last_name": "Chen"}
+        for number, account in enumerate(["a", "b", "unnamed", "unnamed"])
+    ]
+    models = Models(source(spark, crm_lead=leads, crm_account=accounts, crm_contact=contacts))
+    found = match_similar_persons(models.merged_persons, models.leads, models.accounts)
+    seconds = found.where("person_id <> match_id")
+    assert values(seconds, "match_id", "person_id", "firm_similarity") == [
+        ("contact_2", "contact_3", 1.0),
+        ("in_full", "in_short", 1.0),
+        ("misspelt", "spelt", 1 - 2 / 9),
+    ]
+
+
 def within_one_slip(a: str, b: str) -> bool:
     while a and b and a[0] == b[0]:
         a, b = a[1:], b[1:]
@@ -87,11 +117,11 @@ def test_signatures_find_exactly_the_pairs_that_a_comparison_finds(spark):
     def name(length):
         return "".join(random.choices("abc", k=length + random.randrange(2)))
 
-    leads = [lead(f"p{n}", name(3), name(4), random.choice(["Alpha", "Beta"])) for n in range(500)]
+    leads = [lead(f"p{n}", name(2), name(4), random.choice(["Alpha", "Beta"])) for n in range(500)]
 
     def alike(one, other):
         names = [(row["first_name"], row["last_name"]) for row in (one, other)]
-        long_enough = all(len("".join(halves)) >= MIN_LETTERS_FOR_SLIP for halves in names)
+        long_enough = 1 - 1 / max(len("".join(halves)) for halves in names) >= MIN_SIMILARITY
         slipped = any(
             a[0] == b[0] and within_one_slip(a[1], b[1])
             for a in (names[0], names[0][::-1])
@@ -105,23 +135,30 @@ def test_signatures_find_exactly_the_pairs_that_a_comparison_finds(spark):
     assert matches(source(spark, crm_lead=leads)) == expected
 
 
-def test_planted_duplicates_of_realistic_leads_are_found(spark, medium_tables):
+def test_planted_duplicates_are_found_and_planted_namesakes_are_not(spark, medium_tables):
     raw = parquet_source(spark, medium_tables)
     originals = raw("crm_lead").where(
         "NOT is_deleted AND NOT is_converted AND concat(first_name, last_name, company) IS NOT NULL"
     )
-    # Made-up second records: a letter lost, the firm in capitals and a private address.
-    copies = originals.withColumns(
-        {
-            "id": F.concat("id", F.lit("_copy")),
-            "last_name": F.expr("overlay(last_name PLACING '' FROM 3 FOR 1)"),
-            "company": F.concat(F.upper("company"), F.lit(" Inc.")),
-            "email": F.concat("id", F.lit("@home.example")),
-        }
-    )
-    found = matches(lambda name: raw(name).unionAll(copies) if name == "crm_lead" else raw(name))
-    for (key,) in originals.select("id").collect():
-        assert any({key, f"{key}_copy"} <= group for group in found)
+    # Made-up second records with a private address, by their last name and firm.
+    planted = {
+        "copy": ("overlay(last_name PLACING '' FROM 3 FOR 1)", "upper(company) || ' Inc.'"),
+        "slip": ("last_name", "overlay(company PLACING 'q' FROM 3 FOR 0)"),
+        "namesake": ("last_name", "'United ' || company"),
+    }
+    leads = raw("crm_lead")
+    for kind, (last_name, company) in planted.items():
+        changes = {"last_name": last_name, "company": company, "id": f"id || '_{kind}'"}
+        changes["email"] = f"id || '@{kind}.example'"
+        copies = originals.withColumns({name: F.expr(sql) for name, sql in changes.items()})
+        leads = leads.union(copies)
+    found = matches(lambda name: leads if name == "crm_lead" else raw(name))
+    keys = values(originals, "id")
+    shares = {
+        kind: mean(any({key, f"{key}_{kind}"} <= group for group in found) for key in keys)
+        for kind in planted
+    }
+    assert shares["copy"] == 1 and shares["slip"] > 0.95 and shares["namesake"] == 0
 
 
 def test_few_realistic_records_are_suspected_and_all_are_close(spark, medium_tables):
