@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from dealtrail.errors import NotFound
 from dealtrail.functions.concurrency import run_together
@@ -31,14 +33,24 @@ def raw_table(name: str) -> TableSpec:
 
 
 def read_extract(spark: SparkSession, path: str, name: str, **dialect: str) -> DataFrame:
-    """The rows of one table's CSV files; an empty field is null.
+    """The rows of one table's CSV files, whose lines end in LF or CRLF; an empty field is null.
 
     A wrong header or an unparsable value fails the job that reads them. Values may hold line
     breaks, so a file is read by one task and a large extract should come as many files.
     """
     strict = {"multiLine": "true", "mode": "FAILFAST", "enforceSchema": "false"}
     options = {**CSV_DIALECT, **dialect, **strict}
-    return spark.read.schema(RAW_SCHEMAS[name]).options(**options).csv(path)
+    # Told of CRLF, Spark would also rewrite it inside quoted values. So the CR is left to end up in
+    # the last field, which is read as text and typed afterwards.
+    *others, last = StructType.fromDDL(RAW_SCHEMAS[name])
+    with_return = f"{last.name}\r"
+    header = spark.read.options(**options).csv(path).columns
+    title = with_return if with_return in header else last.name
+    schema = StructType([*others, StructField(title, StringType())])
+    rows = spark.read.schema(schema).options(**options).csv(path)
+    text = F.nullif(F.regexp_replace(rows[title], r"\r\z", ""), F.lit(""))
+    typed = F.from_csv(text, StructType([last]).toDDL(), options)[last.name]
+    return rows.select(*(field.name for field in others), typed.alias(last.name))
 
 
 def load_extracts(

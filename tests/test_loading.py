@@ -44,9 +44,10 @@ def write_extract(folder, rows, table="crm_account", header=None, line_end="\n")
     return str(folder)
 
 
-def test_extract_text_survives_exactly(warehouse, tmp_path):
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_extract_text_survives_exactly(warehouse, tmp_path, line_end):
     rows = [{"id": name, "account_name": name} for name in HARD_NAMES * 2]
-    folder = write_extract(tmp_path / "in", rows)
+    folder = write_extract(tmp_path / "in", rows, line_end=line_end)
     for _ in range(2):
         loaded = load_extracts(folder, warehouse, ["crm_account"])("crm_account")
         assert values(loaded, "id", "account_name") == sorted((n, n) for n in HARD_NAMES * 2)
@@ -62,7 +63,7 @@ def test_extract_values_take_their_declared_types(warehouse, tmp_path):
         "is_deleted": "false",
     }
     folder = write_extract(tmp_path / "in", [row], line_end="\r\n")
-    loaded = load_extracts(folder, warehouse, ["crm_account"], lineSep="\r\n")("crm_account")
+    loaded = load_extracts(folder, warehouse, ["crm_account"])("crm_account")
     assert values(loaded, *row) == [
         ("007", None, Decimal("-12.50"), at(row["created_date"]), at(row["system_modstamp"]), False)
     ]
