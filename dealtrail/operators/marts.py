@@ -15,6 +15,7 @@ from dealtrail.operators.credit_reports import credit_where
 from dealtrail.operators.lookback import bundle_touches, credited_touches, linear_shares
 from dealtrail.operators.persons import MQL, QUALIFIED, stage_entries
 from dealtrail.operators.touches import TOUCH_ORDER
+from dealtrail.sources.raw import CRM
 from dealtrail.sources.scratch import materialize
 
 # Each funnel rate, with the count it divides and the count before it.
@@ -88,16 +89,18 @@ def campaign_roi(
 
 
 def roi_per_link_tag(campaign_returns: DataFrame) -> DataFrame:
-    """``campaign_roi`` added up over the campaigns, of any platforms, that share a link tag.
+    """``campaign_roi`` added up over the ad campaigns, of any platforms, that share a link tag.
 
     A touch tells only its tag, so which of those campaigns it credits is arbitrary, and only
-    their joint return means anything. A campaign without a name stays on its own.
+    their joint return means anything. A campaign without a name stays on its own. CRM campaigns
+    are left out, since no ad spend paid for their emails and events.
     """
     tag = campaign_slug(F.nullif("campaign_name", F.lit("")))
     spend, revenue = F.sum("total_spend_amount"), F.sum("total_attributed_revenue_amount")
     unit = F.coalesce(tag, "campaign_key")
     return (
-        campaign_returns.groupBy(tag.alias("link_tag"), unit.alias("unit"))
+        campaign_returns.where(F.col("platform") != CRM)
+        .groupBy(tag.alias("link_tag"), unit.alias("unit"))
         .agg(
             F.min("campaign_key").alias("campaign_key"),
             F.array_join(F.sort_array(F.collect_set("platform")), ", ").alias("platforms"),

@@ -1,17 +1,4 @@
--- Return per link tag. For matching touches, every ad campaign stands in as a search campaign.
-WITH every_campaign AS (SELECT * FROM union_campaigns),
-every_spend AS (SELECT * FROM union_ad_platforms),
-per_campaign AS (
-    WITH build_campaigns AS (
-        SELECT * REPLACE (if(platform = 'salesforce', platform, 'google_ads') AS platform)
-        FROM every_campaign
-    ), build_daily_ad_spend AS (
-        SELECT md5(campaign_id || '-' || platform) AS campaign_key, clicks AS clicks_count,
-               impressions AS impressions_count, round(spend_amount, 2) AS spend_amount
-        FROM every_spend
-    )
-    SELECT * EXCLUDE (platform, campaign_name) FROM ({{campaign_roi}})
-)
+-- Return per link tag of the ad campaigns.
 SELECT nullif(lower(replace(campaign_name, ' ', '-')), '') AS link_tag,
        min(campaign_key) AS campaign_key,
        string_agg(DISTINCT platform, ', ' ORDER BY platform) AS platforms,
@@ -20,5 +7,6 @@ SELECT nullif(lower(replace(campaign_name, ' ', '-')), '') AS link_tag,
        sum(total_touchpoint_count)::BIGINT AS touchpoint_count,
        sum(total_attributed_revenue_amount) AS attributed_revenue_amount,
        (attributed_revenue_amount - spend_amount) / nullif(spend_amount, 0) AS roi
-FROM per_campaign JOIN every_campaign USING (campaign_key)
-GROUP BY link_tag, if(campaign_name <> '', NULL, per_campaign.campaign_key)
+FROM all_platform_campaign_roi AS campaign
+WHERE platform <> 'salesforce'
+GROUP BY link_tag, if(campaign_name <> '', NULL, campaign.campaign_key)
