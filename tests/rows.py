@@ -15,7 +15,7 @@ from dealtrail.sources.raw import RAW_SCHEMAS, RawSource
 
 at = datetime.fromisoformat
 
-_DEFAULTS = {
+DEFAULTS = {
     "is_deleted": False,
     "is_converted": False,
     "event_date": "",
@@ -31,7 +31,7 @@ def raw_rows(spark: SparkSession, table: str, rows: list[dict]) -> DataFrame:
     """A raw table from rows that name only the columns that matter to the test."""
     names = StructType.fromDDL(RAW_SCHEMAS[table]).names
     assert all(name in names for row in rows for name in row)
-    filled = ([(_DEFAULTS | row).get(name) for name in names] for row in rows)
+    filled = ([(DEFAULTS | row).get(name) for name in names] for row in rows)
     return literal_rows(spark, filled, RAW_SCHEMAS[table])
 
 
