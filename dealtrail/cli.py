@@ -5,29 +5,36 @@ from __future__ import annotations
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import UTC, date, datetime
+from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dealtrail import queries
 from dealtrail.errors import BadArgument, Refusal
+from dealtrail.operators.history import states_known_at
 from dealtrail.operators.lookback import LOOKBACK_DAYS
 from dealtrail.plans import catalog
 from dealtrail.plans.build import Build, BuildResult, daily_run, validation_build
 from dealtrail.plans.feature_tables import WEEKLY_MODELS, restate_features
+from dealtrail.plans.incidents import log_incidents
 from dealtrail.plans.lineage import CORE_LAYERS, STEPS, STORED
 from dealtrail.plans.models import PREVIEW_ROWS, STAGING_VIEWS, Models
-from dealtrail.plans.snapshots import checked_history, merge_snapshot, states_known_at
-from dealtrail.plans.social_ads import DAILY_FEEDS, merge_daily_feed
+from dealtrail.plans.options import Options
+from dealtrail.plans.publishing import publish_tables
+from dealtrail.plans.scores import score_new_weeks, train_models
+from dealtrail.plans.snapshots import checked_history, merge_snapshot
+from dealtrail.plans.social_ads import FEED_TABLES, load_social_feeds
 from dealtrail.quality.checks import ERROR, PASS
 from dealtrail.quality.declared import CHECK_GROUPS
 from dealtrail.quality.freshness import grade_freshness
 from dealtrail.session import start_session
 from dealtrail.sources.extracts import load_extracts, loaded_source
 from dealtrail.sources.raw import RawSource, parquet_source
-from dealtrail.sources.social_feeds import stage_feeds
 from dealtrail.sources.tables import Warehouse
-from dealtrail.streaming.jobs import STREAM_JOBS, start_job
+from dealtrail.streaming.jobs import LIVE_TABLES, STREAM_JOBS, start_job
+from dealtrail.streaming.runner import FILES_PER_BATCH
 from dealtrail.streaming.web_events import load_web_exports
 
 
@@ -37,6 +44,12 @@ def _utc_time(text: str) -> datetime:
     return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
 
 
+# The tables that grow by many small writes.
+_GROWING = {
+    spec.name: spec for spec in (*LIVE_TABLES, *FEED_TABLES.values(), *catalog.ACCUMULATING)
+}
+_MODEL_OPTIONS = " ".join(option.name.replace("_", "-") for option in fields(Options))
+
 _OPTIONS = {
     "source": {"help": "folder of raw Parquet tables; default: the extracts loaded in the target"},
     "target": {"help": "folder of the stored tables"},
@@ -46,16 +59,26 @@ _OPTIONS = {
     "select": {
         "nargs": "+",
         "default": CORE_LAYERS,
-        "help": "layers or models; NAME+ adds its dependents, and NAME++ the reports among them",
+        "help": "layers or models; NAME+ adds its core dependents, and NAME++ all of them",
     },
     "full-refresh": {"action": "store_true", "help": "rebuild feature tables instead of extending"},
     "strict": {"action": "store_true", "help": "hold back whatever depends on a failed check"},
     "lookback-days": {"type": int, "default": LOOKBACK_DAYS, "help": "days in which touches count"},
+    "clean-tags": {"action": "store_true", "help": "trim and lower-case source and medium"},
+    "social-ads": {"action": "store_true", "help": "load and include LinkedIn and Meta"},
+    "dedupe-persons": {"action": "store_true", "help": "keep one person per email"},
+    "status-as-of": {"action": "store_true", "help": "give features the status of their date"},
+    "person-versions": {"action": "store_true", "help": "snapshot persons and keep their versions"},
+    "states-from-edits": {"action": "store_true", "help": "take persons as at the run time"},
+    "destination": {"help": "folder in which each table gets a plain Parquet folder"},
+    "until": {"type": date.fromisoformat, "help": "last date to learn from"},
+    "tables": {"nargs": "+", "choices": _GROWING, "default": _GROWING, "help": "default: all"},
+    "files-per-batch": {"type": int, "default": FILES_PER_BATCH, "help": "most files in a batch"},
     "name": {"help": "name of the model, table or query"},
     "column": {"help": "the checked column, as the check report writes it"},
     "statement": {"help": "a Spark SQL query"},
     "table": {"choices": WEEKLY_MODELS, "default": catalog.PERSON_FEATURES.name},
-    "since": {"type": date.fromisoformat, "help": "first date to recompute"},
+    "since": {"type": date.fromisoformat, "help": "first date to recompute or score"},
     "from-edits": {"action": "store_true", "help": "take the states from the edit log"},
     "job": {"choices": STREAM_JOBS},
     "every": {"help": "keep running at this interval, such as '5 minutes'; default: until drained"},
@@ -85,6 +108,10 @@ def _raw(spark: SparkSession, options: Namespace) -> RawSource:
     return loaded_source(Warehouse(spark, options.target))
 
 
+def _model_options(options: Namespace) -> Options:
+    return Options(**{option.name: getattr(options, option.name) for option in fields(Options)})
+
+
 def _models(spark: SparkSession, options: Namespace) -> Models:
     """The models, read from the target where it holds them and derived where it doesn't."""
     warehouse = Warehouse(spark, options.target)
@@ -125,11 +152,8 @@ def _load_web_exports(spark: SparkSession, options: Namespace) -> None:
 
 @_command(needs="source target")
 def _load_social_feeds(spark: SparkSession, options: Namespace) -> None:
-    """Validate and stage the social-ad lines, and merge the daily metrics."""
-    warehouse, lines = Warehouse(spark, options.target), _raw(spark, options)("social_ad_feed")
-    stage_feeds(lines, warehouse)
-    for feed in DAILY_FEEDS:
-        merge_daily_feed(lines, feed, warehouse)
+    """Quarantine the bad social-ad lines, and merge the good ones into their tables."""
+    load_social_feeds(_raw(spark, options)("social_ad_feed"), Warehouse(spark, options.target))
 
 
 @_command(takes="source target run-time")
@@ -141,7 +165,7 @@ def _freshness(spark: SparkSession, options: Namespace) -> bool:
     return all(grade.status != ERROR for grade in grades)
 
 
-@_command(needs="target", takes="source run-time select full-refresh strict lookback-days")
+@_command(needs="target", takes=f"source run-time select full-refresh strict {_MODEL_OPTIONS}")
 def _build(spark: SparkSession, options: Namespace) -> bool:
     """Build and check all core tables, a layer, or a table with its dependents."""
     build = Build(
@@ -150,12 +174,12 @@ def _build(spark: SparkSession, options: Namespace) -> bool:
         options.run_time,
         full_refresh=options.full_refresh,
         strict=options.strict,
-        lookback_days=options.lookback_days,
+        options=_model_options(options),
     )
     return _report(build.run(*options.select))
 
 
-@_command(needs="target", takes="source run-time select full-refresh strict lookback-days")
+@_command(needs="target", takes=f"source run-time select full-refresh strict {_MODEL_OPTIONS}")
 def _daily(spark: SparkSession, options: Namespace) -> bool:
     """The scheduled run. Repeat it with the same run time to carry on after a stop."""
     result = daily_run(
@@ -164,7 +188,7 @@ def _daily(spark: SparkSession, options: Namespace) -> bool:
         options.run_time,
         full_refresh=options.full_refresh,
         strict=options.strict,
-        lookback_days=options.lookback_days,
+        options=_model_options(options),
         selectors=options.select,
     )
     return _report(result)
@@ -177,10 +201,11 @@ def _validate(spark: SparkSession, options: Namespace) -> bool:
     return _report(validation_build(options.files, warehouse, options.run_id, options.run_time))
 
 
-@_command(needs="target", takes="source run-time select")
+@_command(needs="target", takes=f"source run-time select {_MODEL_OPTIONS}")
 def _check(spark: SparkSession, options: Namespace) -> bool:
     """Run the checks on the stored tables without building anything."""
-    build = Build(_raw(spark, options), Warehouse(spark, options.target), options.run_time)
+    raw, warehouse = _raw(spark, options), Warehouse(spark, options.target)
+    build = Build(raw, warehouse, options.run_time, options=_model_options(options))
     return _report(build.check(*options.select))
 
 
@@ -214,11 +239,38 @@ def _snapshot(spark: SparkSession, options: Namespace) -> None:
     checked_history(warehouse)
 
 
-@_command(needs="job files target", takes="source run-time every")
+@_command(needs="target until")
+def _train(spark: SparkSession, options: Namespace) -> None:
+    """Fit the lead and churn models on the stored features and outcomes."""
+    train_models(Warehouse(spark, options.target), options.until)
+
+
+@_command(needs="target", takes="run-time since")
+def _score(spark: SparkSession, options: Namespace) -> None:
+    """Score the stored feature weeks that have no scores yet, with the stored models."""
+    score_new_weeks(Warehouse(spark, options.target), options.run_time, options.since)
+
+
+@_command(needs="target destination")
+def _publish(spark: SparkSession, options: Namespace) -> None:
+    """Copy the built tables to folders that any Parquet reader can open."""
+    for name in publish_tables(Warehouse(spark, options.target), options.destination):
+        print(f"published {name}")
+
+
+@_command(needs="source target", takes="run-time rows output")
+def _monitor(spark: SparkSession, options: Namespace) -> None:
+    """Add what the monitors find to the incident log, and show the newest incidents."""
+    log = log_incidents(_raw(spark, options), Warehouse(spark, options.target), options.run_time)
+    _deliver(log.orderBy(log.incident_date.desc(), "severity"), options)
+
+
+@_command(needs="job files target", takes="source run-time every files-per-batch")
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Keep a live table current from raw Parquet files as they arrive."""
     warehouse, models = Warehouse(spark, options.target), _models(spark, options)
-    start_job(options.job, options.files, models, warehouse, options.every).awaitTermination()
+    pace = (options.every, options.files_per_batch)
+    start_job(options.job, options.files, models, warehouse, *pace).awaitTermination()
 
 
 @_command(needs="name", takes="source target run-time rows")
@@ -236,10 +288,20 @@ def _sql(spark: SparkSession, options: Namespace) -> None:
     _deliver(spark.sql(options.statement), options)
 
 
-@_command(needs="name source", takes="rows output")
+@_command(needs="name source", takes="target rows output")
 def _query(spark: SparkSession, options: Namespace) -> None:
-    """Run a ready-made query on the raw tables."""
-    _deliver(queries.find(options.name)(spark, options.source), options)
+    """Run a ready-made query on the raw tables; what it stores is kept only with a target."""
+    query, kept = queries.find(options.name), {"target": options.target} if options.target else {}
+    if kept.keys() - signature(query).parameters.keys():
+        raise BadArgument(f"{options.name} stores nothing, so it takes no --target")
+    _deliver(query(spark, options.source, **kept), options)
+
+
+@_command(needs="target", takes="tables")
+def _compact(spark: SparkSession, options: Namespace) -> None:
+    """Join the small writes of growing tables. Whatever writes to them must be stopped."""
+    for name in options.tables:
+        Warehouse(spark, options.target).table(_GROWING[name]).compact()
 
 
 @_command(needs="target")

@@ -16,7 +16,7 @@ from dealtrail.functions.aggregates import keep_first, keep_last
 from dealtrail.functions.joins import skew_join
 from dealtrail.functions.running import greatest, least, with_latest, with_running
 from dealtrail.functions.times import days_between, instant
-from dealtrail.operators.persons import NO_STAGE, person_key
+from dealtrail.operators.persons import NO_STAGE, build_persons, person_key
 from dealtrail.sources.scratch import materialize
 
 # A change in any of these opens a new version.
@@ -30,6 +30,20 @@ def latest_edits(edits: DataFrame) -> DataFrame:
     return keep_last(states, ["person_id"], EDIT_ORDER)
 
 
+def states_known_at(edits: DataFrame, run_time: datetime) -> DataFrame:
+    """Each person's latest state among the CRM edits that had arrived by ``run_time``."""
+    return latest_edits(edits.where(F.col("synced_at") <= instant(run_time)))
+
+
+def persons_known_at(merged: DataFrame, edits: DataFrame, run_time: datetime) -> DataFrame:
+    """The persons created by ``run_time``, each in the state then known, if there is one."""
+    states = states_known_at(edits, run_time).select("person_id", F.struct(*TRACKED).alias("known"))
+    existing = merged.where(F.col("created_at") <= instant(run_time))
+    state = F.coalesce("known", F.struct(*TRACKED))
+    as_known = {name: state[name] for name in TRACKED}
+    return existing.join(states, "person_id", "left").withColumns(as_known).drop("known")
+
+
 def recorded_states(edits: DataFrame) -> DataFrame:
     """The state each person had from every moment of editing on, changed or not."""
     final = keep_last(edits.drop("synced_at"), ["person_id", "system_modstamp"], ["change_id"])
@@ -92,6 +106,35 @@ def snapshot_changes(history: DataFrame, snapshot: DataFrame, run_time: datetime
     )
 
 
+def versioned_persons(history: DataFrame, merged: DataFrame, before: DataFrame) -> DataFrame:
+    """The unified person table with one row per version in ``history``.
+
+    Untracked columns such as the email follow the merged persons while a version is open. Once it
+    is closed, or the person is gone, they stay as they are in the table built ``before``.
+    """
+    today = build_persons(merged)
+    details = F.struct(*(name for name in today.columns if name not in history.columns))
+    return (
+        history.join(today.select("person_id", details.alias("now")), "person_id", "left")
+        .join(before.select("person_key", details.alias("kept")), "person_key", "left")
+        .withColumn("details", F.expr("if(is_current, ifnull(now, kept), ifnull(kept, now))"))
+        .select(*history.columns, "details.*")
+        .select(*today.columns)
+    )
+
+
+def current_since_creation(versions: DataFrame, merged: DataFrame) -> DataFrame:
+    """Each person's current version, valid since their creation as in an unversioned table."""
+    first = versions.groupBy("person_id").agg(F.min("valid_from").alias("first_seen_at"))
+    return (
+        versions.where("is_current")
+        .join(first, "person_id")
+        .join(merged.select("person_id", "created_at"), "person_id", "left")
+        .withColumn("valid_from", F.coalesce("created_at", "first_seen_at"))
+        .select(*versions.columns)
+    )
+
+
 def _with_first_version(persons: DataFrame, history: DataFrame) -> DataFrame:
     versions = history.selectExpr(
         "person_id", "valid_from AS recorded_since", "account_id AS first_account_id"

@@ -143,3 +143,17 @@ def dedupe_by_email(merged: DataFrame) -> DataFrame:
         "earliest.lead_source",
         "record_count",
     )
+
+
+def surviving_persons(merged: DataFrame, survivors: DataFrame) -> DataFrame:
+    """The merged persons that ``dedupe_by_email`` keeps, with the lead source it gives them."""
+    kept = survivors.where("is_survivor").select("person_id", "lead_source")
+    return merged.drop("lead_source").join(kept, "person_id").select(*merged.columns)
+
+
+def under_survivors(rows: DataFrame, survivors: DataFrame) -> DataFrame:
+    """Rows with each ``person_id`` replaced by its survivor's; an id without one stays."""
+    moved = survivors.where("NOT is_survivor").select("person_id", "surviving_person_id")
+    survivor = F.coalesce("surviving_person_id", "person_id")
+    renamed = skew_join(rows, moved, "person_id").withColumn("person_id", survivor)
+    return renamed.select(*rows.columns)

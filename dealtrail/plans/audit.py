@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealtrail.functions.frames import literal_rows, stack
@@ -51,6 +51,24 @@ def run_summary(
     )
 
 
+def published_summary(spark: SparkSession, destination: str, names: Sequence[str]) -> DataFrame:
+    """What a plain Parquet reader finds in published tables: rows, their age and their credit."""
+
+    def measure(name: str) -> DataFrame:
+        rows = spark.read.parquet(f"{destination}/{name}")
+        stamp = "loaded_at" if "loaded_at" in rows.columns else "inserted_at"
+        credit = "attributed_revenue_amount"
+        return rows.selectExpr(
+            f"'{name}' AS table_name",
+            "count(*) AS row_count",
+            f"min({stamp}) AS oldest_written_at",
+            f"max({stamp}) AS newest_written_at",
+            f"sum({credit if credit in rows.columns else 'double(NULL)'}) AS credited_amount",
+        )
+
+    return stack(map(measure, names))
+
+
 def check_summary(warehouse: Warehouse, run_time: datetime) -> DataFrame:
     """A run's recorded checks per group: how many had each status, and their failures."""
     recorded = warehouse.table(catalog.CHECK_RESULTS).read()

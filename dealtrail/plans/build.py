@@ -4,24 +4,27 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Collection, Iterable, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Collection, Iterable, Sequence
+from dataclasses import asdict, dataclass, field
 from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from dealtrail.errors import BadArgument, NotFound
+from dealtrail.errors import BadArgument
 from dealtrail.functions.concurrency import run_together
 from dealtrail.functions.frames import literal_rows
 from dealtrail.functions.times import instant
-from dealtrail.operators.lookback import LOOKBACK_DAYS
+from dealtrail.operators.history import versioned_persons
 from dealtrail.plans import catalog
 from dealtrail.plans.feature_tables import WEEKLY_MODELS, extend_features
 from dealtrail.plans.lineage import CORE_LAYERS, STAGES, STORED, Step, select_steps
 from dealtrail.plans.models import STAGING_VIEWS, Models
+from dealtrail.plans.options import Options
+from dealtrail.plans.snapshots import merge_snapshot
+from dealtrail.plans.social_ads import FEED_TABLES, load_social_feeds
 from dealtrail.quality.checks import ERROR, REPORT_COLUMNS, Check, quality_report
-from dealtrail.quality.declared import CHECK_GROUPS
+from dealtrail.quality.declared import CHECK_GROUPS, accepting_social_ads
 from dealtrail.quality.freshness import grade_freshness
 from dealtrail.sources.extracts import load_extracts
 from dealtrail.sources.raw import RawSource
@@ -63,11 +66,22 @@ class BuildResult:
         return not self.failed_tables
 
 
+def run_progress(
+    run_time: datetime, options: Options = Options(), full_refresh: bool = False
+) -> Progress:
+    """What a table records about the run that wrote it."""
+    return {"run": run_time.isoformat(), "options": repr(options), "full_refresh": full_refresh}
+
+
 def store_rebuilt(
-    table: StoredTable, rows: DataFrame, run_time: datetime, progress: Progress | None = None
+    table: StoredTable,
+    rows: DataFrame,
+    run_time: datetime,
+    progress: Progress | None = None,
+    check: Callable[[DataFrame], None] | None = None,
 ) -> None:
     """Replace a unified or mart table, stamping its rows with the run time."""
-    table.replace(rows.withColumn(LOADED_AT, instant(run_time)), progress)
+    table.replace(rows.withColumn(LOADED_AT, instant(run_time)), progress, check)
 
 
 @dataclass(frozen=True)
@@ -86,7 +100,7 @@ class Build:
     full_refresh: bool = False
     strict: bool = False
     resume: bool = False
-    lookback_days: int = LOOKBACK_DAYS
+    options: Options = Options()
     view_prefix: str = ""
 
     def run(self, *selectors: str, check: bool = True) -> BuildResult:
@@ -96,6 +110,8 @@ class Build:
         """
         selected = select_steps(selectors or CORE_LAYERS)
         self._require_inputs(selected)
+        if self.options.social_ads:
+            load_social_feeds(self.raw("social_ad_feed"), self.warehouse)
         views = [step.name for step in selected if step.layer == "intermediate"]
         self.models().publish_views([*STAGING_VIEWS, *views], self.view_prefix)
         result, unchecked = BuildResult(), []
@@ -123,30 +139,32 @@ class Build:
 
     def models(self, reading: Iterable[str] = (), rebuilt: Collection[Step] = ()) -> Models:
         """The models, with the tables among ``reading`` taken from the warehouse."""
-        tables = STORED.keys() & set(reading)
-        in_step = (STORED[spec.name] for spec in (catalog.PERSONS, catalog.TOUCHPOINTS))
+        tables = [self.warehouse.built(STORED[name].spec) for name in STORED.keys() & set(reading)]
+        if self.options.social_ads:
+            tables += map(self.warehouse.built, FEED_TABLES.values())
+        in_step = all(STORED[one.name] in rebuilt for one in (catalog.PERSONS, catalog.TOUCHPOINTS))
         return Models(
             self.raw,
             self.run_time.date(),
-            stored={name: self._stored(name).read().drop(LOADED_AT) for name in tables},
-            touches_are_current=all(step in rebuilt for step in in_step),
-            lookback_days=self.lookback_days,
+            stored={table.spec.name: table.read().drop(LOADED_AT) for table in tables},
+            touches_are_current=in_step and not self.options.person_versions,
+            edits_until=self.run_time,
+            **asdict(self.options),
         )
 
+    def has_written(self, name: str) -> bool:
+        """Whether a table is stored as of this run's time, under this run's options."""
+        either = (run_progress(self.run_time, self.options, full) for full in (False, True))
+        return self.warehouse.table(STORED[name].spec).progress() in either
+
     @property
     def _progress(self) -> Progress:
-        return {"run": f"{self.run_time.isoformat()}{' full' if self.full_refresh else ''}"}
-
-    def _stored(self, name: str) -> StoredTable:
-        table = self.warehouse.table(STORED[name].spec)
-        if not table.exists():
-            raise NotFound(f"{name} is needed but was never built in {self.warehouse.root}")
-        return table
+        return run_progress(self.run_time, self.options, self.full_refresh)
 
     def _require_inputs(self, selected: Sequence[Step]) -> None:
         needed = {name for step in selected for name in step.needs}
         for name in sorted(STORED.keys() & needed - {step.name for step in selected}):
-            self._stored(name)
+            self.warehouse.built(STORED[name].spec)
 
     def _is_done(self, step: Step) -> bool:
         return self.resume and self.warehouse.table(step.spec).progress() == self._progress
@@ -156,6 +174,11 @@ class Build:
         with scratch_scope(self.warehouse.spark):
             if step.name in WEEKLY_MODELS:
                 extend_features(table, models, self.run_time, self.full_refresh, self._progress)
+            elif step.spec == catalog.PERSONS and self.options.person_versions:
+                merge_snapshot(self.warehouse, models.merged_persons, self.run_time)
+                history = self.warehouse.table(catalog.PERSON_HISTORY).read()
+                versions = versioned_persons(history, models.merged_persons, table.read())
+                store_rebuilt(table, versions, self.run_time, self._progress)
             else:
                 store_rebuilt(table, models.table(step.name), self.run_time, self._progress)
         logger.info("wrote %s", step.name)
@@ -170,6 +193,8 @@ class Build:
             checks = list(filter(applies, CHECK_GROUPS[group]))
             if not checks:
                 return []
+            if self.options.social_ads:
+                checks = list(map(accepting_social_ads, checks))
             models = self.models(table for check in checks for table in check.tables)
             with scratch_scope(self.warehouse.spark):
                 report = quality_report(self.warehouse.spark, checks, models.table).collect()
@@ -192,7 +217,7 @@ def daily_run(
     run_time: datetime,
     full_refresh: bool = False,
     strict: bool = False,
-    lookback_days: int = LOOKBACK_DAYS,
+    options: Options = Options(),
     selectors: Sequence[str] = CORE_LAYERS,
 ) -> BuildResult:
     """The scheduled job: record source freshness, then build and check.
@@ -201,9 +226,7 @@ def daily_run(
     """
     freshness = grade_freshness(raw, run_time).withColumn("run_at", instant(run_time))
     warehouse.table(catalog.FRESHNESS_RESULTS).upsert(freshness)
-    build = Build(
-        raw, warehouse, run_time, full_refresh, strict, resume=True, lookback_days=lookback_days
-    )
+    build = Build(raw, warehouse, run_time, full_refresh, strict, resume=True, options=options)
     return build.run(*selectors)
 
 

@@ -6,7 +6,7 @@ A write whose columns or types differ from these is refused, so readers can rely
 from __future__ import annotations
 
 from dealtrail.quality.checks import REPORT_COLUMNS
-from dealtrail.sources.social_feeds import DELIVERY_COLUMNS
+from dealtrail.sources.social_feeds import DELIVERY_COLUMNS, staged_table
 from dealtrail.sources.specs import TableSpec, by_month, by_value
 
 _LOADED = "loaded_at timestamp_ntz"
@@ -173,6 +173,29 @@ ACCOUNT_SIGNALS = TableSpec(
     partitioning=by_value("as_of_date"),
 )
 
+LEAD_OUTCOMES = TableSpec(
+    "feat_lead_outcome",
+    f"""person_id string, as_of_date date, will_convert_to_mql_30d boolean, already_mql boolean,
+    is_mature boolean, {_LOADED}""",
+    key=PERSON_FEATURES.key,
+    partitioning=by_value("as_of_date"),
+)
+
+ACCOUNT_OUTCOMES = TableSpec(
+    "feat_account_outcome",
+    f"account_id string, as_of_date date, went_silent boolean, is_mature boolean, {_LOADED}",
+    key=ACCOUNT_SIGNALS.key,
+    partitioning=by_value("as_of_date"),
+)
+
+SCORES = TableSpec(
+    "mrt_score",
+    """model_name string, entity_id string, as_of_date date, score double, trained_through date,
+    scored_at timestamp_ntz""",
+    key=("model_name", "entity_id", "as_of_date"),
+    partitioning=by_value("as_of_date"),
+)
+
 # Partitioned so that a snapshot rewrites the open versions and only adds to the closed ones.
 PERSON_HISTORY = TableSpec(
     "unf_person_history",
@@ -182,6 +205,16 @@ PERSON_HISTORY = TableSpec(
     partitioning=by_value("is_current"),
 )
 
+LINKEDIN_VERSIONS = TableSpec(
+    "int_linkedin_campaign_version",
+    staged_table("linkedin_history").columns,
+    key=("id", "last_modified_time"),
+)
+
+META_VERSIONS = TableSpec(
+    "int_meta_campaign_version", staged_table("meta_history").columns, key=("id", "updated_time")
+)
+
 LINKEDIN_CAMPAIGN_DAYS = TableSpec(
     "int_linkedin_campaign_day",
     f"""campaign_id string, report_date date, clicks bigint, impressions bigint,
@@ -212,3 +245,13 @@ FRESHNESS_RESULTS = TableSpec(
     is_stale boolean, run_at timestamp_ntz""",
     key=("run_at", "table_name"),
 )
+
+INCIDENTS = TableSpec(
+    "audit_incident",
+    """monitor string, subject string, incident_date date, severity string, observed double,
+    respond_by timestamp_ntz""",
+    key=("monitor", "subject", "incident_date"),
+)
+
+# The tables that every run adds to.
+ACCUMULATING = (PERSON_HISTORY, SCORES, CHECK_RESULTS, FRESHNESS_RESULTS, INCIDENTS)

@@ -10,7 +10,7 @@ from dealtrail.plans import catalog
 from dealtrail.sources.raw import CORE_TABLES
 from dealtrail.sources.specs import TableSpec
 
-# What a build covers unless told otherwise. The "reports" layer is built on request.
+# What a build covers unless told otherwise. "reports" and "outcomes" are built on request.
 CORE_LAYERS = ("staging", "intermediate", "unified", "marts", "features")
 
 
@@ -90,6 +90,16 @@ STAGES = (
             "unf_stage_transition",
         ),
     ),
+    (
+        _table(catalog.LEAD_OUTCOMES, "outcomes", "feat_person_scoring", "unf_stage_transition"),
+        _table(
+            catalog.ACCOUNT_OUTCOMES,
+            "outcomes",
+            "feat_account_signals",
+            "unf_touchpoint",
+            "unf_person",
+        ),
+    ),
 )
 STEPS = tuple(step for stage in STAGES for step in stage)
 STORED = {step.name: step for step in STEPS if step.spec}
@@ -99,7 +109,7 @@ def select_steps(selectors: Iterable[str]) -> list[Step]:
     """The steps that any selector names, in build order.
 
     A selector is a layer or a model. With a trailing ``+`` it includes everything downstream in
-    the core layers, and with ``++`` the reports downstream as well.
+    the core layers, and with ``++`` in the other layers as well.
     """
     chosen: set[str] = set()
     for selector in selectors:

@@ -26,9 +26,12 @@ from dealtrail.operators import (
     staging,
     touches,
 )
-from dealtrail.operators.lookback import LOOKBACK_DAYS, deal_windows
+from dealtrail.operators.lookback import deal_windows
 from dealtrail.operators.weekly import Calendar
 from dealtrail.plans import catalog
+from dealtrail.plans.options import Options
+from dealtrail.plans.social_ads import FEED_TABLES, feed_rows
+from dealtrail.quality.monitors import daily_row_counts
 from dealtrail.sources import social_feeds
 from dealtrail.sources.raw import CORE_TABLES, CRM_TABLES, RAW_SCHEMAS, RawSource, parquet_source
 from dealtrail.sources.scratch import materialize
@@ -62,7 +65,7 @@ def _published_as(name: str) -> Callable[[Callable[[Models], DataFrame]], cached
 
 
 @dataclass(frozen=True)
-class Models:
+class Models(Options):
     """The models of one set of raw tables, each derived when it is first used.
 
     Attributes:
@@ -71,18 +74,14 @@ class Models:
         stored: Tables, by name, to read instead of deriving them.
         touches_are_current: Stored touches were built together with the persons, so their
             accounts need not be looked up again.
-        lookback_days: How long before a deal a touch still earns credit.
-        clean_tags: Normalise the source and medium of all events first.
-        social_ads: Include the two social platforms in campaigns, spend and link-tag matching.
+        edits_until: The time that ``states_from_edits`` goes back to.
     """
 
     raw: RawSource
     run_date: date = field(default_factory=lambda: datetime.now(UTC).date())
     stored: Mapping[str, DataFrame] = field(default_factory=dict)
     touches_are_current: bool = False
-    lookback_days: int = LOOKBACK_DAYS
-    clean_tags: bool = False
-    social_ads: bool = False
+    edits_until: datetime = datetime.max
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, folder: str, **options) -> Models:
@@ -99,6 +98,12 @@ class Models:
             raise NotFound(f"there is no model named {name}")
         return staging.live(self.raw(name)) if name in CRM_TABLES else self.raw(name)
 
+    def checked_table(self, name: str) -> DataFrame:
+        """Like ``table``, but derived touches aren't numbered, since no check looks at that."""
+        if name == catalog.TOUCHPOINTS.name and name not in self.stored:
+            return self._distinct_touches
+        return self.table(name)
+
     def preview(self, name: str, rows: int = PREVIEW_ROWS) -> DataFrame:
         """The first rows of a model, without storing it."""
         return self.table(name).limit(rows)
@@ -113,8 +118,9 @@ class Models:
         return staging.STAGE_BY_TABLE[table](self.raw(table))
 
     def social_feed(self, feed: str) -> DataFrame:
-        """The valid lines of one social-ad feed, typed."""
-        return social_feeds.typed_lines(self._validated_lines, feed)
+        """What one social-ad feed has delivered: its stored table, or else its valid lines."""
+        name = FEED_TABLES[feed].name
+        return self.stored[name] if name in self.stored else feed_rows(self._validated_lines, feed)
 
     @cached_property
     def _validated_lines(self) -> DataFrame:
@@ -136,10 +142,23 @@ class Models:
         """Web sessions."""
         return sessions.stitch_sessions(self.events)
 
+    @cached_property
+    def _person_records(self) -> DataFrame:
+        merged = persons.merge_persons(self.staged("crm_contact"), self.leads)
+        if not self.states_from_edits:
+            return merged
+        return history.persons_known_at(merged, self.raw("crm_person_change"), self.edits_until)
+
+    @cached_property
+    def _survivors(self) -> DataFrame:
+        return persons.dedupe_by_email(self._person_records)
+
     @_published_as("int_person_merged")
     def merged_persons(self) -> DataFrame:
         """Contacts and unconverted leads."""
-        return persons.merge_persons(self.staged("crm_contact"), self.leads)
+        if self.dedupe_persons:
+            return persons.surviving_persons(self._person_records, self._survivors)
+        return self._person_records
 
     @_published_as("int_identity_map")
     def identity(self) -> DataFrame:
@@ -152,8 +171,7 @@ class Models:
         search = self.staged("search_campaign_stats")
         if not self.social_ads:
             return ads.search_ad_metrics(search)
-        linkedin = ads.linkedin_campaign_days(self.social_feed("linkedin_daily"))
-        meta = ads.meta_ad_days(self.social_feed("meta_ad_daily"))
+        linkedin, meta = self.social_feed("linkedin_daily"), self.social_feed("meta_ad_daily")
         return ads.union_ad_platforms(search, linkedin, meta)
 
     @_published_as(catalog.ACCOUNTS.name)
@@ -163,9 +181,15 @@ class Models:
 
     @_published_as(catalog.PERSONS.name)
     def persons(self) -> DataFrame:
-        """The current version of each person."""
+        """The current version of each person; a stored table may hold earlier ones too."""
         return persons.build_persons(self.merged_persons)
 
+    @cached_property
+    def _persons_since_creation(self) -> DataFrame:
+        if self.person_versions:
+            return history.current_since_creation(self.persons, self.merged_persons)
+        return self.persons
+
     @_published_as(catalog.OPPORTUNITIES.name)
     def deals(self) -> DataFrame:
         """Deals."""
@@ -195,17 +219,22 @@ class Models:
     @_published_as(catalog.DAILY_AD_SPEND.name)
     def ad_spend(self) -> DataFrame:
         """Spend per campaign and day."""
-        return ads.daily_ad_spend(self.ad_metrics)
+        # A social ad may lack its campaign, whereas such a search row is for the checks to find.
+        metrics = self.ad_metrics
+        if self.social_ads:
+            metrics = metrics.where("campaign_id IS NOT NULL")
+        return ads.daily_ad_spend(metrics)
 
     @_published_as(catalog.STAGE_TRANSITIONS.name)
     def transitions(self) -> DataFrame:
         """Estimated lifecycle steps."""
-        return persons.estimate_transitions(self.persons)
+        return persons.estimate_transitions(self._persons_since_creation)
 
     @cached_property
     def crm_touches(self) -> DataFrame:
         """Campaign memberships as touches."""
-        return touches.crm_touches(self.staged("crm_campaign_member"), self.leads, self.campaigns)
+        rows = touches.crm_touches(self.staged("crm_campaign_member"), self.leads, self.campaigns)
+        return persons.under_survivors(rows, self._survivors) if self.dedupe_persons else rows
 
     @cached_property
     def _distinct_touches(self) -> DataFrame:
@@ -227,8 +256,7 @@ class Models:
     @_published_as(catalog.TOUCHPOINTS.name)
     def timeline(self) -> DataFrame:
         """The touches, numbered per person."""
-        whole = materialize(self._distinct_touches.drop("known_at"), "touches")
-        return touches.sequence_touches(whole)
+        return touches.sequence_touches(self._distinct_touches.drop("known_at"))
 
     @cached_property
     def account_touches(self) -> DataFrame:
@@ -298,12 +326,16 @@ class Models:
 
     def person_features_on(self, calendar: Calendar) -> DataFrame:
         """Lead-scoring features for the dates of a calendar."""
+        if self.status_as_of:
+            return features.person_features_with_past_status(
+                self.touches, self.merged_persons, self.person_states, calendar
+            )
         return features.person_features(self.touches, self.persons, calendar)
 
     def account_signals_on(self, calendar: Calendar) -> DataFrame:
         """Account signals for the dates of a calendar."""
         return features.account_signals(
-            self.account_touches, self.accounts, self.persons, self.deals, calendar
+            self.account_touches, self.accounts, self._persons_since_creation, self.deals, calendar
         )
 
     @_published_as(catalog.PERSON_FEATURES.name)
@@ -316,6 +348,31 @@ class Models:
         """Account signals for all dates."""
         return self.account_signals_on(self.calendar)
 
+    @_published_as(catalog.LEAD_OUTCOMES.name)
+    def lead_outcomes(self) -> DataFrame:
+        """For every row of the person features, whether the person then became an MQL."""
+        dates = self.person_features.select(*catalog.PERSON_FEATURES.key)
+        return features.with_conversion_labels(dates, self.transitions, self.run_date)
+
+    @_published_as(catalog.ACCOUNT_OUTCOMES.name)
+    def account_outcomes(self) -> DataFrame:
+        """For every row of the account signals, whether the account then fell silent."""
+        dates = self.account_signals.select(*catalog.ACCOUNT_SIGNALS.key)
+        (first,) = dates.selectExpr("min(as_of_date)").first()
+        calendar = Calendar.through(first or self.run_date, self.run_date)
+        labelled = features.with_silence_labels(dates, self.account_touches, calendar)
+        return labelled.withColumn("is_mature", features.is_mature(self.run_date))
+
+    @cached_property
+    def daily_volumes(self) -> DataFrame:
+        """The rows per day of events, ad metrics and touches."""
+        watched = (
+            ("web_event", self.raw("web_event"), "event_timestamp"),
+            ("search_campaign_stats", self.raw("search_campaign_stats"), "report_date"),
+            ("unf_touchpoint", self.touches, "touchpoint_at"),
+        )
+        return stack(daily_row_counts(*one) for one in watched)
+
     @cached_property
     def person_states(self) -> DataFrame:
         """Each person's state after every CRM edit."""

@@ -5,20 +5,19 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from dealtrail.errors import BadArgument
-from dealtrail.functions.times import instant
-from dealtrail.operators.history import latest_edits, snapshot_changes
+from dealtrail.operators.history import snapshot_changes
 from dealtrail.plans import catalog
 from dealtrail.quality.rules import broken_versions, require_none
 from dealtrail.sources.scratch import scratch_scope
 from dealtrail.sources.tables import Warehouse
 
 
-def states_known_at(edits: DataFrame, run_time: datetime) -> DataFrame:
-    """Each person's latest state among the CRM edits that had arrived by ``run_time``."""
-    return latest_edits(edits.where(F.col("synced_at") <= instant(run_time)))
+def latest_snapshot(warehouse: Warehouse) -> datetime:
+    """When the stored history last took a snapshot; the dawn of time if it never did."""
+    latest = warehouse.table(catalog.PERSON_HISTORY).progress().get("snapshot")
+    return datetime.fromisoformat(latest) if latest else datetime.min
 
 
 def merge_snapshot(warehouse: Warehouse, snapshot: DataFrame, run_time: datetime) -> None:
@@ -27,9 +26,8 @@ def merge_snapshot(warehouse: Warehouse, snapshot: DataFrame, run_time: datetime
     ``snapshot`` has one row per ``person_id`` with status, title and account, like the merged
     persons or ``states_known_at``. The latest run may be repeated, but time can't go back.
     """
-    table = warehouse.table(catalog.PERSON_HISTORY)
-    latest = table.progress().get("snapshot")
-    if latest and run_time < datetime.fromisoformat(latest):
+    table, latest = warehouse.table(catalog.PERSON_HISTORY), latest_snapshot(warehouse)
+    if run_time < latest:
         raise BadArgument(f"the history already holds a snapshot from {latest}, after {run_time}")
     with scratch_scope(warehouse.spark):
         changes = snapshot_changes(table.read(), snapshot, run_time)

@@ -1,31 +1,50 @@
-"""Keeping the daily metrics of the social-ad platforms current as later files restate them."""
+"""Keeping the campaigns and metrics of the social-ad platforms current as files restate them."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 from dealtrail.functions.aggregates import keep_last
+from dealtrail.functions.concurrency import run_together
 from dealtrail.operators.ads import linkedin_campaign_days, meta_ad_days
 from dealtrail.plans import catalog
-from dealtrail.sources.scratch import scratch_scope
-from dealtrail.sources.social_feeds import DELIVERY_ORDER, typed_lines, validate_lines
+from dealtrail.sources.scratch import materialize, scratch_scope
+from dealtrail.sources.social_feeds import DELIVERY_ORDER, QUARANTINE, typed_lines, validate_lines
 from dealtrail.sources.tables import StoredTable, Warehouse
 
-DAILY_FEEDS = {
-    "linkedin_daily": (catalog.LINKEDIN_CAMPAIGN_DAYS, linkedin_campaign_days),
-    "meta_ad_daily": (catalog.META_AD_DAYS, meta_ad_days),
+FEED_TABLES = {
+    "linkedin_history": catalog.LINKEDIN_VERSIONS,
+    "linkedin_daily": catalog.LINKEDIN_CAMPAIGN_DAYS,
+    "meta_history": catalog.META_VERSIONS,
+    "meta_ad_daily": catalog.META_AD_DAYS,
 }
+_TO_DAYS = {"linkedin_daily": linkedin_campaign_days, "meta_ad_daily": meta_ad_days}
 
 
-def merge_daily_feed(lines: DataFrame, feed: str, warehouse: Warehouse) -> StoredTable:
-    """Merge the valid raw lines of one daily feed into its stored table.
+def feed_rows(validated: DataFrame, feed: str) -> DataFrame:
+    """The good lines of one feed, in the columns of its table."""
+    typed = typed_lines(validated, feed)
+    return _TO_DAYS[feed](typed) if feed in _TO_DAYS else typed
+
+
+def merge_feed(validated: DataFrame, feed: str, warehouse: Warehouse) -> StoredTable:
+    """Merge the good lines of one feed into its stored table.
 
     Stored rows remember which delivery they came from and the last delivery wins, so lines may be
     merged in any order and any number of times.
     """
-    spec, to_days = DAILY_FEEDS[feed]
-    table = warehouse.table(spec)
+    table = warehouse.table(FEED_TABLES[feed])
     with scratch_scope(warehouse.spark):
-        days = to_days(typed_lines(validate_lines(lines), feed))
-        table.merge(days, lambda rows: keep_last(rows, spec.key, DELIVERY_ORDER))
+        rows = feed_rows(validated, feed)
+        table.merge(rows, lambda both: keep_last(both, table.spec.key, DELIVERY_ORDER))
     return table
+
+
+def load_social_feeds(lines: DataFrame, warehouse: Warehouse) -> None:
+    """Add the rejected raw lines to the quarantine, once each, and merge all the others."""
+    with scratch_scope(warehouse.spark):
+        validated = materialize(validate_lines(lines), "validated-lines")
+        warehouse.table(QUARANTINE).upsert(validated.where("verdict <> 'ok'").distinct())
+        run_together(
+            warehouse.spark, lambda feed: merge_feed(validated, feed, warehouse), FEED_TABLES
+        )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from dealtrail.quality.checks import (
     Unique,
     UniqueCombination,
 )
-from dealtrail.sources.raw import CRM, CRM_TABLES, SEARCH_ADS
+from dealtrail.sources.raw import CRM, CRM_TABLES, LINKEDIN_ADS, META_ADS, SEARCH_ADS
 
 # The statuses that the CRM is set up to give a lead.
 LEAD_STATUSES = ("New", "Working", "Nurturing", "MQL", "Qualified", "Unqualified", "Converted")
@@ -126,6 +128,13 @@ SOURCE_LINKS = (
 )
 
 
+def accepting_social_ads(check: Check) -> Check:
+    """The check as it applies to a build that includes the two social platforms."""
+    if isinstance(check, AcceptedValues) and check.column == "platform":
+        return replace(check, accepted=(*check.accepted, LINKEDIN_ADS, META_ADS))
+    return check
+
+
 def duplicate_keys(tables: Tables) -> DataFrame:
     """The repair list of emails, cookies, channel ids and sessions that occur more than once."""
     lists = []

@@ -26,7 +26,8 @@ SPIKE_FACTOR = Fraction(2)
 USAGE_REPORT_DAYS = 30
 
 
-def _exceeds(value: Column, share: Fraction, of: Column) -> Column:
+def exceeds(value: Column, share: Fraction, of: Column) -> Column:
+    """Whether a value is more than an exact share of another; false if either is null."""
     return F.coalesce(value * share.denominator > of * share.numerator, F.lit(False))
 
 
@@ -61,7 +62,7 @@ def row_count_anomalies(
         {
             "avg_7d": ratio(seen_rows, seen_days),
             "deviation": ratio(excess, seen_rows),
-            "is_anomaly": _exceeds(F.abs(excess), tolerance, F.when(seen_rows > 0, seen_rows)),
+            "is_anomaly": exceeds(F.abs(excess), tolerance, F.when(seen_rows > 0, seen_rows)),
         }
     )
 
@@ -83,7 +84,7 @@ def null_rates(tables: Mapping[str, DataFrame], limit: Fraction = NULL_RATE_LIMI
         "row_count",
         "null_count",
         ratio("null_count", "row_count").alias("null_rate"),
-        _exceeds(F.col("null_count"), limit, F.col("row_count")).alias("is_flagged"),
+        exceeds(F.col("null_count"), limit, F.col("row_count")).alias("is_flagged"),
     )
 
 
@@ -211,7 +212,7 @@ def usage_spikes(
     compared = daily.withColumns(
         {
             "avg_7d": ratio(spent, active),
-            "is_spike": _exceeds(F.col("credits_used") * active, factor, spent),
+            "is_spike": exceeds(F.col("credits_used") * active, factor, spent),
         }
     )
     return compared.where(F.col("usage_date") >= since)

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from dealtrail.functions.times import instant
 from dealtrail.operators import campaigns, marts
 from dealtrail.plans.models import Models
-from dealtrail.plans.social_ads import merge_daily_feed
+from dealtrail.plans.social_ads import merge_feed
 from dealtrail.queries.common import CURRENT_PERIOD_START
 from dealtrail.sources.raw import parquet_source
+from dealtrail.sources.social_feeds import validate_lines
 from dealtrail.sources.tables import Warehouse
 
 
@@ -25,10 +26,11 @@ def _backlog_then_current(
     spark: SparkSession, data_dir: str, feed: str, target: str | None, current_from: datetime
 ) -> DataFrame:
     """Merge a feed's backlog and then its current lines, each as a run of its own."""
-    warehouse, lines = Warehouse(spark, target), parquet_source(spark, data_dir)("social_ad_feed")
+    warehouse = Warehouse(spark, target)
+    lines = validate_lines(parquet_source(spark, data_dir)("social_ad_feed"))
     is_backlog = F.col("synced_at") < instant(current_from)
-    merge_daily_feed(lines.where(is_backlog), feed, warehouse)
-    table = merge_daily_feed(lines.where(~is_backlog), feed, warehouse)
+    merge_feed(lines.where(is_backlog), feed, warehouse)
+    table = merge_feed(lines.where(~is_backlog), feed, warehouse)
     return table.read().drop("file_name", "line_number")
 
 

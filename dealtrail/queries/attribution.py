@@ -24,12 +24,14 @@ def attribute_linear(
     run_time: datetime = RUN_TIME,
     lookback_days: int = LOOKBACK_DAYS,
 ) -> DataFrame:
-    """Store, check and return each deal's amount split equally over the touches before it."""
-    credit = build_table(
-        spark, data_dir, catalog.ATTRIBUTION, target, run_time, lookback_days=lookback_days
+    """Check, store and return each deal's amount split equally over the touches before it."""
+
+    def check(credit: DataFrame) -> None:
+        require_none(unbalanced_weights(credit), "each deal's weights must sum to 1")
+
+    return build_table(
+        spark, data_dir, catalog.ATTRIBUTION, target, run_time, check, lookback_days=lookback_days
     )
-    require_none(unbalanced_weights(credit), "each deal's weights must sum to 1")
-    return credit
 
 
 def attribute_first_touch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dealtrail.functions.joins import skew_join
+from dealtrail.plans import catalog
 from dealtrail.plans.audit import table_summary
-from dealtrail.plans.build import Build
-from dealtrail.queries.common import RUN_TIME
+from dealtrail.plans.build import LOADED_AT, Build, daily_run
+from dealtrail.plans.feature_tables import STAMPS
+from dealtrail.plans.options import Options
+from dealtrail.plans.snapshots import latest_snapshot
+from dealtrail.queries.common import RUN_TIME, SNAPSHOT_RUNS
 from dealtrail.sources.raw import parquet_source
 from dealtrail.sources.tables import Warehouse
 
@@ -24,3 +30,34 @@ def full_refresh_build(
     raw, warehouse = parquet_source(spark, data_dir), Warehouse(spark, target)
     Build(raw, warehouse, run_time, full_refresh=True, strict=strict).run()
     return table_summary(warehouse)
+
+
+def deduplicated_person_build(
+    spark: SparkSession, data_dir: str, target: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Build with one person per email, clean tags and each date's status; return the features."""
+    raw, warehouse = parquet_source(spark, data_dir), Warehouse(spark, target)
+    options = Options(dedupe_persons=True, clean_tags=True, status_as_of=True)
+    Build(raw, warehouse, run_time, full_refresh=True, options=options).run()
+    return warehouse.table(catalog.PERSON_FEATURES).read().drop(*STAMPS)
+
+
+def versioned_person_daily_run(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    run_times: Sequence[datetime] = SNAPSHOT_RUNS,
+) -> DataFrame:
+    """Run the scheduled build with a person snapshot at each time; return all persons' versions.
+
+    ``credit_rows`` counts the rows of the credit mart, all of which belong to the current version.
+    """
+    raw, warehouse = parquet_source(spark, data_dir), Warehouse(spark, target)
+    options = Options(person_versions=True, states_from_edits=True)
+    for run_time in run_times:
+        if run_time >= latest_snapshot(warehouse):
+            daily_run(raw, warehouse, run_time, options=options)
+    versions = warehouse.table(catalog.PERSONS).read().drop(LOADED_AT)
+    credit = warehouse.table(catalog.ATTRIBUTION).read().groupBy("person_id").count()
+    counted = skew_join(versions, credit, "person_id", where="is_current")
+    return counted.fillna(0, "count").withColumnRenamed("count", "credit_rows")

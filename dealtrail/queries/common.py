@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dealtrail.plans.build import LOADED_AT, store_rebuilt
+from dealtrail.plans.build import LOADED_AT, run_progress, store_rebuilt
 from dealtrail.plans.models import Models
+from dealtrail.plans.options import Options
 from dealtrail.sources.specs import TableSpec
 from dealtrail.sources.tables import Warehouse
 
@@ -20,6 +22,8 @@ QUARTERLY_RUNS = (
     datetime(2025, 1, 1, 6),
 )
 PREVIOUS_RUN, RUN_TIME = QUARTERLY_RUNS[-2:]
+SNAPSHOT_RUNS = (PREVIOUS_RUN, datetime(2024, 12, 31, 6), RUN_TIME)
+SCORING_RUNS = (datetime(2024, 11, 1, 6), RUN_TIME)
 CURRENT_PERIOD_START = datetime(2024, 10, 1)
 # Thirty days before the current period: outcomes up to here were fully seen when it began.
 SETTLED_DATE = date(2024, 9, 1)
@@ -31,9 +35,11 @@ def build_table(
     spec: TableSpec,
     target: str | None,
     run_time: datetime,
+    check: Callable[[DataFrame], None] | None = None,
     **options,
 ) -> DataFrame:
     """Derive one unified or mart table from the raw tables, store it and return the stored rows."""
     table = Warehouse(spark, target).table(spec)
-    store_rebuilt(table, Models.from_parquet(spark, data_dir, **options).table(spec.name), run_time)
+    rows = Models.from_parquet(spark, data_dir, **options).table(spec.name)
+    store_rebuilt(table, rows, run_time, run_progress(run_time, Options(**options)), check)
     return table.read().drop(LOADED_AT)

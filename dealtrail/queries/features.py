@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dealtrail.operators import activity, features
 from dealtrail.plans import catalog
+from dealtrail.plans.build import Build
 from dealtrail.plans.feature_tables import STAMPS, extend_features, restate_features
 from dealtrail.plans.models import Models
 from dealtrail.quality.rules import leaked_features
@@ -17,12 +18,18 @@ from dealtrail.sources.raw import as_delivered, parquet_source
 from dealtrail.sources.tables import StoredTable, Warehouse
 
 
+def _models(spark: SparkSession, data_dir: str, target: str | None, run_time: datetime) -> Models:
+    """The models, with the timeline read from ``target`` if this very run has stored it there."""
+    build = Build(parquet_source(spark, data_dir), Warehouse(spark, target), run_time)
+    return build.models(filter(build.has_written, [catalog.TOUCHPOINTS.name]))
+
+
 def person_features(
     spark: SparkSession, data_dir: str, target: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Store and return weekly, strictly backward-looking lead-scoring features, built afresh."""
     table = Warehouse(spark, target).table(catalog.PERSON_FEATURES)
-    extend_features(table, Models.from_parquet(spark, data_dir), run_time, full_refresh=True)
+    extend_features(table, _models(spark, data_dir, target, run_time), run_time, full_refresh=True)
     return table.read().drop(*STAMPS)
 
 
@@ -31,7 +38,7 @@ def account_signals(
 ) -> DataFrame:
     """Add the missing weeks of engagement and open-deal features per account; return them all."""
     table = Warehouse(spark, target).table(catalog.ACCOUNT_SIGNALS)
-    extend_features(table, Models.from_parquet(spark, data_dir), run_time)
+    extend_features(table, _models(spark, data_dir, target, run_time), run_time)
     return table.read().drop(*STAMPS)
 
 
@@ -54,7 +61,7 @@ def person_features_incremental(
 ) -> DataFrame:
     """Replay ``past_runs``, then add only the new weeks; return the table with its run stamps."""
     table = _replayed_features(spark, data_dir, target, past_runs)
-    extend_features(table, Models.from_parquet(spark, data_dir), run_time)
+    extend_features(table, _models(spark, data_dir, target, run_time), run_time)
     return table.read()
 
 
@@ -68,7 +75,7 @@ def restate_person_features(
 ) -> DataFrame:
     """Replay ``past_runs``, then correct the weeks from ``since`` on; return the table."""
     table = _replayed_features(spark, data_dir, target, past_runs)
-    restate_features(table, Models.from_parquet(spark, data_dir), run_time, since)
+    restate_features(table, _models(spark, data_dir, target, run_time), run_time, since)
     return table.read()
 
 
@@ -81,7 +88,7 @@ def check_feature_leakage(
 ) -> DataFrame:
     """The values of the incrementally built feature table that differ from a recount today."""
     table = _replayed_features(spark, data_dir, target, past_runs)
-    models = Models.from_parquet(spark, data_dir)
+    models = _models(spark, data_dir, target, run_time)
     extend_features(table, models, run_time)
     return leaked_features(table.read(), models.touches)
 

@@ -12,7 +12,7 @@ from dealtrail.plans import catalog
 from dealtrail.plans.build import LOADED_AT, store_rebuilt
 from dealtrail.plans.migrations import evolve_table
 from dealtrail.plans.models import Models
-from dealtrail.plans.snapshots import checked_history, merge_snapshot, states_known_at
+from dealtrail.plans.snapshots import checked_history, latest_snapshot, merge_snapshot
 from dealtrail.queries.common import QUARTERLY_RUNS, RUN_TIME
 from dealtrail.sources.raw import parquet_source
 from dealtrail.sources.tables import Warehouse
@@ -24,11 +24,15 @@ def snapshot_person_history(
     target: str | None = None,
     run_times: Sequence[datetime] = QUARTERLY_RUNS,
 ) -> DataFrame:
-    """Merge a snapshot per run time into the stored person history; check and return it."""
+    """Merge a snapshot per run time into the stored person history; check and return it.
+
+    After a stop it carries on from the last snapshot that ``target`` holds.
+    """
     warehouse = Warehouse(spark, target)
     edits = parquet_source(spark, data_dir)("crm_person_change")
     for run_time in run_times:
-        merge_snapshot(warehouse, states_known_at(edits, run_time), run_time)
+        if run_time >= latest_snapshot(warehouse):
+            merge_snapshot(warehouse, history.states_known_at(edits, run_time), run_time)
     return checked_history(warehouse)
 
 

@@ -6,7 +6,6 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dealtrail.functions.frames import stack
 from dealtrail.operators.channels import with_channel
 from dealtrail.operators.marts import FUNNEL_RATES
 from dealtrail.plans.models import Models
@@ -34,7 +33,7 @@ def staging_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def unified_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failures and status of each declared check on the eight unified tables."""
     models = Models.from_parquet(spark, data_dir)
-    return quality_report(spark, declared.UNIFIED_CHECKS, models.table)
+    return quality_report(spark, declared.UNIFIED_CHECKS, models.checked_table)
 
 
 def derived_quality_report(
@@ -70,13 +69,7 @@ def check_metric_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def row_count_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily rows of events, ad metrics and touches, flagged when 30% off their seven-day mean."""
-    models = Models.from_parquet(spark, data_dir)
-    watched = (
-        ("web_event", models.raw("web_event"), "event_timestamp"),
-        ("search_campaign_stats", models.raw("search_campaign_stats"), "report_date"),
-        ("unf_touchpoint", models.touches, "touchpoint_at"),
-    )
-    return monitors.row_count_anomalies(stack(monitors.daily_row_counts(*one) for one in watched))
+    return monitors.row_count_anomalies(Models.from_parquet(spark, data_dir).daily_volumes)
 
 
 def null_rates(spark: SparkSession, data_dir: str) -> DataFrame:

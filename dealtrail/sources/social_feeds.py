@@ -91,6 +91,7 @@ DELIVERY_COLUMNS = "synced_at timestamp_ntz, file_name string, line_number bigin
 QUARANTINE = TableSpec(
     "quarantine_social_ad_feed",
     f"{RAW_SCHEMAS['social_ad_feed']}, verdict string, bad_field string",
+    key=("file_name", "line_number"),
 )
 
 

@@ -1,4 +1,4 @@
-"""What the queries return, stated in plain DuckDB SQL over the raw tables.
+"""Assembling the DuckDB SQL that states what each query returns from the raw tables.
 
 The statements use the most direct windows and joins and give no thought to scale, which makes
 them an independent test of the Spark code. A file may select from another file by its name. With
@@ -12,7 +12,9 @@ import re
 from collections.abc import Mapping
 from pathlib import Path
 
-FOLDER = Path(__file__).parent
+from dealtrail import queries
+
+FOLDER = Path(queries.__file__).with_name("sql")
 
 
 def statement(name: str, *more_folders: Path) -> str:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from dealtrail.functions.frames import stack
 from dealtrail.operators import attribution, credit_reports, lookback
 from dealtrail.plans.models import Models
-from dealtrail.queries import find, sql
+from dealtrail.queries import find
+from tests import statements as sql
 from tests.compare import assert_same_rows, run_sql
 from tests.rows import at, contact, deal, source, values, visit
 

@@ -5,8 +5,9 @@ import shlex
 import pytest
 
 from dealtrail.cli import main
-from dealtrail.plans.catalog import META_AD_DAYS, PERSON_FEATURES, PERSON_HISTORY
+from dealtrail.plans.catalog import META_AD_DAYS, PERSON_FEATURES, PERSON_HISTORY, SCORES
 from dealtrail.streaming.crm import PERSON_STATES
+from tests.rows import values
 
 
 @pytest.fixture
@@ -53,6 +54,7 @@ def test_preview_and_ready_made_queries(spark, run, tmp_path):
     [
         ("query {source} --name nothing", "choose from"),
         ("build {source} {target} --select marts", "never built"),
+        ("query {source} {target} --name stage_leads", "stores nothing"),
         ("freshness", "give --source"),
     ],
 )
@@ -70,3 +72,20 @@ def test_jobs_that_keep_their_own_tables(spark, run, warehouse, small_tables, tm
     run("restate {source} {target} --since 2024-01-01 --run-time 2024-02-01")
     for spec in (PERSON_STATES, PERSON_HISTORY, META_AD_DAYS, PERSON_FEATURES):
         assert not warehouse.table(spec).read().isEmpty()
+
+
+def test_a_day_from_the_build_to_scores_incidents_and_publication(spark, run, warehouse, tmp_path):
+    when, tables = "--run-time 2024-04-01", "unified features feat_account_signals outcomes"
+    run(f"daily {{source}} {{target}} {when} --social-ads --person-versions --select {tables}")
+    assert run(f"score {{target}} {when}")[0] == 2
+    assert run("train {target} --until 2024-02-01")[0] == run(f"score {{target}} {when}")[0] == 0
+    assert values(warehouse.table(SCORES).read().select("model_name").distinct(), "model_name") == [
+        "churn",
+        "lead",
+    ]
+    assert not warehouse.table(PERSON_HISTORY).read().isEmpty()
+    assert "row_count" in run(f"monitor {{source}} {{target}} {when} --rows 1000")[1]
+    assert "published unf_daily_ad_spend" in run("publish {target} --destination {folder}")[1]
+    spend = spark.read.parquet(str(tmp_path / "folder" / "unf_daily_ad_spend"))
+    assert spend.select("platform").distinct().count() == 3
+    assert run("compact {target}") == (0, "")

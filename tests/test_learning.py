@@ -1,23 +1,28 @@
 """Estimates and learned models, against brute force and held-out outcomes."""
 
 from collections import Counter
-from itertools import groupby, pairwise, product
+from datetime import date
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from dealtrail.errors import BadArgument
 from dealtrail.functions.frames import literal_rows
 from dealtrail.learning import markov
 from dealtrail.learning.channel_weights import PENALTY
+from dealtrail.learning.passage import wins_through
 from dealtrail.learning.scoring import CHURN_SCORER, LEAD_SCORER, Scorer
-from dealtrail.learning.sparse import inverse_entries
+from dealtrail.plans.catalog import SCORES
 from dealtrail.plans.models import Models
-from dealtrail.queries import learning, sql
+from dealtrail.plans.scores import score_new_weeks
+from dealtrail.queries import learning
 from dealtrail.queries.marts import approx_channel_reach
+from tests import statements as sql
 from tests.compare import assert_same_rows, run_sql
-from tests.rows import contact, deal, source, values, visit
+from tests.rows import at, contact, deal, source, values, visit
 
 
 def stated(name, folder):
@@ -76,8 +81,8 @@ def win_chance(steps: Counter, removed: str | None) -> float:
     return np.linalg.solve(np.eye(len(states)) - moves[:, :-1], moves[:, -1])[states.index("start")]
 
 
-@pytest.mark.parametrize("tables, dense_limit", [("awkward_tables", 2000), ("medium_tables", 30)])
-def test_markov_effects_equal_solving_the_chain_per_removal(spark, request, tables, dense_limit):
+@pytest.mark.parametrize("tables, limit", [("awkward_tables", 2000), ("medium_tables", 30)])
+def test_markov_effects_equal_solving_the_chain_per_removal(spark, request, tables, limit):
     folder = request.getfixturevalue(tables)
     journeys = closed_journeys(folder)
     paths = [
@@ -90,7 +95,7 @@ def test_markov_effects_equal_solving_the_chain_per_removal(spark, request, tabl
     won = float(sum(one[0]["deal_amount"] or 0 for one in journeys if one[0]["is_won"]))
 
     models = Models.from_parquet(spark, folder)
-    found = markov.attribute_markov(models.touches, models.windows, dense_limit).collect()
+    found = markov.attribute_markov(models.touches, models.windows, limit).collect()
     assert sorted(row[:2] for row in found) == sorted(deals.items())
     for row in found:
         share = effects[row.channel_id] / sum(effects.values())
@@ -105,33 +110,19 @@ def test_markov_credit_is_zero_when_nothing_was_won(spark):
     assert found == [("none__none", 1, 0.0, 0.0, 0.0)]
 
 
-@pytest.mark.parametrize("size, density", [(6, 0.3), (13, 0.9)], ids=["by joins", "by panels"])
-def test_distributed_inversion_equals_the_plain_inverse(spark, monkeypatch, size, density):
-    monkeypatch.setattr("dealtrail.learning.dense.PANEL_CELLS", 5 * size)
-    chances, lots = np.random.default_rng(2).random((2, size, size))
-    dense = np.eye(size) - chances * (lots < density) / size
-    cells = list(product(range(size), repeat=2))
-    entries = [(str(i), str(j), float(dense[i, j])) for i, j in cells if dense[i, j]]
-    found = inverse_entries(
-        literal_rows(spark, entries, "i string, j string, value double"),
-        literal_rows(spark, [(str(i), str(j)) for i, j in cells], "i string, j string"),
-        dense_limit=0,
-    )
-    inverse = np.zeros((size, size))
-    for i, j, value in found.collect():
-        inverse[int(i), int(j)] = value
-    assert inverse == pytest.approx(np.linalg.inv(dense))
-
-
-def test_a_chain_of_a_thousand_states_is_inverted_in_memory(spark):
-    size, onward = 1000, 0.99
-    ring = spark.range(size).selectExpr(
-        "CAST(id AS string) AS i",
-        f"stack(2, string(id), 1D, string((id + 1) % {size}), -{onward}D) AS (j, value)",
-    )
-    found = inverse_entries(ring, ring.selectExpr("'0' AS i", "j")).collect()
-    visits = {str(steps): onward**steps / (1 - onward**size) for steps in range(size)}
-    assert {row.j: row.value for row in found} == pytest.approx(visits)
+def test_long_sticky_journeys_over_many_channels_equal_the_plain_inverse(spark):
+    random, steps = np.random.default_rng(2), Counter()
+    for outcome in ["won", "lost", "lost"] * 20:
+        path = [f"{number}__x" for number in random.zipf(1.3, 60) % 400]
+        steps.update(pairwise([*path, outcome]))
+        steps.update({(path[0], path[1]): 10**6, (path[1], path[0]): 10**6})
+    names = sorted({origin for origin, _ in steps})
+    counts = np.array([[steps[a, b] for b in [*names, "won", "lost"]] for a in names], float)
+    inverse = np.linalg.inv(np.diag(counts.sum(axis=1)) - counts[:, :-2])
+    expected = dict(zip(names, inverse @ counts[:, -2] / inverse.diagonal()))
+    taken = ((*ends, times) for ends, times in steps.items())
+    rows = literal_rows(spark, taken, "i string, j string, taken long")
+    assert dict(wins_through(rows).collect()) == pytest.approx(expected, rel=1e-7)
 
 
 def test_lead_scores_beat_recency_on_later_weeks(spark, medium_tables, warehouse):
@@ -166,8 +157,37 @@ def test_churn_risk_beats_volume_and_is_reusable(spark, medium_tables, warehouse
 
 def test_one_class_gives_equal_scores_and_no_model_gives_an_error(spark, warehouse):
     scorer = Scorer("trial", label="label", output="score", terms={"id": "id"}, baseline="id")
-    rows = spark.range(8).withColumn("label", F.lit(False))
+    day, cut_off = date(2024, 3, 1), date(2024, 1, 1)
+    rows = spark.range(8).withColumns({"label": F.lit(False), "as_of_date": F.lit(day)})
     with pytest.raises(LookupError):
-        scorer.score(rows, warehouse)
-    scorer.train(rows, warehouse)
-    assert values(scorer.score(rows, warehouse), "score") == pytest.approx([0.1] * 8)
+        scorer.score(rows, warehouse, day)
+    scorer.train(rows.withColumn("as_of_date", F.lit(cut_off)), warehouse, cut_off)
+    assert values(scorer.score(rows, warehouse, day), "score") == pytest.approx([0.1] * 8)
+    with pytest.raises(BadArgument):
+        scorer.score(rows, warehouse, date(2024, 1, 30))
+
+
+def test_a_stored_model_never_scores_the_weeks_it_learned_from(spark, small_tables, warehouse):
+    learning.lead_scoring_model(spark, small_tables, warehouse.root, train_until=date(2024, 11, 1))
+    again = learning.lead_scoring_model(spark, small_tables, warehouse.root)
+    assert LEAD_SCORER.trained_through(warehouse) == date(2024, 9, 1)
+    assert_same_rows(again, learning.lead_scoring_model(spark, small_tables))
+
+
+def test_stored_features_are_scored_once_per_week(spark, small_tables, warehouse, monkeypatch):
+    scores = learning.score_stored_features(spark, small_tables, warehouse.root)
+    queries = {"lead": learning.lead_scoring_model, "churn": learning.account_churn_model}
+    for name, query in queries.items():
+        expected = {row[:2]: row[-1] for row in query(spark, small_tables).collect()}
+        found = {(row[1], row[2]): row.score for row in scores.collect() if row.model_name == name}
+        assert {key: found[key] for key in expected} == pytest.approx(expected, abs=1e-3)
+        assert all(day > date(2024, 12, 2) for _, day in found.keys() - expected.keys())
+        assert (len(found) > len(expected)) == (name == "churn")
+    runs = scores.selectExpr("as_of_date <= '2024-11-01' AS early", "scored_at").distinct()
+    assert dict(runs.collect()) == {True: at("2024-11-01 06:00"), False: at("2025-01-01 06:00")}
+
+    monkeypatch.delattr(Scorer, "train")
+    score_new_weeks(warehouse, at("2025-01-01 07:00"))
+    with pytest.raises(BadArgument):
+        score_new_weeks(warehouse, at("2025-01-01 07:00"), since=date(2024, 9, 15))
+    assert_same_rows(warehouse.table(SCORES).read(), scores)
