@@ -116,7 +116,8 @@ def _models(spark: SparkSession, options: Namespace) -> Models:
     """The models, read from the target where it holds them and derived where it doesn't."""
     warehouse = Warehouse(spark, options.target)
     stored = [name for name, step in STORED.items() if warehouse.table(step.spec).exists()]
-    return Build(_raw(spark, options), warehouse, options.run_time).models(stored)
+    raw, choices = _raw(spark, options), _model_options(options)
+    return Build(raw, warehouse, options.run_time, options=choices).models(stored)
 
 
 def _deliver(rows: DataFrame, options: Namespace) -> None:
@@ -209,7 +210,7 @@ def _check(spark: SparkSession, options: Namespace) -> bool:
     return _report(build.check(*options.select))
 
 
-@_command(needs="name column", takes="source target run-time rows")
+@_command(needs="name column", takes=f"source target run-time rows {_MODEL_OPTIONS}")
 def _violations(spark: SparkSession, options: Namespace) -> None:
     """Show what breaks the checks on one column of a table."""
     tables = _models(spark, options).table
@@ -220,7 +221,7 @@ def _violations(spark: SparkSession, options: Namespace) -> None:
                 check.violations(tables).show(options.rows, truncate=False)
 
 
-@_command(needs="target since", takes="source run-time table")
+@_command(needs="target since", takes=f"source run-time table {_MODEL_OPTIONS}")
 def _restate(spark: SparkSession, options: Namespace) -> None:
     """Recompute recent feature weeks after late data."""
     table = Warehouse(spark, options.target).table(STORED[options.table].spec)
@@ -265,7 +266,7 @@ def _monitor(spark: SparkSession, options: Namespace) -> None:
     _deliver(log.orderBy(log.incident_date.desc(), "severity"), options)
 
 
-@_command(needs="job files target", takes="source run-time every files-per-batch")
+@_command(needs="job files target", takes=f"source run-time every files-per-batch {_MODEL_OPTIONS}")
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Keep a live table current from raw Parquet files as they arrive."""
     warehouse, models = Warehouse(spark, options.target), _models(spark, options)
@@ -273,13 +274,13 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
     start_job(options.job, options.files, models, warehouse, *pace).awaitTermination()
 
 
-@_command(needs="name", takes="source target run-time rows")
+@_command(needs="name", takes=f"source target run-time rows {_MODEL_OPTIONS}")
 def _preview(spark: SparkSession, options: Namespace) -> None:
     """Show the first rows of any view or table without storing it."""
     _models(spark, options).preview(options.name, options.rows).show(options.rows, truncate=False)
 
 
-@_command(needs="statement", takes="source target run-time rows output")
+@_command(needs="statement", takes=f"source target run-time rows output {_MODEL_OPTIONS}")
 def _sql(spark: SparkSession, options: Namespace) -> None:
     """Run SQL over the staging and intermediate views and the stored tables."""
     models = _models(spark, options)

@@ -56,9 +56,10 @@ def test_shuffled_deliveries_and_a_stop_right_after_a_commit(
     models, commit = Models.from_parquet(spark, awkward_tables), StoredTable._commit
     first, second, third = models.raw(STREAM_JOBS[job].source).randomSplit([1.0] * 3, seed=4)
 
-    def commit_and_stop(*arguments):
-        commit(*arguments)
-        raise InterruptedError
+    def commit_and_stop(table, *arguments):
+        commit(table, *arguments)
+        if table.path.startswith(warehouse.root):
+            raise InterruptedError
 
     deliver(job, first, models)
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
