@@ -33,7 +33,10 @@ def search_ad_metrics(stats: DataFrame) -> DataFrame:
 
 
 def daily_ad_spend(metrics: DataFrame) -> DataFrame:
-    """The unified spend table. Spend is rounded to cents only here, after summing."""
+    """The unified spend table. Spend is rounded to cents only here, after summing.
+
+    A conversion count too large for its column is null, so that one absurd line stops no build.
+    """
     return metrics.select(campaign_key(), "*").selectExpr(
         "campaign_key",
         "platform",
@@ -41,7 +44,7 @@ def daily_ad_spend(metrics: DataFrame) -> DataFrame:
         "impressions AS impressions_count",
         "clicks AS clicks_count",
         "CAST(spend_amount AS decimal(18,2)) AS spend_amount",
-        "CAST(conversions_count AS decimal(18,6)) AS conversions_count",
+        "try_cast(conversions_count AS decimal(18,6)) AS conversions_count",
         "CAST(conversions_value_amount AS decimal(18,6)) AS conversions_value_amount",
     )
 
