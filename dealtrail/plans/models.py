@@ -10,6 +10,7 @@ from functools import cached_property, wraps
 from pyspark.sql import DataFrame, SparkSession
 
 from dealtrail.errors import NotFound
+from dealtrail.functions.concurrency import run_together
 from dealtrail.functions.frames import stack
 from dealtrail.operators import (
     ads,
@@ -265,10 +266,15 @@ class Models(Options):
             return self.touches
         return materialize(touches.with_current_account(self.touches, self.persons), "touches")
 
+    def _touches_and_labels(self) -> list[DataFrame]:
+        """Both take jobs of their own and neither needs the other, so those run side by side."""
+        names = ("account_touches", "channel_labels")
+        return run_together(self.events.sparkSession, lambda name: getattr(self, name), names)
+
     @cached_property
     def named_touches(self) -> DataFrame:
         """``account_touches`` with the name and group of their channel."""
-        return channels.with_channel_labels(self.account_touches, self.channel_labels)
+        return channels.with_channel_labels(*self._touches_and_labels())
 
     @cached_property
     def windows(self) -> DataFrame:
@@ -278,7 +284,8 @@ class Models(Options):
     @_published_as(catalog.ATTRIBUTION.name)
     def credit(self) -> DataFrame:
         """Linear credit per touch and deal."""
-        return attribution.attribute_linear(self.account_touches, self.windows, self.channel_labels)
+        credited, labels = self._touches_and_labels()
+        return attribution.attribute_linear(credited, self.windows, labels)
 
     @_published_as(catalog.ATTRIBUTION_BY_MODEL.name)
     def credit_by_model(self) -> DataFrame:
