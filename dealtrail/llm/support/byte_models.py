@@ -6,7 +6,7 @@ gives its history, and dropping the high byte the shorter n-gram to which it bac
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -46,7 +46,8 @@ def last_bytes(grams: np.ndarray, length: int) -> np.ndarray:
 def add_up(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct n-grams in order, with the sum of each column of ``counts``."""
     distinct, slots = np.unique(grams, return_inverse=True)
-    return distinct, np.column_stack([np.bincount(slots, side, len(distinct)) for side in counts.T])
+    sums = [np.bincount(slots, side, len(distinct)).astype(counts.dtype) for side in counts.T]
+    return distinct, np.column_stack(sums)
 
 
 class Level(NamedTuple):
@@ -55,6 +56,7 @@ class Level(NamedTuple):
     ``kept`` is what an n-gram predicts itself, and ``passed`` what it leaves to shorter ones.
     """
 
+    length: int
     grams: np.ndarray
     kept: np.ndarray
     passed: np.ndarray
@@ -63,19 +65,14 @@ class Level(NamedTuple):
 class LikelihoodRatio:
     """The log-probability of a byte under the second model, less that under the first."""
 
-    def __init__(self, levels: Sequence[Level]):
-        """``levels`` go from single bytes, which back off to the uniform distribution, upwards."""
+    def __init__(self, levels: Iterable[Level]):
+        """``levels`` go down to single bytes, which back off to the uniform distribution."""
         self._levels = []
         shorter, chances = np.zeros(1, np.uint64), np.full((1, 2), 1 / 256)
-        for length, (grams, kept, passed) in enumerate(levels, 1):
-            bounds = ragged.run_bounds(grams >> 8)
-            history, mass = ragged.owners(bounds), ragged.totals(kept + passed, bounds)
-            unseen = mass == 0
-            backoff = (ragged.totals(passed, bounds) + unseen) / (mass + unseen)
+        for length, (grams, own, weight, backoffs) in enumerate(_needed(levels), 1):
             below = chances[np.searchsorted(shorter, last_bytes(grams, length - 1))]
-            shorter, chances = grams, kept / (mass + unseen)[history] + backoff[history] * below
-            histories = grams[bounds[:-1]] >> 8
-            self._levels.append((length, _Ratios(grams, chances), _Ratios(histories, backoff)))
+            shorter, chances = grams, own + weight * below
+            self._levels.append((length, _Ratios(grams, chances), backoffs))
 
     def of(self, grams: np.ndarray) -> np.ndarray:
         """The ratio for the last byte of each n-gram, given the longest history that was seen."""
@@ -89,6 +86,28 @@ class LikelihoodRatio:
         return result
 
 
+def _needed(levels: Iterable[Level]) -> list[tuple]:
+    """From single bytes upwards: n-grams, their own chance and backoff weight, and the histories.
+
+    Most n-grams are too rare to keep any mass, and backing off gives exactly their chance. Those
+    are left out, unless a longer one builds on them.
+    """
+    tables, longer = [], np.empty(0, np.uint64)
+    for length, grams, kept, passed in levels:
+        bounds = ragged.run_bounds(grams >> 8)
+        weight = ragged.totals(passed, bounds)
+        weight[weight == 0] = 1
+        mass = weight + ragged.totals(kept, bounds)
+        weight /= mass
+        needed = kept.any(axis=1)
+        needed[np.searchsorted(grams, last_bytes(longer, length))] = True
+        longer, history = grams[needed], ragged.owners(bounds)[needed]
+        telling = weight[:, 0] != weight[:, 1]
+        backoffs = _Ratios(grams[bounds[:-1][telling]] >> 8, weight[telling])
+        tables.insert(0, (longer, kept[needed] / mass[history], weight[history], backoffs))
+    return tables
+
+
 class _Ratios:
     def __init__(self, keys: np.ndarray, pairs: np.ndarray):
         self._keys = pd.Index(keys)

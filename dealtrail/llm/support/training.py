@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -11,11 +12,11 @@ from typing import Protocol
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealtrail.llm.support.batches import add_columns, map_batches
-from dealtrail.llm.support.byte_models import LikelihoodRatio, add_up
+from dealtrail.llm.support.byte_models import Level, LikelihoodRatio
 from dealtrail.sources.scratch import materialize, scratch_scope
 
 FOLDS = 4
@@ -28,8 +29,8 @@ class Method(Protocol):
     def ngrams(self, texts: pa.Array) -> np.ndarray:
         """Every occurrence of an n-gram in the texts."""
 
-    def smooth(self, grams: np.ndarray, counts: np.ndarray) -> LikelihoodRatio:
-        """The models for sorted n-grams with a count in negative and in positive examples."""
+    def smooth(self, grams: np.ndarray, counts: np.ndarray) -> Iterator[Level]:
+        """The models' levels, from sorted n-grams counted in negative and in positive examples."""
 
     def evidence(self, model: LikelihoodRatio, texts: pa.Array) -> np.ndarray:
         """Each text's length-normalised log-likelihood difference."""
@@ -55,7 +56,7 @@ class Classifier:
     slope: float
     intercept: float
 
-    def apply(self, rows: DataFrame, text, evidence: str, chance: str) -> DataFrame:
+    def apply(self, rows: DataFrame, text: Column | str, evidence: str, chance: str) -> DataFrame:
         """Add a text column's evidence and its chance of being positive under the given names."""
         shared = rows.sparkSession.sparkContext.broadcast(self)
         columns = f"{evidence} double, {chance} double"
@@ -85,10 +86,11 @@ def fit(method: Method, texts: DataFrame, labelled: DataFrame, bound: SampleBoun
     with scratch_scope(spark):
         labelled = labelled.select("text_hash", "text_bytes", "label").dropna().distinct()
         labelled = materialize(labelled, "labelled")
-        sizes = dict(labelled.groupBy("label").count().collect())
-        sample = materialize(_draw(texts, labelled, bound), "sample")
+        sizes = Counter(dict(labelled.groupBy("label").count().collect()))
+        sample = materialize(_draw(texts, labelled, sizes, bound), "sample")
         counted = map_batches(sample, partial(_count, method), "gram long, part int, n long")
-        counts = counted.groupBy("gram", "part").agg(F.sum("n").alias("n")).toArrow()
+        by_part = (F.expr(f"float(sum(if(part = {part}, n, 0)))") for part in range(2 * FOLDS))
+        counts = counted.groupBy("gram").agg(*by_part).toArrow()
         others = [_model(method, counts, without_fold=fold) for fold in range(FOLDS)]
         shared = spark.sparkContext.broadcast(others)
         cross_score = partial(_cross_score, method, shared)
@@ -97,12 +99,15 @@ def fit(method: Method, texts: DataFrame, labelled: DataFrame, bound: SampleBoun
     return Classifier(method, _model(method, counts), *_calibrate(held_out, sizes))
 
 
-def _draw(texts: DataFrame, labelled: DataFrame, bound: SampleBound) -> DataFrame:
+def _draw(texts: DataFrame, labelled: DataFrame, sizes: Counter, bound: SampleBound) -> DataFrame:
     """Per class the texts with the least hashes that fit; ``part`` is 2 * fold + label."""
 
     def of_class(label: bool) -> pa.Table:
         fitting = labelled.where(f"label = {label} AND text_bytes <= {bound.text_bytes}")
-        first = fitting.orderBy("text_hash").limit(bound.texts).toArrow()
+        # Hashes are uniform, so a range that holds several times enough of them is all to sort.
+        highest = min(2**64 * 4 * (bound.texts + 10) // (sizes[label] + 1), 2**64 - 1) - 2**63
+        lowest = fitting.where(F.col("text_hash") <= highest).orderBy("text_hash")
+        first = lowest.limit(bound.texts).toArrow()
         return first.filter(np.cumsum(first["text_bytes"].to_numpy()) <= bound.text_bytes)
 
     chosen = texts.sparkSession.createDataFrame(pa.concat_tables(map(of_class, (False, True))))
@@ -129,13 +134,17 @@ def _cross_score(method: Method, models: Broadcast, batch: pa.RecordBatch) -> It
 
 
 def _model(method: Method, counts: pa.Table, without_fold: int = -1) -> LikelihoodRatio:
-    counts = counts.filter(counts["part"].to_numpy() // 2 != without_fold)
-    grams, parts, times = (column.to_numpy() for column in counts.columns)
-    by_class = times[:, None] * (parts[:, None] % 2 == (0, 1))
-    return method.smooth(*add_up(grams.view(np.uint64), by_class))
+    """The models from a table of n-grams with one column of counts per part."""
+    grams, by_class = counts["gram"].to_numpy().view(np.uint64), np.zeros((len(counts), 2), "f4")
+    for part, column in enumerate(counts.columns[1:]):
+        if part // 2 != without_fold:
+            by_class[:, part % 2] += column.to_numpy()
+    order = np.argsort(grams)
+    order = order[by_class.any(axis=1)[order]]
+    return LikelihoodRatio(method.smooth(grams[order], by_class[order]))
 
 
-def _calibrate(held_out: pa.Table, class_sizes: dict[bool, int]) -> tuple[float, float]:
+def _calibrate(held_out: pa.Table, class_sizes: Counter) -> tuple[float, float]:
     """Platt's logistic fit, with each class weighted back to its share of all labelled texts."""
     held_out = held_out.sort_by([("evidence", "ascending"), ("label", "ascending")])
     evidence, labels = held_out["evidence"].to_numpy(), held_out["label"].to_numpy().astype(int)

@@ -8,6 +8,7 @@ text consists mostly of ordinary words, so its likelihood mixes the two models w
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from math import log
 
@@ -51,15 +52,13 @@ class KneserNey:
         """The n-grams of every word of the texts."""
         return self._spell(texts, split_words(texts, ALPHANUMERIC), slice(None))[0]
 
-    def smooth(self, grams: np.ndarray, counts: np.ndarray) -> LikelihoodRatio:
+    def smooth(self, grams: np.ndarray, counts: np.ndarray) -> Iterator[Level]:
         """Discount the counts; a shorter n-gram counts the different bytes that it follows."""
-        levels = []
         for length in range(self.order, 0, -1):
             passed = np.minimum(counts, self.discount)
-            levels.insert(0, Level(grams, counts - passed, passed))
-            seen = counts > 0 if length - 1 > self.shared_order else np.ones_like(counts)
+            yield Level(length, grams, counts - passed, passed)
+            seen = np.sign(counts) if length - 1 > self.shared_order else np.ones_like(counts)
             grams, counts = byte_models.add_up(byte_models.last_bytes(grams, length - 1), seen)
-        return LikelihoodRatio(levels)
 
     def evidence(self, model: LikelihoodRatio, texts: pa.Array) -> np.ndarray:
         """Each text's toxic less its ordinary log-likelihood, per word."""

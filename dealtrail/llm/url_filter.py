@@ -7,7 +7,7 @@ the chance of a block.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
 
@@ -41,13 +41,11 @@ class WittenBell:
         """The n-grams of the URLs."""
         return byte_models.byte_ngrams(*ragged.flat_bytes(texts), self.order)[0]
 
-    def smooth(self, grams: np.ndarray, counts: np.ndarray) -> LikelihoodRatio:
+    def smooth(self, grams: np.ndarray, counts: np.ndarray) -> Iterator[Level]:
         """Every n-gram keeps its count, and adds one to the weight of the shorter history."""
-        levels = []
         for length in range(self.order, 0, -1):
-            levels.insert(0, Level(grams, counts, np.minimum(counts, 1)))
+            yield Level(length, grams, counts, np.sign(counts))
             grams, counts = byte_models.add_up(byte_models.last_bytes(grams, length - 1), counts)
-        return LikelihoodRatio(levels)
 
     def evidence(self, model: LikelihoodRatio, texts: pa.Array) -> np.ndarray:
         """Each URL's rejected less its accepted log-likelihood, per byte."""
