@@ -43,17 +43,9 @@ def encode(documents: DataFrame, tokenizer: BytePairs, packed: bool = False) ->
     integers, as training loaders read them. A null or empty text has none.
     """
     shared = documents.sparkSession.sparkContext.broadcast(tokenizer)
-
-    def compute(texts: pa.Array) -> list:
-        encoded = [shared.value.encode(text or "") for text in texts.to_pylist()]
-        counts = np.array([len(ids) for ids in encoded], np.int64) // ID_TYPE.itemsize
-        if packed:
-            return [counts, encoded]
-        ids = np.frombuffer(b"".join(encoded), ID_TYPE)
-        return [counts, pa.LargeListArray.from_arrays(bounds_of(counts), ids)]
-
-    columns = f"n_tokens long, token_ids {'binary' if packed else 'array<int>'}"
-    return add_columns(documents, compute, columns, "text")
+    return add_columns(
+        documents, lambda texts: shared.value.encode_batch(texts, packed), _ids(packed), "text"
+    )
 
 
 def decode(rows: DataFrame, tokenizer: BytePairs) -> DataFrame:
@@ -61,16 +53,25 @@ def decode(rows: DataFrame, tokenizer: BytePairs) -> DataFrame:
 
     Null gives an empty text, unknown ids are skipped, and bytes that aren't UTF-8 become U+FFFD.
     """
-    shared = rows.sparkSession.sparkContext.broadcast(pa.array([*tokenizer.tokens, b""]))
-    unknown = len(tokenizer.tokens)
+    shared = rows.sparkSession.sparkContext.broadcast(tokenizer)
+    return add_columns(
+        rows, lambda ids: [shared.value.decode_batch(ids)], "decoded string", "token_ids"
+    )
 
-    def compute(column: pa.Array) -> list:
-        ids, bounds = _flat_ids(column)
-        data, offsets = flat_bytes(shared.value.take(np.minimum(ids, unknown)))
-        contents = binary_column(data, offsets[bounds]).to_pylist()
-        return [[content.decode(errors="replace") for content in contents]]
 
-    return add_columns(rows, compute, "decoded string", "token_ids")
+def round_trip(documents: DataFrame, tokenizer: BytePairs, packed: bool = False) -> DataFrame:
+    """``encode`` and then ``decode``, with one Python worker per task instead of two."""
+    shared = documents.sparkSession.sparkContext.broadcast(tokenizer)
+
+    def compute(texts: pa.Array) -> list:
+        counts, ids = shared.value.encode_batch(texts, packed)
+        return [counts, ids, shared.value.decode_batch(ids)]
+
+    return add_columns(documents, compute, f"{_ids(packed)}, decoded string", "text")
+
+
+def _ids(packed: bool) -> str:
+    return f"n_tokens long, token_ids {'binary' if packed else 'array<int>'}"
 
 
 def _flat_ids(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -125,6 +126,22 @@ class BytePairs:
             special,
         )
 
+    def encode_batch(self, texts: pa.Array, packed: bool) -> tuple[np.ndarray, pa.Array]:
+        """Every text's number of tokens, and their ids."""
+        encoded = [self.encode(text or "") for text in texts.to_pylist()]
+        counts = np.array([len(ids) for ids in encoded], np.int64) // ID_TYPE.itemsize
+        ids, bounds = np.frombuffer(b"".join(encoded), ID_TYPE), bounds_of(counts)
+        if packed:
+            return counts, binary_column(ids, bounds)
+        return counts, pa.ListArray.from_arrays(bounds, ids.view("<i4"))
+
+    def decode_batch(self, column: pa.Array) -> list[str]:
+        """The text of every list of ids, packed or not."""
+        ids, bounds = _flat_ids(column)
+        data, offsets = flat_bytes(self._spellings.take(np.minimum(ids, len(self.tokens))))
+        contents = binary_column(data, offsets[bounds]).to_pylist()
+        return [content.decode(errors="replace") for content in contents]
+
     def encode(self, text: str) -> bytes:
         """The packed ids of a text, in which a special text stands for its own token."""
         encoded = []
@@ -178,6 +195,11 @@ class BytePairs:
         automaton.make_automaton()
         return automaton
 
+    @cached_property
+    def _spellings(self) -> pa.Array:
+        """The bytes of every token, and after them none, for unknown ids."""
+        return pa.array([*self.tokens, b""])
+
     @cached_property
     def _around_special(self) -> regex.Pattern:
         longest_first = sorted(self._special, key=len, reverse=True)

@@ -106,8 +106,7 @@ def byte_pair_round_trip(
 ) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of what they decode to."""
     tokenizer = bpe.BytePairs.from_file(tokenizer_file(BYTE_PAIR_FILE, tokenizer_dir))
-    encoded = bpe.encode(_texts(spark, data_dir), tokenizer, packed=True)
-    return bpe.decode(encoded, tokenizer).select(
+    return bpe.round_trip(_texts(spark, data_dir), tokenizer, packed=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),

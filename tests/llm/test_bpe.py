@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from dealtrail.errors import BadArgument
 from dealtrail.functions.frames import literal_rows
-from dealtrail.llm.bpe import BytePairs, decode, encode
+from dealtrail.llm.bpe import BytePairs, decode, encode, round_trip
 from dealtrail.llm.queries import BYTE_PAIR_FILE, read_table, tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, by_id, numbered
 
@@ -69,7 +69,9 @@ def test_every_character_is_cut_as_the_library_cuts_it(tokenizer, library):
 def test_documents_make_the_round_trip(spark, small_tables, tokenizer, library, packed):
     realistic = by_id(read_table(spark, small_tables, "documents"), "text")
     texts = [*ODD_TEXTS, "ab" * 50_000, *realistic]
-    rows = decode(encode(numbered(spark, texts), tokenizer, packed), tokenizer)
+    rows = round_trip(numbered(spark, texts), tokenizer, packed)
+    in_two_steps = decode(encode(numbered(spark, texts), tokenizer, packed), tokenizer)
+    assert by_id(in_two_steps, *rows.columns) == by_id(rows, *rows.columns)
     expected = [library.encode(text or "", add_special_tokens=False).ids for text in texts]
     assert by_id(rows, "n_tokens", "token_ids", "decoded") == [
         (len(ids), array("I", ids).tobytes() if packed else ids, text or "")
