@@ -54,7 +54,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every row's ``token_ids``, and whether they decode to exactly its text."""
     tokenizer = bpe.BytePairs.from_file(tokenizer_file(BYTE_PAIR_FILE))
-    decoded = bpe.decode(bpe.encode(docs.select("doc_id", "text"), tokenizer), tokenizer)
+    decoded = bpe.round_trip(docs.select("doc_id", "text"), tokenizer)
     lossless = (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("lossless")
     return decoded.select("doc_id", "n_tokens", "token_ids", lossless)
 
