@@ -40,7 +40,8 @@ def encode(documents: DataFrame, tokenizer: BytePairs, packed: bool = False) ->
     """Add ``n_tokens`` and ``token_ids`` to every row, whatever its id and however often it occurs.
 
     The ids are an array, or with ``packed`` a binary value of little-endian unsigned 32-bit
-    integers, as training loaders read them. A null or empty text has none.
+    integers, as training loaders read them. A null or empty text has none, and a long one is never
+    truncated. Columns of these two names are replaced, and an empty table stays empty.
     """
     shared = documents.sparkSession.sparkContext.broadcast(tokenizer)
     return add_columns(

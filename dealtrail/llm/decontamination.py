@@ -44,7 +44,8 @@ def build_index(documents: DataFrame, path: str | None = None) -> DataFrame:
     """Index every word of every row, and store the index in a new folder or in scratch space.
 
     Words are runs of digits, letters and non-ASCII characters, with A-Z lower-cased. A null text
-    has none. Repeated rows and rows without an id are indexed like any other.
+    has none. Repeated rows and rows without an id are indexed like any other, and a text
+    longer than a segment is indexed whole. Other columns are ignored; no rows give an empty index.
     """
     spark = documents.sparkSession
     path = path or scratch_path(spark, "word-index")
@@ -66,6 +67,8 @@ def find_matches(
     touch are merged into a row of ``doc_id``, ``text_hash``, ``item_id`` as a string, and the word
     numbers ``start`` and ``end`` (from 0, exclusive). Repeated rows repeat their matches.
 
+    An item without words matches nothing, and a repeated item counts once.
+
     Windows are broadcast in blocks of about ``windows_per_block``, and each block reads the index
     once. Where an item spans blocks its passages may overlap.
     """

@@ -22,7 +22,11 @@ SECTION_END_BELOW = "2"
 
 
 def fingerprint(documents: DataFrame) -> DataFrame:
-    """Add ``tree`` and its root, ``fingerprint``, to every row, repeated or without an id too."""
+    """Add ``tree`` and its root, ``fingerprint``, to every row, repeated or without an id too.
+
+    A null text has the tree of the empty one, and a long one is hashed whole. Columns of these two
+    names are replaced, and an empty table stays empty.
+    """
     trees = documents.withColumn("tree", merkle_tree(F.col("text")))
     return trees.withColumn("fingerprint", F.col("tree.hash"))
 

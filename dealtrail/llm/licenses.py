@@ -58,7 +58,8 @@ def scan_licenses(
     characters from 0.
 
     Rows are scanned on their own, whatever their id. A text without a match, such as a null or
-    empty one, has an empty list and a null licence and similarity.
+    empty one, has an empty list and a null licence and similarity. Long texts are scanned whole,
+    columns of these three names are replaced, and an empty table stays empty.
     """
     scanner = Scanner(standard_templates() if templates is None else templates, threshold)
     shared = documents.sparkSession.sparkContext.broadcast(scanner)

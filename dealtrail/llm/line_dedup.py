@@ -65,7 +65,8 @@ def apply_bitmaps(documents: DataFrame, bitmaps: DataFrame) -> DataFrame:
     """Every row with only its kept lines as ``text``, plus ``n_lines`` and ``n_dropped``.
 
     A null or empty text is one empty line and stays as it is. A text that loses every line
-    becomes empty.
+    becomes empty, and no text or line is too long. Columns named like the two counts are replaced,
+    all others pass through, and an empty table stays empty.
     """
     rows = with_findings(documents, bitmaps).selectExpr(
         "row", "keep_runs", r"split(coalesce(row.text, ''), '\n') AS lines"

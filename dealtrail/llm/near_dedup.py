@@ -36,7 +36,8 @@ def near_duplicate_groups(
     Words are separated by ASCII white space, with A-Z lower-cased. A component is named by the
     least id that a chain of near copies reaches, and that document is kept. A text without words
     is linked with nothing. Rows that share an id are one document with all their links. A row
-    without an id has no component and is kept.
+    without an id has no component and is kept. Long texts are compared whole, other columns are
+    ignored, and no rows give no rows.
 
     A task compares two stripes of about ``stripe_shingles``, which doesn't affect the result.
     """

@@ -35,8 +35,9 @@ FIRST, LATER, NOWHERE = 0, 1, -1
 def count_tokens(documents: DataFrame, vocabulary: WordPieces) -> DataFrame:
     """Add ``n_words``, ``n_tokens`` and ``n_unknown`` to every row, repeated or without an id too.
 
-    A word that the vocabulary can't spell is one unknown token, and no word is too long. All
-    three counts are 0 for a null or blank text.
+    A word that the vocabulary can't spell is one unknown token, and no word or text is too long.
+    All three counts are 0 for a null or blank text. Columns of these names are replaced, and an
+    empty table stays empty.
     """
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
     columns = "n_words long, n_tokens long, n_unknown long"

@@ -104,7 +104,8 @@ def score_toxicity(
     """Add ``log_ratio``, the calibrated ``score``, and ``predicted``: 1 from ``threshold`` upwards.
 
     Only the text counts. One without words, or null, has a ratio of 0 and the score that goes
-    with it.
+    with it. Long texts are read whole, equal texts score equally, columns of these three names are
+    replaced, and an empty table stays empty.
     """
     scored = model.apply(documents, "text", "log_ratio", "score")
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

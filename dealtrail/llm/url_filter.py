@@ -95,6 +95,8 @@ def filter_urls(
 
     Also adds the model's ``log_ratio`` and ``block_chance``. Where no rule fits, a chance of at
     least ``threshold`` blocks. Without a ``model``, one is trained on the rows that rules judge.
+    Long URLs are read whole, columns named like the added ones are replaced, and an empty table
+    stays empty.
     """
     ruled = match_rules(pages, rules)
     scored = (model or train_url_model(ruled)).apply(ruled, _address(), "log_ratio", "block_chance")
