@@ -7,6 +7,8 @@ empty, long texts are processed whole, and no documents in gives no documents ou
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from dealtrail.llm.line_dedup import dedupe_lines
 from dealtrail.llm.near_dedup import drop_near_duplicates
 from dealtrail.llm.queries import BYTE_PAIR_FILE, read_table, tokenizer_file, toxicity_model
 from dealtrail.llm.toxicity import drop_toxic
+from dealtrail.session import start_session
 from dealtrail.sources.scratch import materialize
 
 
@@ -74,3 +77,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("source", help="folder of the documents, labels and benchmark tables")
+    parser.add_argument("output", help="new folder for the token ids, as Parquet")
+    folders = parser.parse_args()
+    run(start_session(), folders.source).write.parquet(folders.output)
+
+
+if __name__ == "__main__":
+    main()
