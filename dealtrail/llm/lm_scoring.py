@@ -104,7 +104,7 @@ class _Models:
 
     def count_words(self, rows: pa.Table) -> list:
         block = _Block(rows, self.blocks)
-        return block.words.request(block.number, block.weights[:, ragged.owners(block.bounds)])
+        return block.words.request(block.number, block.weights[:1, ragged.owners(block.bounds)])
 
     def count_ngrams(self, rows: pa.Table, word_answers: pa.Table) -> list:
         block = _Block(rows, self.blocks)
@@ -135,7 +135,7 @@ class _Models:
         return [block.ids, block.in_target, lengths, unknown, *bits, bits[0] - bits[1]]
 
     def _known(self, block: _Block, word_answers: pa.Table) -> np.ndarray:
-        return block.words.totals(word_answers, kinds=2)[0] >= self.min_target_count
+        return block.words.totals(word_answers, kinds=1)[0] >= self.min_target_count
 
     def _events(self, block: _Block, known: np.ndarray) -> tuple[Tally, np.ndarray, np.ndarray]:
         """What the models count, the text in which each event lies, and how often it counts.

@@ -18,9 +18,10 @@ from dealtrail.llm.support.batches import map_groups
 
 REQUEST = "block long, shard long, keys binary, counts binary"
 ANSWER = "block long, shard long, counts binary"
+BLOCKS_PER_SHARD = 4
 # The bits that tell a shard's keys apart. Shards grow in number and not in size, so at any scale
 # about one key in 200,000 shares its count with another.
-KEY_BITS = 36
+KEY_BITS = 38
 
 
 @dataclass(frozen=True)
@@ -32,8 +33,8 @@ class Tally:
 
     @classmethod
     def of(cls, hashes: np.ndarray, blocks: int) -> Tally:
-        """Shorten hashes to keys whose leading bits name one of at least ``blocks`` shards."""
-        bits = min(64, KEY_BITS + (blocks - 1).bit_length())
+        """Shorten hashes to keys whose leading bits name a shard, of enough for all ``blocks``."""
+        bits = min(64, KEY_BITS + ((blocks - 1) // BLOCKS_PER_SHARD).bit_length())
         return cls(*np.unique(hashes >> 64 - bits, return_inverse=True))
 
     def request(self, block: int, weights: np.ndarray) -> list:
