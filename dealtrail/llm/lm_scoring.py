@@ -63,7 +63,11 @@ def cross_entropy_difference(
 
     A row's own counts are left out while it is scored, so being in the target is no advantage.
     Repeated rows each count, repeats in ``target`` don't, and a row without an id is background
-    only. An empty target scores 0 throughout. Tasks work on about ``block_bytes`` of text at once.
+    only. An empty target scores 0 throughout. Long texts are scored whole, other columns are
+    ignored, and no rows give no rows.
+
+    Tasks work on about ``block_bytes`` of text at once, in some eighty times as much memory. Larger
+    blocks exchange fewer and fuller messages, so raise it for a corpus of terabytes.
     """
     if order < 1 or smoothing <= 0:
         raise BadArgument("the order and the smoothing must be positive")
