@@ -23,7 +23,7 @@ from dealtrail.functions.joins import skew_join
 from dealtrail.llm.support import ragged
 from dealtrail.llm.support.batches import map_group_pairs, map_groups
 from dealtrail.llm.support.findings import IDENTITY, identified
-from dealtrail.llm.support.shared_counts import REQUEST, Tally, answer
+from dealtrail.llm.support.shared_counts import HOP_BITS, REQUEST, Route, Tally, answer
 from dealtrail.llm.support.words import (
     ALPHANUMERIC,
     NO_HISTORY,
@@ -52,6 +52,7 @@ def cross_entropy_difference(
     min_target_count: int = 2,
     smoothing: float = 2000.0,
     block_bytes: int = BLOCK_BYTES,
+    hop_bits: int = HOP_BITS,
 ) -> DataFrame:
     """Score every row against the documents whose ``doc_id`` is in ``target``; lower is closer.
 
@@ -66,21 +67,25 @@ def cross_entropy_difference(
     only. An empty target scores 0 throughout. Long texts are scored whole, other columns are
     ignored, and no rows give no rows.
 
-    Tasks work on about ``block_bytes`` of text at once, in some eighty times as much memory. Larger
-    blocks exchange fewer and fuller messages, so raise it for a corpus of terabytes.
+    Tasks work on about ``block_bytes`` of text at once, in some eighty times as much memory, and
+    exchange its counts with at most ``2 ** hop_bits`` shards.
     """
-    if order < 1 or smoothing <= 0:
-        raise BadArgument("the order and the smoothing must be positive")
+    if min(order, smoothing, block_bytes, hop_bits) <= 0:
+        raise BadArgument("the order, the smoothing and the sizes of tasks must be positive")
     size = documents.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES)).first()[0]
-    models = _Models(order, min_target_count, smoothing, ceil((size or 1) / block_bytes))
+    route = Route(ceil((size or 1) / block_bytes), hop_bits)
+    models = _Models(order, min_target_count, smoothing, route)
     # Marks travel beside the texts, which saves shuffling all text for a join with the target.
     marks = skew_join(identified(documents), target.select("doc_id"), "doc_id", "left_semi")
     rows = stack([identified(documents, "text"), marks.withColumn("mark", F.lit(True))])
-    block = F.pmod(F.xxhash64(*IDENTITY), F.lit(models.blocks)).alias("block")
+    block = F.pmod(F.xxhash64(*IDENTITY), F.lit(route.blocks)).alias("block")
     blocks = rows.select(block, "doc_id", "text", "mark").repartition("block")
 
-    words = answer(map_groups(blocks, ["block"], models.count_words, REQUEST))
-    grams = answer(map_group_pairs(blocks, words, "block", models.count_ngrams, REQUEST))
+    def totals(requests: DataFrame) -> DataFrame:
+        return answer(requests, route).withColumnRenamed("sender", "block")
+
+    words = totals(map_groups(blocks, ["block"], models.count_words, REQUEST))
+    grams = totals(map_group_pairs(blocks, words, "block", models.count_ngrams, REQUEST))
     answers = stack([words.withColumn("of_words", F.lit(True)), grams])
     return map_group_pairs(blocks, answers, "block", models.score, SCORE)
 
@@ -88,7 +93,7 @@ def cross_entropy_difference(
 class _Block:
     """A block's documents; ``weights`` has a row for the target and one for the background."""
 
-    def __init__(self, rows: pa.Table, blocks: int):
+    def __init__(self, rows: pa.Table, route: Route):
         is_text = pc.is_null(rows["mark"])
         texts, marked = rows.filter(is_text), rows["doc_id"].filter(pc.invert(is_text))
         self.number, self.ids = rows["block"][0].as_py(), texts["doc_id"].combine_chunks()
@@ -96,7 +101,7 @@ class _Block:
         self.weights = np.stack((np.asarray(self.in_target), np.ones(len(texts))))
         words = split_words(texts["text"], ALPHANUMERIC, PUNCTUATION)
         self.hashes, self.bounds = words.hashes, words.bounds
-        self.words = Tally.of(words.hashes, blocks)
+        self.words = Tally.of(words.hashes, route)
 
 
 @dataclass(frozen=True)
@@ -104,19 +109,20 @@ class _Models:
     order: int
     min_target_count: int
     smoothing: float
-    blocks: int
+    route: Route
 
     def count_words(self, rows: pa.Table) -> list:
-        block = _Block(rows, self.blocks)
-        return block.words.request(block.number, block.weights[:1, ragged.owners(block.bounds)])
+        block = _Block(rows, self.route)
+        in_target = block.weights[:1, ragged.owners(block.bounds)]
+        return block.words.request(self.route, block.number, in_target)
 
     def count_ngrams(self, rows: pa.Table, word_answers: pa.Table) -> list:
-        block = _Block(rows, self.blocks)
+        block = _Block(rows, self.route)
         tally, owner, times = self._events(block, self._known(block, word_answers))
-        return tally.request(block.number, block.weights[:, owner] * times)
+        return tally.request(self.route, block.number, block.weights[:, owner] * times)
 
     def score(self, rows: pa.Table, answers: pa.Table) -> list:
-        block, of_words = _Block(rows, self.blocks), pc.is_valid(answers["of_words"])
+        block, of_words = _Block(rows, self.route), pc.is_valid(answers["of_words"])
         known = self._known(block, answers.filter(of_words))
         tally, owner, times = self._events(block, known)
         counts = tally.totals(answers.filter(pc.invert(of_words)), kinds=2)
@@ -153,4 +159,4 @@ class _Models:
         times = np.ones(len(keys))
         times[texts] = np.diff(bounds)
         owner = np.concatenate([texts, texts, *[ragged.owners(bounds)] * self.order])
-        return Tally.of(keys, self.blocks), owner, times
+        return Tally.of(keys, self.route), owner, times

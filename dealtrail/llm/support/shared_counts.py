@@ -1,69 +1,129 @@
 """Corpus-wide counts of hashed keys, for tables far too large to broadcast.
 
 Each block of documents sends its own counts of its distinct keys to the shards that own them. A
-shard adds them up and answers every block with the totals of just the keys it asked about. A key
-in every document costs one entry per block, and no key travels back: answers are in key order.
+shard adds them up and answers every sender with the totals of just the keys it asked about. No key
+travels back: answers are in key order.
+
+Among very many shards the counts travel in hops, each of which settles some bits of the owner's
+number, and are added up at every stop. A shard therefore hears from a bounded number of senders,
+even about a key that is in every document, and messages stay full however large the corpus is.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from dealtrail.llm.support import ragged
-from dealtrail.llm.support.batches import map_groups
+from dealtrail.llm.support.batches import map_group_pairs, map_groups
 
-REQUEST = "block long, shard long, keys binary, counts binary"
-ANSWER = "block long, shard long, counts binary"
+REQUEST = "sender long, shard long, keys binary, counts binary"
+ANSWER = "sender long, answerer long, counts binary"
 BLOCKS_PER_SHARD = 4
 # The bits that tell a shard's keys apart. Shards grow in number and not in size, so at any scale
 # about one key in 200,000 shares its count with another.
 KEY_BITS = 38
+# One hop serves 16,384 blocks, and two serve 67 million.
+HOP_BITS = 12
+
+
+@dataclass(frozen=True)
+class Route:
+    """One ``hop`` on the way from a corpus of so many ``blocks`` to the shards that own its keys."""
+
+    blocks: int
+    hop_bits: int = HOP_BITS
+    hop: int = 1
+
+    @property
+    def shard_bits(self) -> int:
+        """The width of a shard's number."""
+        return min(64 - KEY_BITS, ((self.blocks - 1) // BLOCKS_PER_SHARD).bit_length())
+
+    @property
+    def open_bits(self) -> int:
+        """How many low bits of the owner's number are left to later hops."""
+        return max(0, self.shard_bits - self.hop * self.hop_bits)
+
+    def stops(self, sender: int, keys: np.ndarray) -> np.ndarray:
+        """The shard that each key goes to: its owner in the high bits, the sender in the rest."""
+        here = sender // BLOCKS_PER_SHARD if self.hop == 1 else sender
+        settled = keys >> (KEY_BITS + self.open_bits) << self.open_bits
+        return settled + here % (1 << self.open_bits)
 
 
 @dataclass(frozen=True)
 class Tally:
-    """A block's distinct ``keys`` in order, and for every occurrence its index among them."""
+    """A sender's distinct ``keys`` in order, and for every occurrence its index among them."""
 
     keys: np.ndarray
     slots: np.ndarray
 
     @classmethod
-    def of(cls, hashes: np.ndarray, blocks: int) -> Tally:
-        """Shorten hashes to keys whose leading bits name a shard, of enough for all ``blocks``."""
-        bits = min(64, KEY_BITS + ((blocks - 1) // BLOCKS_PER_SHARD).bit_length())
-        return cls(*np.unique(hashes >> 64 - bits, return_inverse=True))
+    def of(cls, hashes: np.ndarray, route: Route) -> Tally:
+        """Shorten hashes to keys whose leading bits name the shard that owns them."""
+        return cls(*np.unique(hashes >> (64 - KEY_BITS - route.shard_bits), return_inverse=True))
+
+    def sums(self, weights: np.ndarray) -> np.ndarray:
+        """Per key, a column with the sum of each row of ``weights``."""
+        return np.column_stack([np.bincount(self.slots, row, len(self.keys)) for row in weights])
 
-    def request(self, block: int, weights: np.ndarray) -> list:
+    def request(self, route: Route, sender: int, weights: np.ndarray) -> list:
         """The ``REQUEST`` rows that add each row of ``weights`` to a count of its own."""
-        counts = np.column_stack([np.bincount(self.slots, row, len(self.keys)) for row in weights])
-        shards = self.keys >> KEY_BITS
+        shards = route.stops(sender, self.keys)
         bounds = ragged.run_bounds(shards)
         return [
-            np.full(len(bounds) - 1, block),
+            np.full(len(bounds) - 1, sender),
             shards[bounds[:-1]],
             ragged.pack_sorted(self.keys, bounds),
-            ragged.pack(counts.ravel(), bounds * len(weights)),
+            ragged.pack(self.sums(weights).ravel(), bounds * len(weights)),
         ]
 
     def totals(self, answers: pa.Table, kinds: int) -> np.ndarray:
-        """From the block's answers, ``kinds`` rows of each occurrence's corpus-wide count."""
-        counts, _ = ragged.unpack(answers.sort_by("shard")["counts"])
+        """From the sender's answers, ``kinds`` rows of each occurrence's corpus-wide count."""
+        counts, _ = ragged.unpack(answers.sort_by("answerer")["counts"])
         return counts.reshape(len(self.keys), kinds).T.astype(float).take(self.slots, axis=1)
 
 
-def answer(requests: DataFrame) -> DataFrame:
+def answer(requests: DataFrame, route: Route) -> DataFrame:
     """One ``ANSWER`` row for every ``REQUEST`` row."""
-    return map_groups(requests, ["shard"], _add_up, ANSWER)
+    if not route.open_bits:
+        return map_groups(requests, ["shard"], _add_up, ANSWER)
+    received, onward = requests.repartition("shard"), replace(route, hop=route.hop + 1)
+    passed = map_groups(received, ["shard"], partial(_pass_on, onward), REQUEST)
+    returned = answer(passed, onward).withColumnRenamed("sender", "shard")
+    return map_group_pairs(received, returned, "shard", _pass_back, ANSWER)
+
+
+class _Inbox:
+    """The requests that one shard has received."""
+
+    def __init__(self, requests: pa.Table):
+        keys, self._bounds = ragged.unpack_sorted(requests["keys"])
+        self._senders, self.shard = requests["sender"].to_numpy(), requests["shard"][0].as_py()
+        self.tally = Tally(*np.unique(keys, return_inverse=True))
+        self.counts = ragged.unpack(requests["counts"])[0].reshape(len(keys), -1).T
+
+    def reply(self, totals: np.ndarray) -> list:
+        """The ``ANSWER`` rows, from a row of totals for every key that was asked about."""
+        packed = ragged.pack(totals.ravel(), self._bounds * len(self.counts))
+        return [self._senders, np.full(len(self._senders), self.shard), packed]
+
+
+def _add_up(requests: pa.Table) -> list:
+    inbox = _Inbox(requests)
+    return inbox.reply(inbox.tally.sums(inbox.counts).take(inbox.tally.slots, axis=0))
+
+
+def _pass_on(route: Route, requests: pa.Table) -> list:
+    inbox = _Inbox(requests)
+    return inbox.tally.request(route, inbox.shard, inbox.counts)
 
 
-def _add_up(shard: pa.Table) -> list:
-    keys, bounds = ragged.unpack_sorted(shard["keys"])
-    counts = ragged.unpack(shard["counts"])[0].reshape(len(keys), -1)
-    slots = np.unique_inverse(keys).inverse_indices
-    totals = np.column_stack([np.bincount(slots, column)[slots] for column in counts.T])
-    packed = ragged.pack(totals.ravel(), bounds * counts.shape[1])
-    return [shard["block"].to_numpy(), shard["shard"].to_numpy(), packed]
+def _pass_back(requests: pa.Table, answers: pa.Table) -> list:
+    inbox = _Inbox(requests)
+    return inbox.reply(inbox.tally.totals(answers, len(inbox.counts)).T)

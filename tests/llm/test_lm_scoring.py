@@ -6,10 +6,12 @@ from math import log2
 from random import Random
 from statistics import mean
 
+import numpy as np
 import pytest
 
 from dealtrail.llm.lm_scoring import cross_entropy_difference
 from dealtrail.llm.queries import read_table
+from dealtrail.llm.support.shared_counts import BLOCKS_PER_SHARD, KEY_BITS, Route
 from tests.llm.corpus import ODD_TEXTS, by_id, numbered, prose, with_ids
 
 
@@ -47,13 +49,17 @@ def brute_force(texts, in_target, order, smoothing):
     return [(bits(own, target), bits(own, everyone)) for own in everyone]
 
 
-@pytest.mark.parametrize(("order", "block_bytes"), [(1, 1000), (2, 60), (3, 1 << 20)])
-def test_losses_equal_those_of_models_counted_by_hand(spark, order, block_bytes):
+@pytest.mark.parametrize(
+    ("order", "block_bytes", "hop_bits"),
+    [(1, 1000, 12), (2, 60, 12), (2, 60, 2), (3, 300, 1), (3, 1 << 20, 12)],
+)
+def test_losses_equal_those_of_models_counted_by_hand(spark, order, block_bytes, hop_bits):
     random = Random(1)
     texts = [*(prose(random, random.randint(1, 60)) for _ in range(25)), *ODD_TEXTS]
     target = spark.range(0, 100, 3).toDF("doc_id")
+    sizes = {"block_bytes": block_bytes, "hop_bits": hop_bits}
     scores = cross_entropy_difference(
-        numbered(spark, texts), target.union(target), order, smoothing=3.0, block_bytes=block_bytes
+        numbered(spark, texts), target.union(target), order, smoothing=3.0, **sizes
     )
     expected = brute_force(texts, [number % 3 == 0 for number in range(len(texts))], order, 3.0)
     assert by_id(scores, "target_bits", "background_bits", "score") == [
@@ -61,6 +67,16 @@ def test_losses_equal_those_of_models_counted_by_hand(spark, order, block_bytes)
     ]
 
 
+def test_a_key_in_every_block_reaches_its_owner_through_small_groups():
+    blocks, hop_bits, owner = 10_000, 4, 2741
+    key, senders = np.array([owner << KEY_BITS | 99], np.uint64), range(blocks)
+    for hop in (1, 2, 3):
+        route = Route(blocks, hop_bits, hop)
+        senders = Counter(route.stops(sender, key).item() for sender in senders)
+        assert max(senders.values()) <= BLOCKS_PER_SHARD << hop_bits
+    assert (route.open_bits, list(senders)) == (0, [owner])
+
+
 def test_without_a_target_nothing_is_closer_than_anything_else(spark):
     documents = numbered(spark, ["one two", "one two", None])
     scores = cross_entropy_difference(documents, documents.limit(0))
