@@ -43,6 +43,8 @@ OPENINGS = (
     "This work is licensed under",
     "This project is licensed under",
 )
+# How source files declare their licence by its identifier.
+TAG = "SPDX-License-Identifier:"
 # The words of a name that a notice may leave out.
 OPTIONAL_WORDS = re.compile(r"\b(a|the|gnu|license|version|international|unported)\b", re.I)
 # Statements of rights that name no licence.
@@ -67,7 +69,7 @@ def read_templates(folder: Traversable) -> list[Template]:
 
 
 def standard_templates() -> list[Template]:
-    """The texts or standard headers of common licences, and the notices that name them."""
+    """The texts or standard headers of common licences, and the notices and tags naming them."""
     names = list(NAMES.items())
     for kind, (version, scope) in product(COMMONS, COMMONS_VERSIONS.items()):
         in_full = "-".join(COMMONS_ELEMENTS[element] for element in kind.split("-"))
@@ -77,8 +79,10 @@ def standard_templates() -> list[Template]:
         Template(identifier, f"{opening} {name}.", OPTIONAL_WORDS.sub("", name))
         for (identifier, name), opening in product(names, OPENINGS)
     )
+    tags = (Template(identifier, f"{TAG} {identifier}", identifier) for identifier in dict(names))
     return [
         *read_templates(files(__package__) / "license_texts"),
         *notices,
+        *tags,
         *(Template(*statement) for statement in STATEMENTS.items()),
     ]

@@ -72,3 +72,15 @@ def test_a_tie_goes_to_the_first_name_and_no_templates_match_nothing():
     twins = [Template("B", "use it freely"), Template("A", "use it freely"), Template("C", "use")]
     assert Scanner(twins, 0.8).scan(pa.array(["Use it freely."]))[0] == ["A"]
     assert Scanner([], 0.8).scan(pa.array(["Use it freely."])) == [[None], [None], [[]]]
+
+
+def test_identifier_tags_in_source_files_name_their_licence(spark):
+    cases = {
+        "// SPDX-License-Identifier: MIT\nint main() {}": "MIT",
+        "# SPDX-License-Identifier: GPL-2.0-or-later\nimport os": "GPL-2.0",
+        "/* SPDX-License-Identifier: LGPL-2.1 */ x = 1;": "LGPL-2.1",
+        "<!-- SPDX-License-Identifier: CC-BY-NC-SA-4.0 -->": "CC-BY-NC-SA-4.0",
+        "SPDX-License-Identifier: Zlib": None,
+        "Add an SPDX license identifier to every file.": None,
+    }
+    assert by_id(scan_licenses(numbered(spark, cases)), "license") == list(cases.values())
