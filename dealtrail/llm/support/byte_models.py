@@ -66,13 +66,17 @@ class LikelihoodRatio:
     """The log-probability of a byte under the second model, less that under the first."""
 
     def __init__(self, levels: Iterable[Level]):
-        """``levels`` go down to single bytes, which back off to the uniform distribution."""
+        """``levels`` go down to single bytes, which back off to the uniform distribution.
+
+        The short levels that both models share cancel out of every ratio, and are not kept.
+        """
         self._levels = []
         shorter, chances = np.zeros(1, np.uint64), np.full((1, 2), 1 / 256)
         for length, (grams, own, weight, backoffs) in enumerate(_needed(levels), 1):
             below = chances[np.searchsorted(shorter, last_bytes(grams, length - 1))]
             shorter, chances = grams, own + weight * below
-            self._levels.append((length, _Ratios(grams, chances), backoffs))
+            if self._levels or len(backoffs) or (chances[:, 0] != chances[:, 1]).any():
+                self._levels.append((length, _Ratios(grams, chances), backoffs))
 
     def of(self, grams: np.ndarray) -> np.ndarray:
         """The ratio for the last byte of each n-gram, given the longest history that was seen."""
@@ -113,6 +117,9 @@ class _Ratios:
         self._keys = pd.Index(keys)
         self._ratios = np.append(np.log(pairs[:, 1] / pairs[:, 0]), 0).astype(np.float32)
 
+    def __len__(self) -> int:
+        return len(self._keys)
+
     def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each key's ratio, or 0, and whether it is missing."""
         slots = self._keys.get_indexer(keys)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from math import inf
 from typing import Protocol
@@ -21,6 +21,8 @@ from dealtrail.sources.scratch import materialize, scratch_scope
 
 FOLDS = 4
 NEWTON_STEPS = 50
+# Evidence counts linearly up to about this many standard deviations of the negative examples.
+LINEAR_DEVIATIONS = 3
 
 
 class Method(Protocol):
@@ -47,14 +49,35 @@ class SampleBound:
     text_bytes: int = 8_000_000
 
 
+@dataclass(frozen=True)
+class Calibration:
+    """The log-odds of being positive, as a line over compressed evidence.
+
+    Beyond ``scale`` from its ``centre`` evidence counts by its logarithm. Blatant examples would
+    otherwise flatten the line, and hide all those that are merely clear.
+    """
+
+    centre: float = 0.0
+    scale: float = 1.0
+    slope: float = 0.0
+    intercept: float = -inf
+
+    def compress(self, evidence: np.ndarray) -> np.ndarray:
+        """The evidence as the line sees it, in the same order."""
+        return np.arcsinh((evidence - self.centre) / self.scale)
+
+    def chance(self, evidence: np.ndarray) -> np.ndarray:
+        """The chance of being positive."""
+        return _logistic(self.slope * self.compress(evidence) + self.intercept)
+
+
 @dataclass(frozen=True)
 class Classifier:
-    """A pair of models, and the line that turns their evidence into log-odds."""
+    """A pair of models, and what turns their evidence into a chance."""
 
     method: Method
     model: LikelihoodRatio
-    slope: float
-    intercept: float
+    calibration: Calibration
 
     def apply(self, rows: DataFrame, text: Column | str, evidence: str, chance: str) -> DataFrame:
         """Add a text column's evidence and its chance of being positive under the given names."""
@@ -65,7 +88,7 @@ class Classifier:
     def judge(self, texts: pa.Array) -> list[np.ndarray]:
         """The evidence and the chance for a batch of texts."""
         evidence = self.method.evidence(self.model, texts)
-        return [evidence, _logistic(self.slope * evidence + self.intercept)]
+        return [evidence, self.calibration.chance(evidence)]
 
 
 def text_sizes(rows: DataFrame, *more: str) -> DataFrame:
@@ -96,7 +119,7 @@ def fit(method: Method, texts: DataFrame, labelled: DataFrame, bound: SampleBoun
         cross_score = partial(_cross_score, method, shared)
         held_out = map_batches(sample, cross_score, "evidence double, label boolean").toArrow()
         shared.destroy()
-    return Classifier(method, _model(method, counts), *_calibrate(held_out, sizes))
+    return Classifier(method, _model(method, counts), _calibrate(held_out, sizes))
 
 
 def _draw(texts: DataFrame, labelled: DataFrame, sizes: Counter, bound: SampleBound) -> DataFrame:
@@ -144,17 +167,20 @@ def _model(method: Method, counts: pa.Table, without_fold: int = -1) -> Likeliho
     return LikelihoodRatio(method.smooth(grams[order], by_class[order]))
 
 
-def _calibrate(held_out: pa.Table, class_sizes: Counter) -> tuple[float, float]:
+def _calibrate(held_out: pa.Table, class_sizes: Counter) -> Calibration:
     """Platt's logistic fit, with each class weighted back to its share of all labelled texts."""
     held_out = held_out.sort_by([("evidence", "ascending"), ("label", "ascending")])
     evidence, labels = held_out["evidence"].to_numpy(), held_out["label"].to_numpy().astype(int)
     drawn = np.bincount(labels, minlength=2)
     if not drawn.all():
-        return 0.0, -inf
+        return Calibration()
+    negatives = evidence[labels == 0]
+    spread = negatives.std() if np.ptp(negatives) else np.ptp(evidence) or 1.0
+    scaled = Calibration(float(negatives.mean()), float(LINEAR_DEVIATIONS * spread))
     sizes = np.array([class_sizes[False], class_sizes[True]])
     weights = (sizes / sizes.sum() / drawn)[labels]
     targets = np.array([1 / (drawn[0] + 2), 1 - 1 / (drawn[1] + 2)])[labels]
-    features, line = np.column_stack((evidence, np.ones(len(labels)))), np.zeros(2)
+    features, line = np.column_stack((scaled.compress(evidence), np.ones(len(labels)))), np.zeros(2)
 
     def loss(candidate: np.ndarray) -> float:
         odds = features @ candidate
@@ -167,7 +193,7 @@ def _calibrate(held_out: pa.Table, class_sizes: Counter) -> tuple[float, float]:
         if np.allclose(step, 0, atol=1e-6):
             break
         line = min((line - step / 2**halvings for halvings in range(8)), key=loss)
-    return float(line[0]), float(line[1])
+    return replace(scaled, slope=float(line[0]), intercept=float(line[1]))
 
 
 def _logistic(odds: np.ndarray) -> np.ndarray:

@@ -1,7 +1,7 @@
 """Toxicity from two Kneser-Ney models, one of toxic text and one of ordinary text.
 
 The models spell out each word byte by byte, so they also recognise forms of an insult that no
-example contained. Their longer histories have counts per class; both back off to the same pooled
+example contained. Their longest histories have counts per class; both back off to the same pooled
 continuation counts, so a rare expression that neither class attests favours neither. Even toxic
 text consists mostly of ordinary words, so its likelihood mixes the two models word by word.
 """
@@ -39,9 +39,9 @@ class KneserNey:
     """
 
     order: int = 8
-    shared_order: int = 2
-    discount: float = 2.0
-    toxic_share: float = 0.01
+    shared_order: int = 7
+    discount: float = 1.5
+    toxic_share: float = 0.003
 
     def __post_init__(self):
         byte_models.check_order(self.order)

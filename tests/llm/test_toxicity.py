@@ -72,6 +72,15 @@ def test_unseen_forms_are_caught_from_a_bounded_sample(spark, monkeypatch):
     assert 55_000 < sum(len(row.text.encode()) for row in drawn) <= 60_000
 
 
+def test_blatant_examples_do_not_hide_a_mild_one(spark):
+    random = Random(3)
+    insults = [0] * 160 + [60] * 32 + [2] * 8
+    texts = [prose(random, 100) + " zqwyx" * count for count in [*insults, 2, 0]]
+    documents = numbered(spark, texts)
+    model = train_toxicity(documents, labels(spark, enumerate(min(n, 1) for n in insults)))
+    assert by_id(score_toxicity(documents, model), "predicted")[-2:] == [1, 0]
+
+
 @pytest.mark.parametrize(
     ("rows", "score"),
     [([], 0), ([(0, 1), (0, 1), (1, None), (None, 0), (9, 0)], 0), ([(0, 0), (0, 1)], 0.5)],
