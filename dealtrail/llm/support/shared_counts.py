@@ -33,7 +33,7 @@ HOP_BITS = 12
 
 @dataclass(frozen=True)
 class Route:
-    """One ``hop`` on the way from a corpus of so many ``blocks`` to the shards that own its keys."""
+    """One ``hop`` on the way from so many ``blocks`` to the shards that own their keys."""
 
     blocks: int
     hop_bits: int = HOP_BITS
