@@ -23,8 +23,11 @@ from dealtrail.sources.scratch import materialize
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model of the labelled documents rejects, judging every row by its text alone."""
-    return drop_toxic(docs, toxicity_model(docs, sf_dir))
+    """Drop what a model of the folder's labelled documents rejects.
+
+    Every row is judged by its text alone, so ``docs`` may be a new batch that has no labels.
+    """
+    return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

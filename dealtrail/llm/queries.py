@@ -121,15 +121,14 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's chance of being toxic, and whether its label was held out of training."""
-    texts = _texts(spark, data_dir)
-    scored = score_toxicity(texts, toxicity_model(texts, data_dir))
+    scored = score_toxicity(_texts(spark, data_dir), toxicity_model(spark, data_dir))
     return scored.select("doc_id", _held_out().alias("held_out"), "score", "predicted", "log_ratio")
 
 
-def toxicity_model(documents: DataFrame, data_dir: str) -> Classifier:
-    """A model from the folder's labels, of which a quarter is held out to measure it."""
-    labels = read_table(documents.sparkSession, data_dir, "labels")
-    return train_toxicity(documents, labels.where(~_held_out()))
+def toxicity_model(spark: SparkSession, data_dir: str) -> Classifier:
+    """A model of the folder's labelled documents, of which a quarter is held out to measure it."""
+    labels = read_table(spark, data_dir, "labels")
+    return train_toxicity(_texts(spark, data_dir), labels.where(~_held_out()))
 
 
 def _held_out() -> Column:

@@ -11,7 +11,7 @@ import corpus_pipeline
 from dealtrail.functions.frames import literal_rows
 from dealtrail.llm import queries
 from tests.compare import assert_same_rows
-from tests.llm.corpus import by_id, prose
+from tests.llm.corpus import by_id, numbered, prose, with_ids
 
 
 @pytest.mark.parametrize("name", ["repeated_lines", "benchmark_overlap", "near_duplicates"])
@@ -54,3 +54,19 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     documents = queries.read_table(spark, str(tmp_path), "documents")
     shortened = corpus_pipeline.remove_repeated_lines(spark, documents, str(tmp_path))
     assert shortened.where("n_chars <> length(text)").isEmpty()
+
+
+def test_a_new_batch_without_labels_loses_its_toxic_rows(spark, tmp_path):
+    random = Random(4)
+
+    def text(toxic):
+        # The insult is made up for the test.
+        return prose(random, 120) + " zqwyx" * 3 * toxic
+
+    marks = [int(number < 20) for number in range(100)]
+    numbered(spark, map(text, marks)).write.parquet(f"{tmp_path}/documents.parquet")
+    labels = literal_rows(spark, enumerate(marks), "doc_id long, toxic int")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    batch = with_ids(spark, [(1000, text(1)), (1001, text(0)), (1002, None)])
+    kept = corpus_pipeline.remove_toxic(spark, batch, str(tmp_path))
+    assert by_id(kept, "doc_id") == [1001, 1002]
