@@ -93,10 +93,21 @@ class MinHash:
         return [linked]
 
     def connect(self, tile: pa.Table) -> list:
-        """Pairs of ``label`` that span all links from a tile's first ``stripe`` to its last.
+        """Pairs of ``label``, fewer than the rows, that span all links inside a tile."""
+        pairs = np.column_stack((tile["label"].to_numpy(), self._merged_labels(tile)))
+        return list(np.unique(pairs[pairs[:, 0] != pairs[:, 1]], axis=0).T)
 
-        Rows that are already known to be connected are not compared, so there are fewer pairs
-        than rows.
+    def recruit(self, tile: pa.Table) -> list:
+        """``pool``, ``node`` and new label of the rows that links tie to one that ``follows``."""
+        follows, merged = tile["follows"].to_numpy(), self._merged_labels(tile)
+        won = np.isin(merged, merged[follows]) & ~follows
+        pools, nodes, labels = (tile[name].to_numpy() for name in ("pool", "node", "label"))
+        return [pools[won], nodes[won], np.repeat(labels[follows][:1], won.sum())]
+
+    def _merged_labels(self, tile: pa.Table) -> np.ndarray:
+        """Every row's ``label`` once all links from the first ``stripe`` to the last are followed.
+
+        Rows that are already known to be connected are not compared.
         """
         minima, sets = self._minima(tile["signature"]), self.shingle_sets(tile["text"])
         sizes = np.array([len(one) for one in sets])
@@ -104,7 +115,7 @@ class MinHash:
         distinct, shingles = np.unique_inverse(np.concatenate(sets))
         holder = np.full(len(distinct), -1, np.int32)
         labels, stripes = tile["label"].to_numpy().copy(), tile["stripe"].to_numpy()
-        waiting, links = stripes == stripes.max(), []
+        waiting = stripes == stripes.max()
         for row in np.flatnonzero(stripes == stripes.min()):
             waiting[row] = False
             others = np.flatnonzero(waiting & (labels != labels[row]))
@@ -115,9 +126,8 @@ class MinHash:
             held = holder[shingles[ragged.ranges(bounds[others], sizes[others])]] == row
             shared = ragged.totals(held, ragged.bounds_of(sizes[others]))
             linked = others[self.reaches_threshold(shared, sizes[row], sizes[others])]
-            links += [(labels[row], label) for label in np.unique(labels[linked])]
             labels[np.isin(labels, labels[linked])] = labels[row]
-        return list(np.array(links, np.int64).reshape(-1, 2).T)
+        return labels
 
     def _minima(self, signatures: pa.Array | pa.ChunkedArray) -> np.ndarray:
         return ragged.flat_bytes(signatures)[0].view(MINIMUM_TYPE).reshape(-1, self._hashes)

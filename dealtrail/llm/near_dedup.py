@@ -4,18 +4,22 @@
 2. Originals that share a band are candidates. Each is compared with one leader, the most central
    text of any of its buckets, which settles a group of near copies in linear time.
 3. Buckets that are still not known to be connected are pooled by leader and compared exactly, in
-   tiles of bounded size. A leader's confirmed followers are never compared with each other, and
-   in large pools the texts that share too few shingles with anyone, such as those that only
-   quote a common passage, are ruled out by counting.
+   tiles of bounded size. A leader's followers are never compared with each other. Large pools are
+   thinned out first: texts that share too few shingles with anyone, such as those that only quote
+   a common passage, are ruled out by counting, and near copies of any follower become followers.
 4. Alternating large-star and small-star steps turn the confirmed links into components.
 """
 
 from __future__ import annotations
 
+from itertools import count
+from math import inf
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealtrail.functions.aggregates import keep_first
+from dealtrail.functions.frames import stack
 from dealtrail.functions.joins import skew_join
 from dealtrail.llm.minhash import MinHash
 from dealtrail.llm.support.batches import add_columns, map_groups
@@ -26,6 +30,8 @@ from dealtrail.sources.scratch import materialize
 STRIPE_SHINGLES = 400_000
 # What a text weighs in a stripe besides its shingles, which bounds the number of short texts.
 TEXT_WEIGHT = 200
+# Recruiting goes on while each turn wins over at least this share of the outsiders.
+LEAST_GAIN = 0.1
 
 
 def near_duplicate_groups(
@@ -85,13 +91,14 @@ def _links(
     candidates = skew_join(texts, led, IDENTITY, "inner").dropDuplicates(["node"])
     candidates = materialize(candidates, "candidates")
     labels = materialize(_follow_leaders(candidates, method), "labels")
-    pooled = skew_join(
-        _open_pools(members, labels), candidates.drop(*IDENTITY, "leader"), "node", "inner"
-    )
-    pools = _without_loners(materialize(pooled, "pools"), method, stripe_shingles)
-    tiles = _tiles(pools, stripe_shingles)
+    contents = candidates.select("node", "signature", "text")
+    pools = materialize(_open_pools(members, labels), "pools")
+    if not _large_pools(pools, stripe_shingles).isEmpty():
+        pools = _without_loners(pools, contents, method, stripe_shingles)
+        pools = _with_recruits(pools, contents, method, stripe_shingles)
+    tiles = _tiles(pools, contents, stripe_shingles)
     rest = map_groups(tiles, ["pool", "low", "high"], method.connect, "doc_id long, label long")
-    return rest.union(labels.select(rest.columns)).union(copies.select(rest.columns))
+    return stack(pairs.select(rest.columns) for pairs in (rest, pools, labels, copies))
 
 
 def _shared_buckets(originals: DataFrame, method: MinHash) -> DataFrame:
@@ -121,6 +128,7 @@ def _follow_leaders(candidates: DataFrame, method: MinHash) -> DataFrame:
     return candidates.join(confirmed.select("node", "anchor", "label"), "node", "left").selectExpr(
         "node",
         "doc_id",
+        "n_shingles",
         "leader",
         "coalesce(anchor, node) AS anchor",
         "coalesce(label, doc_id) AS label",
@@ -133,8 +141,11 @@ def _open_pools(members: DataFrame, labels: DataFrame) -> DataFrame:
     buckets = labelled.groupBy("bucket").agg(
         F.max("leader")["node"].alias("pool"), (F.min("label") < F.max("label")).alias("open")
     )
-    pooled = skew_join(labelled, buckets.where("open"), "bucket", "inner")
-    return pooled.selectExpr("pool", "node", "label", "anchor = pool AS follows").distinct()
+    pooled = skew_join(members, buckets.where("open"), "bucket", "inner")
+    described = pooled.select("pool", "node").distinct().join(labels, "node")
+    return described.selectExpr(
+        "pool", "node", "doc_id", "n_shingles", "label", "anchor = pool AS follows"
+    )
 
 
 def _pool_sizes(pools: DataFrame, stripe_shingles: int) -> DataFrame:
@@ -151,20 +162,25 @@ def _pool_sizes(pools: DataFrame, stripe_shingles: int) -> DataFrame:
     )
 
 
-def _without_loners(pools: DataFrame, method: MinHash, stripe_shingles: int) -> DataFrame:
+def _large_pools(pools: DataFrame, stripe_shingles: int) -> DataFrame:
+    """The sizes of the pools whose tiles would repeat every text, having several outer stripes."""
+    return _pool_sizes(pools, stripe_shingles).where(F.col("outer") > 1)
+
+
+def _without_loners(
+    pools: DataFrame, contents: DataFrame, method: MinHash, stripe_shingles: int
+) -> DataFrame:
     """Drop from large pools every text that provably has no near copy under another label.
 
     It can share with one text no more shingles than it shares with all of them together.
     """
-    large = _pool_sizes(pools, stripe_shingles).where(F.col("outer") > 1)
-    if large.isEmpty():
-        return pools
 
     def as_lists(texts):
         return [[shingles.view("int64") for shingles in method.shingle_sets(texts)]]
 
-    crowd = skew_join(pools, large, "pool", "inner")
-    sets = add_columns(crowd.dropDuplicates(["node"]), as_lists, "shingles array<long>", "text")
+    crowd = skew_join(pools, _large_pools(pools, stripe_shingles), "pool", "inner")
+    texts = crowd.select("node", "label").distinct().join(contents, "node")
+    sets = add_columns(texts, as_lists, "shingles array<long>", "text")
     held = materialize(sets.select("node", "label", "shingles"), "shingles").selectExpr(
         "node", "label", "explode(shingles) AS shingle"
     )
@@ -176,14 +192,50 @@ def _without_loners(pools: DataFrame, method: MinHash, stripe_shingles: int) ->
     return materialize(pools.join(loners, ["pool", "node"], "left_anti"), "pools")
 
 
-def _tiles(pools: DataFrame, stripe_shingles: int) -> DataFrame:
+def _with_recruits(
+    pools: DataFrame, contents: DataFrame, method: MinHash, stripe_shingles: int
+) -> DataFrame:
+    """In large pools, make followers of the outsiders that a chain of near copies ties to one.
+
+    In a turn every outer stripe meets just one stripe of followers, newly drawn. That settles a
+    loose group, of which few are near its head, in linear time.
+    """
+    before = inf
+    for turn in count():
+        sizes = _large_pools(pools, stripe_shingles).where(F.col("inner") > 0)
+        (outside,) = sizes.agg(F.sum("outer")).first()
+        if not outside or outside > (1 - LEAST_GAIN) * before:
+            break
+        tiles = _recruiting_tiles(pools, sizes, contents, turn)
+        won = map_groups(tiles, ["pool", "tile"], method.recruit, "pool long, node long, head long")
+        recruited = pools.join(won, ["pool", "node"], "left").withColumns(
+            {"label": F.coalesce("head", "label"), "follows": F.expr("follows OR head IS NOT NULL")}
+        )
+        pools, before = materialize(recruited.drop("head"), "pools"), outside
+    return pools
+
+
+def _recruiting_tiles(
+    pools: DataFrame, sizes: DataFrame, contents: DataFrame, turn: int
+) -> DataFrame:
+    """Give each outer stripe a ``tile``, in which it forms one stripe with some followers."""
+    outer = F.col("outer")
+    stripes = F.when(F.col("follows"), F.col("inner")).otherwise(outer)
+    first = F.pmod(F.xxhash64("node", F.lit(turn)), stripes)
+    drawn = skew_join(pools, sizes, "pool", "inner").where(first < outer).join(contents, "node")
+    tiles = F.explode(F.sequence(first, outer - 1, stripes))
+    return drawn.withColumn("tile", tiles).withColumn("stripe", F.lit(0))
+
+
+def _tiles(pools: DataFrame, contents: DataFrame, stripe_shingles: int) -> DataFrame:
     """Send every text to the tiles ``low, high`` in which its stripe meets another, or itself."""
     outer, inner, dealt = F.col("outer"), F.col("inner"), F.xxhash64("node")
     sizes = _pool_sizes(pools, stripe_shingles).where(outer > 0)
     apart = F.col("follows") & (inner > 0)
     stripe = F.when(apart, outer + F.pmod(dealt, inner)).otherwise(F.pmod(dealt, outer))
     partners = F.sequence(F.lit(0), F.when(apart, outer).otherwise(outer + inner) - 1)
-    sent = skew_join(pools, sizes, "pool", "inner").select(
+    texts = skew_join(pools, sizes, "pool", "inner").join(contents, "node")
+    sent = texts.select(
         "pool",
         "label",
         "signature",

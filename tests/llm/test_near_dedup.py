@@ -19,7 +19,10 @@ def brute_force(texts):
         sets.append({tuple(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words)))})
     groups = list(range(len(texts)))
     for (one, ours), (other, theirs) in combinations(enumerate(sets), 2):
-        if ours and 100 * len(ours & theirs) >= 75 * len(ours | theirs):
+        if groups[one] == groups[other]:
+            continue
+        shared = len(ours & theirs)
+        if ours and 100 * shared >= 75 * (len(ours) + len(theirs) - shared):
             low, high = sorted((groups[one], groups[other]))
             groups = [low if group == high else group for group in groups]
     return [(len(sets[number]), group, group == number) for number, group in enumerate(groups)]
@@ -56,22 +59,38 @@ def test_exactly_three_quarters_is_enough(spark):
     assert by_id(groups, "component_id") == [0, 0, 2, 3, 4, 4, 6]
 
 
-def test_large_groups_and_a_common_passage_are_not_compared_in_pairs(spark, monkeypatch):
-    random, tiled, tiles = Random(6), [], near_dedup._tiles
+@pytest.fixture
+def tiled(monkeypatch):
+    """How many texts each comparison step has sent to its tasks."""
+    counts, map_groups = [], near_dedup.map_groups
+
+    def counted(rows, *arguments):
+        counts.append(rows.count())
+        return map_groups(rows, *arguments)
+
+    monkeypatch.setattr(near_dedup, "map_groups", counted)
+    return counts
+
+
+def test_large_groups_and_a_common_passage_are_not_compared_in_pairs(spark, tiled):
+    random = Random(6)
     base, passage = prose(random, 200), prose(random, 60)
     texts = [prose(Random(0), 50)] * 1000 + [edited(random, base, 2) for _ in range(1000)]
     texts += [f"{passage} {prose(random, 30)}" for _ in range(1000)]
-
-    def counted(*arguments):
-        tiled.append(tiles(*arguments).count())
-        return tiles(*arguments)
-
-    monkeypatch.setattr(near_dedup, "_tiles", counted)
     groups = near_duplicate_groups(numbered(spark, texts), stripe_shingles=10_000)
     assert by_id(groups, "component_id") == [0] * 1000 + [1000] * 1000 + list(range(2000, 3000))
     assert sum(tiled) < len(texts)
 
 
+def test_a_loose_group_that_mostly_misses_its_leader_is_not_compared_in_pairs(spark, tiled):
+    random = Random(9)
+    base = prose(random, 200)
+    texts = [edited(random, base, random.randint(3, 4)) for _ in range(1200)]
+    groups = near_duplicate_groups(numbered(spark, texts), stripe_shingles=20_000)
+    assert by_id(groups, "n_shingles", "component_id", "kept") == brute_force(texts)
+    assert sum(tiled) < 4 * len(texts)
+
+
 def test_signatures_agree_as_often_as_the_sets_overlap():
     words = [[f"{pair}-{number}" for number in range(74)] for pair in range(300)]
     texts = [" ".join(part) for one in words for part in (one[:64], one[10:])]
