@@ -13,11 +13,17 @@ from pyspark.sql import functions as F
 
 from dealtrail.functions.frames import literal_rows, stack
 from dealtrail.functions.joins import skew_join
+from dealtrail.functions.repeats import repeated_numbers
+from dealtrail.sources.scratch import materialize
 
 PASS, WARN, ERROR = "pass", "warn", "error"
 REPORT_COLUMNS = (
     "table_name string, check_type string, column_name string, failures bigint, status string"
 )
+# A digest is a check's number followed by this many bits of a value's hash.
+HASH_BITS = 44
+# Up to this many repeated digests of a check are broadcast. With more, all its values are counted.
+FEW_REPEATS = 500_000
 
 Tables = Callable[[str], DataFrame]
 """Gives the table that a check names."""
@@ -87,7 +93,13 @@ class NotNull(ColumnCheck):
 
 @dataclass(frozen=True)
 class Unique(ColumnCheck):
-    """Fails once per non-null value that several rows hold."""
+    """Fails once per non-null value that several rows hold.
+
+    ``screened`` is for a large table with few repeats. A first scan then finds the digests that
+    repeat, and only the values behind those are counted. The result is the same.
+    """
+
+    screened: bool = field(default=False, kw_only=True)
 
     check_type = "unique"
     failures_per_value = "if(own_rows > 1, 1, 0)"
@@ -174,8 +186,8 @@ class Rule(Check):
         return self.find(*map(tables, self.tables))
 
 
-def _column_failures(checks: dict[int, ColumnCheck], tables: Tables) -> DataFrame:
-    """Failures per check and value, from one scan of each table and one shuffle in all."""
+def _evidence(checks: dict[int, ColumnCheck], tables: Tables) -> DataFrame:
+    """The values that each check counts, from one scan of each table."""
     wanted = defaultdict(list)
     for number, check in checks.items():
         for table, condition, values, of_parent in check.evidence():
@@ -185,8 +197,30 @@ def _column_failures(checks: dict[int, ColumnCheck], tables: Tables) -> DataFram
     evidence = stack(
         tables(table).select(F.inline(F.array(*items))) for table, items in wanted.items()
     )
+    return evidence.where("number IS NOT NULL")
+
+
+def _doubtful_evidence(checks: dict[int, ColumnCheck], tables: Tables) -> DataFrame:
+    """The evidence, less the values of screened checks that a digest proves to occur only once."""
+    evidence = _evidence(checks, tables)
+    screened = {n: one for n, one in checks.items() if isinstance(one, Unique) and one.screened}
+    if not screened:
+        return evidence
+    hashed = F.shiftrightunsigned(F.xxhash64("value"), 64 - HASH_BITS)
+    digest = F.shiftleft(F.col("number").cast("bigint"), HASH_BITS) + hashed
+    repeats = repeated_numbers(_evidence(screened, tables), digest, "repeat")
+    repeats = materialize(repeats, "repeats")
+    sizes = dict(repeats.groupBy(F.shiftright("repeat", HASH_BITS)).count().collect())
+    is_narrowed = F.col("number").isin([n for n in screened if sizes.get(n, 0) <= FEW_REPEATS])
+    few = repeats.withColumn("number", F.shiftright("repeat", HASH_BITS)).where(is_narrowed)
+    marked = evidence.join(F.broadcast(few.select("repeat")), digest == F.col("repeat"), "left")
+    return marked.where(~is_narrowed | F.isnotnull("repeat"))
+
+
+def _column_failures(checks: dict[int, ColumnCheck], tables: Tables) -> DataFrame:
+    """Failures per check and value, counted in one shuffle for all checks."""
     counted = (
-        evidence.where("number IS NOT NULL")
+        _doubtful_evidence(checks, tables)
         .groupBy("number", "value")
         .agg(
             F.expr("count_if(NOT of_parent) AS own_rows"),

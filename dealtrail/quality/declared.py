@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,12 +32,14 @@ def _required(table: str, *columns: str) -> list[Check]:
     return [NotNull(table, column) for column in columns]
 
 
-def _identifying(table: str, *columns: str) -> list[Check]:
-    return [kind(table, column) for column in columns for kind in (Unique, NotNull)]
+def _identifying(table: str, *columns: str, screened: bool = False) -> list[Check]:
+    kinds = (partial(Unique, screened=screened), NotNull)
+    return [kind(table, column) for column in columns for kind in kinds]
 
 
-def _grain(table: str, *columns: str) -> list[Check]:
-    return [UniqueCombination(table, "+".join(columns)), *_required(table, *columns)]
+def _grain(table: str, *columns: str, screened: bool = False) -> list[Check]:
+    unique = UniqueCombination(table, "+".join(columns), screened=screened)
+    return [unique, *_required(table, *columns)]
 
 
 _MEMBER_LINKS = (
@@ -59,9 +62,9 @@ STAGING_CHECKS = (
 
 UNIFIED_CHECKS = (
     *_identifying("unf_account", "account_key", "account_id"),
-    *_identifying("unf_person", "person_key"),
+    *_identifying("unf_person", "person_key", screened=True),
     NotNull("unf_person", "person_id"),
-    UniqueCombination("unf_person", "person_id+valid_from"),
+    UniqueCombination("unf_person", "person_id+valid_from", screened=True),
     Relationship("unf_person", "account_id", "unf_account", "account_id"),
     *_identifying("unf_opportunity", "opportunity_key", "opportunity_id"),
     NotNull("unf_opportunity", "account_id"),
@@ -71,13 +74,15 @@ UNIFIED_CHECKS = (
     AcceptedValues("unf_campaign", "platform", (CRM, SEARCH_ADS)),
     *_identifying("unf_channel", "channel_key", "channel_id"),
     NotNull("unf_channel", "channel_name"),
-    *_identifying("unf_touchpoint", "touchpoint_key"),
+    *_identifying("unf_touchpoint", "touchpoint_key", screened=True),
     *_required("unf_touchpoint", "person_id", "touchpoint_at"),
     AcceptedValues("unf_touchpoint", "touchpoint_type", TOUCH_TYPES, severity=WARN),
-    *_identifying("unf_stage_transition", "transition_key"),
+    *_identifying("unf_stage_transition", "transition_key", screened=True),
     NotNull("unf_stage_transition", "person_id"),
-    UniqueCombination("unf_stage_transition", "person_id+from_stage+to_stage+transitioned_at"),
-    *_grain("unf_daily_ad_spend", "campaign_key", "spend_date"),
+    UniqueCombination(
+        "unf_stage_transition", "person_id+from_stage+to_stage+transitioned_at", screened=True
+    ),
+    *_grain("unf_daily_ad_spend", "campaign_key", "spend_date", screened=True),
     Relationship(
         "unf_daily_ad_spend", "campaign_key", "unf_campaign", "campaign_key", severity=WARN
     ),
@@ -86,13 +91,13 @@ UNIFIED_CHECKS = (
 DERIVED_CHECKS = (
     *_grain("int_ad_platforms_unioned", "campaign_id", "platform", "report_date"),
     AcceptedValues("int_ad_platforms_unioned", "platform", (SEARCH_ADS,)),
-    *_grain("int_session_stitched", "user_pseudo_id", "ga_session_id"),
+    *_grain("int_session_stitched", "user_pseudo_id", "ga_session_id", screened=True),
     NotNull("int_session_stitched", "session_start_at"),
     *_identifying("int_identity_map", "user_pseudo_id"),
     *_identifying("int_person_merged", "person_id", "email"),
-    *_grain("mrt_attribution", "touchpoint_key", "opportunity_id"),
+    *_grain("mrt_attribution", "touchpoint_key", "opportunity_id", screened=True),
     NotNull("mrt_attribution", "attribution_weight"),
-    *_grain("feat_person_scoring", "person_id", "as_of_date"),
+    *_grain("feat_person_scoring", "person_id", "as_of_date", screened=True),
     NotNull("feat_person_scoring", "touchpoint_count_all"),
 )
 

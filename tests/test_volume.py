@@ -6,10 +6,12 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from dealtrail.functions import running
+from dealtrail.functions import repeats, running
+from dealtrail.functions.frames import literal_rows
 from dealtrail.plans import catalog
 from dealtrail.plans.build import store_rebuilt
 from dealtrail.plans.models import Models
+from dealtrail.quality import checks
 from tests.rows import at, contact, deal, source, values, visit
 from tests.test_scale import plan_of
 
@@ -55,3 +57,32 @@ def test_more_rows_make_more_tasks_and_a_hot_null_key_is_not_gathered(spark, mon
     placed = running.per_key(rows, ["key"], lambda some: some.select("key", F.spark_partition_id()))
     sizes = values(placed.toDF("key", "task").groupBy(F.isnull("key"), "task").count(), "count")
     assert sum(sizes) == 60_000 and max(sizes) <= 4000
+
+
+def test_repeated_numbers_are_found_within_and_across_tasks(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "NUMBERS_HELD", 2)
+    twice = [-(2**63), -1, 0, 2**31, 2**63 - 1]
+    numbers = [*twice, 7, 2**32 + 7, *[0] * 50, *twice]
+    rows = literal_rows(spark, zip(numbers), "number bigint")
+    assert values(repeats.repeated_numbers(rows, F.col("number"), "found"), "found") == twice
+
+
+@pytest.mark.parametrize("limit", [{}, {"HASH_BITS": 2}, {"FEW_REPEATS": 1}])
+def test_screening_is_exact_despite_colliding_or_many_digests(spark, monkeypatch, limit):
+    for name, value in limit.items():
+        monkeypatch.setattr(checks, name, value)
+    pairs = [("x", None), (None, "x"), (None, None), (None, None), *[("y", "z")] * 3, ("u", "v")]
+    rows = literal_rows(spark, pairs, "a string, b string")
+    declared = [
+        checks.Unique("pairs", "a", screened=True),
+        checks.UniqueCombination("pairs", "a+b", screened=True),
+        checks.NotNull("pairs", "b"),
+    ]
+    report = checks.quality_report(spark, declared, lambda name: rows)
+    assert values(report, "column_name", "failures") == [("a", 1), ("a+b", 2), ("b", 3)]
+
+
+def test_screened_values_that_occur_once_are_not_counted(spark):
+    rows = spark.range(1001).selectExpr("id % 1000 AS id")
+    screened = {0: checks.Unique("ids", "id", screened=True)}
+    assert checks._doubtful_evidence(screened, lambda name: rows).count() == 2
