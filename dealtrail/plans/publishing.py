@@ -13,6 +13,7 @@ from dealtrail.errors import BadArgument
 from dealtrail.functions.concurrency import run_together
 from dealtrail.plans.lineage import STORED
 from dealtrail.sources.files import Folder
+from dealtrail.sources.scratch import compact_writer
 from dealtrail.sources.tables import StoredTable, Warehouse
 
 # Parquet readers skip names that start with an underscore.
@@ -46,7 +47,7 @@ def _is_current(table: StoredTable, folder: Folder) -> bool:
 def _publish(table: StoredTable, folder: Folder) -> None:
     name, source = table.spec.name, _source_of(table)
     draft = f"_{name}-{uuid4().hex}"
-    table.read().write.parquet(f"{folder.path}/{draft}")
+    compact_writer(table.read()).parquet(f"{folder.path}/{draft}")
     folder.publish(f"{draft}/{SOURCE_MARK}", source.encode())
     if folder.holds(name):
         folder.rename(name, f"{draft}-replaced")

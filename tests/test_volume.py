@@ -11,6 +11,7 @@ from dealtrail.functions.frames import literal_rows
 from dealtrail.plans import catalog
 from dealtrail.plans.build import store_rebuilt
 from dealtrail.plans.models import Models
+from dealtrail.plans.publishing import publish_tables
 from dealtrail.quality import checks
 from tests.rows import at, contact, deal, source, values, visit
 from tests.test_scale import plan_of
@@ -86,3 +87,9 @@ def test_screened_values_that_occur_once_are_not_counted(spark):
     rows = spark.range(1001).selectExpr("id % 1000 AS id")
     screened = {0: checks.Unique("ids", "id", screened=True)}
     assert checks._doubtful_evidence(screened, lambda name: rows).count() == 2
+
+
+def test_stored_and_published_tables_are_compact(raw, warehouse, tmp_path):
+    store_rebuilt(warehouse.table(catalog.OPPORTUNITIES), models_of(raw).deals, at("2024-02-12"))
+    assert publish_tables(warehouse, str(tmp_path / "open")) == [catalog.OPPORTUNITIES.name]
+    assert {file.suffixes[-2] for file in tmp_path.rglob("*.parquet")} == {".zstd"}
