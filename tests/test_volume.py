@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from dealtrail.functions import repeats, running
 from dealtrail.functions.frames import literal_rows
+from dealtrail.operators import lookback
 from dealtrail.plans import catalog
 from dealtrail.plans.build import store_rebuilt
 from dealtrail.plans.models import Models
@@ -93,3 +94,17 @@ def test_stored_and_published_tables_are_compact(raw, warehouse, tmp_path):
     store_rebuilt(warehouse.table(catalog.OPPORTUNITIES), models_of(raw).deals, at("2024-02-12"))
     assert publish_tables(warehouse, str(tmp_path / "open")) == [catalog.OPPORTUNITIES.name]
     assert {file.suffixes[-2] for file in tmp_path.rglob("*.parquet")} == {".zstd"}
+
+
+@pytest.mark.parametrize("crowd", [None, (running, "FEW_ROWS", 5), (lookback, "FEW_DEALS", 1)])
+def test_each_deals_credit_is_made_in_one_task(spark, raw, monkeypatch, crowd):
+    later = source(spark, crm_opportunity=[deal("late", "2024-07-03")])("crm_opportunity")
+    deals = raw("crm_opportunity").union(later)
+    models = models_of(lambda name: deals if name == "crm_opportunity" else raw(name))
+    assert models.touches.count() == 11
+    if crowd:
+        monkeypatch.setattr(*crowd)
+    assert "REPARTITION_BY_NUM" in shuffles_by(models.credit, "account_id")
+    per_task = models.credit.groupBy("opportunity_id", "attribution_weight", F.spark_partition_id())
+    found = values(per_task.count(), "opportunity_id", "attribution_weight", "count")
+    assert found == [("big", 1 / 9, 9), ("late", 1 / 5, 5), ("small", 1, 1)]
