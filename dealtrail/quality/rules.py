@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealtrail.errors import RuleBroken
@@ -44,31 +44,40 @@ def leaked_features(features: DataFrame, touches: DataFrame) -> DataFrame:
     totals, so a window holds one row per day however many touches the person has.
     """
     daily = touches.groupBy("person_id", F.expr("CAST(touchpoint_at AS date) AS day")).agg(
-        F.count("*").alias("touches"),
-        F.expr("count_if(touchpoint_type = 'form_submit') AS forms"),
-        F.expr("least(count_if(touchpoint_type = 'demo_request'), 1) AS demo"),
+        F.count("*").alias("touchpoint_count_30d"),
+        F.expr("count_if(touchpoint_type = 'form_submit') AS form_submit_count_all"),
+        F.expr("least(count_if(touchpoint_type = 'demo_request'), 1) AS has_demo_request"),
     )
-    by_day = Window.partitionBy("person_id").orderBy(F.unix_date("day"))
+    by_day = Window.partitionBy("person_id").orderBy("day")
     ever_before = by_day.rangeBetween(Window.unboundedPreceding, -1)
-    recounts = {
-        "touchpoint_count_30d": F.sum("touches").over(by_day.rangeBetween(-30, -1)),
-        "form_submit_count_all": F.sum("forms").over(ever_before),
-        "has_demo_request": F.max("demo").over(ever_before),
+    ranges = {
+        "touchpoint_count_30d": by_day.rangeBetween(-30, -1),
+        "form_submit_count_all": ever_before,
+        "has_demo_request": ever_before,
     }
-    stored = features.select("person_id", "as_of_date", F.col("as_of_date").alias("day"), *recounts)
-    comparisons = [
-        F.struct(
+
+    # Totals and features share their columns, and are shuffled before the window adds its inputs.
+    def entries(rows: DataFrame, day: str, is_reported: bool) -> DataFrame:
+        counts = (F.col(name).cast("bigint") for name in ranges)
+        kind = F.lit(is_reported).alias("is_reported")
+        return rows.select("person_id", kind, F.unix_date(day).alias("day"), *counts)
+
+    def comparison(name: str) -> Column:
+        fold = F.max if name == "has_demo_request" else F.sum
+        recount = fold(F.when(~F.col("is_reported"), F.col(name))).over(ranges[name])
+        return F.struct(
             F.lit(name).alias("failed_column"),
-            F.col(name).cast("bigint").alias("reported"),
+            F.col(name).alias("reported"),
             F.zeroifnull(recount).alias("actual"),
         )
-        for name, recount in recounts.items()
-    ]
+
+    as_of_date = F.date_from_unix_date("day").alias("as_of_date")
     return (
-        stack([daily, stored])
-        .select("person_id", "as_of_date", F.array(*comparisons).alias("comparisons"))
-        .where("as_of_date IS NOT NULL")
-        .select("person_id", "as_of_date", F.inline("comparisons"))
+        stack([entries(daily, "day", False), entries(features, "as_of_date", True)])
+        .repartition("person_id")
+        .withColumn("comparisons", F.array(*map(comparison, ranges)))
+        .where("is_reported AND day IS NOT NULL")
+        .select("person_id", as_of_date, F.inline("comparisons"))
         .where("NOT reported <=> actual")
     )
 

@@ -14,6 +14,7 @@ from dealtrail.plans.build import store_rebuilt
 from dealtrail.plans.models import Models
 from dealtrail.plans.publishing import publish_tables
 from dealtrail.quality import checks
+from dealtrail.quality.rules import leaked_features
 from tests.rows import at, contact, deal, source, values, visit
 from tests.test_scale import plan_of
 
@@ -108,3 +109,24 @@ def test_each_deals_credit_is_made_in_one_task(spark, raw, monkeypatch, crowd):
     per_task = models.credit.groupBy("opportunity_id", "attribution_weight", F.spark_partition_id())
     found = values(per_task.count(), "opportunity_id", "attribution_weight", "count")
     assert found == [("big", 1 / 9, 9), ("late", 1 / 5, 5), ("small", 1, 1)]
+
+
+def test_the_leak_recount_shuffles_no_padding(spark):
+    touches = spark.range(2).selectExpr(
+        "string(id DIV 2) AS person_id",
+        "make_timestamp_ntz(2024, 1, 7 + id, 0, 0, 0) AS touchpoint_at",
+        "'form_submit' AS touchpoint_type",
+    )
+    reported = touches.selectExpr(
+        "person_id",
+        "date(touchpoint_at) + 1 AS as_of_date",
+        "2L AS touchpoint_count_30d",
+        "1L AS form_submit_count_all",
+        "false AS has_demo_request",
+    )
+    leaks = leaked_features(reported, touches)
+    assert "null AS" not in plan_of(leaks)
+    assert values(leaks, "as_of_date", "failed_column", "reported", "actual") == [
+        (date(2024, 1, 8), "touchpoint_count_30d", 2, 1),
+        (date(2024, 1, 9), "form_submit_count_all", 1, 2),
+    ]
