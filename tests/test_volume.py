@@ -15,7 +15,8 @@ from dealtrail.plans.models import Models
 from dealtrail.plans.publishing import publish_tables
 from dealtrail.quality import checks
 from dealtrail.quality.rules import leaked_features
-from tests.rows import at, contact, deal, source, values, visit
+from dealtrail.streaming import web_events
+from tests.rows import at, configured, contact, deal, source, values, visit
 from tests.test_scale import plan_of
 
 
@@ -130,3 +131,21 @@ def test_the_leak_recount_shuffles_no_padding(spark):
         (date(2024, 1, 8), "touchpoint_count_30d", 2, 1),
         (date(2024, 1, 9), "form_submit_count_all", 1, 2),
     ]
+
+
+@pytest.mark.parametrize("few_rows", [running.FEW_ROWS, 5])
+def test_arriving_events_are_shuffled_once(spark, raw, warehouse, monkeypatch, few_rows):
+    table, shuffles = warehouse.table(web_events.LIVE_EVENTS), []
+
+    def append(rows, progress):
+        shuffles.append(shuffles_by(rows, "(?:user_pseudo_id|fingerprint)"))
+        type(table).append(table, rows, progress)
+
+    monkeypatch.setattr(table, "append", append)
+    monkeypatch.setattr(running, "FEW_ROWS", few_rows)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for arrived in ("ga_session_id < 4", "true"):
+            web_events._add_unseen(table, arrived)(raw("web_event"), {})
+    for_hot_cookies = ["ENSURE_REQUIREMENTS"] if few_rows == 5 else []
+    assert shuffles[-1] == ["REPARTITION_BY_NUM", *for_hot_cookies]
+    assert values(table.read(), "ga_session_id") == list("12234567899")
