@@ -149,3 +149,12 @@ def test_arriving_events_are_shuffled_once(spark, raw, warehouse, monkeypatch, f
     for_hot_cookies = ["ENSURE_REQUIREMENTS"] if few_rows == 5 else []
     assert shuffles[-1] == ["REPARTITION_BY_NUM", *for_hot_cookies]
     assert values(table.read(), "ga_session_id") == list("12234567899")
+
+
+def test_features_are_derived_where_a_persons_touches_were_gathered(raw, monkeypatch):
+    models = models_of(raw)
+    assert shuffles_by(models.person_features, "(?:week|measure)") == []
+    usual = sorted(models.person_features.collect())
+    monkeypatch.setattr(running, "FEW_ROWS", 5)
+    assert len(usual) == 12
+    assert sorted(models.person_features_on(models.calendar).collect()) == usual
