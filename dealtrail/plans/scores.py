@@ -13,6 +13,7 @@ from dealtrail.functions.frames import stack
 from dealtrail.functions.times import instant
 from dealtrail.learning.scoring import CHURN_SCORER, LEAD_SCORER, Scorer
 from dealtrail.plans import catalog
+from dealtrail.sources.scratch import materialize, scratch_scope
 from dealtrail.sources.specs import TableSpec
 from dealtrail.sources.tables import Warehouse
 
@@ -51,7 +52,11 @@ SCORING_INPUTS = tuple(
 def train_models(warehouse: Warehouse, until: date) -> None:
     """Fit and store both models on the dates up to ``until`` whose outcome is fully seen."""
     for subject in SUBJECTS.values():
-        subject.scorer.train(subject.rows(warehouse).where("is_mature"), warehouse, until)
+        mature = subject.rows(warehouse).where(F.col("is_mature") & (F.col("as_of_date") <= until))
+        # Fitting reads its examples several times, and each read would repeat their join.
+        with scratch_scope(warehouse.spark):
+            examples = materialize(mature.drop(subject.features.key[0]), "examples")
+            subject.scorer.train(examples, warehouse, until)
 
 
 def score_new_weeks(warehouse: Warehouse, run_time: datetime, since: date | None = None) -> None:

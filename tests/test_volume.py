@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from dealtrail.functions import repeats, running
 from dealtrail.functions.frames import literal_rows
+from dealtrail.learning.scoring import Scorer
 from dealtrail.operators import lookback
-from dealtrail.plans import catalog
+from dealtrail.plans import catalog, scores
 from dealtrail.plans.build import store_rebuilt
 from dealtrail.plans.models import Models
 from dealtrail.plans.publishing import publish_tables
@@ -158,3 +159,20 @@ def test_features_are_derived_where_a_persons_touches_were_gathered(raw, monkeyp
     monkeypatch.setattr(running, "FEW_ROWS", 5)
     assert len(usual) == 12
     assert sorted(models.person_features_on(models.calendar).collect()) == usual
+
+
+def test_training_reads_its_examples_without_repeating_their_join(spark, warehouse, monkeypatch):
+    day, given = date(2024, 1, 1), []
+    row = {"person_id": "ann", "account_id": "firm", "as_of_date": day, "is_mature": True}
+    row |= {"already_mql": False, "total_touchpoint_count_30d": 1}
+    for subject in scores.SUBJECTS.values():
+        for spec in (subject.features, subject.outcomes):
+            cells = [row.get(name) for name in spec.schema.names]
+            warehouse.table(spec).replace(literal_rows(spark, [cells], spec.columns))
+
+    def train(scorer, examples, *_):
+        given.append(("Join" in plan_of(examples), examples.count()))
+
+    monkeypatch.setattr(Scorer, "train", train)
+    scores.train_models(warehouse, day)
+    assert given == [(False, 1), (False, 1)]
