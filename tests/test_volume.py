@@ -176,3 +176,10 @@ def test_training_reads_its_examples_without_repeating_their_join(spark, warehou
     monkeypatch.setattr(Scorer, "train", train)
     scores.train_models(warehouse, day)
     assert given == [(False, 1), (False, 1)]
+
+
+def test_scratch_copies_of_the_touches_are_compact(raw):
+    derived = models_of(raw)
+    rebuilt = models_of(raw, stored={catalog.TOUCHPOINTS.name: derived.timeline})
+    for rows in (derived.timeline, derived.touches, rebuilt.account_touches):
+        assert {file.split(".")[-2] for file in rows.inputFiles()} == {"zstd"}
