@@ -10,6 +10,7 @@ from dealtrail.functions import repeats, running
 from dealtrail.functions.frames import literal_rows
 from dealtrail.learning.scoring import Scorer
 from dealtrail.operators import lookback
+from dealtrail.operators.features import person_features_with_past_status
 from dealtrail.plans import catalog, scores
 from dealtrail.plans.build import store_rebuilt
 from dealtrail.plans.models import Models
@@ -183,3 +184,17 @@ def test_scratch_copies_of_the_touches_are_compact(raw):
     rebuilt = models_of(raw, stored={catalog.TOUCHPOINTS.name: derived.timeline})
     for rows in (derived.timeline, derived.touches, rebuilt.account_touches):
         assert {file.split(".")[-2] for file in rows.inputFiles()} == {"zstd"}
+
+
+@pytest.mark.parametrize("few_rows", [running.FEW_ROWS, 5])
+def test_past_statuses_are_gathered_with_the_touches(spark, raw, monkeypatch, few_rows):
+    models = models_of(raw)
+    edits = [("ann", "MQL", at("2024-01-10")), ("bob", "New", at("2024-02-10"))]
+    columns = "person_id string, person_status string, valid_from timestamp_ntz"
+    inputs = (models.touches, models.merged_persons, literal_rows(spark, edits, columns))
+    monkeypatch.setattr(running, "FEW_ROWS", few_rows)
+    rows = person_features_with_past_status(*inputs, models.calendar)
+    assert bool(shuffles_by(rows, "week")) == (few_rows == 5)
+    weeks = rows.groupBy("person_id", "person_status").count()
+    expected = [("ann", None, 1), ("ann", "MQL", 5), ("bob", None, 5), ("bob", "New", 1)]
+    assert values(weeks, *weeks.columns) == expected
