@@ -11,6 +11,7 @@ from dealtrail.functions.frames import literal_rows
 from dealtrail.learning.scoring import Scorer
 from dealtrail.operators import lookback
 from dealtrail.operators.features import person_features_with_past_status
+from dealtrail.operators.touches import web_touches
 from dealtrail.plans import catalog, scores
 from dealtrail.plans.build import store_rebuilt
 from dealtrail.plans.models import Models
@@ -198,3 +199,10 @@ def test_past_statuses_are_gathered_with_the_touches(spark, raw, monkeypatch, fe
     weeks = rows.groupBy("person_id", "person_status").count()
     expected = [("ann", None, 1), ("ann", "MQL", 5), ("bob", None, 5), ("bob", "New", 1)]
     assert values(weeks, *weeks.columns) == expected
+
+
+def test_events_meet_their_persons_without_derived_columns(spark, small_tables):
+    models = Models.from_parquet(spark, small_tables)
+    plan = plan_of(web_touches(models.events, models.identity, models.campaigns))
+    after_join, before_join = re.split(r"Join \[user_pseudo_id", plan)
+    assert "AS touchpoint_source" in after_join and "AS touchpoint_source" not in before_join
