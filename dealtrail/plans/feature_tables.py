@@ -6,7 +6,6 @@ from collections.abc import Callable
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from dealtrail.functions.joins import skew_join
 from dealtrail.functions.times import instant
@@ -70,6 +69,8 @@ def restate_features(table: StoredTable, models: Models, run_time: datetime, sin
     table.require_declared_schema()
     calendar = _calendar(table, models, run_time.date(), since)
     recomputed = WEEKLY_MODELS[table.spec.name](models, calendar)
-    stored = table.read().where(F.col("as_of_date") >= since).drop(*STAMPS)
-    changed = skew_join(recomputed, stored, recomputed.columns, "left_anti", nulls_match=True)
+    key = table.spec.key
+    content = f"struct({', '.join(name for name in recomputed.columns if name not in key)})"
+    stored = table.read(since).selectExpr(*key, f"{content} AS stored")
+    changed = skew_join(recomputed, stored, key, "anti", f"stored <=> {content}", nulls_match=True)
     table.upsert(_stamped(changed, run_time))

@@ -14,6 +14,7 @@ from dealtrail.operators.features import person_features_with_past_status
 from dealtrail.operators.touches import web_touches
 from dealtrail.plans import catalog, scores
 from dealtrail.plans.build import store_rebuilt
+from dealtrail.plans.feature_tables import extend_features, restate_features
 from dealtrail.plans.models import Models
 from dealtrail.plans.publishing import publish_tables
 from dealtrail.quality import checks
@@ -206,3 +207,12 @@ def test_events_meet_their_persons_without_derived_columns(spark, small_tables):
     plan = plan_of(web_touches(models.events, models.identity, models.campaigns))
     after_join, before_join = re.split(r"Join \[user_pseudo_id", plan)
     assert "AS touchpoint_source" in after_join and "AS touchpoint_source" not in before_join
+
+
+def test_restated_rows_meet_the_stored_ones_by_key_alone(raw, warehouse, monkeypatch):
+    models, table, batches = models_of(raw), warehouse.table(catalog.PERSON_FEATURES), []
+    extend_features(table, models, at("2024-02-05"))
+    monkeypatch.setattr(table, "upsert", batches.append)
+    restate_features(table, models, at("2024-02-12"), date(2024, 1, 15))
+    assert "_other_touchpoint_count_all" not in plan_of(batches[0])
+    assert values(batches[0], "as_of_date") == 2 * [date(2024, 2, 12)]
