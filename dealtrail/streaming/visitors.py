@@ -62,7 +62,7 @@ def maintain_sessions(
     table = warehouse.table(SESSIONS)
 
     def update(events: DataFrame, progress: Progress) -> None:
-        table.append(sessions.stitch_sessions(events), progress)
+        table.append(sessions.stitch_in_even_tasks(events), progress)
 
     return feed_tables(stage_web_events(raw_events), {table: update}, every)
 

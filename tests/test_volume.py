@@ -216,3 +216,12 @@ def test_restated_rows_meet_the_stored_ones_by_key_alone(raw, warehouse, monkeyp
     restate_features(table, models, at("2024-02-12"), date(2024, 1, 15))
     assert "_other_touchpoint_count_all" not in plan_of(batches[0])
     assert values(batches[0], "as_of_date") == 2 * [date(2024, 2, 12)]
+
+
+def test_sessions_are_sorted_only_once_they_are_in_even_tasks(raw, monkeypatch):
+    models = models_of(raw)
+    assert "Sort" not in plan_of(models.sessions).partition("Exchange")[2]
+    expected = sorted(models.session_view.collect())
+    assert sorted(models.sessions.collect()) == expected
+    monkeypatch.setattr(running, "FEW_ROWS", 1)
+    assert sorted(models_of(raw).sessions.collect()) == expected
