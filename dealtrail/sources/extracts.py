@@ -10,6 +10,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from dealtrail.errors import NotFound
 from dealtrail.functions.concurrency import run_together
+from dealtrail.functions.frames import stack
+from dealtrail.sources.csv_pieces import cut_into_pieces
 from dealtrail.sources.raw import CORE_TABLES, RAW_SCHEMAS, RawSource
 from dealtrail.sources.specs import TableSpec
 from dealtrail.sources.tables import Warehouse
@@ -26,6 +28,12 @@ CSV_DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
 }
 
+# Spark gives a file that may hold quoted line breaks to one task, so larger ones are cut up first.
+WHOLE_FILE_BYTES = 32 * 2**20
+_COMPRESSED_NAME = r"(?i)\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$"
+# The options that have no bearing on where a record ends.
+_VALUE_OPTIONS = {"dateFormat", "timestampNTZFormat", "nullValue", "locale"}
+
 
 def raw_table(name: str) -> TableSpec:
     """The stored table that holds a loaded extract."""
@@ -36,7 +44,8 @@ def read_extract(spark: SparkSession, path: str, name: str, **dialect: str) -> D
     """The rows of one table's CSV files, whose lines end in LF or CRLF; an empty field is null.
 
     A wrong header or an unparsable value fails the job that reads them. Values may hold line
-    breaks, so a file is read by one task and a large extract should come as many files.
+    breaks. Many tasks share a large file, unless it is compressed or ``dialect`` changes more than
+    the format of values; such an extract should come as many files.
     """
     strict = {"multiLine": "true", "mode": "FAILFAST", "enforceSchema": "false"}
     options = {**CSV_DIALECT, **dialect, **strict}
@@ -47,12 +56,39 @@ def read_extract(spark: SparkSession, path: str, name: str, **dialect: str) -> D
     header = spark.read.options(**options).csv(path).columns
     title = with_return if with_return in header else last.name
     schema = StructType([*others, StructField(title, StringType())])
-    rows = spark.read.schema(schema).options(**options).csv(path)
+    changed = {option for option, value in dialect.items() if value != CSV_DIALECT.get(option)}
+    read = _read_in_pieces if changed <= _VALUE_OPTIONS else _read_whole_files
+    rows = read(spark, path, schema, options)
     text = F.nullif(F.regexp_replace(rows[title], r"\r\z", ""), F.lit(""))
     typed = F.from_csv(text, StructType([last]).toDDL(), options)[last.name]
     return rows.select(*(field.name for field in others), typed.alias(last.name))
 
 
+def _read_whole_files(
+    spark: SparkSession, path: str, schema: StructType, options: dict[str, str]
+) -> DataFrame:
+    return spark.read.schema(schema).options(**options).csv(path)
+
+
+def _read_in_pieces(
+    spark: SparkSession, path: str, schema: StructType, options: dict[str, str]
+) -> DataFrame:
+    is_plain = ~F.col("_metadata.file_name").rlike(_COMPRESSED_NAME)
+    is_cut = is_plain & (F.col("_metadata.file_size") > WHOLE_FILE_BYTES)
+    rows = _read_whole_files(spark, path, schema, options)
+    lines = spark.read.text(path, lineSep="\n").where(is_cut)
+    if lines.isEmpty():
+        return rows
+    beginnings, others = cut_into_pieces(lines)
+    return stack(
+        [
+            rows.where(~is_cut),
+            _read_whole_files(spark, beginnings, schema, options),
+            _read_whole_files(spark, others, schema, options | {"header": "false"}),
+        ]
+    )
+
+
 def load_extracts(
     folder: str, warehouse: Warehouse, names: Sequence[str] = CORE_TABLES, **dialect: str
 ) -> RawSource:
