@@ -245,6 +245,7 @@ def validation_build(
     All tables go to the run's ``validation_namespace`` and its views bear its id, so production
     is never touched.
     """
-    namespace = validation_namespace(warehouse, run_id)
-    raw, prefix = load_extracts(extracts, namespace), f"validation_{run_id}_"
+    namespace, prefix = validation_namespace(warehouse, run_id), f"validation_{run_id}_"
+    with scratch_scope(warehouse.spark):
+        raw = load_extracts(extracts, namespace)
     return Build(raw, namespace, run_time, full_refresh=True, view_prefix=prefix).run()

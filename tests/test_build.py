@@ -9,11 +9,12 @@ from dealtrail.plans.audit import check_summary, run_summary
 from dealtrail.plans.build import Build, daily_run, validation_build, validation_namespace
 from dealtrail.plans.lineage import CORE_LAYERS, STAGES, STORED, select_steps
 from dealtrail.plans.models import Models
+from dealtrail.sources import extracts, scratch
 from dealtrail.sources.extracts import CSV_DIALECT
 from dealtrail.sources.raw import CORE_TABLES
 from dealtrail.sources.tables import StoredTable
 from tests.compare import assert_same_rows
-from tests.rows import at, contact, deal, source, values, visit
+from tests.rows import at, configured, contact, deal, source, values, visit
 
 RUN, NEXT_RUN = at("2024-01-20 06:00"), at("2024-01-27 06:00")
 CORE = [step.name for step in select_steps(CORE_LAYERS) if step.spec]
@@ -129,3 +130,19 @@ def test_a_validation_build_stays_in_its_namespace_and_fails_on_errors(spark, wa
     ]
     with pytest.raises(ValueError):
         validation_namespace(warehouse, "../production")
+
+
+def test_a_validation_build_shares_out_a_large_file_and_frees_its_pieces(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    raw = source(spark, web_event=200 * [visit("2024-01-01", page_title='two\n"lines"')])
+    for name in CORE_TABLES:
+        raw(name).coalesce(1).write.options(**CSV_DIALECT).csv(str(tmp_path / "extracts" / name))
+    monkeypatch.setattr(extracts, "WHOLE_FILE_BYTES", 4000, raising=False)
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path / "scratch"))
+    monkeypatch.setattr(Build, "run", lambda _: list(tmp_path.glob("scratch/*")))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
+        left_after_load = validation_build(str(tmp_path / "extracts"), warehouse, "large", RUN)
+    events = extracts.loaded_source(validation_namespace(warehouse, "large"))("web_event")
+    assert values(events, "page_title") == 200 * ['two\n"lines"']
+    assert len(events.inputFiles()) >= 4 and left_after_load == []
